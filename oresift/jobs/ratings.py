@@ -56,7 +56,6 @@ def predict_with_neighbors(
     """Predict every test pair by user-based collaborative filtering. A pair's last training line counts."""
     training_rows = usable(rating_files.read_ratings_drop_header(spark, train_path))
     held_out = usable(rating_files.read_ratings_drop_header(spark, test_path))
-    held_out = materialize(held_out.drop("rating_id"), "held-out")
     neighborhoods = Neighborhoods(materialize(latest_ratings(training_rows), "ratings"))
-    predictions = predict(neighborhoods, distinct_pairs(held_out))
+    predictions = predict(neighborhoods, materialize(distinct_pairs(held_out), "targets"))
     return _export_and_score(predictions, held_out, output_path, rating_files.NEIGHBOR_HEADER)

@@ -117,7 +117,7 @@ def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
 def reduced_baskets(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Each ``basket`` as an array of those of ``items`` that it holds, with the :data:`SEGMENT` columns."""
     kept = skew_join(segmented(pairs), items, ["segment", "item"], null_safe=True)
-    return kept.groupBy(*SEGMENT, "basket_id").agg(F.collect_set("item").alias("basket"))
+    return kept.groupBy("basket_id", *SEGMENT).agg(F.collect_set("item").alias("basket"))
 
 
 @dataclass(frozen=True)

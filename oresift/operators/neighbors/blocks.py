@@ -8,8 +8,9 @@ other than their most popular one. Each user's most popular item, if it is crowd
 ``withheld`` list of that item, and withheld lists are never compared with each other. The rating travels with
 the user's other ratings as ``top_item`` and ``top_rating``, and is added once two users have met.
 
-*Lists travel, not pairs.* Users are grouped into blocks, and an item's rater list is sent once to each block
-that needs it. Pairs exist only inside the task, which drops those with too few common items at once.
+*Lists travel, not pairs.* Users are numbered and grouped into blocks, and an item's rater list is sent, as packed
+arrays, once to each block that needs it. Pairs exist only inside the task, which at once drops those with too
+few common items.
 
 A user who alone would overfill a block is listed as ``oversized``, to be compared by ordinary joins.
 """
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oresift.functions.numbers import ceil_div, hash_bucket
@@ -34,7 +35,7 @@ from oresift.runtime import materialize, materialize_measured, task_slots
 # The kernel is sent along with the tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernel)
 
-_LIST = ["item_id", "withheld"]
+_PARTY_SIZE = 250
 
 
 @dataclass(frozen=True)
@@ -45,18 +46,20 @@ class BlockLimits:
     ``meetings`` is the combined length of the lists that the users of one block ask for.
     """
 
-    crowded_raters: int = 500
+    crowded_raters: int = 1_000
     meetings: int = 4_000_000
 
 
 @dataclass(frozen=True)
 class BlockLayout:
-    """The ``rows`` of each ``block``, and the users who fit into none, if there are any.
+    """The ``rows`` of each ``block``, every user's code, and the users who fit into no block, if there are any.
 
-    A row is either a user's request for a list or, if it has ``raters``, a page of a requested list.
+    A row is a page of a list if it has ``raters``, else a target if it has an item, else a member of the block.
+    ``codes`` holds ``user_id`` and ``code``; codes sort as the ids do.
     """
 
     rows: DataFrame
+    codes: DataFrame
     oversized: DataFrame | None
 
     def run(
@@ -70,67 +73,101 @@ class BlockLayout:
         return self.rows.groupBy("block").applyInArrow(run_block, schema)
 
 
-def _list_entries(ratings: DataFrame, crowded_raters: int) -> DataFrame:
-    """Ratings with their user's top item, whether they are ``withheld``, and their ``page`` of the list."""
-    crowded = ratings.groupBy("item_id").agg(F.count("*").alias("n")).where(F.col("n") > crowded_raters)
-    top = F.max(F.struct("n", "item_id", "rating"))
-    tops = (
-        skew_join(ratings, crowded, "item_id")
+def _number_users(ratings: DataFrame, popularity: DataFrame, limits: BlockLimits) -> DataFrame:
+    """Per user: a ``code``, the top item, the ``meetings`` on all other items, and a ``party``.
+
+    A party is a small group of users who share a long list. It stays together, so the list is sent only once.
+    """
+    n_raters = F.col("n_raters")
+    is_crowded = n_raters > limits.crowded_raters
+    top = F.max(F.when(is_crowded, F.struct("n_raters", "item_id", "rating")))
+    party = F.xxhash64("item_id", hash_bucket(ceil_div(n_raters, _PARTY_SIZE), "user_id"))
+    users = (
+        skew_join(ratings, popularity, "item_id")
         .groupBy("user_id")
-        .agg(top["item_id"].alias("top_item"), top["rating"].alias("top_rating"))
+        .agg(
+            top["item_id"].alias("top_item"),
+            top["rating"].alias("top_rating"),
+            (F.sum(n_raters) - F.coalesce(top["n_raters"], F.lit(0))).alias("meetings"),
+            F.max_by(party, F.when(is_crowded, -n_raters).otherwise(n_raters)).alias("party"),
+        )
     )
-    entries = skew_join(skew_join(ratings, crowded, "item_id", "left"), tops, "user_id", "left")
-    return entries.select(
-        *PAIR,
-        "rating",
-        "top_item",
-        "top_rating",
-        F.col("item_id").eqNullSafe(F.col("top_item")).alias("withheld"),
-        hash_bucket(ceil_div(F.col("n"), crowded_raters), "user_id").alias("page"),
+    return materialize(users.orderBy("user_id").withColumn("code", F.monotonically_increasing_id()), "users")
+
+
+def _workloads(users: DataFrame, popularity: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to each user's ``meetings`` the lists, withheld ones apart, of their top item and of their targets."""
+    tops = users.select("user_id", F.col("top_item").alias("item_id")).dropna()
+    lengths = popularity.unionByName(tops.select("item_id", F.lit(-1).alias("n_raters")))
+    lengths = lengths.groupBy("item_id").agg(F.sum("n_raters").alias("length"))
+    further = skew_join(tops.unionByName(targets), lengths, "item_id")
+    further = further.groupBy("user_id").agg(F.sum("length").alias("further"))
+    meetings = F.col("meetings") + F.coalesce("further", F.lit(0))
+    return users.join(further, "user_id", "left").withColumn("meetings", meetings)
+
+
+def _pages(ratings: DataFrame, users: DataFrame, popularity: DataFrame, page_length: int) -> DataFrame:
+    """The rater lists in pages of about ``page_length``, as one array per attribute of the raters."""
+    crowded = popularity.where(F.col("n_raters") > page_length)
+    entries = F.collect_list(F.struct("code", "rating", "top_item", "top_rating"))
+    return (
+        skew_join(skew_join(ratings, users, "user_id"), crowded, "item_id", "left")
+        .groupBy(
+            "item_id",
+            _is_withheld().alias("withheld"),
+            hash_bucket(ceil_div(F.col("n_raters"), page_length), "code").alias("page"),
+        )
+        .agg(
+            entries["code"].alias("raters"),
+            entries["rating"].alias("ratings"),
+            entries["top_item"].alias("top_items"),
+            entries["top_rating"].alias("top_ratings"),
+        )
+        .drop("page")
     )
 
 
-def _requests(entries: DataFrame, targets: DataFrame | None) -> DataFrame:
-    """The lists that each user needs, with the user's own rating of the item, which is null for a target."""
-    lists = F.when(F.col("withheld"), F.lit([False])).otherwise(F.lit([False, True]))
-    rated = entries.select(*PAIR, "rating", F.explode(lists).alias("withheld"))
-    if targets is None:
-        return rated
-    return rated.unionByName(targets.select(*PAIR, F.lit(False).alias("withheld")), allowMissingColumns=True)
+def _is_withheld() -> Column:
+    return F.col("item_id").eqNullSafe(F.col("top_item"))
 
 
-def _workloads(requests: DataFrame, entries: DataFrame, party_size: int) -> DataFrame:
-    """Per user, the ``meetings`` asked for and a ``party`` of users whose longest list is the same."""
-    lengths = entries.groupBy(*_LIST).agg(F.count("*").alias("length"))
-    party = F.xxhash64("item_id", hash_bucket(ceil_div(F.col("length"), party_size), "user_id"))
+def _needed_lists(ratings: DataFrame, targets: DataFrame, members: DataFrame) -> DataFrame:
+    """The lists that each block needs. A withheld list is needed only by those raters who are not on it."""
+    asked = ratings.select(*PAIR, F.lit(True).alias("rated")).unionByName(targets.withColumn("rated", F.lit(False)))
+    lists = F.when(F.col("needs_both"), F.lit([False, True])).otherwise(F.lit([False]))
     return (
-        skew_join(requests, lengths, _LIST)
-        .groupBy("user_id")
-        .agg(F.sum("length").alias("meetings"), F.max_by(party, "length").alias("party"))
+        skew_join(asked, members, "user_id")
+        .groupBy("block", "item_id")
+        .agg(F.bool_or(F.col("rated") & ~_is_withheld()).alias("needs_both"))
+        .select("block", "item_id", F.explode(lists).alias("withheld"))
     )
 
 
 def lay_out_blocks(
-    ratings: DataFrame, limits: BlockLimits, users: DataFrame | None = None, targets: DataFrame | None = None
+    ratings: DataFrame, limits: BlockLimits, wanted: DataFrame | None = None, targets: DataFrame | None = None
 ) -> BlockLayout:
-    """Group ``users``, or else everybody, into blocks, with the lists for their rated items and ``targets``."""
-    entries = materialize(_list_entries(ratings, limits.crowded_raters), "rater-lists")
-    requests = _requests(entries, targets)
-    workloads = _workloads(requests, entries, math.isqrt(limits.meetings) // 16 + 1)
-    if users is not None:
-        workloads = workloads.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    """Group the ``wanted`` users, or else all, into blocks, with the lists of their rated items and ``targets``."""
+    targets = (ratings.limit(0) if targets is None else targets).select(*PAIR)
+    popularity = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")), "popularity")
+    users = _number_users(ratings, popularity, limits)
+
+    workloads = _workloads(users, popularity, targets)
+    if wanted is not None:
+        workloads = workloads.join(wanted.select("user_id").distinct(), "user_id", "left_semi")
     fits = F.col("meetings") <= limits.meetings
     workloads, measured = materialize_measured(
         workloads, "workloads", meetings=F.sum(F.when(fits, F.col("meetings"))), n_oversized=F.count_if(~fits)
     )
-
-    n_tasks = max(task_slots(ratings.sparkSession), math.ceil((measured["meetings"] or 0) / limits.meetings))
-    homes = workloads.where(fits).select("user_id", hash_bucket(n_tasks, "party").cast("int").alias("block"))
-    requests = skew_join(requests, homes, "user_id")
-    raters = F.collect_list(F.struct("user_id", "rating", "top_item", "top_rating")).alias("raters")
-    pages = entries.groupBy(*_LIST, "page").agg(raters).drop("page")
-    sent = skew_join(pages, requests.select("block", *_LIST).distinct(), _LIST)
+    n_blocks = max(task_slots(ratings.sparkSession), math.ceil((measured["meetings"] or 0) / limits.meetings))
+    members = workloads.where(fits).withColumn("block", hash_bucket(n_blocks, "party").cast("int"))
+
+    pages = _pages(ratings, users, popularity, limits.crowded_raters)
+    rows = skew_join(pages, _needed_lists(ratings, targets, members), ["item_id", "withheld"])
+    named = members.select("block", "user_id", "code")
+    for more in (named, skew_join(targets, named, "user_id")):
+        rows = rows.unionByName(more, allowMissingColumns=True)
     return BlockLayout(
-        requests.unionByName(sent, allowMissingColumns=True).repartitionById(n_tasks, "block"),
+        rows.repartitionById(n_blocks, "block"),
+        users.select("user_id", "code"),
         workloads.where(~fits).select("user_id") if measured["n_oversized"] else None,
     )

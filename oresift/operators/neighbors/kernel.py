@@ -20,21 +20,24 @@ _MEETINGS_PER_STEP = 100_000
 Columns = dict[str, np.ndarray]
 
 
-def _encode(*columns: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
-    """The sorted distinct texts of some columns, and each column as positions in them; -1 for null."""
-    encoded = pa.concat_arrays(columns).dictionary_encode()
+def _encode(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The sorted distinct values of some columns, and each column as positions in them; -1 for null."""
+    encoded = pa.concat_arrays([column.combine_chunks() for column in columns]).dictionary_encode()
     order = pc.sort_indices(encoded.dictionary)
     ranks = np.append(np.argsort(order.to_numpy()), -1)
-    codes = ranks[encoded.indices.fill_null(-1).to_numpy()]
-    return encoded.dictionary.take(order), np.split(codes, np.cumsum([len(column) for column in columns[:-1]]))
+    positions = ranks[encoded.indices.fill_null(-1).to_numpy()]
+    return encoded.dictionary.take(order), np.split(positions, np.cumsum([len(column) for column in columns[:-1]]))
 
 
-def _values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False)
+def _take(columns: Columns, rows: np.ndarray | slice) -> Columns:
+    return {name: values[rows] for name, values in columns.items()}
 
 
-def _take(columns: Columns, rows: np.ndarray) -> Columns:
-    return {name: values[rows] for name, values in columns.items()}
+def _meetings(requests: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """Each request paired with each of its list entries."""
+    lengths = requests["length"]
+    shift = requests["start"] - (np.cumsum(lengths) - lengths)
+    return np.repeat(np.arange(len(lengths)), lengths), np.arange(lengths.sum()) + np.repeat(shift, lengths)
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,38 +62,47 @@ def _correlate(pair: np.ndarray, x: np.ndarray, y: np.ndarray) -> Columns:
 
 
 class Block:
-    """The requests of a block of users and the pages of the rater lists that they name, as integer arrays."""
+    """The members of a block, their targets and the rater lists that they need, as integer arrays.
+
+    A *request* is a member with an item and the stretch of list entries to meet there.
+    """
 
     def __init__(self, rows: pa.Table, min_common: int, skip_zeros: bool):
         self.min_common, self.skip_zeros = min_common, skip_zeros
-        requests = rows.filter(rows["raters"].is_null()).sort_by("user_id")
         pages = rows.filter(rows["raters"].is_valid()).sort_by([("item_id", "ascending"), ("withheld", "ascending")])
-        raters = pages["raters"].combine_chunks()
-        entries = raters.flatten()
+        named = rows.select(["code", "user_id", "item_id"]).filter(rows["raters"].is_null())
 
-        self.user_ids, (self.asker, self.rater) = _encode(
-            requests["user_id"].combine_chunks(), entries.field("user_id")
+        self.codes, (self.rater, member) = _encode(pc.list_flatten(pages["raters"]), named["code"])
+        self.item_ids, (page_item, top_item, target_item) = _encode(
+            pages["item_id"], pc.list_flatten(pages["top_items"]), named["item_id"]
         )
-        self.item_ids, (self.asked_item, page_item, top_item) = _encode(
-            requests["item_id"].combine_chunks(), pages["item_id"].combine_chunks(), entries.field("top_item")
-        )
-        self.own_rating, self.rating = _values(requests["rating"]), _values(entries.field("rating"))
-
-        self.top_item, self.top_rating = np.full(len(self.user_ids), -1), np.zeros(len(self.user_ids))
+        self.user_ids = named["user_id"].take(pc.index_in(self.codes, named["code"])).combine_chunks()
+        self.rating = pc.list_flatten(pages["ratings"]).to_numpy()
+        self.top_item, self.top_rating = np.full(len(self.codes), -1), np.zeros(len(self.codes))
         self.top_item[self.rater] = top_item
-        self.top_rating[self.rater] = _values(entries.field("top_rating"))
-
-        page_list = 2 * page_item + _values(pages["withheld"])
-        asked_list = 2 * self.asked_item + _values(requests["withheld"])
-        page_start = np.append(0, np.cumsum(_values(raters.value_lengths())))
-        self.list_start = page_start[np.searchsorted(page_list, asked_list, "left")]
-        self.list_length = page_start[np.searchsorted(page_list, asked_list, "right")] - self.list_start
+        self.top_rating[self.rater] = pc.list_flatten(pages["top_ratings"]).to_numpy()
+
+        # List 2i is the open list of item i and list 2i + 1 its withheld one, which follows it directly.
+        page_length = pc.list_value_length(pages["raters"]).to_numpy()
+        entry_list = np.repeat(2 * page_item + pages["withheld"].to_numpy(), page_length)
+        self.list_start = np.searchsorted(entry_list, np.arange(2 * len(self.item_ids) + 1))
+
+        is_member = self.user_ids.is_valid().to_numpy(zero_copy_only=False)
+        own = np.flatnonzero(is_member[self.rater] & (entry_list % 2 == 0))
+        topped = np.flatnonzero(is_member & (self.top_item >= 0))
+        self.rated = self._requests(
+            np.append(self.rater[own], topped),
+            np.append(entry_list[own] // 2, self.top_item[topped]),
+            n_lists=np.repeat([2, 1], [len(own), len(topped)]),
+            rating=np.append(self.rating[own], self.top_rating[topped]),
+        )
+        self.targets = self._requests(member[target_item >= 0], target_item[target_item >= 0], n_lists=1)
 
     def similarities(self, decimals: int, best_by: Sequence[str], best: int | None) -> Iterator[pa.RecordBatch]:
-        """Each user's similarity to other users: to all of them, or to the ``best`` in the order ``best_by``."""
+        """Each member's similarity to other users: to all of them, or to the ``best`` in the order ``best_by``."""
         for rated, _ in self._steps():
             pairs = self._compare(rated)
-            pairs = _take(pairs, pairs["user_id"] != pairs["neighbor_id"])
+            pairs = _take(pairs, pairs["user_id"] != pairs["neighbor_code"])
             scaled = pairs["weight"] * 10**decimals
             pairs["weight"] = np.trunc(scaled + np.copysign(0.5, scaled)) / 10**decimals
             if best is not None:
@@ -100,52 +112,52 @@ class Block:
             yield self._decode(pairs)
 
     def votes(self) -> Iterator[pa.RecordBatch]:
-        """For each target, the ratings that the user's neighbours gave the item, with their similarity."""
-        n_users, n_items = len(self.user_ids), len(self.item_ids)
+        """For each target, the ratings that the member's neighbours gave the item, with their similarity.
+
+        Such a rating is either listed in the item's open list or carried by the neighbour as their top rating.
+        """
+        n_users, n_items = len(self.codes), len(self.item_ids)
         for rated, targets in self._steps():
             pairs = self._compare(rated)
-            user, neighbor = pairs["user_id"], pairs["neighbor_id"]
+            user, neighbor = pairs["user_id"], pairs["neighbor_code"]
 
-            request, entry = self._meetings(targets)
-            known, sought = user * n_users + neighbor, self.asker[request] * n_users + self.rater[entry]
+            target, entry = _meetings(targets)
+            known, sought = user * n_users + neighbor, targets["user"][target] * n_users + self.rater[entry]
             pair = np.searchsorted(known, sought)
             listed = np.append(known, -1)[pair] == sought
 
             top_item = self.top_item[neighbor]
-            wanted = self.asker[targets] * n_items + self.asked_item[targets]
+            wanted = targets["user"] * n_items + targets["item"]
             carried = np.flatnonzero(top_item >= 0)
             carried = carried[np.isin(user[carried] * n_items + top_item[carried], wanted)]
 
             votes = _take(pairs, np.append(pair[listed], carried))
-            votes["item_id"] = np.append(self.asked_item[request[listed]], top_item[carried])
+            votes["item_id"] = np.append(targets["item"][target[listed]], top_item[carried])
             votes["rating"] = np.append(self.rating[entry[listed]], self.top_rating[neighbor[carried]])
             yield self._decode(votes)
 
-    def _steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The requests of a few whole users at a time: those for rated items and those for targets."""
-        user_start, _ = _runs(self.asker)
-        work_before = (np.cumsum(self.list_length) - self.list_length)[user_start]
-        step_start = user_start[_runs(work_before // _MEETINGS_PER_STEP)[0]]
-        for requests in np.split(np.arange(len(self.asker)), step_start[1:]):
-            is_target = np.isnan(self.own_rating[requests])
-            yield requests[~is_target], requests[is_target]
-
-    def _meetings(self, requests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each request paired with each entry of the list that it names."""
-        lengths = self.list_length[requests]
-        shift = self.list_start[requests] - (np.cumsum(lengths) - lengths)
-        return np.repeat(requests, lengths), np.arange(lengths.sum()) + np.repeat(shift, lengths)
-
-    def _compare(self, rated: np.ndarray) -> Columns:
+    def _requests(self, user: np.ndarray, item: np.ndarray, n_lists: np.ndarray | int, **more: np.ndarray) -> Columns:
+        start, end = self.list_start[2 * item], self.list_start[2 * item + n_lists]
+        return _take({"user": user, "item": item, "start": start, "length": end - start, **more}, np.argsort(user))
+
+    def _steps(self) -> Iterator[list[Columns]]:
+        """The requests of a few whole members at a time: those for rated items and those for targets."""
+        both = self.rated, self.targets
+        work = sum(np.bincount(requests["user"], requests["length"], len(self.codes)) for requests in both)
+        first_users, n_users = _runs((np.cumsum(work) - work) // _MEETINGS_PER_STEP)
+        for edges in zip(first_users, first_users + n_users):
+            yield [_take(requests, slice(*np.searchsorted(requests["user"], edges))) for requests in both]
+
+    def _compare(self, rated: Columns) -> Columns:
         """Correlate the pairs that share enough items, in the order of user and neighbour."""
-        request, entry = self._meetings(rated)
+        request, entry = _meetings(rated)
         if self.skip_zeros:
             counted = self.rating[entry] != 0
             request, entry = request[counted], entry[counted]
-        key = self.asker[request] * len(self.user_ids) + self.rater[entry]
+        key = rated["user"][request] * len(self.codes) + self.rater[entry]
         order = np.argsort(key)
         starts, n_met = _runs(key[order])
-        user, neighbor = self.asker[request[order[starts]]], self.rater[entry[order[starts]]]
+        user, neighbor = rated["user"][request[order[starts]]], self.rater[entry[order[starts]]]
 
         same_top = (self.top_item[user] >= 0) & (self.top_item[user] == self.top_item[neighbor])
         if self.skip_zeros:
@@ -155,12 +167,12 @@ class Block:
         user, neighbor, topped = user[enough], neighbor[enough], np.flatnonzero(same_top[enough])
 
         pair = np.append(np.repeat(np.arange(len(user)), n_met[enough]), topped)
-        x = np.append(self.own_rating[request[met]], self.top_rating[user[topped]])
+        x = np.append(rated["rating"][request[met]], self.top_rating[user[topped]])
         y = np.append(self.rating[entry[met]], self.top_rating[neighbor[topped]])
-        return {"user_id": user, "neighbor_id": neighbor, **_correlate(pair, x, y)}
+        return {"user_id": user, "neighbor_code": neighbor, **_correlate(pair, x, y)}
 
     def _decode(self, columns: Columns) -> pa.RecordBatch:
-        texts = {"user_id": self.user_ids, "neighbor_id": self.user_ids, "item_id": self.item_ids}
+        names = {"user_id": self.user_ids, "neighbor_code": self.codes, "item_id": self.item_ids}
         return pa.record_batch(
-            {name: texts[name].take(values) if name in texts else values for name, values in columns.items()}
+            {name: names[name].take(values) if name in names else values for name, values in columns.items()}
         )

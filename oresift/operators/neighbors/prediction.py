@@ -64,7 +64,7 @@ def predict_from_nearest(neighborhoods: Neighborhoods, targets: DataFrame, k: in
     """A ``prediction`` per target from the ``n_neighbors``, up to ``k``, raters with the best positive weight."""
     votes = neighborhoods.votes(targets).where(F.col("weight") >= 0.5 * 10**-DECIMALS)
     votes = votes.withColumn("weight", F.round("weight", DECIMALS))
-    nearest = top_k(votes, PAIR, [F.desc("weight"), F.desc("n_common"), "neighbor_id"], k)
+    nearest = top_k(votes, PAIR, [F.desc("weight"), F.desc("n_common"), "neighbor_code"], k)
     return _tally(neighborhoods.ratings, targets, nearest).select(
         *PAIR, F.col("n_weighted").cast("int").alias("n_neighbors"), _prediction(F.col("n_weighted") == 0)
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oresift.functions.numbers import clamp
-from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
+from oresift.operators.neighbors.blocks import BlockLayout, BlockLimits, lay_out_blocks
 from oresift.operators.neighbors.kernel import NOISE
 from oresift.operators.ratings import DECIMALS, PAIR
 from oresift.operators.relational import skew_join, top_k
@@ -19,7 +19,7 @@ USER_PAIR = ["user_id", "neighbor_id"]
 # With fewer common items there is no variance, so the weight would always be 0.
 _MIN_COMMON = 2
 
-_SIMILARITY_SCHEMA = "user_id string, neighbor_id string, n_common bigint, neighbor_mean double, weight double"
+_SIMILARITY_SCHEMA = "user_id string, neighbor_code bigint, n_common bigint, neighbor_mean double, weight double"
 _VOTE_SCHEMA = f"{_SIMILARITY_SCHEMA}, item_id string, rating double"
 
 
@@ -28,6 +28,10 @@ def as_neighbors(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("user_id", "neighbor_id")
 
 
+def _neighbor_codes(layout: BlockLayout) -> DataFrame:
+    return layout.codes.toDF("neighbor_id", "neighbor_code")
+
+
 def correlate(corated: DataFrame, min_common: int = _MIN_COMMON) -> DataFrame:
     """``n_common``, ``neighbor_mean`` and ``weight`` per pair of users, from their aligned ratings.
 
@@ -84,19 +88,21 @@ class Neighborhoods:
     def votes(self, targets: DataFrame, voters: DataFrame | None = None) -> DataFrame:
         """One row per distinct target pair and rater of its item who shares two items or more with its user.
 
-        A row has the neighbour's ``rating`` of the item and the unrounded similarity. Users who rated their
-        own target are their own neighbours. ``voters``, a subset of the ratings, restricts who may vote.
+        A row has the neighbour's ``rating`` of the item, the unrounded similarity and a ``neighbor_code`` that
+        sorts as the neighbour's id does. Users who rated their own target are their own neighbours. ``voters``,
+        a subset of the ratings, restricts who may vote.
         """
-        layout = lay_out_blocks(self.ratings, self.limits, users=targets, targets=targets)
+        layout = lay_out_blocks(self.ratings, self.limits, wanted=targets, targets=targets)
         votes = layout.run(lambda block: block.votes(), _VOTE_SCHEMA, _MIN_COMMON, self.skip_zeros)
         raters = as_neighbors((self.ratings if voters is None else voters).select(*PAIR, "rating"))
+        raters = skew_join(raters, _neighbor_codes(layout), "neighbor_id")
         if voters is not None:
-            votes = skew_join(votes, raters, ["neighbor_id", "item_id"], "left_semi")
+            votes = skew_join(votes, raters, ["neighbor_code", "item_id"], "left_semi")
         if layout.oversized is None:
             return votes
         asked = skew_join(skew_join(targets.select(*PAIR), layout.oversized, "user_id"), raters, "item_id")
         similarities = correlate(self.corated(asked.select(*USER_PAIR).distinct()))
-        return votes.unionByName(skew_join(asked, similarities, USER_PAIR))
+        return votes.unionByName(skew_join(asked, similarities, USER_PAIR).drop("neighbor_id"))
 
     def corated(self, user_pairs: DataFrame) -> DataFrame:
         """Each given pair once per common item, with ``user_rating`` and ``neighbor_rating``.
@@ -108,7 +114,7 @@ class Neighborhoods:
         sized = skew_join(user_pairs, lengths, "user_id")
         sized = skew_join(sized, lengths.toDF("neighbor_id", "_other"), "neighbor_id")
 
-        def by_length(if_user_is_shorter: str, otherwise: str):
+        def by_length(if_user_is_shorter: str, otherwise: str) -> Column:
             is_shorter = F.col("_own") <= F.col("_other")
             return F.when(is_shorter, F.col(if_user_is_shorter)).otherwise(F.col(otherwise))
 
@@ -144,6 +150,8 @@ class Neighborhoods:
             min_common,
             self.skip_zeros,
         )
+        found = skew_join(found, _neighbor_codes(layout), "neighbor_code")
+        found = found.select(*USER_PAIR, "n_common", "neighbor_mean", "weight")
         if layout.oversized is None:
             return found
         cells = self.ratings.select(*PAIR, "rating")
