@@ -1,7 +1,7 @@
 """Baskets as chunks of bitmaps, on which every pass of SON and every level of Apriori runs.
 
-The pairs are shuffled once, after the items that cannot be frequent are gone. That bounds a basket by the
-number of promising items, however many rows it has, and an item costs one bit per basket, however common it is.
+Items that cannot be frequent are dropped and the rest are folded into bit masks before anything is shuffled. A
+basket is therefore small however many rows it has, and an item costs one bit per basket however common it is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,8 +28,8 @@ cloudpickle.register_pickle_by_value(kernel)
 
 # A segment and the facts about it that stay with its rows, which spares joining them back in every pass.
 SEGMENT = ["segment", "n_baskets", "min_count", "n_chunks"]
-_CHUNK = [*SEGMENT, "chunk", "chunk_min"]
 
+_WORDS_PER_STRIPE = 12
 _COUNTED = "items array<string>, support bigint"
 
 
@@ -56,7 +56,7 @@ class Vocabulary:
 
     items: DataFrame
     size: int
-    chunks_can_be_mined: bool
+    chunks_can_be_mined: bool = True
 
 
 def segmented(pairs: DataFrame) -> DataFrame:
@@ -114,15 +114,29 @@ def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return dealt.groupBy("task", *keys).applyInArrow(run_group, result_schema)
 
 
-def reduced_baskets(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Each ``basket`` as an array of those of ``items`` that it holds, with the :data:`SEGMENT` columns."""
-    kept = skew_join(segmented(pairs), items, ["segment", "item"], null_safe=True)
-    return kept.groupBy("basket_id", *SEGMENT).agg(F.collect_set("item").alias("basket"))
+def bitmaps_by_chunk(pairs: DataFrame, vocabulary: Vocabulary, chunk: Column) -> DataFrame:
+    """The ``bits`` of each ``item`` of the vocabulary in each ``chunk`` that holds it, with the segment columns.
+
+    ``chunk`` is computed from ``basket_id`` and ``n_chunks``.
+    """
+    code = F.row_number().over(Window.partitionBy("segment").orderBy("item")) - 1
+    coded = vocabulary.items.withColumn("code", code.cast("bigint"))
+    n_words = min(vocabulary.size // kernel.WORD_BITS + 1, _WORDS_PER_STRIPE)
+    word, bit = F.expr(f"code div {kernel.WORD_BITS}"), F.expr(f"shiftleft(1L, int(code % {kernel.WORD_BITS}))")
+    mask = F.array(*(F.bit_or(F.when(word % n_words == at, bit).otherwise(0)) for at in range(n_words)))
+    baskets = (
+        skew_join(segmented(pairs), coded, ["segment", "item"], null_safe=True)
+        .groupBy("basket_id", "segment", "n_chunks", F.floor(word / n_words).alias("stripe"))
+        .agg(mask.alias("mask"))
+        .withColumn("chunk", chunk.cast("int"))
+    )
+    packed = _per_chunk(baskets, ["segment", "chunk"], kernel.pack, "code bigint, bits binary")
+    return skew_join(packed, coded, ["segment", "code"], null_safe=True).drop("code")
 
 
 @dataclass(frozen=True)
 class BasketIndex:
-    """One row of ``bitmaps`` per chunk and item."""
+    """The rows of :func:`bitmaps_by_chunk`, with ``chunk_min``: the lowest support that is frequent in the chunk."""
 
     bitmaps: DataFrame
     limits: MiningLimits
@@ -130,22 +144,14 @@ class BasketIndex:
     @classmethod
     def of_pairs(cls, pairs: DataFrame, vocabulary: Vocabulary, limits: MiningLimits) -> BasketIndex:
         """Hash the baskets into chunks. A frequent set reaches an equal part of the threshold in some chunk."""
-        chunks = {
-            "chunk": hash_bucket(F.col("n_chunks"), "basket_id").cast("int"),
-            "chunk_min": ceil_div(F.col("min_count"), F.col("n_chunks")),
-        }
-        return cls.of_chunks(reduced_baskets(pairs, vocabulary.items).withColumns(chunks), limits)
-
-    @classmethod
-    def of_chunks(cls, baskets: DataFrame, limits: MiningLimits) -> BasketIndex:
-        """Index :func:`reduced_baskets` that have a ``chunk`` and its lowest frequent support ``chunk_min``."""
-        bitmaps = _per_chunk(baskets.select(*_CHUNK, "basket"), _CHUNK, kernel.pack, "item string, bits binary")
+        bitmaps = bitmaps_by_chunk(pairs, vocabulary, hash_bucket(F.col("n_chunks"), "basket_id"))
+        bitmaps = bitmaps.withColumn("chunk_min", ceil_div(F.col("min_count"), F.col("n_chunks")))
         return cls(materialize(bitmaps, "bitmaps"), limits)
 
     def mine_chunks(self, max_size: float = math.inf, budget: float = math.inf) -> DataFrame:
         """Each chunk's frequent sets with their support there; null ``items`` where they exceed ``budget``."""
         work = functools.partial(kernel.mine, max_size=max_size, budget=budget)
-        return _per_chunk(self.bitmaps, _CHUNK, work, _COUNTED)
+        return _per_chunk(self.bitmaps, [*SEGMENT, "chunk", "chunk_min"], work, _COUNTED)
 
     def count(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
         """The ``support``, possibly 0, of distinct candidates, which have ``items`` and the segment columns.

@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_WORD_BITS = 64
+WORD_BITS = 64
+
 _WORDS_PER_STEP = 2**16
 _ITEMSET = pa.list_(pa.string())
 
@@ -24,15 +25,19 @@ def _supports(rows: np.ndarray) -> np.ndarray:
     return np.bitwise_count(rows).sum(axis=1, dtype=np.int64)
 
 
-def pack(baskets: pa.Table) -> pa.Table:
-    """Turn rows with a ``basket`` of distinct items into one row of ``bits`` per ``item``."""
-    lists = baskets["basket"].combine_chunks()
-    items = lists.flatten().dictionary_encode()
-    word, bit = np.divmod(lists.value_parent_indices().to_numpy(), _WORD_BITS)
-    matrix = np.zeros((len(items.dictionary), math.ceil(len(lists) / _WORD_BITS)), np.uint64)
-    cell = items.indices.to_numpy().astype(np.int64) * matrix.shape[1] + word
-    np.add.at(matrix.reshape(-1), cell, np.uint64(1) << bit.astype(np.uint64))
-    return pa.table({"item": items.dictionary, "bits": pa.array([row.tobytes() for row in matrix], pa.binary())})
+def pack(rows: pa.Table) -> pa.Table:
+    """Transpose baskets, given as a bit ``mask`` per ``stripe`` of item codes, into ``bits`` per item ``code``."""
+    baskets = rows["basket_id"].combine_chunks().dictionary_encode()
+    stripes, stripe = np.unique(rows["stripe"].to_numpy(), return_inverse=True)
+    masks = pc.list_flatten(rows["mask"]).to_numpy().astype("<i8").view(np.uint8).reshape(len(rows), -1)
+    n_slots = math.ceil(len(baskets.dictionary) / WORD_BITS) * WORD_BITS
+    grid = np.zeros((len(stripes), masks.shape[1], n_slots), np.uint8)
+    grid[stripe, :, baskets.indices.to_numpy()] = masks
+    matrix = np.stack([np.packbits(grid & (1 << bit), axis=2) for bit in range(8)], axis=2).reshape(-1, n_slots // 8)
+    stripe_length = 8 * masks.shape[1]
+    codes = np.add.outer(stripes * stripe_length, np.arange(stripe_length)).ravel()
+    held = matrix.any(axis=1)
+    return pa.table({"code": codes[held], "bits": pa.array([row.tobytes() for row in matrix[held]], pa.binary())})
 
 
 def mine(bitmaps: pa.Table, max_size: float, budget: float) -> pa.Table:

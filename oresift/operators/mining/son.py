@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oresift.operators.mining.index import SEGMENT, BasketIndex, MiningLimits, reduced_baskets, segmented
+from oresift.operators.mining.index import SEGMENT, BasketIndex, MiningLimits, Vocabulary, bitmaps_by_chunk, segmented
 from oresift.operators.mining.support import MinSupport
 from oresift.operators.relational import skew_join
 from oresift.runtime import materialize, materialize_counted, materialize_measured
@@ -83,5 +83,6 @@ class ChecksumChunks:
         rows = self.pairs.groupBy("segment", chunk, "item").agg(F.count("*").alias("n_rows"))
         items = rows.join(self.sizes, "chunk").where("n_rows >= chunk_min").select("segment", "item").distinct()
         facts = {"n_baskets": whole, "min_count": self.min_support.least_count(whole), "n_chunks": F.lit(self.n_chunks)}
-        baskets = reduced_baskets(self.pairs, materialize(items.withColumns(facts), "vocabulary"))
-        return BasketIndex.of_chunks(baskets.select("*", chunk).join(self.sizes, "chunk"), limits)
+        vocabulary = Vocabulary(*materialize_counted(items.withColumns(facts), "vocabulary"))
+        bitmaps = bitmaps_by_chunk(self.pairs, vocabulary, chunk).join(self.sizes.select("chunk", "chunk_min"), "chunk")
+        return BasketIndex(materialize(bitmaps, "bitmaps"), limits)
