@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LONGEST_UNROLLED = 12
+
 
 def canonical_itemset(items: Column) -> Column:
     """The distinct non-null entries of an array, sorted."""
@@ -28,15 +32,20 @@ def report_text(items: Column | str) -> Column:
     return F.translate(itemset_text(items), "' ", "")
 
 
-def is_subset(items: Column | str, basket: Column | str) -> Column:
-    """Whether a basket holds all of the items."""
-    return F.forall(items, lambda item: F.array_contains(basket, item))
+def is_subset(items: str, basket: str, longest: int | None = None) -> Column:
+    """Whether a basket holds all of the items.
+
+    If the ``longest`` set is known to be short, the test is unrolled, which keeps it in generated code.
+    """
+    if longest is None or longest > _LONGEST_UNROLLED:
+        return F.forall(items, lambda item: F.array_contains(basket, item))
+    held = [(F.size(items) <= at) | F.array_contains(basket, F.get(items, at)) for at in range(longest)]
+    return functools.reduce(operator.and_, held, F.lit(True))
 
 
 def distinct_choices(answer: Column, ignored: Sequence[str]) -> Column:
     """The distinct, trimmed entries of a multiple-choice answer such as ``a; b;a``."""
-    entries = F.transform(F.split(answer, ";"), lambda entry: F.trim(entry))
-    return F.array_except(entries, F.lit(["", *ignored]))
+    return F.array_except(F.split(F.trim(answer), " *; *"), F.lit(["", *ignored]))
 
 
 def distinct_words(text: Column) -> Column:

@@ -31,16 +31,17 @@ def field_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(strip_commas(line)) + 1
 
 
-def is_csv_record(line: Column) -> Column:
-    """Whether the quoting of a CSV line is intact."""
-    return ~line.contains('"') | line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, still in their quotes; null if the quoting is broken."""
+    is_intact = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_intact, quoted)
 
 
-def csv_field(line: Column, position: int) -> Column:
-    """The unquoted field at ``position``, from 0, of an intact CSV line; null if it is empty or missing."""
-    content = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
-    field = F.regexp_extract(line, rf"\A(?:{_CSV_FIELD},){{{position}}}{content}", 1)
-    return empty_to_null(F.replace(field, F.lit('""'), F.lit('"')))
+def csv_value(field: Column) -> Column:
+    """The text that one of :func:`csv_fields` stands for; null if it is empty."""
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def string_hash(text: Column) -> Column:

@@ -93,8 +93,8 @@ class Trial:
     train_rmse: float | None
     test_rmse: float | None
 
-    def preference(self) -> tuple[float, int, float]:
-        """Sort key, best first: the lowest held-out error, then the simpler model."""
+    def sort_key(self) -> tuple[float, int, float]:
+        """Best first: the lowest held-out error, then the simpler model."""
         settings = self.model.settings
         return math.inf if self.test_rmse is None else self.test_rmse, settings.rank, -settings.regularization
 
@@ -118,7 +118,7 @@ def search_settings(
         return Trial(model, errors.test.n_scored, errors.train.rmse, errors.test.rmse)
 
     with ThreadPoolExecutor(concurrent_fits) as pool:
-        return sorted(pool.map(run_trial, grid), key=Trial.preference)
+        return sorted(pool.map(run_trial, grid), key=Trial.sort_key)
 
 
 def train_with_progress(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oresift.operators.mining.baskets import item_supports
-from oresift.operators.mining.index import SEGMENT, BasketIndex, MiningLimits, Vocabulary, promising_items
+from oresift.operators.mining.index import SEGMENT, BasketIndex, MiningLimits, Vocabulary, promising_items, take_census
 from oresift.operators.mining.support import MinSupport
 from oresift.operators.relational import skew_join
 from oresift.runtime import materialize_counted, materialize_measured, shuffle_width, small_table
@@ -93,7 +93,7 @@ def lowest_levels(
     pairs: DataFrame, min_support: MinSupport, count: int, limits: MiningLimits = MiningLimits()
 ) -> list[Level]:
     """The first ``count`` levels, empty ones included."""
-    vocabulary = promising_items(pairs, min_support, limits)
+    vocabulary = promising_items(take_census(pairs), min_support, limits)
     index = BasketIndex.of_pairs(pairs, vocabulary, limits)
     found = [first_level(index, vocabulary)]
     while len(found) < count:
@@ -116,7 +116,8 @@ def mine_with_progress(
 
 
 def _mine_remaining_levels(pairs: DataFrame, min_support: MinSupport, store: Store, limits: MiningLimits) -> None:
-    vocabulary = promising_items(pairs, min_support, limits)
+    census = take_census(pairs)
+    vocabulary = promising_items(census, min_support, limits)
     index = BasketIndex.of_pairs(pairs, vocabulary, limits)
     summaries = store.notes.get("levels", [])
     stored = store.read(LEVEL_ITEMSETS).where(F.col("n_items") == len(summaries))
@@ -127,7 +128,8 @@ def _mine_remaining_levels(pairs: DataFrame, min_support: MinSupport, store: Sto
             n_candidates, max_support = level.n_candidates, level.max_support
         else:
             level = first_level(index, vocabulary)
-            [(n_candidates, max_support)] = item_supports(pairs).agg(F.count("*"), F.max("support")).collect()
+            n_candidates = census.where(F.col("item").isNotNull()).count()
+            max_support = level.max_support if level.n_frequent else _highest_item_support(pairs)
         if n_candidates:
             summaries = [*summaries, [level.n_items, n_candidates, level.n_frequent, max_support]]
         frequent = level.frequent
@@ -137,3 +139,8 @@ def _mine_remaining_levels(pairs: DataFrame, min_support: MinSupport, store: Sto
             min_support=repr(min_support),
             finished=level.n_frequent < 2,
         )
+
+
+def _highest_item_support(pairs: DataFrame) -> int | None:
+    """Needed only if no item is frequent, when the best item need not be among the promising ones."""
+    return item_supports(pairs).agg(F.max("support")).first()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oresift.functions.itemsets import canonical_itemset, is_subset
 from oresift.operators.relational import skew_join
-from oresift.runtime import materialize
+from oresift.runtime import materialize, materialize_measured
 
 
 def watched_sets(watchlist: DataFrame) -> DataFrame:
@@ -38,13 +38,16 @@ def containment_join(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str]
     keys = [*by, "item"]
     held = baskets.withColumn("item", F.explode("basket"))
     frequencies = held.groupBy(*keys).agg(F.count("*").alias("frequency"))
-    anchors = (
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
+    anchors, measured = materialize_measured(
         skew_join(itemsets.withColumn("item", F.explode("items")), frequencies, keys, "left", null_safe=True)
         .groupBy(*itemsets.columns)
-        .agg(F.min_by("item", F.coalesce("frequency", F.lit(0))).alias("item"))
+        .agg(by_rarity[0].alias("item"), F.slice(by_rarity, 2, F.size("items")).alias("others")),
+        "anchors",
+        longest=F.max(F.size("others")),
     )
-    met = skew_join(held, materialize(anchors, "anchors"), keys, null_safe=True)
-    return met.where(is_subset("items", "basket")).drop("item", "basket")
+    met = skew_join(held, anchors, keys, null_safe=True)
+    return met.where(is_subset("others", "basket", measured["longest"])).drop("item", "others", "basket")
 
 
 def count_itemsets(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -55,10 +58,6 @@ def count_itemsets(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
 
 def baskets_holding(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Each row of ``itemsets`` with the ``basket_id`` and full ``basket_size`` of every basket that holds it."""
-    relevant = items_of(itemsets).withColumn("relevant_item", F.col("item"))
-    baskets = (
-        skew_join(pairs.select("basket_id", "item").distinct(), relevant, "item", "left")
-        .groupBy("basket_id")
-        .agg(F.count("*").cast("int").alias("basket_size"), F.collect_list("relevant_item").alias("basket"))
-    )
-    return containment_join(materialize(baskets.where(F.size("basket") > 0), "baskets"), itemsets)
+    baskets = materialize(relevant_baskets(pairs, itemsets), "baskets")
+    sizes = pairs.groupBy("basket_id").agg(F.count_distinct("item").cast("int").alias("basket_size"))
+    return containment_join(baskets, itemsets).join(sizes, "basket_id")

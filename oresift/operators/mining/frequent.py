@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oresift.operators.mining import apriori, son
 from oresift.operators.mining.baskets import count_baskets, sample_baskets
-from oresift.operators.mining.index import BasketIndex, MiningLimits, Vocabulary, promising_items
+from oresift.operators.mining.index import BasketIndex, MiningLimits, Vocabulary, promising_items, take_census
 from oresift.operators.mining.support import MinSupport
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.relational import skew_join, union_all
@@ -24,13 +24,17 @@ _ANCHORED = ["anchor", "rest", "support"]
 def frequent_itemsets(
     pairs: DataFrame, min_support: MinSupport, max_size: float = math.inf, limits: MiningLimits = MiningLimits()
 ) -> DataFrame:
-    """Every non-empty frequent set: its ``segment``, that segment's ``n_baskets``, ``items`` and ``support``.
+    """Every non-empty frequent set: its ``segment``, that segment's ``n_baskets``, ``items`` and ``support``."""
+    return mine_vocabulary(pairs, promising_items(take_census(pairs), min_support, limits), max_size, limits)
+
+
+def mine_vocabulary(pairs: DataFrame, vocabulary: Vocabulary, max_size: float, limits: MiningLimits) -> DataFrame:
+    """:func:`frequent_itemsets`, once the promising items and their thresholds are known.
 
     SON needs two passes whatever the size of the sets, and is used when it can be. If the threshold is too low
     to be divided among the chunks, or a chunk overflows, Apriori counts level by level instead. With very many
     items, the problem is first split into one small problem per item.
     """
-    vocabulary = promising_items(pairs, min_support, limits)
     if vocabulary.size > limits.dense_items and "segment" not in pairs.columns:
         return _mine_by_rarest_item(pairs, vocabulary, max_size, limits)
     return _mine_bitmaps(pairs, vocabulary, max_size, limits)

@@ -65,24 +65,20 @@ def segmented(pairs: DataFrame) -> DataFrame:
     return pairs.select(segment.alias("segment"), "basket_id", "item")
 
 
-def promising_items(pairs: DataFrame, min_support: MinSupport, limits: MiningLimits) -> Vocabulary:
-    """Find the items with enough rows. Rows bound the support from above and are counted without a distinct.
-
-    One scan counts the rows of every item and of every basket; the baskets are then counted under a null item.
-    """
+def take_census(pairs: DataFrame) -> DataFrame:
+    """From one scan: the number ``n`` of rows of each segment's items and, under a null item, of its baskets."""
     groups = [["segment", "item"], ["segment", "basket_id"]]
     counts = segmented(pairs).groupingSets(groups, "segment", "item", "basket_id").agg(F.count("*").alias("n"))
-    is_basket = F.col("item").isNull()
-    census = materialize(
-        counts.where(is_basket | (F.col("n") >= float(min_support.count)))
-        .groupBy("segment", "item")
-        .agg(F.sum(F.when(is_basket, 1).otherwise(F.col("n"))).alias("n")),
-        "census",
-    )
+    n = F.sum(F.when(F.col("item").isNull(), 1).otherwise(F.col("n")))
+    return materialize(counts.groupBy("segment", "item").agg(n.alias("n")), "census")
+
 
+def promising_items(census: DataFrame, min_support: MinSupport, limits: MiningLimits) -> Vocabulary:
+    """The items with enough rows to be frequent, and how many chunks each segment gets."""
+    is_basket = F.col("item").isNull()
     n_baskets, min_count = F.col("n_baskets"), F.col("min_count")
     affordable = F.floor(min_count / limits.least_chunk_support)
-    useful = F.least(F.lit(task_slots(pairs.sparkSession)), F.floor(n_baskets / limits.smallest_chunk), affordable)
+    useful = F.least(F.lit(task_slots(census.sparkSession)), F.floor(n_baskets / limits.smallest_chunk), affordable)
     segments = (
         census.where(is_basket)
         .select("segment", F.col("n").alias("n_baskets"))

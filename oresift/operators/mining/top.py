@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oresift.operators.mining.containment import containment_join, relevant_baskets
-from oresift.operators.mining.frequent import frequent_itemsets
+from oresift.operators.mining.frequent import mine_vocabulary
+from oresift.operators.mining.index import MiningLimits, promising_items, take_census
 from oresift.operators.mining.support import MinSupport
 from oresift.operators.relational import top_k
 from oresift.runtime import materialize, materialize_counted, materialize_measured
@@ -18,37 +17,30 @@ def _leaders(itemsets: DataFrame, k: int) -> DataFrame:
     return itemsets.select("items", "support").orderBy(F.desc("support"), F.size("items"), "items").limit(k)
 
 
-def _pairs_in(baskets: DataFrame) -> DataFrame:
-    """The pairs in each ``basket``, whose length the callers bound in terms of ``k``."""
-    ordered = baskets.select(F.sort_array("basket").alias("basket"))
-    starts = ordered.select("basket", F.posexplode("basket").alias("at", "first"))
-    ends = starts.withColumn("second", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))))
-    return ends.select(F.array("first", "second").alias("items"))
-
-
-def _support_floor(pairs: DataFrame, k: int) -> int:
-    """A support that ``k`` pairs are known to reach, from the pairs of a few very common items; else 0."""
-    common = pairs.groupBy("item").count().orderBy(F.desc("count"), "item").limit(math.isqrt(4 * k) + 2)
-    baskets = relevant_baskets(pairs, common.select(F.array("item").alias("items")))
-    supports = _pairs_in(baskets).groupBy("items").agg(F.count("*").alias("support"))
-    [(n_pairs, lowest)] = _leaders(supports, k).agg(F.count("*"), F.min("support")).collect()
-    return lowest if n_pairs == k else 0
+def _earliest_pairs(pairs: DataFrame, k: int) -> DataFrame:
+    """The pairs among the first ``k + 1`` items of each basket: any other pair has ``k`` of these before it."""
+    heads = top_k(pairs.select("basket_id", "item").distinct(), ["basket_id"], ["item"], k + 1).drop("place")
+    ordered = heads.join(heads.toDF("basket_id", "later"), "basket_id").where(F.col("item") < F.col("later"))
+    return ordered.select(F.array("item", "later").alias("items"))
 
 
-def _leading_pairs(pairs: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` pairs.
+def _leading_pairs(pairs: DataFrame, k: int, limits: MiningLimits) -> DataFrame:
+    """The first ``k`` pairs, found by lowering a threshold until that many reach it.
 
-    Pairs that occur once rank by their items alone. One that reaches beyond the first ``k + 1`` items of its
-    basket is preceded by ``k`` others from that basket, so only those items need to be paired.
+    The first threshold admits ``3 * k`` items. If pairs that occur once are needed, they rank by their items.
     """
-    repeated = frequent_itemsets(pairs, MinSupport(max(2, _support_floor(pairs, k))), max_size=2)
-    leaders, n_leaders = materialize_counted(_leaders(repeated.where(F.size("items") == 2), k), "leaders")
-    if n_leaders == k:
-        return leaders
-    heads = top_k(pairs.select("basket_id", "item").distinct(), ["basket_id"], ["item"], k + 1)
-    early = _pairs_in(heads.groupBy("basket_id").agg(F.collect_list("item").alias("basket")))
-    once = early.join(leaders, "items", "left_anti").withColumn("support", F.lit(1))
-    return materialize(_leaders(leaders.unionByName(once), k), "leaders")
+    census = take_census(pairs)
+    commonest = census.where(F.col("item").isNotNull()).orderBy(F.desc("n")).limit(3 * k)
+    threshold = max(2, commonest.agg(F.min("n")).first()[0] or 0)
+    while True:
+        found = mine_vocabulary(pairs, promising_items(census, MinSupport(threshold), limits), 2, limits)
+        leaders, n_leaders = materialize_counted(_leaders(found.where(F.size("items") == 2), k), "leaders")
+        if n_leaders == k:
+            return leaders
+        if threshold == 2:
+            once = _earliest_pairs(pairs, k).join(leaders, "items", "left_anti").withColumn("support", F.lit(1))
+            return materialize(_leaders(leaders.unionByName(once), k), "leaders")
+        threshold = max(2, threshold // 4)
 
 
 def _extensions(leaders: DataFrame, size: int) -> DataFrame:
@@ -59,12 +51,12 @@ def _extensions(leaders: DataFrame, size: int) -> DataFrame:
     return joined.select(F.array_append("items", F.col("tail")).alias("items"))
 
 
-def commonest_itemsets(pairs: DataFrame, k: int = 100) -> DataFrame:
+def commonest_itemsets(pairs: DataFrame, k: int = 100, limits: MiningLimits = MiningLimits()) -> DataFrame:
     """The first ``k`` sets of two items or more, by falling support, then size, then item by item.
 
     A set ranks after all of its subsets, so only sets that are among the first ``k`` need to be extended.
     """
-    leaders = _leading_pairs(pairs, k)
+    leaders = _leading_pairs(pairs, k, limits)
     baskets = materialize(relevant_baskets(pairs, leaders).select("basket").where(F.size("basket") > 2), "baskets")
     size, n_of_size = 2, k
     while n_of_size > size:

@@ -37,6 +37,9 @@ cloudpickle.register_pickle_by_value(kernel)
 
 _PARTY_SIZE = 250
 
+# The arrays of a page, and the attribute of the raters that each holds.
+_PAGE_ARRAYS = {"raters": "code", "ratings": "rating", "top_items": "top_item", "top_ratings": "top_rating"}
+
 
 @dataclass(frozen=True)
 class BlockLimits:
@@ -54,7 +57,7 @@ class BlockLimits:
 class BlockLayout:
     """The ``rows`` of each ``block``, every user's code, and the users who fit into no block, if there are any.
 
-    A row is a page of a list if it has ``raters``, else a target if it has an item, else a member of the block.
+    A row with only an item is a page of a list, one with only a user a member, and one with both a target.
     ``codes`` holds ``user_id`` and ``code``; codes sort as the ids do.
     """
 
@@ -109,7 +112,7 @@ def _workloads(users: DataFrame, popularity: DataFrame, targets: DataFrame) -> D
 def _pages(ratings: DataFrame, users: DataFrame, popularity: DataFrame, page_length: int) -> DataFrame:
     """The rater lists in pages of about ``page_length``, as one array per attribute of the raters."""
     crowded = popularity.where(F.col("n_raters") > page_length)
-    entries = F.collect_list(F.struct("code", "rating", "top_item", "top_rating"))
+    entries = F.collect_list(F.struct(*_PAGE_ARRAYS.values()))
     return (
         skew_join(skew_join(ratings, users, "user_id"), crowded, "item_id", "left")
         .groupBy(
@@ -117,12 +120,7 @@ def _pages(ratings: DataFrame, users: DataFrame, popularity: DataFrame, page_len
             _is_withheld().alias("withheld"),
             hash_bucket(ceil_div(F.col("n_raters"), page_length), "code").alias("page"),
         )
-        .agg(
-            entries["code"].alias("raters"),
-            entries["rating"].alias("ratings"),
-            entries["top_item"].alias("top_items"),
-            entries["top_rating"].alias("top_ratings"),
-        )
+        .agg(*(entries[attribute].alias(name) for name, attribute in _PAGE_ARRAYS.items()))
         .drop("page")
     )
 
@@ -162,12 +160,13 @@ def lay_out_blocks(
     members = workloads.where(fits).withColumn("block", hash_bucket(n_blocks, "party").cast("int"))
 
     pages = _pages(ratings, users, popularity, limits.crowded_raters)
-    rows = skew_join(pages, _needed_lists(ratings, targets, members), ["item_id", "withheld"])
+    pages = skew_join(pages, _needed_lists(ratings, targets, members), ["item_id", "withheld"])
     named = members.select("block", "user_id", "code")
-    for more in (named, skew_join(targets, named, "user_id")):
-        rows = rows.unionByName(more, allowMissingColumns=True)
+    named = named.unionByName(skew_join(targets, named, "user_id"), allowMissingColumns=True)
+    # Empty rather than null arrays: Spark converts a long run of null arrays to Arrow in quadratic time.
+    named = named.withColumns({name: F.array() for name in _PAGE_ARRAYS})
     return BlockLayout(
-        rows.repartitionById(n_blocks, "block"),
+        pages.unionByName(named, allowMissingColumns=True).repartitionById(n_blocks, "block"),
         users.select("user_id", "code"),
         workloads.where(~fits).select("user_id") if measured["n_oversized"] else None,
     )

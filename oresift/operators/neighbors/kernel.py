@@ -69,8 +69,8 @@ class Block:
 
     def __init__(self, rows: pa.Table, min_common: int, skip_zeros: bool):
         self.min_common, self.skip_zeros = min_common, skip_zeros
-        pages = rows.filter(rows["raters"].is_valid()).sort_by([("item_id", "ascending"), ("withheld", "ascending")])
-        named = rows.select(["code", "user_id", "item_id"]).filter(rows["raters"].is_null())
+        pages = rows.filter(rows["code"].is_null()).sort_by([("item_id", "ascending"), ("withheld", "ascending")])
+        named = rows.select(["code", "user_id", "item_id"]).filter(rows["code"].is_valid())
 
         self.codes, (self.rater, member) = _encode(pc.list_flatten(pages["raters"]), named["code"])
         self.item_ids, (page_item, top_item, target_item) = _encode(

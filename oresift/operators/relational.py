@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are then evaluated once per row.
+
+    The optimizer copies an ordinary column's expression into every later filter that mentions it, but it does
+    not look into a generator, here one that yields exactly one row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     """Coalescing to more partitions than there are moves no row, but the optimizer stops relying on them."""
     return rows.coalesce(_MOST_PARTITIONS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oresift.functions.numbers import INT_MAX, parse_decimal, saturating_int
 from oresift.functions.text import empty_to_null, strip_commas
 from oresift.operators.quantiles import exact_quantiles, value_counts
-from oresift.operators.relational import skew_join
+from oresift.operators.relational import skew_join, with_columns_once
 
 # What the form holds for a skipped question, and the salary texts that mean "not given".
 NOT_ANSWERED = "NA"
@@ -29,8 +29,12 @@ _QUARTILES = {"q1": Fraction(1, 4), "median_salary": Fraction(1, 2), "q3": Fract
 
 
 def blank_answers_to_null(responses: DataFrame) -> DataFrame:
-    """Treat empty text as missing in every text column, as reading the answers from CSV does."""
-    text_columns = [name for name, kind in responses.dtypes if kind == "string"]
+    """Treat empty text as missing, as reading the answers from CSV does.
+
+    The salary and its period stay as they are: the filters on them reject empty text themselves, and reach the
+    scan only on unchanged columns.
+    """
+    text_columns = {name for name, kind in responses.dtypes if kind == "string"} - {"salary", "salary_type"}
     return responses.withColumns({name: empty_to_null(F.col(name)) for name in text_columns})
 
 
@@ -50,12 +54,8 @@ def _payments_per_year(periods: Mapping[str, int]) -> Column:
 
 def annualize(responses: DataFrame, periods: Mapping[str, int] = PERIODS_PER_YEAR) -> DataFrame:
     """Responses with a salary and a period, plus ``amount`` and ``annual_salary`` (null if unreadable)."""
-    return (
-        with_salary(responses)
-        .where(F.col("salary_type") != "")
-        .withColumn("amount", _amount())
-        .withColumn("annual_salary", F.col("amount") * _payments_per_year(periods))
-    )
+    given = with_columns_once(with_salary(responses).where(F.col("salary_type") != ""), {"amount": _amount()})
+    return given.withColumn("annual_salary", F.col("amount") * _payments_per_year(periods))
 
 
 def with_readable_pay(responses: DataFrame) -> DataFrame:

@@ -192,6 +192,16 @@ FROM sets a LEFT JOIN sets b ON b.n_items > a.n_items AND list_has_all(b.items,
 GROUP BY a.itemset, a.n_items, a.support HAVING coalesce(max(b.support), 0) < a.support
 """
 
+TOP_ITEMSETS = f"""
+WITH RECURSIVE {_MEMBERS},
+hundredth_pair AS (
+    SELECT count(*) AS support FROM members a JOIN members b USING (basket_id) WHERE a.item < b.item
+    GROUP BY a.item, b.item ORDER BY support DESC LIMIT 1 OFFSET 99
+), {mined("sets", STORED_PAIRS, "coalesce((FROM hundredth_pair), 1)")}
+SELECT (row_number() OVER (ORDER BY support DESC, n_items, items))::INTEGER AS place, itemset, n_items, support
+FROM sets WHERE n_items >= 2 QUALIFY place <= 100
+"""
+
 FREQUENT_CORATED_ITEMSETS = f"""
 WITH RECURSIVE rated AS (
     SELECT user_id AS basket_id, item_id AS item FROM ratings_train

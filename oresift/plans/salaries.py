@@ -20,6 +20,11 @@ WHERE salary NOT IN ('', 'NA', '0')
 _CLEAN_COLUMNS = ("respondent", "country", "currency", "salary_type", "amount", "annual_salary")
 
 
+def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of respondents per country who gave a salary."""
+    return salaries.count_by_country(salaries.with_salary(inputs.responses(spark, data_dir)))
+
+
 def salary_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, minimum, maximum and mean of annual pay per country, in the order of the countries."""
     return salaries.salary_stats(inputs.responses(spark, data_dir)).orderBy("country")

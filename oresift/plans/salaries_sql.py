@@ -2,6 +2,11 @@
 
 from oresift.plans.inputs_sql import ANNUAL, RESPONSES
 
+COUNTRY_COUNTS = f"""
+WITH {RESPONSES}
+SELECT country, count(*) AS n FROM responses WHERE salary NOT IN ('NA', '0') GROUP BY country
+"""
+
 SALARY_STATS_BY_COUNTRY = f"""
 WITH {RESPONSES}, {ANNUAL}
 SELECT country, count(pay) AS n,

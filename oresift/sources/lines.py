@@ -8,18 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oresift.operators.relational import skew_join
+from oresift.operators.relational import skew_join, top_k
 from oresift.runtime import materialize, small_table
 
-# Columns of ``scan_lines`` that order its rows as the files, taken in name order, do.
-FILE_ORDER = ("file_name", "split_start", "tick")
-
 # ``monotonically_increasing_id`` counts the rows of a partition in its low 33 bits.
 _TICKS_PER_PARTITION = 2**33
 
 
 def scan_lines(spark: SparkSession, path: str, *, first_splits_only: bool = False) -> DataFrame:
-    """``line_text`` with the :data:`FILE_ORDER` columns. Ticks can be compared only within one scan."""
+    """``file_name`` and ``line_text``, with ``split_start`` and ``tick``, which order the lines of a file.
+
+    Ticks can be compared only within one scan.
+    """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -31,9 +31,10 @@ def scan_lines(spark: SparkSession, path: str, *, first_splits_only: bool = Fals
 
 
 def first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``header``, that is the first line, of each ``file_name``."""
+    """The ``header``, that is the first line, of each ``file_name``, and a ``file_no`` that rises with the name."""
     starts = scan_lines(spark, path, first_splits_only=True)
-    return starts.groupBy("file_name").agg(F.min_by("line_text", "tick").alias("header"))
+    headers = top_k(starts, ["file_name"], ["tick"], 1).select("file_name", F.col("line_text").alias("header"))
+    return materialize(headers.orderBy("file_name").withColumn("file_no", F.monotonically_increasing_id()), "headers")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

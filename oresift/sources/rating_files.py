@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oresift.functions.numbers import parse_decimal
 from oresift.functions.text import empty_to_null, field_count, leading_fields
-from oresift.operators.relational import skew_join
-from oresift.sources.lines import FILE_ORDER, first_lines, number_across_files, read_lines, scan_lines, write_lines
+from oresift.operators.relational import skew_join, with_columns_once
+from oresift.runtime import materialize
+from oresift.sources.lines import first_lines, number_across_files, read_lines, scan_lines, write_lines
 
 # Header lines of the prediction files of the neighbourhood model and of the factor model.
 NEIGHBOR_HEADER = "UserID,MovieId,Pred_rating"
 FACTOR_HEADER = "userID,movieID,rating"
 
 
-def _typed_fields(number: str) -> list[Column]:
+def _with_typed_fields(lines: DataFrame, number: str) -> DataFrame:
     user, item, text = leading_fields(F.col("line_text"), 3)
-    return [user.alias("user_id"), item.alias("item_id"), parse_decimal(text).alias(number)]
+    return with_columns_once(lines, {"user_id": user, "item_id": item, number: parse_decimal(text)})
 
 
 def read_ratings_skip_first(spark: SparkSession, path: str) -> DataFrame:
     """Ratings from files, dropping the first line of each. Unreadable ratings are null."""
-    fields = spark.read.csv(path, "user_id string, item_id string, rating string", header=True, quote="")
-    return fields.fillna("", ["user_id", "item_id"]).withColumn("rating", parse_decimal(F.col("rating")))
+    fields = spark.read.csv(path, "user_id string, item_id string, text string", header=True, quote="")
+    typed = with_columns_once(fields, {"rating": parse_decimal(F.col("text"))})
+    return typed.drop("text").fillna("", ["user_id", "item_id"])
 
 
 def read_ratings_drop_header(spark: SparkSession, path: str) -> DataFrame:
     """Ratings from files, dropping every line equal to the first of its file. Unreadable ratings are null.
 
-    ``rating_id`` rises through the files, so that the last of a pair's ratings can be told.
+    ``rating_id`` rises through the files, taken in name order, so that the last of a pair's ratings can be told.
     """
     lines = skew_join(scan_lines(spark, path), first_lines(spark, path), "file_name")
-    body = lines.where(F.col("line_text") != F.col("header"))
-    return body.select(F.struct(*FILE_ORDER).alias("rating_id"), *_typed_fields("rating"))
+    ratings = _with_typed_fields(lines.where(F.col("line_text") != F.col("header")), "rating")
+    return ratings.select(F.struct("file_no", "split_start", "tick").alias("rating_id"), "user_id", "item_id", "rating")
 
 
 def rating_fields(lines: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
         .when((F.col("user_id") == "") | (F.col("item_id") == ""), "empty_id")
         .when(F.col("rating").isNull(), "bad_rating")
     )
-    typed = skew_join(lines, headers, "file_name", "left").select("*", *_typed_fields("rating"))
+    typed = _with_typed_fields(skew_join(lines, materialize(headers, "headers"), "file_name", "left"), "rating")
     return typed.withColumn("problem", problem).drop("header")
 
 
@@ -78,10 +80,10 @@ def write_predictions(predictions: DataFrame, path: str, header: str) -> None:
 def read_predictions(spark: SparkSession, path: str, header: str) -> DataFrame:
     """The rows of an export."""
     lines = spark.read.text(path).toDF("line_text")
-    return lines.where(F.col("line_text") != header).select(*_typed_fields("prediction"))
+    return _with_typed_fields(lines.where(F.col("line_text") != header), "prediction").drop("line_text")
 
 
 def read_numbered_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The rows of an export with their ``row_no``, from 1, in its files."""
     lines = number_across_files(read_lines(spark, path), header_lines=1)
-    return lines.select("row_no", *_typed_fields("prediction"))
+    return _with_typed_fields(lines, "prediction").select("row_no", "user_id", "item_id", "prediction")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oresift.functions.text import csv_field, is_csv_record
+from oresift.functions.text import csv_fields, csv_value
+from oresift.operators.relational import with_columns_once
 from oresift.operators.salaries import blank_answers_to_null
 
 # Header names of the answers that the reports need, with their names in this library.
@@ -31,10 +32,10 @@ def read_survey_csv(spark: SparkSession, path: str, *, multi_line: bool = False)
 
 def parse_survey_records(lines: DataFrame) -> DataFrame:
     """Add :data:`DELIVERED_FIELDS` to non-empty lines, or a ``problem`` where the quoting is broken."""
-    text = F.col("line_text")
-    fields = {name: csv_field(text, position) for position, name in enumerate(DELIVERED_FIELDS)}
-    problem = F.when(~is_csv_record(text), "broken_quoting")
-    return lines.where(text != "").withColumns({**fields, "problem": problem})
+    text, fields = F.col("line_text"), F.col("fields")
+    values = {name: csv_value(F.get(fields, position)) for position, name in enumerate(DELIVERED_FIELDS)}
+    records = with_columns_once(lines.where(text != ""), {"fields": csv_fields(text)})
+    return records.withColumns({**values, "problem": F.when(fields.isNull(), "broken_quoting")}).drop("fields")
 
 
 def parse_survey_lines(lines: DataFrame) -> DataFrame:

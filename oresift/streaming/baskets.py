@@ -63,9 +63,10 @@ def maintain_watched_support(pairs: DataFrame, watchlist: DataFrame, sink: Store
             .where(F.size("basket") > F.size("before"))
         )
         grown = materialize(grown, "grown-baskets")
-        completed = containment_join(grown, watched.select("watch_id", "items")).where(~is_subset("items", "before"))
-        counted = watched.join(completed.groupBy("watch_id").count(), "watch_id", "left")
-        supports = counted.withColumn("support", F.col("support") + F.coalesce("count", F.lit(0)))
+        completed = containment_join(grown, watched.select("watch_id", "items"))
+        gains = completed.groupBy("watch_id").agg(F.count_if(~is_subset("items", "before")).alias("gain"))
+        counted = watched.join(gains, "watch_id", "left")
+        supports = counted.withColumn("support", F.col("support") + F.coalesce("gain", F.lit(0)))
         return [Merge(WATCHED_BASKETS, grown), Replace(WATCHED_SUPPORT, supports)]
 
     return sink.start(pairs.dropna(subset=["basket_id", "item"]), "append", count_completions)
