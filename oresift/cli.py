@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from oresift.jobs import itemsets, ratings, survey
 from oresift.operators.factors.model import AlsSettings
 from oresift.plans import factors, ingest, mining, neighbors, profiles, salaries
 from oresift.plans import ratings as rating_plans
+from oresift.sources.editions import current_edition
 
 _PLAN_MODULES = (salaries, profiles, ingest, rating_plans, neighbors, factors, mining)
 
@@ -30,6 +32,11 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+def _announce(spark: SparkSession, path: str | None) -> None:
+    if path:
+        print(f"Written to {current_edition(spark, path)}", file=sys.stderr)
+
+
 def _run_survey_job(spark: SparkSession, options: argparse.Namespace) -> None:
     options.job(spark, options.input, options.output, multi_line=options.multi_line)
 
@@ -37,11 +44,13 @@ def _run_survey_job(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_factors(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = AlsSettings(options.rank, options.iterations, options.regularization, options.seed)
     run = ratings.predict_with_factors(spark, options.train, options.test, options.output, settings)
+    _announce(spark, options.output)
     print(*run.report(), sep="\n")
 
 
 def _run_neighbors(spark: SparkSession, options: argparse.Namespace) -> None:
     run = ratings.predict_with_neighbors(spark, options.train, options.test, options.output)
+    _announce(spark, options.output)
     print(*run.report(), sep="\n")
 
 
@@ -49,6 +58,7 @@ def _run_itemsets(spark: SparkSession, options: argparse.Namespace) -> None:
     itemsets.report_frequent_itemsets(
         spark, options.input, options.support, options.output, single_file=not options.many_files
     )
+    _announce(spark, options.output)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     for command, run in ((als, _run_factors), (user_cf, _run_neighbors)):
         command.add_argument("train", help="user,item,rating lines to learn from")
         command.add_argument("test", help="user,item,rating lines to predict")
-        command.add_argument("output", nargs="?", help="folder for the sorted predictions, which is replaced")
+        command.add_argument("output", nargs="?", help="folder in which the sorted predictions are published")
         command.set_defaults(run=run)
     for name, default in vars(AlsSettings()).items():
         als.add_argument(f"--{name}", type=type(default), default=default, help=f"default: {default}")
@@ -89,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("itemsets", help="Write the report of all frequent itemsets.")
     command.add_argument("input", help="basket_id,item lines")
     command.add_argument("support", type=float, help="least number of baskets that must hold a set")
-    command.add_argument("output", help="folder for the report, which is replaced")
+    command.add_argument("output", help="folder in which the report is published")
     command.add_argument("--many-files", action="store_true", help="write the report in parallel, in parts")
     command.set_defaults(run=_run_itemsets)
 

@@ -24,17 +24,18 @@ TRAINING_CURVE = Table(
     "training_curve", "iteration int, n_ratings bigint, train_rmse double, penalty double, loss double"
 )
 
-# Ratings per MLlib block: below the first, another block costs more than it saves; above the second, a block
-# no longer fits comfortably into one task.
-_SMALLEST_BLOCK = 100_000
+# MLlib cuts the ratings into a square grid of user blocks by item blocks. A block must fit into a task, every
+# task keeps a buffer per cell of the grid, and cells with few ratings cost more than they save.
 _LARGEST_BLOCK = 10_000_000
+_MOST_BLOCKS = 1_000
+_SMALLEST_CELL = 15_000
 
 
 class Trainer:
     """Rated rows, repeats included, prepared once for any number of fits.
 
     MLlib keeps all ratings of an id in one block and needs 32-bit codes. It is used where the rows allow that;
-    if an id has more than ``block_ratings`` ratings, or there are too many ids, the join-based solver is used.
+    if an id has more than ``block_ratings`` ratings, or there are too many ids or ratings, joins are used.
     """
 
     def __init__(self, rows: DataFrame, block_ratings: int = _LARGEST_BLOCK):
@@ -43,16 +44,20 @@ class Trainer:
             dictionary.id_counts(rows), "ids", n_ids=F.count("id"), busiest=F.max("n_rows"), total=F.sum("n_rows")
         )
         self._n_rows = (measured["total"] or 0) // 2
-        self._codes = None
-        if self._n_rows and measured["busiest"] <= block_ratings and measured["n_ids"] <= INT_MAX // 2:
+        worthwhile = min(task_slots(rows.sparkSession), math.isqrt(self._n_rows // _SMALLEST_CELL))
+        self._n_blocks = max(2, worthwhile, math.ceil(self._n_rows / block_ratings))
+        self._uses_mllib = (
+            0 < measured["n_ids"] <= INT_MAX // 2
+            and measured["busiest"] <= block_ratings
+            and self._n_blocks <= _MOST_BLOCKS
+        )
+        if self._uses_mllib:
             self._codes = materialize(dictionary.assign_codes(ids), "codes")
             self._coded_rows = materialize(dictionary.encode(self.rows, self._codes), "coded-ratings")
-            worthwhile = min(task_slots(rows.sparkSession), self._n_rows // _SMALLEST_BLOCK)
-            self._n_blocks = max(2, worthwhile, math.ceil(self._n_rows / block_ratings))
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Train a model on explicit ratings, without biases. Users are solved last."""
-        if self._codes is None:
+        if not self._uses_mllib:
             users = solver.starting_users(self.rows, settings)
             return solver.iterate(self.rows, users, settings, settings.iterations if self._n_rows else 1)
         ensure_checkpoint_dir(self.rows.sparkSession)

@@ -156,7 +156,7 @@ class BasketIndex:
         them: beyond what one task should hold they are dealt into pages, each with a copy of the bitmaps.
         """
         n_pages = max(1, math.ceil(n_candidates / self.limits.itemsets_per_task))
-        asked = candidates.select(
+        asked = candidates.repartition(shuffle_width(candidates.sparkSession), "segment", "items").select(
             *SEGMENT,
             "items",
             hash_bucket(n_pages, "items").cast("int").alias("page"),

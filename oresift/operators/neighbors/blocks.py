@@ -30,13 +30,16 @@ from oresift.functions.numbers import ceil_div, hash_bucket
 from oresift.operators.neighbors import kernel
 from oresift.operators.ratings import PAIR
 from oresift.operators.relational import skew_join
-from oresift.runtime import materialize, materialize_measured, task_slots
+from oresift.runtime import materialize, materialize_measured, shuffle_width, task_slots
 
 # The kernel is sent along with the tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernel)
 
 _PARTY_SIZE = 250
 
+# Beyond this many waves of tasks, a task works off several blocks, one after the other.
+_MOST_WAVES = 16
+
 # The arrays of a page, and the attribute of the raters that each holds.
 _PAGE_ARRAYS = {"raters": "code", "ratings": "rating", "top_items": "top_item", "top_ratings": "top_rating"}
 
@@ -73,7 +76,7 @@ class BlockLayout:
         def run_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(kernel.Block(pa.Table.from_batches(batches), min_common, skip_zeros))
 
-        return self.rows.groupBy("block").applyInArrow(run_block, schema)
+        return self.rows.groupBy("task", "block").applyInArrow(run_block, schema)
 
 
 def _number_users(ratings: DataFrame, popularity: DataFrame, limits: BlockLimits) -> DataFrame:
@@ -165,8 +168,10 @@ def lay_out_blocks(
     named = named.unionByName(skew_join(targets, named, "user_id"), allowMissingColumns=True)
     # Empty rather than null arrays: Spark converts a long run of null arrays to Arrow in quadratic time.
     named = named.withColumns({name: F.array() for name in _PAGE_ARRAYS})
+    n_tasks = min(n_blocks, _MOST_WAVES * shuffle_width(ratings.sparkSession))
+    rows = pages.unionByName(named, allowMissingColumns=True).withColumn("task", F.col("block") % n_tasks)
     return BlockLayout(
-        pages.unionByName(named, allowMissingColumns=True).repartitionById(n_blocks, "block"),
+        rows.repartitionById(n_tasks, "task"),
         users.select("user_id", "code"),
         workloads.where(~fits).select("user_id") if measured["n_oversized"] else None,
     )

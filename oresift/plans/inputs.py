@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oresift.operators.ratings import latest_ratings, usable
 from oresift.operators.salaries import blank_answers_to_null
 from oresift.runtime import materialize, scratch_path, write_table
+from oresift.sources.editions import new_edition
 from oresift.sources.store import Store
 from oresift.sources.tables import read_table
 
@@ -51,6 +54,7 @@ def output_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_path(spark, output_dir))
 
 
-def write_output(rows: DataFrame, output_dir: str | None) -> DataFrame:
-    """Write a table to :func:`output_path`, replacing an earlier version, and return it as read back."""
-    return write_table(rows, output_path(rows.sparkSession, output_dir), "overwrite")
+def write_output(rows: DataFrame, output_dir: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish a table at :func:`output_path`, replacing an earlier edition, and return it as read back."""
+    with new_edition(rows.sparkSession, output_path(rows.sparkSession, output_dir)) as folder:
+        return write_table(rows, folder, partition_by)

@@ -47,10 +47,7 @@ def survey_sql_view(
 def pay_period_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write monthly, weekly and other pay to a folder each, in one pass, and account for what was written."""
     annual = salaries.annualize(inputs.responses(spark, data_dir)).select(*_CLEAN_COLUMNS)
-    branches = salaries.with_pay_branch(annual)
-    path = inputs.output_path(spark, output_dir)
-    branches.write.mode("overwrite").partitionBy("branch").parquet(path)
-    written = spark.read.schema(branches.schema).parquet(path)
+    written = inputs.write_output(salaries.with_pay_branch(annual), output_dir, partition_by=["branch"])
     return written.groupBy("branch", "country").agg(
         F.count("*").alias("n_rows"),
         F.count("annual_salary").alias("n_paid"),

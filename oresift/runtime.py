@@ -66,9 +66,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(_application_folder(spark, _shared_root(spark)).path)
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write rows as Parquet and return them as read back."""
-    rows.write.mode(mode).parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as Parquet to a new folder and return them as read back."""
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

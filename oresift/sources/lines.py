@@ -34,7 +34,8 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``header``, that is the first line, of each ``file_name``, and a ``file_no`` that rises with the name."""
     starts = scan_lines(spark, path, first_splits_only=True)
     headers = top_k(starts, ["file_name"], ["tick"], 1).select("file_name", F.col("line_text").alias("header"))
-    return materialize(headers.orderBy("file_name").withColumn("file_no", F.monotonically_increasing_id()), "headers")
+    in_order = headers.coalesce(1).sortWithinPartitions("file_name")
+    return materialize(in_order.withColumn("file_no", F.monotonically_increasing_id()), "headers")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +69,7 @@ def number_across_files(lines: DataFrame, header_lines: int) -> DataFrame:
 
 
 def write_lines(rows: DataFrame, path: str, header: str, order: Sequence[str] = ()) -> None:
-    """Replace the folder ``path`` with files that hold the header and then the rows' ``line_text``, verbatim.
+    """Write a new folder of files that each hold the header and then the rows' ``line_text``, verbatim.
 
     With ``order``, the files taken in name order are sorted. A row without text, which sorts first, makes sure
     that there is a header even if there are no rows.
@@ -78,4 +79,4 @@ def write_lines(rows: DataFrame, path: str, header: str, order: Sequence[str] =
     if order:
         lines = lines.orderBy(*order)
     opens_file = F.monotonically_increasing_id() % _TICKS_PER_PARTITION == 0
-    lines.select(F.concat_ws("\n", F.when(opens_file, header), "line_text")).write.mode("overwrite").text(path)
+    lines.select(F.concat_ws("\n", F.when(opens_file, header), "line_text")).write.text(path)

@@ -9,6 +9,7 @@ from oresift.functions.numbers import parse_decimal
 from oresift.functions.text import empty_to_null, field_count, leading_fields
 from oresift.operators.relational import skew_join, with_columns_once
 from oresift.runtime import materialize
+from oresift.sources.editions import current_edition, new_edition
 from oresift.sources.lines import first_lines, number_across_files, read_lines, scan_lines, write_lines
 
 # Header lines of the prediction files of the neighbourhood model and of the factor model.
@@ -74,16 +75,17 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 def write_predictions(predictions: DataFrame, path: str, header: str) -> None:
     """Replace the export at ``path``. Its files each have the header and, in name order, are sorted by ids."""
     line = F.concat_ws(",", "user_id", "item_id", F.col("prediction").cast("string"))
-    write_lines(predictions.withColumn("line_text", line), path, header, ["user_id", "item_id"])
+    with new_edition(predictions.sparkSession, path) as folder:
+        write_lines(predictions.withColumn("line_text", line), folder, header, ["user_id", "item_id"])
 
 
 def read_predictions(spark: SparkSession, path: str, header: str) -> DataFrame:
     """The rows of an export."""
-    lines = spark.read.text(path).toDF("line_text")
+    lines = spark.read.text(current_edition(spark, path)).toDF("line_text")
     return _with_typed_fields(lines.where(F.col("line_text") != header), "prediction").drop("line_text")
 
 
 def read_numbered_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The rows of an export with their ``row_no``, from 1, in its files."""
-    lines = number_across_files(read_lines(spark, path), header_lines=1)
+    lines = number_across_files(read_lines(spark, current_edition(spark, path)), header_lines=1)
     return _with_typed_fields(lines, "prediction").select("row_no", "user_id", "item_id", "prediction")

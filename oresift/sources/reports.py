@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from oresift.functions.itemsets import report_text
 from oresift.runtime import materialize
+from oresift.sources.editions import current_edition, new_edition
+from oresift.sources.lines import read_lines
 from oresift.sources.survey_files import CSV_DIALECT
 
 
@@ -49,4 +51,11 @@ def write_itemset_report(itemsets: DataFrame, path: str, *, single_file: bool =
         .orderBy("n_items", "items")
         .select(F.concat(lead, report_text("items")))
     )
-    (records.coalesce(1) if single_file else records).write.mode("overwrite").text(path, lineSep=")")
+    with new_edition(itemsets.sparkSession, path) as folder:
+        (records.coalesce(1) if single_file else records).write.text(folder, lineSep=")")
+
+
+def read_itemset_report(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` and ``report_line`` of a report that was written as a single file."""
+    lines = read_lines(spark, current_edition(spark, path))
+    return lines.select(F.col("line_no").cast("int"), F.col("line_text").alias("report_line"))

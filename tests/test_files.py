@@ -7,6 +7,7 @@ import pytest
 from oresift.operators.ratings import latest_ratings
 from oresift.sources import rating_files
 from oresift.sources.basket_files import read_basket_pairs
+from oresift.sources.editions import current_edition
 from oresift.sources.lines import read_lines
 from oresift.sources.survey_files import query_as_view, read_survey_csv
 from tests.comparison import assert_rows
@@ -49,7 +50,7 @@ def test_predictions_are_exported_in_order_and_come_back_unchanged(spark, table,
     rating_files.write_predictions(table([("stale", "row", 1.0)], schema), path, HEADER)
     rating_files.write_predictions(table(rows[::-1], schema), path, HEADER)
 
-    parts = [part.read_text(encoding="utf-8") for part in Path(path).glob("part-*")]
+    parts = [part.read_text(encoding="utf-8") for part in Path(current_edition(spark, path)).glob("part-*")]
     assert len(parts) > 1 and all(part.startswith(f"{HEADER}\n") for part in parts)
     numbered = rating_files.read_numbered_predictions(spark, path).orderBy("row_no").collect()
     assert [tuple(row) for row in numbered] == [(row_no, *row) for row_no, row in enumerate(rows, 1)]
@@ -58,7 +59,7 @@ def test_predictions_are_exported_in_order_and_come_back_unchanged(spark, table,
 def test_an_empty_export_has_a_header(table, tmp_path):
     nothing = table([], "user_id string, item_id string, prediction double")
     rating_files.write_predictions(nothing, str(tmp_path / "export"), HEADER)
-    assert [part.read_text() for part in tmp_path.glob("export/part-*")] == [f"{HEADER}\n"]
+    assert [part.read_text() for part in tmp_path.glob("export/*/part-*")] == [f"{HEADER}\n"]
 
 
 def test_basket_lines_are_cut_at_commas_only(spark, write_file):

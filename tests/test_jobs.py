@@ -50,7 +50,7 @@ BASKETS = ["a b c a", "a b c", "a b d", "a c 10", "b c 2 10", "a b c 2"]
 
 
 def parts(folder):
-    return [part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*"))]
+    return [part.read_text(encoding="utf-8") for part in sorted(folder.rglob("part-*"))]
 
 
 @pytest.fixture
@@ -141,6 +141,6 @@ def test_sets_are_sorted_before_apostrophes_and_spaces_go(spark, write_file, tmp
 
 def test_a_query_runs_from_the_command_line_and_keeps_its_tables(spark, sample_dir, tmp_path):
     cli.main(["query", "pay_period_split", sample_dir, str(tmp_path / "out"), "--tables", str(tmp_path / "kept")])
-    branches = {folder.name for folder in (tmp_path / "kept").glob("branch=*")}
+    branches = {folder.name for folder in (tmp_path / "kept").glob("*/branch=*")}
     assert branches == {"branch=Monthly", "branch=Weekly", "branch=Other"}
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oresift.operators import partitioning, profiling
 from oresift.plans import profiles, salaries
+from oresift.sources.editions import current_edition
 from oresift.sources.tables import read_table
 from tests.comparison import assert_rows, run_sql
 
@@ -16,7 +17,7 @@ def test_spreading_keeps_every_row_and_evens_out_the_partitions(spark, odd_dir,
     responses = read_table(spark, odd_dir, "survey_responses").collect()
     assert sorted(row.partition_id for row in sizes) == list(range(20))
     assert all(row.total_rows == len(responses) and abs(row.n_rows - len(responses) / 20) <= 1 for row in sizes)
-    assert_rows(spark.read.parquet(str(tmp_path / "spread")).drop("partition_id"), responses)
+    assert_rows(spark.read.parquet(current_edition(spark, str(tmp_path / "spread"))).drop("partition_id"), responses)
 
 
 def test_empty_partitions_are_reported(spark):

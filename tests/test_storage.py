@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from oresift import runtime
+from oresift.sources.editions import current_edition, new_edition
 from oresift.sources.store import Merge, Replace, Store, Table
 from tests.comparison import assert_rows
 
@@ -69,3 +70,16 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store):
     with pytest.raises(FileExistsError):
         stale.commit(winner="second")
     assert Store(spark, store.path).notes == {"winner": "first"}
+
+
+def test_an_edition_becomes_current_only_when_it_is_complete(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        current_edition(spark, str(tmp_path))
+    with new_edition(spark, str(tmp_path)) as first:
+        Path(first).mkdir()
+    with pytest.raises(InterruptedError), new_edition(spark, str(tmp_path)):
+        raise InterruptedError
+    assert current_edition(spark, str(tmp_path)) == first
+    with new_edition(spark, str(tmp_path)) as second:
+        Path(second).mkdir()
+    assert current_edition(spark, str(tmp_path)) == second and Path(first).exists()
