@@ -6,13 +6,16 @@ both: the normal equations of an id are plain sums over its ratings, so they agg
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oresift.functions.numbers import hash_bucket
 from oresift.operators.factors.model import AlsSettings, FactorModel
+from oresift.operators.ratings import PAIR
 from oresift.operators.relational import skew_join
-from oresift.runtime import materialize
+from oresift.runtime import materialize, shuffle_width
 
 _OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
 
@@ -20,13 +23,14 @@ _OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
 def _normal_equations(rows: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
     """Per id, the matrix ``[sum(y y') + penalty * I | sum(rating * y)]`` as columns ``m_<row>_<column>``."""
     terms = [*(f"factors[{at}]" for at in range(settings.rank)), "rating"]
-    ridge = f" + {settings.regularization!r}D * count(*)"
+    times = "times" if "times" in rows.columns else "1L"
+    ridge = f" + {settings.regularization!r}D * sum({times})"
     cells = [
-        F.expr(f"sum({terms[row]} * {term}){ridge if row == column else ''} AS m_{row}_{column}")
+        F.expr(f"sum({times} * {terms[row]} * {term}){ridge if row == column else ''} AS m_{row}_{column}")
         for row in range(settings.rank)
         for column, term in enumerate(terms)
     ]
-    return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), *cells)
+    return rows.groupBy(key).agg(F.expr(f"sum({times}) AS n_ratings"), *cells)
 
 
 def _eliminate(pivot: int, rank: int) -> list[str]:
@@ -41,7 +45,10 @@ def _eliminate(pivot: int, rank: int) -> list[str]:
 
 
 def solve_side(rows: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best factors of each ``user_id`` or ``item_id``, given the ``fixed`` factors of the other side."""
+    """The best factors of each ``user_id`` or ``item_id``, given the ``fixed`` factors of the other side.
+
+    If the rows have a column ``times``, each stands for that many ratings with that mean.
+    """
     other = _OTHER_SIDE[key]
     system = _normal_equations(skew_join(rows, fixed.select(other, "factors"), other), key, settings)
     for pivot in range(settings.rank):
@@ -59,11 +66,28 @@ def starting_users(rows: DataFrame, settings: AlsSettings) -> DataFrame:
     return rows.select("user_id").distinct().withColumn("factors", F.array(*draws))
 
 
-def iterate(rows: DataFrame, users: DataFrame, settings: AlsSettings, iterations: int) -> FactorModel:
+@dataclass(frozen=True)
+class SortedRatings:
+    """Rated rows stored twice, in even ranges by user and by item, so that most sums finish before the shuffle."""
+
+    by_user: DataFrame
+    by_item: DataFrame
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame) -> SortedRatings:
+        """Sort the rows both ways. A busy id spans several ranges, and repeats of a pair become one row."""
+        cells = rows.groupBy(*PAIR).agg(F.count("*").alias("times"), F.avg("rating").alias("rating"))
+        cells, width = materialize(cells, "rated-pairs"), shuffle_width(rows.sparkSession)
+        by_user, by_item = (
+            materialize(cells.repartitionByRange(width, *order).sortWithinPartitions(*order), "sorted-ratings")
+            for order in (PAIR, PAIR[::-1])
+        )
+        return cls(by_user, by_item)
+
+
+def iterate(ratings: SortedRatings, users: DataFrame, settings: AlsSettings, iterations: int) -> FactorModel:
     """The model after one or more iterations from the given user factors, each solving items, then users."""
-    for _ in range(iterations - 1):
-        items = solve_side(rows, "item_id", users, settings)
-        users = materialize(solve_side(rows, "user_id", items, settings), "user-factors")
-    items = materialize(solve_side(rows, "item_id", users, settings), "item-factors")
-    users = materialize(solve_side(rows, "user_id", items, settings), "user-factors")
+    for _ in range(iterations):
+        items = materialize(solve_side(ratings.by_item, "item_id", users, settings), "item-factors")
+        users = materialize(solve_side(ratings.by_user, "user_id", items, settings), "user-factors")
     return FactorModel(users, items, settings)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +56,14 @@ class Trainer:
         if self._uses_mllib:
             self._codes = materialize(dictionary.assign_codes(ids), "codes")
             self._coded_rows = materialize(dictionary.encode(self.rows, self._codes), "coded-ratings")
+        else:
+            self._sorted = solver.SortedRatings.of_rows(self.rows)
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Train a model on explicit ratings, without biases. Users are solved last."""
         if not self._uses_mllib:
             users = solver.starting_users(self.rows, settings)
-            return solver.iterate(self.rows, users, settings, settings.iterations if self._n_rows else 1)
+            return solver.iterate(self._sorted, users, settings, settings.iterations if self._n_rows else 1)
         ensure_checkpoint_dir(self.rows.sparkSession)
         fitted = ALS(
             rank=settings.rank,
@@ -123,7 +127,7 @@ def search_settings(
         return Trial(model, errors.test.n_scored, errors.train.rmse, errors.test.rmse)
 
     with ThreadPoolExecutor(concurrent_fits) as pool:
-        return sorted(pool.map(run_trial, grid), key=Trial.sort_key)
+        return sorted(pool.map(inheritable_thread_target(rows.sparkSession)(run_trial), grid), key=Trial.sort_key)
 
 
 def train_with_progress(
@@ -133,14 +137,15 @@ def train_with_progress(
 
     Every milestone commits the factors and the loss together, and a later run goes on from the last one saved.
     """
-    rows = rows.select(*PAIR, "rating")
     done = store.notes.get("iteration", 0)
     if done and FactorModel.load(store).settings != settings:
         raise ValueError(f"{store.path} holds a run with other settings")
-    users = FactorModel.load(store).users if done else solver.starting_users(rows, settings)
-    for milestone in sorted(set(milestones)):
-        if milestone > done:
-            model = solver.iterate(rows, users, settings, milestone - done)
+    remaining = sorted(milestone for milestone in set(milestones) if milestone > done)
+    if remaining:
+        ratings = solver.SortedRatings.of_rows(rows)
+        users = FactorModel.load(store).users if done else solver.starting_users(ratings.by_user, settings)
+        for start, milestone in itertools.pairwise([done, *remaining]):
+            model = solver.iterate(ratings, users, settings, milestone - start)
             loss = model.loss(rows).withColumn("iteration", F.lit(milestone))
-            users, done = model.save(store, Merge(TRAINING_CURVE, loss), iteration=milestone).users, milestone
+            users = model.save(store, Merge(TRAINING_CURVE, loss), iteration=milestone).users
     return store.read(TRAINING_CURVE)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from oresift.operators.mining.baskets import item_supports
 from oresift.operators.mining.index import SEGMENT, BasketIndex, MiningLimits, Vocabulary, promising_items, take_census
 from oresift.operators.mining.support import MinSupport
-from oresift.operators.relational import skew_join
+from oresift.operators.relational import skew_join, union_all
 from oresift.runtime import materialize_counted, materialize_measured, shuffle_width, small_table
 from oresift.sources.store import Merge, Store, Table
 
@@ -80,13 +79,12 @@ def next_level(index: BasketIndex, frequent: DataFrame, n_items: int) -> Level:
     return _count_level(index, n_items + 1, *materialize_counted(extend(frequent), "candidates"))
 
 
-def levels(index: BasketIndex, vocabulary: Vocabulary, max_size: float = math.inf) -> Iterator[Level]:
-    """The levels from single items upward, for as long as two frequent sets are left to join."""
-    level = first_level(index, vocabulary)
-    yield level
-    while level.n_frequent > 1 and level.n_items < max_size:
-        level = next_level(index, level.frequent, level.n_items)
-        yield level
+def mine_levels(index: BasketIndex, vocabulary: Vocabulary, max_size: float = math.inf) -> DataFrame:
+    """The frequent sets of all levels, from single items upward for as long as two sets are left to join."""
+    levels = [first_level(index, vocabulary)]
+    while levels[-1].n_frequent > 1 and len(levels) < max_size:
+        levels.append(next_level(index, levels[-1].frequent, len(levels)))
+    return union_all(level.frequent for level in levels)
 
 
 def lowest_levels(

@@ -17,7 +17,6 @@ A user who alone would overfill a block is listed as ``oversized``, to be compar
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,17 +27,18 @@ from pyspark.sql import functions as F
 
 from oresift.functions.numbers import ceil_div, hash_bucket
 from oresift.operators.neighbors import kernel
+from oresift.operators.partitioning import count_blocks, group_by_block
 from oresift.operators.ratings import PAIR
 from oresift.operators.relational import skew_join
-from oresift.runtime import materialize, materialize_measured, shuffle_width, task_slots
+from oresift.runtime import materialize, materialize_measured
 
 # The kernel is sent along with the tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(kernel)
 
-_PARTY_SIZE = 250
+_PARTY_SIZE = 128
 
-# Beyond this many waves of tasks, a task works off several blocks, one after the other.
-_MOST_WAVES = 16
+# The pages of a long list are dealt into up to this many lanes, so that no one task copies it to all blocks.
+_MOST_LANES = 256
 
 # The arrays of a page, and the attribute of the raters that each holds.
 _PAGE_ARRAYS = {"raters": "code", "ratings": "rating", "top_items": "top_item", "top_ratings": "top_rating"}
@@ -65,6 +65,7 @@ class BlockLayout:
     """
 
     rows: DataFrame
+    n_blocks: int
     codes: DataFrame
     oversized: DataFrame | None
 
@@ -76,17 +77,17 @@ class BlockLayout:
         def run_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(kernel.Block(pa.Table.from_batches(batches), min_common, skip_zeros))
 
-        return self.rows.groupBy("task", "block").applyInArrow(run_block, schema)
+        return group_by_block(self.rows, self.n_blocks).applyInArrow(run_block, schema)
 
 
-def _number_users(ratings: DataFrame, popularity: DataFrame, limits: BlockLimits) -> DataFrame:
+def _number_users(ratings: DataFrame, popularity: DataFrame, crowded_raters: int, most_raters: int) -> DataFrame:
     """Per user: a ``code``, the top item, the ``meetings`` on all other items, and a ``party``.
 
-    A party is a small group of users who share a long list. It stays together, so the list is sent only once.
+    A party is a small group of users who share their longest list. It stays together, so the list is sent only
+    once. The most popular item of all says nothing about who belongs together.
     """
     n_raters = F.col("n_raters")
-    is_crowded = n_raters > limits.crowded_raters
-    top = F.max(F.when(is_crowded, F.struct("n_raters", "item_id", "rating")))
+    top = F.max(F.when(n_raters > crowded_raters, F.struct("n_raters", "item_id", "rating")))
     party = F.xxhash64("item_id", hash_bucket(ceil_div(n_raters, _PARTY_SIZE), "user_id"))
     users = (
         skew_join(ratings, popularity, "item_id")
@@ -95,7 +96,7 @@ def _number_users(ratings: DataFrame, popularity: DataFrame, limits: BlockLimits
             top["item_id"].alias("top_item"),
             top["rating"].alias("top_rating"),
             (F.sum(n_raters) - F.coalesce(top["n_raters"], F.lit(0))).alias("meetings"),
-            F.max_by(party, F.when(is_crowded, -n_raters).otherwise(n_raters)).alias("party"),
+            F.max_by(party, F.when(n_raters < most_raters, n_raters).otherwise(0)).alias("party"),
         )
     )
     return materialize(users.orderBy("user_id").withColumn("code", F.monotonically_increasing_id()), "users")
@@ -112,19 +113,15 @@ def _workloads(users: DataFrame, popularity: DataFrame, targets: DataFrame) -> D
     return users.join(further, "user_id", "left").withColumn("meetings", meetings)
 
 
-def _pages(ratings: DataFrame, users: DataFrame, popularity: DataFrame, page_length: int) -> DataFrame:
-    """The rater lists in pages of about ``page_length``, as one array per attribute of the raters."""
-    crowded = popularity.where(F.col("n_raters") > page_length)
+def _pages(ratings: DataFrame, users: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """The rater lists, page by page, as one array per attribute of the raters."""
     entries = F.collect_list(F.struct(*_PAGE_ARRAYS.values()))
+    page = F.coalesce(hash_bucket(F.col("n_pages"), "code"), F.lit(0))
     return (
-        skew_join(skew_join(ratings, users, "user_id"), crowded, "item_id", "left")
-        .groupBy(
-            "item_id",
-            _is_withheld().alias("withheld"),
-            hash_bucket(ceil_div(F.col("n_raters"), page_length), "code").alias("page"),
-        )
+        skew_join(skew_join(ratings, users, "user_id"), long_lists, "item_id", "left")
+        .groupBy("item_id", _is_withheld().alias("withheld"), page.alias("page"))
         .agg(*(entries[attribute].alias(name) for name, attribute in _PAGE_ARRAYS.items()))
-        .drop("page")
+        .select("item_id", "withheld", (F.col("page") % _MOST_LANES).alias("lane"), *_PAGE_ARRAYS)
     )
 
 
@@ -132,16 +129,19 @@ def _is_withheld() -> Column:
     return F.col("item_id").eqNullSafe(F.col("top_item"))
 
 
-def _needed_lists(ratings: DataFrame, targets: DataFrame, members: DataFrame) -> DataFrame:
-    """The lists that each block needs. A withheld list is needed only by those raters who are not on it."""
+def _needed_lanes(ratings: DataFrame, targets: DataFrame, members: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """All lanes of the lists that each block needs. A withheld list is needed only by raters who are not on it."""
     asked = ratings.select(*PAIR, F.lit(True).alias("rated")).unionByName(targets.withColumn("rated", F.lit(False)))
     lists = F.when(F.col("needs_both"), F.lit([False, True])).otherwise(F.lit([False]))
-    return (
+    needed = (
         skew_join(asked, members, "user_id")
-        .groupBy("block", "item_id")
+        .groupBy("item_id", "block")
         .agg(F.bool_or(F.col("rated") & ~_is_withheld()).alias("needs_both"))
-        .select("block", "item_id", F.explode(lists).alias("withheld"))
+        .withColumn("withheld", F.explode(lists))
     )
+    n_lanes = F.least(F.coalesce("n_pages", F.lit(1)), F.lit(_MOST_LANES))
+    lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
+    return skew_join(needed, long_lists, "item_id", "left").select("block", "item_id", "withheld", lane)
 
 
 def lay_out_blocks(
@@ -149,8 +149,11 @@ def lay_out_blocks(
 ) -> BlockLayout:
     """Group the ``wanted`` users, or else all, into blocks, with the lists of their rated items and ``targets``."""
     targets = (ratings.limit(0) if targets is None else targets).select(*PAIR)
-    popularity = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")), "popularity")
-    users = _number_users(ratings, popularity, limits)
+    n_raters = F.col("n_raters")
+    popularity, busiest = materialize_measured(
+        ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")), "popularity", n_raters=F.max(n_raters)
+    )
+    users = _number_users(ratings, popularity, limits.crowded_raters, busiest["n_raters"] or 0)
 
     workloads = _workloads(users, popularity, targets)
     if wanted is not None:
@@ -159,19 +162,20 @@ def lay_out_blocks(
     workloads, measured = materialize_measured(
         workloads, "workloads", meetings=F.sum(F.when(fits, F.col("meetings"))), n_oversized=F.count_if(~fits)
     )
-    n_blocks = max(task_slots(ratings.sparkSession), math.ceil((measured["meetings"] or 0) / limits.meetings))
-    members = workloads.where(fits).withColumn("block", hash_bucket(n_blocks, "party").cast("int"))
+    n_blocks = count_blocks(ratings.sparkSession, measured["meetings"], limits.meetings)
+    members = workloads.where(fits).withColumn("block", hash_bucket(n_blocks, "party"))
 
-    pages = _pages(ratings, users, popularity, limits.crowded_raters)
-    pages = skew_join(pages, _needed_lists(ratings, targets, members), ["item_id", "withheld"])
+    n_pages = ceil_div(n_raters, limits.crowded_raters).alias("n_pages")
+    long_lists = popularity.where(n_raters > limits.crowded_raters).select("item_id", n_pages)
+    needed = _needed_lanes(ratings, targets, members, long_lists)
+    pages = skew_join(_pages(ratings, users, long_lists), needed, ["item_id", "withheld", "lane"]).drop("lane")
     named = members.select("block", "user_id", "code")
     named = named.unionByName(skew_join(targets, named, "user_id"), allowMissingColumns=True)
     # Empty rather than null arrays: Spark converts a long run of null arrays to Arrow in quadratic time.
     named = named.withColumns({name: F.array() for name in _PAGE_ARRAYS})
-    n_tasks = min(n_blocks, _MOST_WAVES * shuffle_width(ratings.sparkSession))
-    rows = pages.unionByName(named, allowMissingColumns=True).withColumn("task", F.col("block") % n_tasks)
     return BlockLayout(
-        rows.repartitionById(n_tasks, "task"),
+        pages.unionByName(named, allowMissingColumns=True),
+        n_blocks,
         users.select("user_id", "code"),
         workloads.where(~fits).select("user_id") if measured["n_oversized"] else None,
     )

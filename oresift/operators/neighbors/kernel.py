@@ -1,4 +1,4 @@
-"""What one task does with one block of users: a sparse matrix product on NumPy arrays.
+"""What one task does with one block of users: sparse matrix products on NumPy arrays.
 
 :mod:`oresift.operators.neighbors.blocks` decides which users and rater lists meet in a task.
 """
@@ -176,3 +176,28 @@ class Block:
         return pa.record_batch(
             {name: names[name].take(values) if name in names else values for name, values in columns.items()}
         )
+
+
+def best_deviations(links: pa.Table, tolerance: float) -> pa.Table:
+    """Each user's weighted ``deviation`` for the items of their neighbours, cut to the ``n_wanted`` best.
+
+    A link is a user and one neighbour's ``item_codes`` and ``ratings``. Ties within ``tolerance`` are all kept.
+    """
+    user_ids, [linked_user] = _encode(links["user_id"])
+    item_codes, [item] = _encode(pc.list_flatten(links["item_codes"]))
+    link = np.repeat(np.arange(len(links)), pc.list_value_length(links["item_codes"]).to_numpy())
+    weight = links["weight"].to_numpy()[link]
+    centred = pc.list_flatten(links["ratings"]).to_numpy() - links["neighbor_mean"].to_numpy()[link]
+
+    pairs, pair = np.unique(linked_user[link] * len(item_codes) + item, return_inverse=True)
+    deviation = np.bincount(pair, weight * centred) / np.bincount(pair, weight)
+    user, item = np.divmod(pairs, len(item_codes))
+
+    n_wanted = np.zeros(len(user_ids), np.int64)
+    n_wanted[linked_user] = links["n_wanted"].to_numpy()
+    by_user = np.split(deviation, _runs(user)[0][1:])
+    bars = np.array([np.sort(deviations)[-n:][0] for deviations, n in zip(by_user, n_wanted)])
+    kept = deviation >= bars[user] - tolerance
+    return pa.table(
+        {"user_id": user_ids.take(user[kept]), "item_code": item_codes.take(item[kept]), "deviation": deviation[kept]}
+    )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oresift.runtime import task_slots
+from oresift.runtime import shuffle_width, task_slots
+
+# Beyond this many waves of tasks, a task works off several blocks, one after the other.
+_MOST_WAVES = 16
 
 
 def partition_count(rows: DataFrame) -> int:
@@ -19,6 +24,18 @@ def occupy_cluster(scan: DataFrame) -> DataFrame:
     return scan.repartition(slots) if partition_count(scan) < slots else scan
 
 
+def count_blocks(spark: SparkSession, work: int | None, work_per_block: int) -> int:
+    """Enough blocks to bound the work in each, and at least one per core."""
+    return max(task_slots(spark), math.ceil((work or 0) / work_per_block))
+
+
+def group_by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Group rows by ``block``, dealing the blocks to tasks in turn. Hashing would leave a third of the tasks idle."""
+    n_tasks = min(n_blocks, _MOST_WAVES * shuffle_width(rows.sparkSession))
+    dealt = rows.withColumn("task", (F.col("block") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "block")
+
+
 def with_partition_id(rows: DataFrame) -> DataFrame:
     """Tag every row with the ``partition_id`` that it lies in."""
     return rows.withColumn("partition_id", F.spark_partition_id())

@@ -45,6 +45,14 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy(*PAIR).agg(latest).select(*PAIR, "latest.*")
 
 
+def batches_as_received(updates: DataFrame, n_batches: int) -> list[DataFrame]:
+    """All feed messages, cut by ``received_at`` into consecutive batches of about equal size."""
+    fractions = [batch / n_batches for batch in range(n_batches)]
+    starts = updates.agg(F.percentile_approx("received_at", fractions, 100).cast("array<string>")).first()[0] or []
+    passed = [(F.col("received_at") > F.lit(start).cast("timestamp_ntz")).cast("int") for start in starts[1:]]
+    return [updates.where(sum(passed, F.lit(0)) == batch) for batch in range(n_batches)]
+
+
 def distinct_pairs(rows: DataFrame) -> DataFrame:
     """Each pair once, without its rating."""
     return rows.select(*PAIR).distinct()

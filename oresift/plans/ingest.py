@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oresift.functions.itemsets import itemset_columns
-from oresift.functions.numbers import hash_bucket
 from oresift.maintenance import baskets, deliveries, ratings, salaries
-from oresift.operators.ratings import PAIR, audit_lines
+from oresift.operators.ratings import PAIR, audit_lines, batches_as_received
 from oresift.operators.salaries import mean_pay
 from oresift.plans import inputs
 from oresift.sources.rating_files import classify_rating_lines, rating_fields
@@ -55,9 +54,8 @@ def ratings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the whole feed, batch by batch, into the stored training ratings and tell what became of each pair."""
     store = inputs.output_store(spark, output_dir)
     ratings.store_training_ratings(store, inputs.training_rows(spark, data_dir))
-    updates = inputs.update_rows(spark, data_dir)
-    for batch in range(n_batches):
-        ratings.merge_updates(store, updates.where(hash_bucket(n_batches, "update_id") == batch))
+    for batch in batches_as_received(inputs.update_rows(spark, data_dir), n_batches):
+        ratings.merge_updates(store, batch)
     outcome = F.when(F.col("update_id").isNull(), "kept").when(F.col("in_training"), "replaced").otherwise("inserted")
     return store.read(ratings.CURRENT_RATINGS).select(*PAIR, "rating", "update_id", outcome.alias("outcome"))
 

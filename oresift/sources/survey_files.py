@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from oresift.functions.text import csv_fields, csv_value
 from oresift.operators.relational import with_columns_once
-from oresift.operators.salaries import blank_answers_to_null
 
 # Header names of the answers that the reports need, with their names in this library.
 REPORT_COLUMNS = {"Country": "country", "Salary": "salary", "SalaryType": "salary_type"}
@@ -20,14 +19,12 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 
 
 def read_survey_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
-    """Those of :data:`REPORT_COLUMNS` that the header names, as text.
+    """All columns as text, named by the header, with :data:`REPORT_COLUMNS` renamed. Empty fields are null.
 
     Set ``multi_line`` if quoted answers hold line breaks; each file is then read by a single task.
     """
     table = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=multi_line, enforceSchema=False)
-    present = {name.lower() for name in table.columns}
-    columns = [F.col(name).alias(alias) for name, alias in REPORT_COLUMNS.items() if name.lower() in present]
-    return blank_answers_to_null(table.select(*columns))
+    return table.withColumnsRenamed(REPORT_COLUMNS)
 
 
 def parse_survey_records(lines: DataFrame) -> DataFrame:

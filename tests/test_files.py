@@ -69,7 +69,9 @@ def test_basket_lines_are_cut_at_commas_only(spark, write_file):
 
 def test_answers_are_read_by_name_and_as_text(spark, write_file):
     path = write_file("answers.csv", 'Salary,Remark,Country\n007,"two\nlines\\"," say ""hi"", "\n"",x,\n')
-    assert_rows(read_survey_csv(spark, path, multi_line=True), [(' say "hi", ', "007"), (None, None)])
+    answers = read_survey_csv(spark, path, multi_line=True)
+    assert answers.columns == ["salary", "Remark", "country"]
+    assert_rows(answers, [("007", "two\nlines\\", ' say "hi", '), (None, "x", None)])
 
 
 def test_a_view_is_shared_between_sessions_and_can_be_replaced(spark):

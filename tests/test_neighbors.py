@@ -105,7 +105,8 @@ def test_items_with_few_raters_are_not_sampled(spark, odd_dir):
     assert_matches_sql(plans.user_cf_sampled_neighbors(spark, odd_dir), statement, odd_dir)
 
 
-def test_searching_a_very_long_profile_loses_no_recommendation(table):
+@pytest.mark.parametrize("long_profile", [1, 20, 1000])
+def test_recommendations_are_the_same_whether_profiles_are_listed_or_searched(table, long_profile):
     draw = random.Random(2)
     rare_items = {f"rare{n}": float(draw.randint(1, 5)) for n in range(150)}
     profiles = {**PROFILES, "everything": {**PROFILES["everything"], **rare_items}}
@@ -119,4 +120,4 @@ def test_searching_a_very_long_profile_loses_no_recommendation(table):
     assert any(row[2] in rare_items for row in expected)
 
     ratings = table([(user, *entry) for user in profiles for entry in profiles[user].items()], "ratings_test")
-    assert_rows(recommendation.recommend_from_neighbors(Neighborhoods(ratings), 4, 5, long_profile=20), expected)
+    assert_rows(recommendation.recommend_from_neighbors(Neighborhoods(ratings), 4, 5, long_profile), expected)
