@@ -15,7 +15,7 @@ from oresift.functions.numbers import hash_bucket
 from oresift.operators.factors.model import AlsSettings, FactorModel
 from oresift.operators.ratings import PAIR
 from oresift.operators.relational import skew_join
-from oresift.runtime import materialize, shuffle_width
+from oresift.runtime import materialize
 
 _OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
 
@@ -77,12 +77,8 @@ class SortedRatings:
     def of_rows(cls, rows: DataFrame) -> SortedRatings:
         """Sort the rows both ways. A busy id spans several ranges, and repeats of a pair become one row."""
         cells = rows.groupBy(*PAIR).agg(F.count("*").alias("times"), F.avg("rating").alias("rating"))
-        cells, width = materialize(cells, "rated-pairs"), shuffle_width(rows.sparkSession)
-        by_user, by_item = (
-            materialize(cells.repartitionByRange(width, *order).sortWithinPartitions(*order), "sorted-ratings")
-            for order in (PAIR, PAIR[::-1])
-        )
-        return cls(by_user, by_item)
+        cells = materialize(cells, "rated-pairs")
+        return cls(*(materialize(cells.orderBy(*order), "sorted-ratings") for order in (PAIR, PAIR[::-1])))
 
 
 def iterate(ratings: SortedRatings, users: DataFrame, settings: AlsSettings, iterations: int) -> FactorModel:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oresift.operators.mining.baskets import item_supports
-from oresift.operators.mining.index import SEGMENT, BasketIndex, MiningLimits, Vocabulary, promising_items, take_census
+from oresift.operators.mining.index import SEGMENT, BasketIndex, MiningLimits, promising_items, take_census
 from oresift.operators.mining.support import MinSupport
+from oresift.operators.partitioning import spread_for_growth
 from oresift.operators.relational import skew_join, union_all
-from oresift.runtime import materialize_counted, materialize_measured, shuffle_width, small_table
+from oresift.runtime import materialize_counted, materialize_measured, small_table
 from oresift.sources.store import Merge, Store, Table
 
 LEVEL_ITEMSETS = Table("itemsets", "segment string, n_items int, items array<string>, support bigint")
@@ -41,17 +42,14 @@ class Level:
         return self.counted.where(is_frequent())
 
 
-def extend(frequent: DataFrame) -> DataFrame:
-    """The unions of two sets of one size that agree in all but their last item.
-
-    One side is dealt out evenly first, so that the candidates of a large family are not all made by one task.
-    """
+def extend(frequent: DataFrame, n_frequent: int) -> DataFrame:
+    """The unions of two sets of one size that agree in all but their last item."""
     prefix, last = F.slice("items", 1, F.size("items") - 1), F.element_at("items", -1)
     stems = frequent.select(*SEGMENT, "items", prefix.alias("prefix"))
     tails = frequent.select("segment", prefix.alias("prefix"), last.alias("tail"))
-    spread = stems.repartition(shuffle_width(frequent.sparkSession), "segment", "items")
+    stems = spread_for_growth(stems, math.comb(n_frequent, 2), "segment", "items")
     return (
-        skew_join(spread, tails, ["segment", "prefix"], null_safe=True)
+        skew_join(stems, tails, ["segment", "prefix"], null_safe=True)
         .where(last < F.col("tail"))
         .select(*SEGMENT, F.array_append("items", F.col("tail")).alias("items"))
     )
@@ -69,21 +67,23 @@ def _count_level(index: BasketIndex, n_items: int, candidates: DataFrame, n_cand
     return Level(n_items, counted, n_candidates, **measured)
 
 
-def first_level(index: BasketIndex, vocabulary: Vocabulary) -> Level:
+def first_level(index: BasketIndex) -> Level:
     """The promising items as sets of one."""
-    return _count_level(index, 1, vocabulary.items.select(*SEGMENT, F.array("item").alias("items")), vocabulary.size)
+    singles = index.vocabulary.items.select(*SEGMENT, F.array("item").alias("items"))
+    return _count_level(index, 1, singles, index.vocabulary.size)
 
 
-def next_level(index: BasketIndex, frequent: DataFrame, n_items: int) -> Level:
-    """The level above the ``frequent`` sets of size ``n_items``. Subsets are not used for pruning."""
-    return _count_level(index, n_items + 1, *materialize_counted(extend(frequent), "candidates"))
+def next_level(index: BasketIndex, level: Level) -> Level:
+    """The level above. Subsets are not used for pruning."""
+    candidates, n_candidates = materialize_counted(extend(level.frequent, level.n_frequent), "candidates")
+    return _count_level(index, level.n_items + 1, candidates, n_candidates)
 
 
-def mine_levels(index: BasketIndex, vocabulary: Vocabulary, max_size: float = math.inf) -> DataFrame:
+def mine_levels(index: BasketIndex, max_size: float = math.inf) -> DataFrame:
     """The frequent sets of all levels, from single items upward for as long as two sets are left to join."""
-    levels = [first_level(index, vocabulary)]
+    levels = [first_level(index)]
     while levels[-1].n_frequent > 1 and len(levels) < max_size:
-        levels.append(next_level(index, levels[-1].frequent, len(levels)))
+        levels.append(next_level(index, levels[-1]))
     return union_all(level.frequent for level in levels)
 
 
@@ -91,12 +91,11 @@ def lowest_levels(
     pairs: DataFrame, min_support: MinSupport, count: int, limits: MiningLimits = MiningLimits()
 ) -> list[Level]:
     """The first ``count`` levels, empty ones included."""
-    vocabulary = promising_items(take_census(pairs), min_support, limits)
-    index = BasketIndex.of_pairs(pairs, vocabulary, limits)
-    found = [first_level(index, vocabulary)]
-    while len(found) < count:
-        found.append(next_level(index, found[-1].frequent, len(found)))
-    return found
+    index = BasketIndex.of_pairs(pairs, promising_items(take_census(pairs), min_support, limits), limits)
+    levels = [first_level(index)]
+    while len(levels) < count:
+        levels.append(next_level(index, levels[-1]))
+    return levels
 
 
 def mine_with_progress(
@@ -115,30 +114,29 @@ def mine_with_progress(
 
 def _mine_remaining_levels(pairs: DataFrame, min_support: MinSupport, store: Store, limits: MiningLimits) -> None:
     census = take_census(pairs)
-    vocabulary = promising_items(census, min_support, limits)
-    index = BasketIndex.of_pairs(pairs, vocabulary, limits)
-    summaries = store.notes.get("levels", [])
-    stored = store.read(LEVEL_ITEMSETS).where(F.col("n_items") == len(summaries))
-    frequent = stored.join(vocabulary.items.select(*SEGMENT).distinct(), "segment")
+    index = BasketIndex.of_pairs(pairs, promising_items(census, min_support, limits), limits)
+    level = _last_stored_level(store, index)
     while not store.notes.get("finished"):
-        if summaries:
-            level = next_level(index, frequent, len(summaries))
-            n_candidates, max_support = level.n_candidates, level.max_support
-        else:
-            level = first_level(index, vocabulary)
-            n_candidates = census.where(F.col("item").isNotNull()).count()
-            max_support = level.max_support if level.n_frequent else _highest_item_support(pairs)
-        if n_candidates:
-            summaries = [*summaries, [level.n_items, n_candidates, level.n_frequent, max_support]]
-        frequent = level.frequent
+        level = next_level(index, level) if level else _level_of_all_items(pairs, census, index)
+        summary = [level.n_items, level.n_candidates, level.n_frequent, level.max_support]
         store.commit(
-            Merge(LEVEL_ITEMSETS, frequent.withColumn("n_items", F.lit(level.n_items))),
-            levels=summaries,
+            Merge(LEVEL_ITEMSETS, level.frequent.withColumn("n_items", F.lit(level.n_items))),
+            levels=store.notes.get("levels", []) + ([summary] if level.n_candidates else []),
             min_support=repr(min_support),
             finished=level.n_frequent < 2,
         )
 
 
-def _highest_item_support(pairs: DataFrame) -> int | None:
-    """Needed only if no item is frequent, when the best item need not be among the promising ones."""
-    return item_supports(pairs).agg(F.max("support")).first()[0]
+def _last_stored_level(store: Store, index: BasketIndex) -> Level | None:
+    if not store.notes.get("levels"):
+        return None
+    n_items, *counts = store.notes["levels"][-1]
+    frequent = store.read(LEVEL_ITEMSETS).where(F.col("n_items") == n_items)
+    return Level(n_items, frequent.join(index.vocabulary.items.select(*SEGMENT).distinct(), "segment"), *counts)
+
+
+def _level_of_all_items(pairs: DataFrame, census: DataFrame, index: BasketIndex) -> Level:
+    """The first level with every item as a candidate. If none is frequent, the best need not be a promising one."""
+    level = first_level(index)
+    max_support = level.max_support if level.n_frequent else item_supports(pairs).agg(F.max("support")).first()[0]
+    return replace(level, n_candidates=census.where(F.col("item").isNotNull()).count(), max_support=max_support)

@@ -46,7 +46,7 @@ def _mine_bitmaps(pairs: DataFrame, vocabulary: Vocabulary, max_size: float, lim
         with contextlib.suppress(son.ChunkOverflow):
             counted = son.verified_candidates(index, max_size, limits.itemsets_per_task)
             return counted.where(apriori.is_frequent()).select(*_RESULT)
-    return apriori.mine_levels(index, vocabulary, max_size).select(*_RESULT)
+    return apriori.mine_levels(index, max_size).select(*_RESULT)
 
 
 def _mine_by_rarest_item(pairs: DataFrame, vocabulary: Vocabulary, max_size: float, limits: MiningLimits) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from oresift.functions.numbers import ceil_div, hash_bucket
 from oresift.operators.mining import kernel
 from oresift.operators.mining.support import MinSupport
+from oresift.operators.partitioning import deal_to_tasks, spread_for_growth
 from oresift.operators.relational import skew_join
 from oresift.runtime import materialize, materialize_measured, shuffle_width, task_slots
 
@@ -52,10 +53,14 @@ class MiningLimits:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``items`` that may be frequent, each with its :data:`SEGMENT` columns."""
+    """The ``items`` that may be frequent, each with its :data:`SEGMENT` columns.
+
+    ``chunks_can_be_mined`` says whether every segment's threshold is high enough to be divided among its chunks.
+    """
 
     items: DataFrame
     size: int
+    most_chunks: int
     chunks_can_be_mined: bool = True
 
 
@@ -90,9 +95,10 @@ def promising_items(census: DataFrame, min_support: MinSupport, limits: MiningLi
         items.select(*SEGMENT, "item"),
         "vocabulary",
         size=F.count("item"),
+        most_chunks=F.max("n_chunks"),
         n_too_thin=F.count_if(F.col("n_chunks") > F.greatest(affordable, F.lit(1))),
     )
-    return Vocabulary(items, measured["size"], not measured["n_too_thin"])
+    return Vocabulary(items, measured["size"], measured["most_chunks"] or 0, not measured["n_too_thin"])
 
 
 def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -105,7 +111,7 @@ def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
 
     width = shuffle_width(rows.sparkSession)
     first_task = hash_bucket(width, *(key for key in ("segment", "page") if key in keys))
-    dealt = rows.withColumn("task", ((first_task + F.col("chunk")) % width).cast("int")).repartitionById(width, "task")
+    dealt = deal_to_tasks(rows, first_task + F.col("chunk"), width)
     result_schema = StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(schema)])
     return dealt.groupBy("task", *keys).applyInArrow(run_group, result_schema)
 
@@ -135,6 +141,7 @@ class BasketIndex:
     """The rows of :func:`bitmaps_by_chunk`, with ``chunk_min``: the lowest support that is frequent in the chunk."""
 
     bitmaps: DataFrame
+    vocabulary: Vocabulary
     limits: MiningLimits
 
     @classmethod
@@ -142,7 +149,7 @@ class BasketIndex:
         """Hash the baskets into chunks. A frequent set reaches an equal part of the threshold in some chunk."""
         bitmaps = bitmaps_by_chunk(pairs, vocabulary, hash_bucket(F.col("n_chunks"), "basket_id"))
         bitmaps = bitmaps.withColumn("chunk_min", ceil_div(F.col("min_count"), F.col("n_chunks")))
-        return cls(materialize(bitmaps, "bitmaps"), limits)
+        return cls(materialize(bitmaps, "bitmaps"), vocabulary, limits)
 
     def mine_chunks(self, max_size: float = math.inf, budget: float = math.inf) -> DataFrame:
         """Each chunk's frequent sets with their support there; null ``items`` where they exceed ``budget``."""
@@ -156,7 +163,7 @@ class BasketIndex:
         them: beyond what one task should hold they are dealt into pages, each with a copy of the bitmaps.
         """
         n_pages = max(1, math.ceil(n_candidates / self.limits.itemsets_per_task))
-        asked = candidates.repartition(shuffle_width(candidates.sparkSession), "segment", "items").select(
+        asked = spread_for_growth(candidates, n_candidates * self.vocabulary.most_chunks, "segment", "items").select(
             *SEGMENT,
             "items",
             hash_bucket(n_pages, "items").cast("int").alias("page"),

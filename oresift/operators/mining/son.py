@@ -83,6 +83,6 @@ class ChecksumChunks:
         rows = self.pairs.groupBy("segment", chunk, "item").agg(F.count("*").alias("n_rows"))
         items = rows.join(self.sizes, "chunk").where("n_rows >= chunk_min").select("segment", "item").distinct()
         facts = {"n_baskets": whole, "min_count": self.min_support.least_count(whole), "n_chunks": F.lit(self.n_chunks)}
-        vocabulary = Vocabulary(*materialize_counted(items.withColumns(facts), "vocabulary"))
+        vocabulary = Vocabulary(*materialize_counted(items.withColumns(facts), "vocabulary"), self.n_chunks)
         bitmaps = bitmaps_by_chunk(self.pairs, vocabulary, chunk).join(self.sizes.select("chunk", "chunk_min"), "chunk")
-        return BasketIndex(materialize(bitmaps, "bitmaps"), limits)
+        return BasketIndex(materialize(bitmaps, "bitmaps"), vocabulary, limits)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oresift.runtime import shuffle_width, task_slots
@@ -12,6 +12,9 @@ from oresift.runtime import shuffle_width, task_slots
 # Beyond this many waves of tasks, a task works off several blocks, one after the other.
 _MOST_WAVES = 16
 
+# Fewer rows than this are not worth a task of their own.
+_ROWS_PER_TASK = 200_000
+
 
 def partition_count(rows: DataFrame) -> int:
     """Number of partitions, empty ones included. Free for a scan; runs the shuffles of any other plan."""
@@ -24,16 +27,26 @@ def occupy_cluster(scan: DataFrame) -> DataFrame:
     return scan.repartition(slots) if partition_count(scan) < slots else scan
 
 
+def spread_for_growth(rows: DataFrame, grown_size: int, *keys: str) -> DataFrame:
+    """Spread rows ahead of a step that multiplies them to ``grown_size``; Spark sizes tasks by their input only."""
+    n_tasks = min(shuffle_width(rows.sparkSession), math.ceil(grown_size / _ROWS_PER_TASK))
+    return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows
+
+
 def count_blocks(spark: SparkSession, work: int | None, work_per_block: int) -> int:
     """Enough blocks to bound the work in each, and at least one per core."""
     return max(task_slots(spark), math.ceil((work or 0) / work_per_block))
 
 
+def deal_to_tasks(rows: DataFrame, turn: Column, n_tasks: int) -> DataFrame:
+    """Send each row to the ``task`` whose turn it is. Hashing a few groups would leave a third of the tasks idle."""
+    return rows.withColumn("task", (turn % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+
+
 def group_by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
-    """Group rows by ``block``, dealing the blocks to tasks in turn. Hashing would leave a third of the tasks idle."""
+    """Group rows by their ``block``, a number below ``n_blocks``."""
     n_tasks = min(n_blocks, _MOST_WAVES * shuffle_width(rows.sparkSession))
-    dealt = rows.withColumn("task", (F.col("block") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
-    return dealt.groupBy("task", "block")
+    return deal_to_tasks(rows, F.col("block"), n_tasks).groupBy("task", "block")
 
 
 def with_partition_id(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oresift.functions.numbers import ceil_div
-from oresift.runtime import materialize, shuffle_width
+from oresift.runtime import materialize
 
 _MOST_PARTITIONS = 2**24
 _PAGE_LENGTH = 16
@@ -74,7 +74,7 @@ def running_total(
     A plain window sorts each group in one task. Here groups are cut into ranges, each range is summed on its
     own, and only the totals of the ranges are accumulated per group.
     """
-    ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
     range_keys = [*keys, "_range"]
     before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_total")

@@ -98,11 +98,11 @@ def test_thresholds_are_exact_where_floating_point_is_not(spark):
 def test_a_stopped_run_resumes_after_its_last_level(spark, pairs_of, store, monkeypatch):
     pairs, support, next_level, extended = pairs_of(BASKETS), MinSupport(20), apriori.next_level, []
 
-    def stop_once_at_triples(index, frequent, n_items):
-        extended.append(n_items)
+    def stop_once_at_triples(index, level):
+        extended.append(level.n_items)
         if extended == [1, 2]:
             raise InterruptedError
-        return next_level(index, frequent, n_items)
+        return next_level(index, level)
 
     monkeypatch.setattr(apriori, "next_level", stop_once_at_triples)
     with pytest.raises(InterruptedError):
