@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONGEST_UNROLLED = 12
+_LOOKED_UP = 5
 
 
 def canonical_itemset(items: Column) -> Column:
@@ -32,15 +32,14 @@ def report_text(items: Column | str) -> Column:
     return F.translate(itemset_text(items), "' ", "")
 
 
-def is_subset(items: str, basket: str, longest: int | None = None) -> Column:
+def is_subset(items: str, basket: str) -> Column:
     """Whether a basket holds all of the items.
 
-    If the ``longest`` set is known to be short, the test is unrolled, which keeps it in generated code.
+    The first few items are looked up one by one, which settles most cases without hashing the basket.
     """
-    if longest is None or longest > _LONGEST_UNROLLED:
-        return F.forall(items, lambda item: F.array_contains(basket, item))
-    held = [(F.size(items) <= at) | F.array_contains(basket, F.get(items, at)) for at in range(longest)]
-    return functools.reduce(operator.and_, held, F.lit(True))
+    held = [(F.size(items) <= at) | F.array_contains(basket, F.get(items, at)) for at in range(_LOOKED_UP)]
+    rest_is_held = (F.size(items) <= _LOOKED_UP) | (F.size(F.array_except(items, basket)) == 0)
+    return functools.reduce(operator.and_, [*held, rest_is_held])
 
 
 def distinct_choices(answer: Column, ignored: Sequence[str]) -> Column:

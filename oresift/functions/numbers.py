@@ -35,6 +35,11 @@ def saturating_int(value: Column) -> Column:
     return clamp(F.nanvl(value, F.lit(0.0)), INT_MIN, INT_MAX).cast("int")
 
 
+def round_to_cents(amount: Column) -> Column:
+    """Round half up to two places, also where the order of a sum left an exact half a hair short."""
+    return F.round(F.round(amount, 7), 2)
+
+
 def ceil_div(numerator: Column, denominator: Column | int) -> Column:
     """Quotient of non-negative integers, rounded up without passing through floating point."""
     return F.call_function("div", numerator + denominator - 1, F.lit(denominator))

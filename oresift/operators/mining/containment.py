@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oresift.functions.itemsets import canonical_itemset, is_subset
 from oresift.operators.relational import skew_join
-from oresift.runtime import materialize, materialize_measured
+from oresift.runtime import materialize
 
 
 def watched_sets(watchlist: DataFrame) -> DataFrame:
@@ -39,15 +39,13 @@ def containment_join(baskets: DataFrame, itemsets: DataFrame, by: Sequence[str]
     held = baskets.withColumn("item", F.explode("basket"))
     frequencies = held.groupBy(*keys).agg(F.count("*").alias("frequency"))
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
-    anchors, measured = materialize_measured(
+    anchors = (
         skew_join(itemsets.withColumn("item", F.explode("items")), frequencies, keys, "left", null_safe=True)
         .groupBy(*itemsets.columns)
-        .agg(by_rarity[0].alias("item"), F.slice(by_rarity, 2, F.size("items")).alias("others")),
-        "anchors",
-        longest=F.max(F.size("others")),
+        .agg(by_rarity[0].alias("item"), F.slice(by_rarity, 2, F.size("items")).alias("others"))
     )
-    met = skew_join(held, anchors, keys, null_safe=True)
-    return met.where(is_subset("others", "basket", measured["longest"])).drop("item", "others", "basket")
+    met = skew_join(held, materialize(anchors, "anchors"), keys, null_safe=True)
+    return met.where(is_subset("others", "basket")).drop("item", "others", "basket")
 
 
 def count_itemsets(pairs: DataFrame, itemsets: DataFrame) -> DataFrame:

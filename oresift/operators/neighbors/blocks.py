@@ -5,8 +5,9 @@ everybody rates makes that quadratic. Two measures avoid this without losing a s
 
 *The most crowded item is withheld.* Only users who share two items can correlate, so they also meet on an item
 other than their most popular one. Each user's most popular item, if it is crowded, goes to a separate
-``withheld`` list of that item, and withheld lists are never compared with each other. The rating travels with
-the user's other ratings as ``top_item`` and ``top_rating``, and is added once two users have met.
+``withheld`` list of that item, whose members meet only the item's other, *open* list and never each other. That
+rating travels with the user's other ratings as ``top_item`` and ``top_rating``, and is added once two users with
+the same top item have met elsewhere.
 
 *Lists travel, not pairs.* Users are numbered and grouped into blocks, and an item's rater list is sent, as packed
 arrays, once to each block that needs it. Pairs exist only inside the task, which at once drops those with too
@@ -49,11 +50,13 @@ class BlockLimits:
     """Sizes that trade memory per task against shuffle volume. They never change a result.
 
     An item with more than ``crowded_raters`` is withheld and its list is cut into pages of that length.
-    ``meetings`` is the combined length of the lists that the users of one block ask for.
+    ``meetings`` is the combined length of the lists that the users of one block ask for. A user who alone asks
+    for more than that, or for more than ``lists_per_user`` lists, is oversized.
     """
 
     crowded_raters: int = 1_000
     meetings: int = 4_000_000
+    lists_per_user: int = 50_000
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,7 @@ def _number_users(ratings: DataFrame, popularity: DataFrame, crowded_raters: int
             top["item_id"].alias("top_item"),
             top["rating"].alias("top_rating"),
             (F.sum(n_raters) - F.coalesce(top["n_raters"], F.lit(0))).alias("meetings"),
+            F.count("*").alias("n_lists"),
             F.max_by(party, F.when(n_raters < most_raters, n_raters).otherwise(0)).alias("party"),
         )
     )
@@ -103,14 +107,14 @@ def _number_users(ratings: DataFrame, popularity: DataFrame, crowded_raters: int
 
 
 def _workloads(users: DataFrame, popularity: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each user's ``meetings`` the lists, withheld ones apart, of their top item and of their targets."""
+    """Add to each user's work the open lists of their top item and of their targets."""
     tops = users.select("user_id", F.col("top_item").alias("item_id")).dropna()
     lengths = popularity.unionByName(tops.select("item_id", F.lit(-1).alias("n_raters")))
     lengths = lengths.groupBy("item_id").agg(F.sum("n_raters").alias("length"))
     further = skew_join(tops.unionByName(targets), lengths, "item_id")
-    further = further.groupBy("user_id").agg(F.sum("length").alias("further"))
-    meetings = F.col("meetings") + F.coalesce("further", F.lit(0))
-    return users.join(further, "user_id", "left").withColumn("meetings", meetings)
+    further = further.groupBy("user_id").agg(F.sum("length").alias("more_meetings"), F.count("*").alias("more_n_lists"))
+    totals = {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in ("meetings", "n_lists")}
+    return users.join(further, "user_id", "left").withColumns(totals).select(*users.columns)
 
 
 def _pages(ratings: DataFrame, users: DataFrame, long_lists: DataFrame) -> DataFrame:
@@ -158,7 +162,7 @@ def lay_out_blocks(
     workloads = _workloads(users, popularity, targets)
     if wanted is not None:
         workloads = workloads.join(wanted.select("user_id").distinct(), "user_id", "left_semi")
-    fits = F.col("meetings") <= limits.meetings
+    fits = (F.col("meetings") <= limits.meetings) & (F.col("n_lists") <= limits.lists_per_user)
     workloads, measured = materialize_measured(
         workloads, "workloads", meetings=F.sum(F.when(fits, F.col("meetings"))), n_oversized=F.count_if(~fits)
     )

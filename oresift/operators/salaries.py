@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oresift.functions.numbers import INT_MAX, parse_decimal, saturating_int
+from oresift.functions.numbers import INT_MAX, parse_decimal, round_to_cents, saturating_int
 from oresift.functions.text import empty_to_null, strip_commas
 from oresift.operators.quantiles import exact_quantiles, value_counts
 from oresift.operators.relational import skew_join, with_columns_once
@@ -112,7 +112,7 @@ def salary_stats(responses: DataFrame) -> DataFrame:
         "n",
         saturating_int(F.col("min_salary")).alias("min_salary"),
         saturating_int(F.col("max_salary")).alias("max_salary"),
-        F.round(mean_pay(), 2).alias("avg_salary"),
+        round_to_cents(mean_pay()).alias("avg_salary"),
     )
 
 

@@ -12,7 +12,7 @@ WITH {RESPONSES}, {ANNUAL}
 SELECT country, count(pay) AS n,
        CASE WHEN n > 0 THEN trunc(greatest(-2147483648, least(2147483647, min(pay))))::INTEGER END AS min_salary,
        CASE WHEN n > 0 THEN trunc(greatest(-2147483648, least(2147483647, max(pay))))::INTEGER END AS max_salary,
-       round(avg(pay), 2) AS avg_salary
+       coalesce(round(try_cast(avg(pay) AS DECIMAL(24, 7)), 2)::DOUBLE, avg(pay)) AS avg_salary
 FROM annual GROUP BY country
 """
 

@@ -19,6 +19,12 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """Combined length of the files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

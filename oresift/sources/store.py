@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 from oresift.operators.relational import skew_join, top_k, union_all
 from oresift.sources import filesystem
 
-# A keyed table is rewritten whole once this many folders would have to be reconciled to read it.
+# A keyed table is a base with patches. At this many layers the patches are folded into one, or into the base if
+# they have grown to this share of its size.
 _MOST_LAYERS = 8
+_LARGEST_PATCH_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -102,11 +104,17 @@ class Store:
         rows = table.conform(change.rows)
         kept = self._folders.get(table.name, []) if isinstance(change, Merge) else []
         if table.key and len(kept) >= _MOST_LAYERS:
-            rows, kept = self.preview(change), []
+            rows, kept = self._fold(table, kept, rows)
         folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}")
         return [*kept, folder]
 
+    def _fold(self, table: Table, folders: list[str], rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The new rows laid over the folders that are worth rewriting, and the folders that stay."""
+        base_size, *patch_sizes = (filesystem.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders)
+        n_kept = 1 if sum(patch_sizes) < _LARGEST_PATCH_SHARE * base_size else 0
+        return _overlay([*(self._scan(table, name) for name in folders[n_kept:]), rows], table.key), folders[:n_kept]
+
     def _scan(self, table: Table, *folders: str) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{name}" for name in folders))
         return rows if folders else rows.limit(0)

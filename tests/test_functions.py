@@ -39,6 +39,12 @@ def test_integers_are_cut_toward_zero_and_saturate(apply):
     assert apply(numbers.saturating_int, values, "double") == [99, -99, 2**31 - 1, -(2**31), 2**31 - 1, 0, None]
 
 
+def test_half_a_cent_goes_up_whichever_side_of_it_the_sum_fell(apply):
+    half = 2592615.675
+    values = [math.nextafter(half, 0), half, -half, 1.005, 1.00499, 1e100]
+    assert apply(numbers.round_to_cents, values, "double") == [2592615.68, 2592615.68, -2592615.68, 1.01, 1.0, 1e100]
+
+
 def test_clamping_keeps_null_and_nan(apply):
     *clamped, nan = apply(lambda value: numbers.clamp(value, 0, 5), [-1.0, 2.5, 6.0, None, math.nan], "double")
     assert clamped == [0.0, 2.5, 5.0, None] and math.isnan(nan)
@@ -76,9 +82,7 @@ def test_words_are_runs_of_letters_and_digits(apply):
     assert apply(itemsets.distinct_words, ["Été, été: x2_y ½"]) == [["été", "x2", "y"]]
 
 
-@pytest.mark.parametrize("longest", [None, 3])
-def test_subset_test_is_the_same_when_unrolled(table, longest):
-    sets = [[], ["a"], ["c", "a"], ["a", "b", "x"], ["x"]]
-    rows = table([(items, ["a", "b", "c"]) for items in sets], "items array<string>, basket array<string>")
-    held = rows.select(itemsets.is_subset("items", "basket", longest))
-    assert [row[0] for row in held.collect()] == [True, True, True, False, False]
+def test_subsets_of_any_length(table):
+    sets = {"": True, "a": True, "ca": True, "abx": False, "x": False, "abcdefg": True, "abcdefx": False}
+    rows = table([(list(items), list("gfedcba")) for items in sets], "items array<string>, basket array<string>")
+    assert [row[0] for row in rows.select(itemsets.is_subset("items", "basket")).collect()] == list(sets.values())

@@ -19,6 +19,7 @@ ROUTES = {
     "nothing withheld": BlockLimits(),
     "every top item withheld": BlockLimits(crowded_raters=1),
     "some users oversized": BlockLimits(crowded_raters=12, meetings=230),
+    "active users oversized": BlockLimits(lists_per_user=6),
     "all users oversized": BlockLimits(meetings=1),
 }
 

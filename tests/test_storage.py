@@ -53,6 +53,17 @@ def test_many_merges_are_compacted(store, table):
     assert len(store.read(KEYED).inputFiles()) < 8
 
 
+def test_small_merges_never_rewrite_a_large_base(spark, store, table):
+    store.commit(Replace(KEYED, spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value")))
+    base_files = set(store.read(KEYED).inputFiles())
+    for value in range(9):
+        store.commit(Merge(KEYED, table([("0", value), (str(value + 1), value)], KEYED.schema).coalesce(1)))
+    rows = store.read(KEYED)
+    assert base_files < set(rows.inputFiles()) and len(rows.inputFiles()) == len(base_files) + 2
+    assert_rows(rows.where("length(key) = 1"), [("0", 8), *((str(value + 1), value) for value in range(9))])
+    assert rows.count() == 20_000
+
+
 def test_a_commit_that_fails_midway_changes_nothing_and_can_be_repeated(spark, store, table):
     old, new = table([("a", 1)], KEYED.schema), table([("a", 2)], KEYED.schema)
     store.commit(Replace(KEYED, old))
