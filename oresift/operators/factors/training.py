@@ -127,7 +127,8 @@ def search_settings(
         return Trial(model, errors.test.n_scored, errors.train.rmse, errors.test.rmse)
 
     with ThreadPoolExecutor(concurrent_fits) as pool:
-        return sorted(pool.map(inheritable_thread_target(rows.sparkSession)(run_trial), grid), key=Trial.sort_key)
+        trials = [pool.submit(inheritable_thread_target(rows.sparkSession)(run_trial), settings) for settings in grid]
+    return sorted((trial.result() for trial in trials), key=Trial.sort_key)
 
 
 def train_with_progress(

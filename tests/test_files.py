@@ -1,4 +1,4 @@
-"""Reading and writing text files, however they are split."""
+"""Reading and writing text files, however they are split. The odd and damaged lines are made up for the tests."""
 
 from pathlib import Path
 

@@ -1,4 +1,4 @@
-"""Column expressions on edge cases."""
+"""Column expressions on edge cases, which are made up for the tests."""
 
 import csv
 import io

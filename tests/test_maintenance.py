@@ -1,4 +1,4 @@
-"""Stored tables end up the same however their input is ordered, batched or repeated."""
+"""Stored tables end up the same however their input is ordered, batched or repeated. The input is made up."""
 
 from datetime import datetime
 from fractions import Fraction
