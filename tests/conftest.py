@@ -17,9 +17,12 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    # The tables are tiny, so the JVM's quick compiler finishes them sooner than its optimising one.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

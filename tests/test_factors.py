@@ -131,7 +131,7 @@ def test_folding_in_fits_new_users_and_changes_nobody_else(spark, odd_dir, tmp_p
 
 @pytest.mark.parametrize("rank", [1, 2, 10])
 def test_recommendations_equal_scoring_every_item(table, rank):
-    n_items, rated_count = 400, {1: 397, 2: 400, 3: 150}
+    n_items, rated_count = 1400, {1: 1397, 2: 1400, 3: 150, 4: 600}
     model = random_model(table, rank, 60, n_items, lambda user: rated_count.get(user, 3))
     items, rated, expected = vectors(model.items), [], []
     for user, n_rated, vector in model.users.collect():

@@ -17,6 +17,10 @@ KEYED = Table("keyed", "key string, value int", ("key",))
 LOG = Table("log", KEYED.schema)
 
 
+def layers(rows):
+    return {Path(name).parent for name in rows.inputFiles()}
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir", "")
     with runtime.scratch_scope(spark):
@@ -50,16 +54,16 @@ def test_many_merges_are_compacted(store, table):
     for value in range(10):
         store.commit(Merge(KEYED, table([("same", value), (f"own{value}", value)], KEYED.schema).coalesce(1)))
     assert_rows(store.read(KEYED), [("same", 9), *((f"own{value}", value) for value in range(10))])
-    assert len(store.read(KEYED).inputFiles()) < 8
+    assert len(layers(store.read(KEYED))) == 2
 
 
 def test_small_merges_never_rewrite_a_large_base(spark, store, table):
     store.commit(Replace(KEYED, spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value")))
-    base_files = set(store.read(KEYED).inputFiles())
+    base = layers(store.read(KEYED))
     for value in range(9):
         store.commit(Merge(KEYED, table([("0", value), (str(value + 1), value)], KEYED.schema).coalesce(1)))
     rows = store.read(KEYED)
-    assert base_files < set(rows.inputFiles()) and len(rows.inputFiles()) == len(base_files) + 2
+    assert base < layers(rows) and len(layers(rows)) == 3
     assert_rows(rows.where("length(key) = 1"), [("0", 8), *((str(value + 1), value) for value in range(9))])
     assert rows.count() == 20_000
 
