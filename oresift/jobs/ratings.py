@@ -12,7 +12,7 @@ from oresift.operators.factors.training import train
 from oresift.operators.neighbors.prediction import predict
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.ratings import distinct_pairs, latest_ratings, usable
-from oresift.runtime import materialize
+from oresift.runtime import materialize, run_concurrently
 from oresift.sources import rating_files
 
 
@@ -56,6 +56,10 @@ def predict_with_neighbors(
     """Predict every test pair by user-based collaborative filtering. A pair's last training line counts."""
     training_rows = usable(rating_files.read_ratings_drop_header(spark, train_path))
     held_out = usable(rating_files.read_ratings_drop_header(spark, test_path))
-    neighborhoods = Neighborhoods(materialize(latest_ratings(training_rows), "ratings"))
-    predictions = predict(neighborhoods, materialize(distinct_pairs(held_out), "targets"))
+    ratings, targets = run_concurrently(
+        spark,
+        lambda: materialize(latest_ratings(training_rows), "ratings"),
+        lambda: materialize(distinct_pairs(held_out), "targets"),
+    )
+    predictions = predict(Neighborhoods(ratings), targets)
     return _export_and_score(predictions, held_out, output_path, rating_files.NEIGHBOR_HEADER)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from oresift.operators.evaluation import error_measures
 from oresift.operators.factors import solver
 from oresift.operators.factors.model import AlsSettings, FactorModel
 from oresift.operators.ratings import PAIR
-from oresift.runtime import ensure_checkpoint_dir, materialize, materialize_measured, task_slots
+from oresift.runtime import ensure_checkpoint_dir, materialize, materialize_measured, run_concurrently, task_slots
 from oresift.sources.store import Merge, Store, Table
 
 TRAINING_CURVE = Table(
@@ -108,9 +107,7 @@ class Trial:
         return math.inf if self.test_rmse is None else self.test_rmse, settings.rank, -settings.regularization
 
 
-def search_settings(
-    rows: DataFrame, held_out: DataFrame, grid: Sequence[AlsSettings], concurrent_fits: int = 3
-) -> list[Trial]:
+def search_settings(rows: DataFrame, held_out: DataFrame, grid: Sequence[AlsSettings]) -> list[Trial]:
     """Train and score a model for each of the settings, several at a time. The best trial comes first."""
     trainer = Trainer(rows)
     labelled = trainer.rows.withColumn("is_held_out", F.lit(False)).unionByName(
@@ -126,9 +123,8 @@ def search_settings(
         [errors] = model.predict(labelled).agg(*measures).collect()
         return Trial(model, errors.test.n_scored, errors.train.rmse, errors.test.rmse)
 
-    with ThreadPoolExecutor(concurrent_fits) as pool:
-        trials = [pool.submit(inheritable_thread_target(rows.sparkSession)(run_trial), settings) for settings in grid]
-    return sorted((trial.result() for trial in trials), key=Trial.sort_key)
+    trials = run_concurrently(rows.sparkSession, *(functools.partial(run_trial, settings) for settings in grid))
+    return sorted(trials, key=Trial.sort_key)
 
 
 def train_with_progress(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oresift.operators.ratings import latest_ratings, usable
+from oresift.operators.ratings import distinct_pairs, latest_ratings, usable
 from oresift.operators.salaries import blank_answers_to_null
 from oresift.runtime import materialize, scratch_path, write_table
 from oresift.sources.editions import new_edition
@@ -34,6 +34,11 @@ def held_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_table(spark, data_dir, "ratings_test"))
 
 
+def targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct test pairs, computed once for queries that read them several times."""
+    return materialize(distinct_pairs(held_out_rows(spark, data_dir)), "targets")
+
+
 def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable messages of the rating feed, repeated deliveries included."""
     return usable(read_table(spark, data_dir, "rating_updates"))

@@ -1,4 +1,4 @@
-"""Scratch space and lineage cuts that survive the loss of executors.
+"""Scratch space, lineage cuts that survive the loss of executors, and the size of the cluster.
 
 Intermediate results are written as Parquet below the shared folder named by ``spark.checkpoint.dir``. Unlike
 a cache, a written table outlives the executor that computed it, and its true size is known to the optimizer,
@@ -11,12 +11,14 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +27,8 @@ from pyspark.sql.types import StructType
 from oresift.sources.filesystem import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CONCURRENT_STEPS = 3
+
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -97,6 +101,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs overlap and so fill each other's idle cores."""
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def task_slots(spark: SparkSession) -> int:
     """Number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -7,6 +7,7 @@ readable, and earlier versions stay available. A store has one writer at a time.
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oresift.operators.relational import skew_join, top_k, union_all
+from oresift.runtime import run_concurrently
 from oresift.sources import filesystem
 
 # A keyed table is a base with patches. At this many layers the patches are folded into one, or into the base if
@@ -91,9 +93,10 @@ class Store:
         return _overlay([*(layers or [self._scan(table)]), table.conform(merge.rows)], table.key)
 
     def commit(self, *changes: Change, **notes: Any) -> None:
-        """Write the changes and publish them, with the notes, as the next version."""
-        folders = {**self._folders, **{change.table.name: self._write(change) for change in changes}}
-        notes = {**self.notes, **notes}
+        """Write the changes, at most one per table, and publish them, with the notes, as the next version."""
+        written = run_concurrently(self.spark, *(functools.partial(self._write, change) for change in changes))
+        folders = self._folders | {change.table.name: names for change, names in zip(changes, written)}
+        notes = self.notes | notes
         manifest = json.dumps({"tables": folders, "notes": notes}, indent=1)
         filesystem.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version, self.notes, self._folders = self.version + 1, notes, folders

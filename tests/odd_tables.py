@@ -30,7 +30,7 @@ def _added_rows(tables: dict[str, pa.Table]) -> dict[str, list[tuple]]:
     return {
         "survey_responses": [
             (0, country, "", None, " a; b ;;a;NA", "", salary, period, "two\nlines")
-            for country in (None, "", "Total", " padded ", 'say "hi", \\', "two\nlines")
+            for country in (None, "", "Total", " padded ", 'say "hi", \\', "two\nlines", "#", "a\rb", "a\r\nb")
             for salary, period in (*((number, "Weekly") for number in ODD_NUMBERS), ("5", ""), ("5", None))
         ],
         "ratings_train": [(-position, *row) for position, row in enumerate([*ratings, *unusable], 1)],
