@@ -45,13 +45,13 @@ def _run_factors(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = AlsSettings(options.rank, options.iterations, options.regularization, options.seed)
     run = ratings.predict_with_factors(spark, options.train, options.test, options.output, settings)
     _announce(spark, options.output)
-    print(*run.report(), sep="\n")
+    print(*run.report, sep="\n")
 
 
 def _run_neighbors(spark: SparkSession, options: argparse.Namespace) -> None:
     run = ratings.predict_with_neighbors(spark, options.train, options.test, options.output)
     _announce(spark, options.output)
-    print(*run.report(), sep="\n")
+    print(*run.report, sep="\n")
 
 
 def _run_itemsets(spark: SparkSession, options: argparse.Namespace) -> None:

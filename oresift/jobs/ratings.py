@@ -12,28 +12,31 @@ from oresift.operators.factors.training import train
 from oresift.operators.neighbors.prediction import predict
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.ratings import distinct_pairs, latest_ratings, usable
-from oresift.runtime import materialize, run_concurrently
+from oresift.runtime import materialize, run_concurrently, small_table
 from oresift.sources import rating_files
 
 
 @dataclass(frozen=True)
 class PredictionRun:
-    """The ``predictions`` of a job, as read back from its export if it wrote one, and their ``evaluation``."""
+    """The ``predictions`` of a job, as read back from its export if it wrote one, and their ``evaluation``.
+
+    ``report`` has the evaluation as text: the count of each error range, in order, then the root mean squared error.
+    """
 
     predictions: DataFrame
     evaluation: DataFrame
-
-    def report(self) -> list[str]:
-        """The count of each error range, in order, and then the root mean squared error."""
-        rows = {row.error_range: row for row in self.evaluation.collect()}
-        return [*(f"{label}: {rows[label].n}" for label in ERROR_RANGES), f"RMSE: {rows[ERROR_RANGES[0]].rmse}"]
+    report: list[str]
 
 
 def _export_and_score(predictions: DataFrame, held_out: DataFrame, path: str | None, header: str) -> PredictionRun:
+    predictions = materialize(predictions, "predictions")
     if path is not None:
-        rating_files.write_predictions(materialize(predictions, "predictions"), path, header)
+        rating_files.write_predictions(predictions, path, header)
         predictions = rating_files.read_predictions(predictions.sparkSession, path, header)
-    return PredictionRun(predictions, evaluate(held_out, predictions))
+    evaluation = evaluate(held_out, predictions)
+    rows = sorted(evaluation.collect(), key=lambda row: ERROR_RANGES.index(row.error_range))
+    report = [*(f"{row.error_range}: {row.n}" for row in rows), f"RMSE: {rows[0].rmse}"]
+    return PredictionRun(predictions, small_table(predictions.sparkSession, rows, evaluation.schema.toDDL()), report)
 
 
 def predict_with_factors(

@@ -113,7 +113,7 @@ def test_the_factor_model_predicts_only_known_pairs(spark, rating_files, tmp_pat
     assert header == ["userID", "movieID", "rating"]
     assert [tuple(row[:2]) for row in rows] == [case[:2] for case in known]
     rmse = (sum((float(row[2]) - case[2]) ** 2 for row, case in zip(rows, known)) / len(known)) ** 0.5
-    assert float(run.report()[-1].removeprefix("RMSE: ")) == pytest.approx(rmse)
+    assert float(run.report[-1].removeprefix("RMSE: ")) == pytest.approx(rmse)
 
 
 @pytest.mark.parametrize(
