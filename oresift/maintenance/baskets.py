@@ -10,7 +10,7 @@ from oresift.operators.mining.baskets import build_baskets
 from oresift.operators.mining.containment import count_itemsets
 from oresift.operators.mining.frequent import frequent_itemsets
 from oresift.operators.mining.support import MinSupport
-from oresift.runtime import materialize
+from oresift.runtime import materialize, run_concurrently
 from oresift.sources.basket_files import pairs_of_lines
 from oresift.sources.store import Change, Merge, Replace, Store, Table
 
@@ -67,11 +67,12 @@ def refresh_itemsets(store: Store, first_pairs: DataFrame, lines: DataFrame, min
         before = store.read(ITEMSETS)
         after = materialize(frequent_itemsets(all_pairs, min_support).select("items", "support"), "itemsets")
         outcome = F.when(~F.col("frequent_before"), "emerged").when(~F.col("frequent_after"), "dropped")
-        changes = (
-            _supports(before, after, old_pairs, "before")
-            .join(_supports(after, before, all_pairs, "after"), "items")
-            .withColumn("outcome", outcome.otherwise("stayed"))
+        old_supports, new_supports = run_concurrently(
+            store.spark,
+            lambda: _supports(before, after, old_pairs, "before"),
+            lambda: _supports(after, before, all_pairs, "after"),
         )
+        changes = old_supports.join(new_supports, "items").withColumn("outcome", outcome.otherwise("stayed"))
         return [Replace(ITEMSETS, after), Replace(ITEMSET_CHANGES, changes), Merge(DELIVERED_PAIRS, new_pairs)]
 
     apply_new_files(store, lines, mine_again)

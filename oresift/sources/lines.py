@@ -75,7 +75,7 @@ def write_lines(rows: DataFrame, path: str, header: str, order: Sequence[str] =
     that there is a header even if there are no rows.
     """
     blank = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("line_text"))
-    lines = rows.select(*order, "line_text").unionByName(blank, allowMissingColumns=True)
+    lines = blank.unionByName(rows.select(*order, "line_text"), allowMissingColumns=True)
     if order:
         lines = lines.orderBy(*order)
     opens_file = F.monotonically_increasing_id() % _TICKS_PER_PARTITION == 0

@@ -46,13 +46,11 @@ def write_itemset_report(itemsets: DataFrame, path: str, *, single_file: bool =
     sized = itemsets.select(F.size("items").alias("n_items"), "items")
     firsts = sized.groupBy("n_items").agg(F.min("items").alias("items"), F.lit(True).alias("opens_line"))
     lead = F.when(F.col("opens_line").isNull(), ",(").when(F.col("n_items") > 1, "\n\n(").otherwise("(")
-    records = (
-        sized.join(firsts, ["n_items", "items"], "left")
-        .orderBy("n_items", "items")
-        .select(F.concat(lead, report_text("items")))
-    )
+    order = ["n_items", "items"]
+    marked = sized.join(firsts, order, "left")
+    in_order = marked.repartition(1).sortWithinPartitions(*order) if single_file else marked.orderBy(*order)
     with new_edition(itemsets.sparkSession, path) as folder:
-        (records.coalesce(1) if single_file else records).write.text(folder, lineSep=")")
+        in_order.select(F.concat(lead, report_text("items"))).write.text(folder, lineSep=")")
 
 
 def read_itemset_report(spark: SparkSession, path: str) -> DataFrame:
