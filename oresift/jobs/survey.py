@@ -36,10 +36,16 @@ def report_salary_stats(
 
 
 def _profile_layout(layout: str, tagged: DataFrame, n_partitions: int) -> Row:
-    sizes = sorted(partitioning.partition_sizes(tagged, n_partitions).collect())
-    outcome = salaries.count_by_country(tagged).agg(F.sum("n"), F.count("*"), F.max("n"))
-    started = time.perf_counter()
-    [(total_rows, n_countries, top_count)] = outcome.collect()
+    """Measuring the sizes also caches the rows as laid out, so the time is that of the count, not of reading."""
+    tagged.persist()
+    try:
+        sizes = sorted(partitioning.partition_sizes(tagged, n_partitions).collect())
+        outcome = salaries.count_by_country(tagged).agg(F.sum("n"), F.count("*"), F.max("n"))
+        started = time.perf_counter()
+        [(total_rows, n_countries, top_count)] = outcome.collect()
+        millis = int((time.perf_counter() - started) * 1000)
+    finally:
+        tagged.unpersist()
     return Row(
         layout=layout,
         n_partitions=n_partitions,
@@ -47,7 +53,7 @@ def _profile_layout(layout: str, tagged: DataFrame, n_partitions: int) -> Row:
         total_rows=total_rows or 0,
         n_countries=n_countries,
         top_count=top_count or 0,
-        millis=int((time.perf_counter() - started) * 1000),
+        millis=millis,
     )
 
 
