@@ -18,6 +18,8 @@ Columns = Sequence[Any]
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
+# What a row counts for besides its own bytes, which bounds the number of short rows in a slice.
+_ROW_BYTES = 512
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
@@ -46,7 +48,7 @@ def map_slices(
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text", n_bytes: int = SLICE_BYTES) -> Batches:
     """The same rows in batches that exceed ``n_bytes`` of the column ``by`` by less than one row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[by]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch[by]).fill_null(0).to_numpy() + np.int64(_ROW_BYTES)
         for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // n_bytes)):
             yield batch.slice(start, end - start)
 
@@ -74,9 +76,9 @@ def as_text(column: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in as_bytes(column)]
 
 
-def list_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """A column whose row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -42,6 +42,16 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def carried(columns: Sequence[str]) -> Column:
+    """The struct ``carried`` of columns that pass through an operator untouched; a placeholder if there are none."""
+    return (F.struct(*columns) if columns else F.lit(False)).alias("carried")
+
+
+def field_of(rows: DataFrame, name: str) -> str:
+    """Name and type of a column as they are written in a schema."""
+    return rows.select(name).schema.toDDL()
+
+
 def partitions_for(spark: SparkSession, amount: int | None, per_partition: int) -> int:
     """Enough partitions to keep each within ``per_partition`` of a measured amount, and every core busy."""
     return max(task_slots(spark), math.ceil((amount or 0) / per_partition))

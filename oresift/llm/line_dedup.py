@@ -7,7 +7,7 @@ counts are packed into shards of about 12.5 bytes per line, and no line's text i
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress, pairwise
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oresift.llm.batches import Batches, Columns, as_bytes, map_batches, map_slices, offsets_of, slices, sorted_groups
-from oresift.llm.corpus import partitions_for, save_measured, texts
+from oresift.llm.corpus import carried, field_of, partitions_for, save_measured, texts
 from oresift.llm.perfect_hash import CountShard
 
 _KEY = "low long, high long"
@@ -159,7 +159,7 @@ def drop_common_lines(
     documents: DataFrame,
     *,
     min_documents: int = 10,
-    carry: tuple[str, ...] = (),
+    carry: Sequence[str] = (),
     index: LineIndex | None = None,
     broadcast_bytes: int = 64 << 20,
     block_lines: int = 1 << 18,
@@ -179,8 +179,8 @@ def drop_common_lines(
     index = index or build_line_index(documents, min_documents=min(2, min_documents))
     if not 1 <= index.min_documents <= min_documents:
         raise ValueError(f"The index cannot tell which lines are in {min_documents} documents.")
-    rows = texts(documents, (F.struct(*carry) if carry else F.lit(False)).alias("carried"))
-    schema = f"doc_id long, text string, n_lines long, n_dropped long, {rows.select('carried').schema.toDDL()}"
+    rows = texts(documents, carried(carry))
+    schema = f"doc_id long, text string, n_lines long, n_dropped long, {field_of(rows, 'carried')}"
     if index.n_bytes <= broadcast_bytes:
         result = _probe_in_place(rows.drop("text_hash"), index, min_documents, schema)
     else:

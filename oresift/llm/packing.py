@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oresift.llm.batches import Batches, Columns, map_batches, offsets_of, sorted_groups
-from oresift.llm.corpus import save_measured, whole_row
+from oresift.llm.corpus import field_of, save_measured, whole_row
 from oresift.llm.linear_grouping import assign_bins
 
 
@@ -60,7 +60,7 @@ def pack_pieces(
     n_shards = max(1, math.ceil(measured["partial"] / shard_pieces))
     partial = rows.where(F.col("length") < capacity).withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(n_shards)))
     partial = partial.repartition(n_shards, "shard").sortWithinPartitions("shard", "number")
-    packed = map_batches(partial, pack, f"{rows.select('row').schema.toDDL()}, sequence_id long, offset long")
+    packed = map_batches(partial, pack, f"{field_of(rows, 'row')}, sequence_id long, offset long")
     full = rows.where(F.col("length") == capacity).select("row", "number", F.lit(0))
     return packed.union(full).select("row.*", "sequence_id", "offset")
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oresift.llm.corpus import read_corpus_table
+from oresift.llm.decontamination import find_leaks
+from oresift.llm.jaccard_join import JoinSettings, near_duplicate_classes
+from oresift.llm.language_id import fit_language_model, identify_languages
 from oresift.llm.line_dedup import drop_common_lines
 from oresift.llm.packing import pack_pieces
 from oresift.llm.tokenization import token_pieces, tokenizer_file
@@ -13,12 +16,35 @@ from oresift.llm.tokenization import token_pieces, tokenizer_file
 TOKENIZER = "byte_bpe_50k.json"
 
 
+def _in_fold(n_folds: int, fold: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row into this fold; a row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines it shares with ten or more documents, and a digest of the other lines."""
     kept = drop_common_lines(read_corpus_table(spark, data_dir, "documents"), min_documents=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item, the place and the number of edited words."""
+    return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the quarter marked ``held_out``."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(4, 2)
+    labelled = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of those linked by sharing 85% of their four-word shingles."""
+    settings = JoinSettings(shingle_words=4, threshold=0.85)
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), settings)
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of these documents lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = token_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_dir), capacity=2048)

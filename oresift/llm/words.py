@@ -67,18 +67,25 @@ def translate(points: np.ndarray, function: Callable[[str], int]) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Word ``i`` is ``symbols[bounds[i]:bounds[i + 1]]``, and text ``j`` has the words ``offsets[j]:offsets[j + 1]``."""
+    """The words of several texts.
+
+    Word ``i`` is ``symbols[bounds[i]:bounds[i + 1]]``, and text ``j`` has the words ``offsets[j]:offsets[j + 1]``.
+    ``starts`` tells where in its text each word begins.
+    """
 
     symbols: np.ndarray
     bounds: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray
 
     @classmethod
     def from_runs(cls, symbols: np.ndarray, inside: np.ndarray, text_offsets: np.ndarray) -> Words:
         """The maximal runs of flagged symbols. The last symbol of a text must not be flagged."""
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2], edges[1::2]
-        return cls(symbols[inside], offsets_of(ends - starts), np.searchsorted(starts, text_offsets))
+        offsets = np.searchsorted(starts, text_offsets)
+        in_text = starts - np.repeat(text_offsets[:-1], np.diff(offsets))
+        return cls(symbols[inside], offsets_of(ends - starts), offsets, in_text)
 
     @classmethod
     def folded(cls, texts: Sequence[str], fold: Callable[[str], int]) -> Words:
@@ -94,6 +101,10 @@ class Words:
         blank = (symbols == 0x20) | ((symbols >= 0x09) & (symbols <= 0x0D))
         return cls.from_runs(symbols, ~blank, offsets_of([len(text) + 1 for text in texts]))
 
+    def ends(self, numbers: np.ndarray | int) -> np.ndarray:
+        """Where in their texts these words end."""
+        return self.starts[numbers] + self.bounds[numbers + 1] - self.bounds[numbers]
+
     def hashes(self) -> np.ndarray:
         """Hash of each word: the sum of a hash for every pair of symbol and place."""
         sizes = np.diff(self.bounds)
