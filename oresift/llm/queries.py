@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from oresift.llm.corpus import read_corpus_table
 from oresift.llm.decontamination import find_leaks
+from oresift.llm.html_extraction import extract_main_text
 from oresift.llm.jaccard_join import JoinSettings, near_duplicate_classes
 from oresift.llm.language_id import fit_language_model, identify_languages
+from oresift.llm.licenses import scan_licenses
 from oresift.llm.line_dedup import drop_common_lines
 from oresift.llm.packing import pack_pieces
+from oresift.llm.quality import fit_quality_model, score_quality
+from oresift.llm.substring_dedup import remove_repeated_substrings
 from oresift.llm.tokenization import token_pieces, tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +31,17 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds the notice of a common license, with that license."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item, the place and the number of edited words."""
     return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
@@ -39,12 +54,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in repeated strings of 400 bytes, and a digest of the other bytes."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of those linked by sharing 85% of their four-word shingles."""
     settings = JoinSettings(shingle_words=4, threshold=0.85)
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), settings)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, by a model that has not seen the labels of the fifth marked ``held_out``."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(5, 0)
+    model = fit_quality_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of these documents lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = token_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_dir), capacity=2048)
