@@ -49,7 +49,7 @@ def carried(columns: Sequence[str]) -> Column:
 
 def field_of(rows: DataFrame, name: str) -> str:
     """Name and type of a column as they are written in a schema."""
-    return rows.select(name).schema.toDDL()
+    return rows.select(name).schema.toNullable().toDDL()
 
 
 def partitions_for(spark: SparkSession, amount: int | None, per_partition: int) -> int:

@@ -99,27 +99,30 @@ class Site:
     def _has_headline(self, node: Node) -> bool:
         return any(inner.tag == "h1" and any(map(self._varies, _walk(inner))) for inner in _walk(node))
 
+    def _content(self, node: Node) -> Node | None:
+        """The one child that holds the article, if there is one. Its weight is that of its slots over all pages."""
+        children = [child for child in node.children if not child.is_furniture]
+        repeats = Counter(self._patterns[child] for child in children)
+        weights = {pattern: self._varying[pattern] / len(pattern.pages) for pattern in repeats}
+        headlined = [child for child in children if self._has_headline(child)]
+        best = max(headlined or children, key=lambda child: weights[self._patterns[child]], default=None)
+        if best is None or best.tag not in _CONTAINERS or len(headlined) > 1:
+            return None
+        share = weights[self._patterns[best]] / max(sum(weights.values()), 1)
+        is_declared = best.tag in ("article", "main")
+        if headlined:
+            has_body = sum(map(self._varies, _walk(best))) > 1
+            return best if is_declared or (has_body and share >= _HEADLINED_SHARE) else None
+        if repeats[self._patterns[best]] > 1:
+            # Repeated elements are parts of one whole, but for the rows and cells of a table that lays out the page.
+            with_prose = [child for child in children if any(inner.tag == "p" for inner in _walk(child))]
+            return with_prose[0] if best.tag in ("tr", "td") and len(with_prose) == 1 else None
+        beside_prose = any(child.tag in _PROSE and weights[self._patterns[child]] for child in children)
+        return best if share >= _DOMINANT_SHARE and (is_declared or not beside_prose) else None
+
     def _article(self, node: Node) -> Node:
-        """Go down from the body for as long as one child holds the content, judged over all pages."""
-        while node.tag != "article":
-            children = [child for child in node.children if not child.is_furniture]
-            patterns = Counter(self._patterns[child] for child in children)
-            weights = {pattern: self._varying[pattern] / len(pattern.pages) for pattern in patterns}
-            headlined = [child for child in children if self._has_headline(child)]
-            best = max(headlined or children, key=lambda child: weights[self._patterns[child]], default=None)
-            if best is None or best.tag not in _CONTAINERS or len(headlined) > 1:
-                break
-            share = weights[self._patterns[best]] / max(sum(weights.values()), 1)
-            beside_prose = any(child.tag in _PROSE and weights[self._patterns[child]] for child in children)
-            if headlined:
-                is_content = len(best.children) > 1 and best.tag in ("article", "main") or share >= _HEADLINED_SHARE
-                is_content &= sum(map(self._varies, _walk(best))) > 1
-            else:
-                is_content = share >= _DOMINANT_SHARE and patterns[self._patterns[best]] == 1
-                is_content &= best.tag in ("article", "main") or not beside_prose
-            if not is_content:
-                break
-            node = best
+        while node.tag != "article" and (inner := self._content(node)):
+            node = inner
         return node
 
     def _blocks(self, node: Node, has_template: bool) -> Iterator[str]:

@@ -22,6 +22,9 @@ from oresift.llm.batches import Columns, as_text, map_slices, offsets_of, owners
 from oresift.llm.corpus import texts
 from oresift.llm.words import Words, code_points, extend_hash, gram_hashes, scramble, translate
 
+# A vote weighs its cosine to this power, so that a few close examples of a rare kind outweigh many distant ones.
+SHARPNESS = 16
+
 _N_TERMS = 2048
 _BLOCK_ROWS = 256
 _PHRASE_WORDS = 4
@@ -96,15 +99,15 @@ class QualityModel:
         return cls(projection, np.vstack([_unit_rows(np.sqrt(b) @ projection) for b in _blocks(counts)]), labels)
 
     def scores(self, counts: np.ndarray, n_neighbors: int) -> np.ndarray:
-        """The mean label of each row's nearest neighbours, weighted by their cosines."""
+        """The mean label of each row's nearest neighbours, weighted by their similarity."""
         prior = self.labels.mean() if len(self.labels) else 0.5
         votes = []
         for block in _blocks(counts):
             cosines = _unit_rows(np.sqrt(block) @ self.projection) @ self.vectors.T
             least = np.partition(cosines, -n_neighbors)[:, [-n_neighbors]] if len(self.labels) > n_neighbors else 0
             row, neighbor = np.nonzero(cosines >= np.maximum(least - 1e-12, 1e-12))
-            total = np.bincount(row, cosines[row, neighbor], len(block))
-            good = np.bincount(row, cosines[row, neighbor] * self.labels[neighbor], len(block))
+            weights = cosines[row, neighbor] ** SHARPNESS
+            total, good = (np.bincount(row, terms, len(block)) for terms in (weights, weights * self.labels[neighbor]))
             votes.append(np.divide(good, total, out=np.full(len(block), prior), where=total > 0))
         return np.concatenate(votes).round(9)
 

@@ -44,9 +44,7 @@ class Pattern:
             try:
                 found = units.index(unit, position)
             except ValueError:
-                found = position
-                units.insert(found, unit)
-                self.groups.insert(found, Group(unit, [Pattern(label) for label in unit], optional=not is_first))
+                found = self._add_group(unit, units, position, optional=not is_first)
             for skipped in self.groups[position:found]:
                 skipped.optional = True
             group, position = self.groups[found], found + 1
@@ -56,6 +54,18 @@ class Pattern:
         for skipped in self.groups[position:]:
             skipped.optional = True
 
+    def _add_group(self, unit: Unit, units: list[Unit], position: int, optional: bool) -> int:
+        """Make a group of the unit, from its parts if earlier pages had it only once, and return its place."""
+        singles = [(label,) for label in unit]
+        for start in range(position, len(units) if len(unit) > 1 else 0):
+            place = slice(start, start + len(unit))
+            if units[place] == singles and not any(group.optional or group.repeated for group in self.groups[place]):
+                units[place], self.groups[place] = [unit], [Group(unit, [one.parts[0] for one in self.groups[place]])]
+                return start
+        units.insert(position, unit)
+        self.groups.insert(position, Group(unit, [Pattern(label) for label in unit], optional))
+        return position
+
 
 @dataclass
 class Group:
