@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
+# The relative error allowed to a sum of doubles, and the most that this may move an amount: a hundredth of a cent.
+_SUMMATION_NOISE, _LARGEST_NUDGE = 1e-14, 1e-4
+
 # Sign, digits with an optional point, exponent and outer spaces. Spark's cast alone also takes "1d" or "NaN".
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -36,8 +39,8 @@ def saturating_int(value: Column) -> Column:
 
 
 def round_to_cents(amount: Column) -> Column:
-    """Round half up to two places, also where the order of a sum left an exact half a hair short."""
-    return F.round(F.round(amount, 7), 2)
+    """Round half up to two places, also where the order of a sum left an exact half short in its last few bits."""
+    return F.round(amount + clamp(amount * _SUMMATION_NOISE, -_LARGEST_NUDGE, _LARGEST_NUDGE), 2)
 
 
 def ceil_div(numerator: Column, denominator: Column | int) -> Column:

@@ -45,6 +45,11 @@ def test_half_a_cent_goes_up_whichever_side_of_it_the_sum_fell(apply):
     assert apply(numbers.round_to_cents, values, "double") == [2592615.68, 2592615.68, -2592615.68, 1.01, 1.0, 1e100]
 
 
+def test_an_amount_just_short_of_half_a_cent_goes_down(apply):
+    values = [1.00499996, -1.00499996, 2592615.674999, 5e12 + 0.25, None]
+    assert apply(numbers.round_to_cents, values, "double") == [1.0, -1.0, 2592615.67, 5e12 + 0.25, None]
+
+
 def test_clamping_keeps_null_and_nan(apply):
     *clamped, nan = apply(lambda value: numbers.clamp(value, 0, 5), [-1.0, 2.5, 6.0, None, math.nan], "double")
     assert clamped == [0.0, 2.5, 5.0, None] and math.isnan(nan)
