@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oresift.operators.ratings import distinct_pairs, latest_ratings, usable
 from oresift.operators.salaries import blank_answers_to_null
-from oresift.runtime import materialize, scratch_path, write_table
-from oresift.sources.editions import new_edition
+from oresift.runtime import materialize, scratch_path
+from oresift.sources.editions import current_edition, new_edition
 from oresift.sources.store import Store
 from oresift.sources.tables import read_table
 
@@ -61,5 +61,7 @@ def output_store(spark: SparkSession, output_dir: str | None) -> Store:
 
 def write_output(rows: DataFrame, output_dir: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish a table at :func:`output_path`, replacing an earlier edition, and return it as read back."""
-    with new_edition(rows.sparkSession, output_path(rows.sparkSession, output_dir)) as folder:
-        return write_table(rows, folder, partition_by)
+    spark, path = rows.sparkSession, output_path(rows.sparkSession, output_dir)
+    with new_edition(spark, path) as folder:
+        rows.write.parquet(folder, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(current_edition(spark, path))

@@ -1,7 +1,8 @@
-"""Outputs that a later run replaces at the same path, atomically and without deleting anything.
+"""Outputs that a later run replaces at the same path, without deleting anything.
 
-Each run writes a new numbered folder below the path and then publishes it as the current edition. A run that
-fails leaves the previous edition current, and a mistyped path cannot cost anybody their data.
+The newest result is always the plain folder ``<path>/current``. A run writes a draft beside it, and only once that
+is complete does it put the earlier result into ``<path>/_earlier`` and the draft in its place. A run that fails
+while writing changes nothing, and a mistyped path cannot cost anybody their data.
 """
 
 from __future__ import annotations
@@ -9,24 +10,30 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from oresift.sources.store import Store
+from oresift.sources import filesystem
+
+
+def _current(path: str) -> str:
+    return f"{path.rstrip('/')}/current"
 
 
 @contextmanager
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to write to, which replaces the current edition at ``path`` once the block ends without error."""
-    store = Store(spark, path)
-    name = f"edition-{store.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-    yield f"{store.path}/{name}"
-    store.commit(edition=name)
+    """A folder to write to, which becomes ``<path>/current`` once the block ends without error."""
+    root, name = path.rstrip("/"), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{root}/_drafts/{name}"
+    yield draft
+    if filesystem.exists(spark, _current(path)):
+        filesystem.rename(spark, _current(path), f"{root}/_earlier/until-{name}")
+    filesystem.rename(spark, draft, _current(path))
 
 
 def current_edition(spark: SparkSession, path: str) -> str:
     """The folder that was last published at ``path``."""
-    store = Store(spark, path)
-    if "edition" not in store.notes:
+    if not filesystem.exists(spark, _current(path)):
         raise FileNotFoundError(f"Nothing is published at {path}")
-    return f"{store.path}/{store.notes['edition']}"
+    return _current(path)

@@ -19,6 +19,20 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} cannot be renamed to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Combined length of the files in a folder."""
     system, location = _resolve(spark, path)

@@ -13,32 +13,50 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from oresift.functions.numbers import hash_bucket
 from oresift.operators.relational import skew_join, top_k, union_all
 from oresift.runtime import run_concurrently
 from oresift.sources import filesystem
 
-# A keyed table is a base with patches. At this many layers the patches are folded into one, or into the base if
-# they have grown to this share of its size.
+# A table is a base with later layers. At this many, the newest are folded into one, down to the oldest layer whose
+# successors have grown to this share of its size.
 _MOST_LAYERS = 8
 _LARGEST_PATCH_SHARE = 0.25
 
+# Rows of an indexed table lie in the order of a hash bucket, so that Parquet statistics rule out the pages of other
+# buckets. That is not worth a job for a small table, nor for keys in more buckets than a filter should list.
+_BUCKET = "_bucket"
+_N_BUCKETS = 2**16
+_MOST_BUCKETS_READ = 2**10
+_SMALLEST_INDEXED_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's name and schema. With a ``key``, a merged row replaces the row that has its key."""
+    """A stored table's name and schema. With a ``key``, a merged row replaces the row that has its key.
+
+    If its column ``removed_if_null`` is null, it removes that row instead. The rows with given values of the column
+    ``indexed_by`` can be read without the rest.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    indexed_by: str | None = None
+    removed_if_null: str | None = None
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of some rows, in its order and with its types."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
+    def present(self, rows: DataFrame) -> DataFrame:
+        """The rows that do not stand for a removal."""
+        return rows.where(F.col(self.removed_if_null).isNotNull()) if self.removed_if_null else rows
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -79,18 +97,16 @@ class Store:
         """Whether the table was ever written."""
         return table.name in self._folders
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows in this version; none if it was never written."""
-        folders = self._folders.get(table.name, [])
-        if not table.key or len(folders) <= 1:
-            return self._scan(table, *folders)
-        return _overlay([self._scan(table, folder) for folder in folders], table.key)
+    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows in this version; none if it was never written.
+
+        With ``among``, only the rows whose value of the table's ``indexed_by`` column occurs there.
+        """
+        return self._layered(table, [], among)
 
-    def preview(self, merge: Merge) -> DataFrame:
-        """What :meth:`read` would return for a keyed table once the merge is committed."""
-        table = merge.table
-        layers = [self._scan(table, folder) for folder in self._folders.get(table.name, [])]
-        return _overlay([*(layers or [self._scan(table)]), table.conform(merge.rows)], table.key)
+    def preview(self, merge: Merge, among: DataFrame | None = None) -> DataFrame:
+        """What :meth:`read` would return once the merge is committed."""
+        return self._layered(merge.table, [merge.table.conform(merge.rows)], among)
 
     def commit(self, *changes: Change, **notes: Any) -> None:
         """Write the changes, at most one per table, and publish them, with the notes, as the next version."""
@@ -101,26 +117,51 @@ class Store:
         filesystem.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version, self.notes, self._folders = self.version + 1, notes, folders
 
+    def _layered(self, table: Table, pending: list[DataFrame], among: DataFrame | None) -> DataFrame:
+        folders, wanted = self._folders.get(table.name, []), None
+        if among is not None and sum(map(self._size, folders)) >= _SMALLEST_INDEXED_BYTES:
+            buckets = among.select(_bucket(table)).distinct().limit(_MOST_BUCKETS_READ + 1).collect()
+            wanted = [bucket for (bucket,) in buckets] if len(buckets) <= _MOST_BUCKETS_READ else None
+        stored = [self._scan(table, folder, wanted) for folder in folders]
+        nothing = [] if folders else [self.spark.read.schema(table.schema).parquet().limit(0)]
+        rows = table.present(_overlay([*nothing, *stored, *pending], table.key))
+        if among is None:
+            return rows
+        return skew_join(rows, among.select(table.indexed_by).distinct(), table.indexed_by, "left_semi")
+
     def _write(self, change: Change) -> list[str]:
         """Write one change and return the folders that make up its table afterwards."""
         table = change.table
         rows = table.conform(change.rows)
         kept = self._folders.get(table.name, []) if isinstance(change, Merge) else []
-        if table.key and len(kept) >= _MOST_LAYERS:
+        is_patch = 0 < len(kept) < _MOST_LAYERS
+        if len(kept) >= _MOST_LAYERS:
             rows, kept = self._fold(table, kept, rows)
+        if not kept:
+            rows = table.present(rows)
+        if table.indexed_by:
+            rows = rows.withColumn(_BUCKET, _bucket(table))
+            rows = (rows if is_patch else rows.repartitionByRange(_BUCKET)).sortWithinPartitions(_BUCKET)
         folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}")
         return [*kept, folder]
 
     def _fold(self, table: Table, folders: list[str], rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The new rows laid over the folders that are worth rewriting, and the folders that stay."""
-        base_size, *patch_sizes = (filesystem.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders)
-        n_kept = 1 if sum(patch_sizes) < _LARGEST_PATCH_SHARE * base_size else 0
+        sizes = [self._size(folder) for folder in folders]
+        outgrown = (at for at, size in enumerate(sizes) if sum(sizes[at + 1 :]) >= _LARGEST_PATCH_SHARE * size)
+        n_kept = next(outgrown, len(folders) - 1)
         return _overlay([*(self._scan(table, name) for name in folders[n_kept:]), rows], table.key), folders[:n_kept]
 
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if folders else rows.limit(0)
+    def _size(self, folder: str) -> int:
+        return filesystem.size_in_bytes(self.spark, f"{self.path}/{folder}")
+
+    def _scan(self, table: Table, folder: str, buckets: list[int] | None = None) -> DataFrame:
+        """A folder's rows, or those in some buckets. A folder from before its table was indexed is read whole."""
+        if buckets is None:
+            return self.spark.read.schema(table.schema).parquet(f"{self.path}/{folder}")
+        rows = self.spark.read.schema(f"{table.schema}, {_BUCKET} int").parquet(f"{self.path}/{folder}")
+        return rows.where(f"{_BUCKET} IS NULL OR {_any_of(sorted(buckets))}").drop(_BUCKET)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
@@ -130,9 +171,22 @@ class Store:
         return int(name.removesuffix(".json")) if name else 0
 
 
+def _bucket(table: Table) -> Column:
+    return hash_bucket(_N_BUCKETS, table.indexed_by).cast("int")
+
+
+def _any_of(buckets: list[int]) -> str:
+    """A balanced disjunction. Given an IN list, Parquet would skip only the pages outside its whole range."""
+    if len(buckets) < 2:
+        return f"{_BUCKET} = {buckets[0]}" if buckets else "false"
+    return f"({_any_of(buckets[: len(buckets) // 2])} OR {_any_of(buckets[len(buckets) // 2 :])})"
+
+
 def _overlay(layers: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
     """Each key's row from the last layer that has one. Small later layers leave the first unshuffled."""
     base, *patches = layers
+    if not key or not patches:
+        return union_all(layers)
     patch = union_all(rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(patches))
     newest = top_k(patch, key, [F.desc("_layer")], 1) if len(patches) > 1 else patch
     untouched = skew_join(base, patch.select(*key), key, "left_anti", null_safe=True)

@@ -88,13 +88,51 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store):
 
 
 def test_an_edition_becomes_current_only_when_it_is_complete(spark, tmp_path):
+    def published(pattern="current"):
+        return spark.read.parquet(f"{tmp_path}/{pattern}")
+
     with pytest.raises(FileNotFoundError):
         current_edition(spark, str(tmp_path))
-    with new_edition(spark, str(tmp_path)) as first:
-        Path(first).mkdir()
-    with pytest.raises(InterruptedError), new_edition(spark, str(tmp_path)):
+    with new_edition(spark, str(tmp_path)) as folder:
+        spark.range(1, 2).write.parquet(folder)
+    with pytest.raises(InterruptedError), new_edition(spark, str(tmp_path)) as folder:
+        spark.range(2, 3).write.parquet(folder)
         raise InterruptedError
-    assert current_edition(spark, str(tmp_path)) == first
-    with new_edition(spark, str(tmp_path)) as second:
-        Path(second).mkdir()
-    assert current_edition(spark, str(tmp_path)) == second and Path(first).exists()
+    assert_rows(published(), [(1,)])
+    with new_edition(spark, str(tmp_path)) as folder:
+        spark.range(3, 4).write.parquet(folder)
+    assert current_edition(spark, str(tmp_path)) == f"{tmp_path}/current"
+    assert_rows(published(), [(3,)])
+    assert_rows(published("_earlier/*"), [(1,)])
+
+
+def test_appends_are_compacted_too(store, table):
+    for value in range(10):
+        store.commit(Merge(LOG, table([("same", value)], LOG.schema).coalesce(1)))
+    assert_rows(store.read(LOG), [("same", value) for value in range(10)])
+    assert len(layers(store.read(LOG))) == 2
+
+
+def test_a_removal_outlasts_the_folding_of_its_patch(spark, store, table):
+    removable = Table("removable", KEYED.schema, KEYED.key, removed_if_null="value")
+    store.commit(Replace(removable, spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value")))
+    for key in range(9):
+        store.commit(Merge(removable, table([(str(key), None), ("9", key)], KEYED.schema).coalesce(1)))
+    assert_rows(store.read(removable).where("length(key) = 1"), [("9", 8)])
+
+
+def test_a_few_keys_are_read_without_most_of_the_table(spark, store, table, configure):
+    indexed = Table("indexed", KEYED.schema, KEYED.key, indexed_by="key")
+    rows = spark.range(1_000_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    wanted = rows.where("value < 12").collect()
+    store.commit(Replace(indexed, rows))
+    store.commit(Merge(indexed, table([(wanted[0].key, -1), ("other", -1)], KEYED.schema)))
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = store.read(indexed, among=table([*wanted, ("absent", 0)], KEYED.schema))
+    assert_rows(found, [(wanted[0].key, -1), *wanted[1:]])
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 300_000
+    assert store.read(indexed, among=rows.where("value < 1000")).count() == 1000
+    assert store.read(indexed, among=rows.where("value < 5000")).count() == 5000
