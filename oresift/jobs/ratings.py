@@ -47,9 +47,12 @@ def predict_with_factors(
     settings: AlsSettings = AlsSettings(),
 ) -> PredictionRun:
     """Train a factor model and predict the test pairs whose user and item it knows."""
-    training_rows = usable(rating_files.read_ratings_skip_first(spark, train_path))
-    held_out = usable(rating_files.read_ratings_skip_first(spark, test_path))
-    predictions = train(materialize(training_rows, "ratings"), settings).predict(distinct_pairs(held_out))
+    model, held_out = run_concurrently(
+        spark,
+        lambda: train(usable(rating_files.read_ratings_skip_first(spark, train_path)), settings),
+        lambda: usable(rating_files.read_ratings_skip_first(spark, test_path)),
+    )
+    predictions = model.predict(distinct_pairs(held_out))
     return _export_and_score(predictions, held_out, output_path, rating_files.FACTOR_HEADER)
 
 

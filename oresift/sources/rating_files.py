@@ -23,10 +23,14 @@ def _with_typed_fields(lines: DataFrame, number: str) -> DataFrame:
 
 
 def read_ratings_skip_first(spark: SparkSession, path: str) -> DataFrame:
-    """Ratings from files, dropping the first line of each. Unreadable ratings are null."""
-    fields = spark.read.csv(path, "user_id string, item_id string, text string", header=True, quote="")
-    typed = with_columns_once(fields, {"rating": parse_decimal(F.col("text"))})
-    return typed.drop("text").fillna("", ["user_id", "item_id"])
+    """Ratings from files, dropping the first line of each, even a blank one. Unreadable ratings are null.
+
+    The files are parsed once, into scratch space.
+    """
+    rows = materialize(_with_typed_fields(scan_lines(spark, path), "rating").drop("line_text"), "rating-lines")
+    firsts = rows.where(F.col("split_start") == 0).groupBy("file_name").agg(F.min("tick").alias("tick"))
+    # One number per file is less than the listing of those files.
+    return rows.join(F.broadcast(firsts.select("tick")), "tick", "left_anti").select("user_id", "item_id", "rating")
 
 
 def read_ratings_drop_header(spark: SparkSession, path: str) -> DataFrame:

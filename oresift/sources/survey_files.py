@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oresift.functions.text import csv_fields, csv_value
+from oresift.functions.text import csv_fields, csv_value, ends_inside_quotes
 from oresift.operators.relational import with_columns_once
+from oresift.runtime import run_concurrently
 
 # Header names of the answers that the reports need, with their names in this library.
 REPORT_COLUMNS = {"Country": "country", "Salary": "salary", "SalaryType": "salary_type"}
@@ -21,9 +22,23 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 def read_survey_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """All columns as text, named by the header, with :data:`REPORT_COLUMNS` renamed. Empty fields are null.
 
-    Set ``multi_line`` if quoted answers hold line breaks; each file is then read by a single task.
+    Files are read split by split. Set ``multi_line`` if quoted answers may hold line breaks: a first scan then finds
+    the files in which a record really spans lines, and only those are each read by a single task.
     """
-    table = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=multi_line, enforceSchema=False)
+
+    def read(whole_files: bool) -> DataFrame:
+        return spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=whole_files, enforceSchema=False)
+
+    def files_with_line_breaks() -> list[str]:
+        open_lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
+        return [name for (name,) in open_lines.select(file).distinct().collect()]
+
+    file = F.col("_metadata.file_path")
+    if not multi_line:
+        return read(False).withColumnsRenamed(REPORT_COLUMNS)
+    table, whole = run_concurrently(spark, lambda: read(False), files_with_line_breaks)
+    if whole:
+        table = table.where(~file.isin(whole)).union(read(True).where(file.isin(whole)))
     return table.withColumnsRenamed(REPORT_COLUMNS)
 
 

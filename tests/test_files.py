@@ -1,5 +1,6 @@
 """Reading and writing text files, however they are split. The odd and damaged lines are made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -35,6 +36,13 @@ def test_a_header_is_dropped_by_position_or_by_value(spark, write_file):
     assert_rows(rating_files.read_ratings_drop_header(spark, path).drop("rating_id"), body)
 
 
+def test_a_blank_first_line_is_the_one_that_is_dropped(spark, write_file, tmp_path, tiny_splits):
+    write_file("in/1.csv", "\n" + "".join(f"u{n},i,{n}\n" for n in range(60)))
+    write_file("in/2.csv", "h,h,1\nv,j,2\n")
+    ratings = rating_files.read_ratings_skip_first(spark, str(tmp_path / "in"))
+    assert_rows(ratings, [*((f"u{n}", "i", float(n)) for n in range(60)), ("v", "j", 2.0)])
+
+
 def test_the_last_line_of_the_last_file_wins(spark, write_file, tmp_path, tiny_splits):
     write_file("in/1.csv", "first header\n" + "".join(f"u,i,{n}\nu,j,{-n}\n" for n in range(100)))
     write_file("in/2.csv", "second header\nu,i,5\nu,i,2\n")
@@ -74,6 +82,16 @@ def test_answers_are_read_by_name_and_as_text(spark, write_file):
     assert_rows(answers, [("007", "two\nlines\\", ' say "hi", '), (None, "x", None)])
 
 
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, write_file, tmp_path, tiny_splits):
+    remarks = {"flat": ('"say ""hi"", twice"', 'say "hi", twice'), "with breaks %": ('"a\nb,""c""\n"', 'a\nb,"c"\n')}
+    for name, (field, _) in remarks.items():
+        write_file(f"in/{name}.csv", "Country,Salary,Remark\n" + "".join(f'{name},{n}",{field}\n' for n in range(50)))
+    answers = read_survey_csv(spark, str(tmp_path / "in"), multi_line=True)
+    assert_rows(answers, [(name, f'{n}"', text) for name, (_, text) in remarks.items() for n in range(50)])
+    tasks = Counter(country for country, _ in set(answers.selectExpr("country", "spark_partition_id()").collect()))
+    assert tasks["flat"] > 5 and tasks["with breaks %"] == 1
+
+
 def test_a_view_is_shared_between_sessions_and_can_be_replaced(spark):
     for size in (2, 3):
         assert query_as_view(spark.range(size), "shared", "SELECT * FROM global_temp.shared").count() == size
