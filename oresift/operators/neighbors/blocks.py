@@ -13,7 +13,8 @@ the same top item have met elsewhere.
 arrays, once to each block that needs it. Pairs exist only inside the task, which at once drops those with too
 few common items.
 
-A user who alone would overfill a block is listed as ``oversized``, to be compared by ordinary joins.
+A user who alone would overfill a block is listed as ``oversized``, to be compared by ordinary joins. So is one
+whose targets have so few raters that looking up just those costs less than meeting everybody.
 """
 
 from __future__ import annotations
@@ -51,12 +52,14 @@ class BlockLimits:
 
     An item with more than ``crowded_raters`` is withheld and its list is cut into pages of that length.
     ``meetings`` is the combined length of the lists that the users of one block ask for. A user who alone asks
-    for more than that, or for more than ``lists_per_user`` lists, is oversized.
+    for more than that, or for more than ``lists_per_user`` lists, is oversized. A row in a join is taken to cost
+    as much as ``join_cost`` meetings, and users change to joins if that saves a block's worth of work in all.
     """
 
     crowded_raters: int = 1_000
     meetings: int = 4_000_000
     lists_per_user: int = 50_000
+    join_cost: int = 20
 
 
 @dataclass(frozen=True)
@@ -107,14 +110,19 @@ def _number_users(ratings: DataFrame, popularity: DataFrame, crowded_raters: int
 
 
 def _workloads(users: DataFrame, popularity: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each user's work the open lists of their top item and of their targets."""
+    """Add to each user's work the open lists of their top item and of their targets, and count ``n_voters``."""
     tops = users.select("user_id", F.col("top_item").alias("item_id")).dropna()
     lengths = popularity.unionByName(tops.select("item_id", F.lit(-1).alias("n_raters")))
-    lengths = lengths.groupBy("item_id").agg(F.sum("n_raters").alias("length"))
-    further = skew_join(tops.unionByName(targets), lengths, "item_id")
-    further = further.groupBy("user_id").agg(F.sum("length").alias("more_meetings"), F.count("*").alias("more_n_lists"))
+    lengths = lengths.groupBy("item_id").agg(F.sum("n_raters").alias("length"), F.max("n_raters").alias("n_raters"))
+    further = tops.unionByName(targets.withColumn("is_target", F.lit(True)), allowMissingColumns=True)
+    further = skew_join(further, lengths, "item_id").groupBy("user_id")
+    further = further.agg(
+        F.sum("length").alias("more_meetings"),
+        F.count("*").alias("more_n_lists"),
+        F.sum(F.when(F.col("is_target"), F.col("n_raters"))).alias("n_voters"),
+    )
     totals = {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in ("meetings", "n_lists")}
-    return users.join(further, "user_id", "left").withColumns(totals).select(*users.columns)
+    return users.join(further, "user_id", "left").withColumns(totals).select(*users.columns, "n_voters")
 
 
 def _pages(ratings: DataFrame, users: DataFrame, long_lists: DataFrame) -> DataFrame:
@@ -152,6 +160,8 @@ def lay_out_blocks(
     ratings: DataFrame, limits: BlockLimits, wanted: DataFrame | None = None, targets: DataFrame | None = None
 ) -> BlockLayout:
     """Group the ``wanted`` users, or else all, into blocks, with the lists of their rated items and ``targets``."""
+    lookups = F.coalesce("n_voters", F.lit(0)) * F.col("n_lists") * float(limits.join_cost)
+    saving = F.lit(0) if targets is None else F.greatest(F.col("meetings") - lookups, F.lit(0))
     targets = (ratings.limit(0) if targets is None else targets).select(*PAIR)
     n_raters = F.col("n_raters")
     popularity, busiest = materialize_measured(
@@ -164,8 +174,16 @@ def lay_out_blocks(
         workloads = workloads.join(wanted.select("user_id").distinct(), "user_id", "left_semi")
     fits = (F.col("meetings") <= limits.meetings) & (F.col("n_lists") <= limits.lists_per_user)
     workloads, measured = materialize_measured(
-        workloads, "workloads", meetings=F.sum(F.when(fits, F.col("meetings"))), n_oversized=F.count_if(~fits)
+        workloads,
+        "workloads",
+        meetings=F.sum(F.when(fits, F.col("meetings"))),
+        needed_meetings=F.sum(F.when(fits & (saving == 0), F.col("meetings"))),
+        saving=F.sum(F.when(fits, saving)),
+        has_oversized=F.bool_or(~fits),
     )
+    if measured["has_oversized"] or (measured["saving"] or 0) > limits.meetings:
+        fits &= saving == 0
+        measured |= {"meetings": measured["needed_meetings"], "has_oversized": True}
     n_blocks = count_blocks(ratings.sparkSession, measured["meetings"], limits.meetings)
     members = workloads.where(fits).withColumn("block", hash_bucket(n_blocks, "party"))
 
@@ -181,5 +199,5 @@ def lay_out_blocks(
         pages.unionByName(named, allowMissingColumns=True),
         n_blocks,
         users.select("user_id", "code"),
-        workloads.where(~fits).select("user_id") if measured["n_oversized"] else None,
+        workloads.where(~fits).select("user_id") if measured["has_oversized"] else None,
     )

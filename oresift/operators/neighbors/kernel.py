@@ -98,10 +98,12 @@ class Block:
         )
         self.targets = self._requests(member[target_item >= 0], target_item[target_item >= 0], n_lists=1)
 
-    def similarities(self, decimals: int, best_by: Sequence[str], best: int | None) -> Iterator[pa.RecordBatch]:
+    def similarities(
+        self, decimals: int, best_by: Sequence[str], best: int | None, mirrored: bool
+    ) -> Iterator[pa.RecordBatch]:
         """Each member's similarity to other users: to all of them, or to the ``best`` in the order ``best_by``."""
         for rated, _ in self._steps():
-            pairs = self._compare(rated)
+            pairs = self._compare(rated, mirrored)
             pairs = _take(pairs, pairs["user_id"] != pairs["neighbor_code"])
             scaled = pairs["weight"] * 10**decimals
             pairs["weight"] = np.trunc(scaled + np.copysign(0.5, scaled)) / 10**decimals
@@ -148,11 +150,14 @@ class Block:
         for edges in zip(first_users, first_users + n_users):
             yield [_take(requests, slice(*np.searchsorted(requests["user"], edges))) for requests in both]
 
-    def _compare(self, rated: Columns) -> Columns:
-        """Correlate the pairs that share enough items, in the order of user and neighbour."""
+    def _compare(self, rated: Columns, mirrored: bool = False) -> Columns:
+        """Correlate the pairs that share enough items, in the order of user and neighbour.
+
+        If ``mirrored``, the member plays the neighbour's part: theirs are the zeros skipped and the mean taken.
+        """
         request, entry = _meetings(rated)
         if self.skip_zeros:
-            counted = self.rating[entry] != 0
+            counted = (rated["rating"][request] if mirrored else self.rating[entry]) != 0
             request, entry = request[counted], entry[counted]
         key = rated["user"][request] * len(self.codes) + self.rater[entry]
         order = np.argsort(key)
@@ -161,7 +166,7 @@ class Block:
 
         same_top = (self.top_item[user] >= 0) & (self.top_item[user] == self.top_item[neighbor])
         if self.skip_zeros:
-            same_top &= self.top_rating[neighbor] != 0
+            same_top &= self.top_rating[user if mirrored else neighbor] != 0
         enough = n_met + same_top >= self.min_common
         met = order[np.repeat(enough, n_met)]
         user, neighbor, topped = user[enough], neighbor[enough], np.flatnonzero(same_top[enough])
@@ -169,7 +174,7 @@ class Block:
         pair = np.append(np.repeat(np.arange(len(user)), n_met[enough]), topped)
         x = np.append(rated["rating"][request[met]], self.top_rating[user[topped]])
         y = np.append(self.rating[entry[met]], self.top_rating[neighbor[topped]])
-        return {"user_id": user, "neighbor_code": neighbor, **_correlate(pair, x, y)}
+        return {"user_id": user, "neighbor_code": neighbor, **_correlate(pair, *((y, x) if mirrored else (x, y)))}
 
     def _decode(self, columns: Columns) -> pa.RecordBatch:
         names = {"user_id": self.user_ids, "neighbor_code": self.codes, "item_id": self.item_ids}

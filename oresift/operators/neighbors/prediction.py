@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.ratings import DECIMALS, DEFAULT_RATING, PAIR, on_rating_scale, rating_means, transposed
 from oresift.operators.relational import skew_join, top_k
+from oresift.runtime import materialize, run_concurrently
 
 
 def deviation_sums() -> list[Column]:
@@ -48,9 +49,9 @@ def _with_item_stats(rows: DataFrame, ratings: DataFrame) -> DataFrame:
     return skew_join(rows, rating_means(ratings, "item_id"), "item_id", "left").fillna(0, ["n_ratings"])
 
 
-def predict(neighborhoods: Neighborhoods, targets: DataFrame, voters: DataFrame | None = None) -> DataFrame:
-    """A ``prediction`` per target from all raters of its item, or from those among ``voters``."""
-    tally = _tally(neighborhoods.ratings, targets, neighborhoods.votes(targets, voters))
+def predict(neighborhoods: Neighborhoods, targets: DataFrame) -> DataFrame:
+    """A ``prediction`` per target from all raters of its item."""
+    tally = _tally(neighborhoods.ratings, targets, neighborhoods.votes(targets))
     return tally.select(*PAIR, _prediction(_has_no_deviation()))
 
 
@@ -73,13 +74,22 @@ def predict_from_nearest(neighborhoods: Neighborhoods, targets: DataFrame, k: in
 def predict_from_sample(
     neighborhoods: Neighborhoods, targets: DataFrame, sample_size: int = 200, seed: int = 1
 ) -> DataFrame:
-    """A ``prediction`` per target from a uniform sample of each item's raters. Weights use all ratings."""
-    ratings = neighborhoods.ratings
-    drawn = ratings.withColumn("draw", F.xxhash64(F.lit(seed), *PAIR))
+    """A ``prediction`` per target from a uniform sample of each item's raters. Weights use all ratings.
+
+    The sample is drawn first, and a target with more raters than that is correlated with the sampled ones only.
+    """
+    ratings, is_sampled = neighborhoods.ratings, F.col("n_ratings") > sample_size
+    targets = materialize(_with_item_stats(targets, ratings), "sized-targets")
+    crowded = skew_join(ratings, targets.where(is_sampled).select("item_id").distinct(), "item_id")
+    drawn = crowded.withColumn("draw", F.xxhash64(F.lit(seed), *PAIR))
     sample = top_k(drawn, ["item_id"], ["draw", "user_id"], sample_size)
-    n_raters = F.col("n_ratings")
-    return _with_item_stats(predict(neighborhoods, targets, sample), ratings).select(
-        *PAIR, n_raters.alias("n_raters"), (n_raters > sample_size).alias("is_sampled"), "prediction"
+    exact, sampled = run_concurrently(
+        ratings.sparkSession,
+        lambda: neighborhoods.votes(targets.where(~is_sampled)).drop("neighbor_code"),
+        lambda: neighborhoods.votes_of(targets.where(is_sampled), materialize(sample, "sample")).drop("neighbor_id"),
+    )
+    return _tally(ratings, targets, exact.unionByName(sampled)).select(
+        *PAIR, F.col("n_ratings").alias("n_raters"), is_sampled.alias("is_sampled"), _prediction(_has_no_deviation())
     )
 
 

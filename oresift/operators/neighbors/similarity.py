@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from oresift.functions.numbers import clamp
 from oresift.operators.neighbors.blocks import BlockLayout, BlockLimits, lay_out_blocks
 from oresift.operators.neighbors.kernel import NOISE
+from oresift.operators.partitioning import fan_out_join
 from oresift.operators.ratings import DECIMALS, PAIR
 from oresift.operators.relational import skew_join, top_k
+from oresift.runtime import materialize
 
 USER_PAIR = ["user_id", "neighbor_id"]
 
@@ -75,7 +77,16 @@ class Neighborhoods:
         """
         if min_common < _MIN_COMMON:
             raise ValueError(f"min_common must be at least {_MIN_COMMON}")
-        return self._similarities(users, min_common)
+        return self._laid_out(lay_out_blocks(self.ratings, self.limits, users), min_common)
+
+    def similarities_involving(self, users: DataFrame) -> DataFrame:
+        """The rows of :meth:`similarities` with one of these users on either side, at the cost of these users only."""
+        items = skew_join(self.ratings, users, "user_id", "left_semi").select("item_id").distinct()
+        relevant = skew_join(self.ratings.select(*PAIR, "rating"), items, "item_id", "left_semi")
+        nearby = replace(self, ratings=materialize(relevant, "ratings"))
+        layout = lay_out_blocks(nearby.ratings, self.limits, users)
+        incoming = skew_join(nearby._laid_out(layout, _MIN_COMMON, mirrored=True), users, "user_id", "left_anti")
+        return nearby._laid_out(layout, _MIN_COMMON).unionByName(incoming)
 
     def most_similar(self, k: int) -> DataFrame:
         """Each user's ``k`` best positive weights; ties go to more common items, then to the first id."""
@@ -85,24 +96,24 @@ class Neighborhoods:
         """Each user's neighbour with the most common items; ties go to the first id."""
         return self._best(["n_common"], 1)
 
-    def votes(self, targets: DataFrame, voters: DataFrame | None = None) -> DataFrame:
+    def votes(self, targets: DataFrame) -> DataFrame:
         """One row per distinct target pair and rater of its item who shares two items or more with its user.
 
         A row has the neighbour's ``rating`` of the item, the unrounded similarity and a ``neighbor_code`` that
-        sorts as the neighbour's id does. Users who rated their own target are their own neighbours. ``voters``,
-        a subset of the ratings, restricts who may vote.
+        sorts as the neighbour's id does. Users who rated their own target are their own neighbours.
         """
         layout = lay_out_blocks(self.ratings, self.limits, wanted=targets, targets=targets)
         votes = layout.run(lambda block: block.votes(), _VOTE_SCHEMA, _MIN_COMMON, self.skip_zeros)
-        raters = as_neighbors((self.ratings if voters is None else voters).select(*PAIR, "rating"))
-        raters = skew_join(raters, _neighbor_codes(layout), "neighbor_id")
-        if voters is not None:
-            votes = skew_join(votes, raters, ["neighbor_code", "item_id"], "left_semi")
         if layout.oversized is None:
             return votes
-        asked = skew_join(skew_join(targets.select(*PAIR), layout.oversized, "user_id"), raters, "item_id")
-        similarities = correlate(self.corated(asked.select(*USER_PAIR).distinct()))
-        return votes.unionByName(skew_join(asked, similarities, USER_PAIR).drop("neighbor_id"))
+        joined = self.votes_of(skew_join(targets.select(*PAIR), layout.oversized, "user_id"), self.ratings)
+        return votes.unionByName(skew_join(joined, _neighbor_codes(layout), "neighbor_id").drop("neighbor_id"))
+
+    def votes_of(self, targets: DataFrame, voters: DataFrame) -> DataFrame:
+        """:meth:`votes` among some of the ratings, by ``neighbor_id``. No other pair of users is ever formed."""
+        raters = as_neighbors(voters.select(*PAIR, "rating"))
+        asked = materialize(fan_out_join(targets.select(*PAIR), raters, "item_id"), "asked-votes")
+        return skew_join(asked, correlate(self.corated(asked.select(*USER_PAIR).distinct())), USER_PAIR)
 
     def corated(self, user_pairs: DataFrame) -> DataFrame:
         """Each given pair once per common item, with ``user_rating`` and ``neighbor_rating``.
@@ -137,25 +148,33 @@ class Neighborhoods:
         return corated.where(F.col("neighbor_rating") != 0) if self.skip_zeros else corated
 
     def _best(self, by: Sequence[str], k: int) -> DataFrame:
-        shortlist = self._similarities(None, _MIN_COMMON, by, k)
+        shortlist = self._laid_out(lay_out_blocks(self.ratings, self.limits), _MIN_COMMON, by, k)
         return top_k(shortlist, ["user_id"], [*map(F.desc, by), "neighbor_id"], k)
 
-    def _similarities(
-        self, users: DataFrame | None, min_common: int, best_by: Sequence[str] = (), best: int | None = None
+    def _laid_out(
+        self,
+        layout: BlockLayout,
+        min_common: int,
+        best_by: Sequence[str] = (),
+        best: int | None = None,
+        *,
+        mirrored: bool = False,
     ) -> DataFrame:
-        layout = lay_out_blocks(self.ratings, self.limits, users)
+        """The similarities of the layout's members to others or, if ``mirrored``, those of others to them."""
         found = layout.run(
-            lambda block: block.similarities(DECIMALS, best_by, best),
+            lambda block: block.similarities(DECIMALS, best_by, best, mirrored),
             _SIMILARITY_SCHEMA,
             min_common,
             self.skip_zeros,
         )
-        found = skew_join(found, _neighbor_codes(layout), "neighbor_code")
-        found = found.select(*USER_PAIR, "n_common", "neighbor_mean", "weight")
+        member, other = ("neighbor", "user") if mirrored else ("user", "neighbor")
+        measures = ["n_common", "neighbor_mean", "weight"]
+        found = skew_join(found, _neighbor_codes(layout), "neighbor_code").select(*USER_PAIR, *measures)
+        found = found.toDF(f"{member}_id", f"{other}_id", *measures)
         if layout.oversized is None:
             return found
         cells = self.ratings.select(*PAIR, "rating")
-        own = skew_join(cells.toDF(*PAIR, "user_rating"), layout.oversized, "user_id")
-        corated = skew_join(cells.toDF("neighbor_id", "item_id", "neighbor_rating"), own, "item_id")
+        own = skew_join(cells, layout.oversized, "user_id").toDF(f"{member}_id", "item_id", f"{member}_rating")
+        corated = fan_out_join(cells.toDF(f"{other}_id", "item_id", f"{other}_rating"), own, "item_id")
         joined = correlate(self._counted(corated.where("user_id != neighbor_id")), min_common)
         return found.unionByName(joined.withColumn("weight", F.round("weight", DECIMALS)))

@@ -7,7 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oresift.runtime import shuffle_width, task_slots
+from oresift.functions.numbers import ceil_div, hash_bucket
+from oresift.operators.relational import skew_join
+from oresift.runtime import materialize_measured, shuffle_width, task_slots
 
 # Beyond this many waves of tasks, a task works off several blocks, one after the other.
 _MOST_WAVES = 16
@@ -33,6 +35,34 @@ def spread_for_growth(rows: DataFrame, grown_size: int, *keys: str) -> DataFrame
     return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, page_rows: int = 500) -> DataFrame:
+    """An inner join whose output may be far larger than its inputs, spread by the size of that output.
+
+    Adaptive execution splits keys by their input bytes, so a key with a few thousand rows on each side would stay
+    in one task. Here each side of a key is dealt into pages, and every pair of pages is a cell of its own. Both
+    inputs are read twice.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    grid = sides.groupBy(key).agg(
+        ceil_div(n_left, page_rows).alias("_rows"),
+        ceil_div(n_right, page_rows).alias("_columns"),
+        (n_left * n_right).alias("_size"),
+    )
+    grid, measured = materialize_measured(grid.where("_size > 0"), "join-grid", size=F.sum("_size"))
+    most_tasks = _MOST_WAVES * shuffle_width(left.sparkSession)
+    n_tasks = max(1, min(most_tasks, math.ceil((measured["size"] or 0) / _ROWS_PER_TASK)))
+    cell = [key, "_rows", "_columns"]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        paged = skew_join(rows, grid.select(*cell), key).withColumn(own, hash_bucket(F.col(own), *rows.columns))
+        copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))
+        return paged.withColumn(other, copies).repartition(n_tasks, *cell)
+
+    joined = in_cells(left, "_rows", "_columns").join(in_cells(right, "_columns", "_rows").hint("merge"), cell)
+    return joined.drop("_rows", "_columns")
+
+
 def count_blocks(spark: SparkSession, work: int | None, work_per_block: int) -> int:
     """Enough blocks to bound the work in each, and at least one per core."""
     return max(task_slots(spark), math.ceil((work or 0) / work_per_block))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import statistics
 
 import pytest
 
@@ -80,6 +81,51 @@ def test_an_item_that_everybody_rated_is_never_paired_with_itself(spark):
     assert_rows(Neighborhoods(ratings).similarities().groupBy("n_common", "weight").count(), [(2, 1.0, n_users)])
 
 
+@pytest.mark.parametrize("route", ["nothing withheld", "every top item withheld", "active users oversized"])
+def test_similarities_of_some_users_in_both_directions(ratings, table, route):
+    users = {"everything", "u1", "u2", "u3", "u4", ""}
+    found = Neighborhoods(ratings, limits=ROUTES[route]).similarities_involving(table(zip(users), "user_id string"))
+    assert_rows(found, [row for row in brute_force.similarities(PROFILES) if users & set(row[:2])])
+
+
+def test_with_two_universal_items_the_work_follows_the_targets(table, monkeypatch):
+    paired, corated = [], Neighborhoods.corated
+    monkeypatch.setattr(Neighborhoods, "corated", lambda *given: paired.append(given[1].count()) or corated(*given))
+    for n_users in (3000, 6000):
+        profiles = {str(n): {"a": n % 5 + 1.0, "b": n % 3 + 1.0, str(n // 10): n % 4 + 1.0} for n in range(n_users)}
+        ratings = table([(user, *entry) for user in profiles for entry in profiles[user].items()], "ratings_test")
+        towns = {str(n): (n // 10 + 1) % (n_users // 10) for n in range(n_users)}
+        targets = table([(user, str(town)) for user, town in towns.items()], PAIRS)
+        assert lay_out_blocks(ratings, BlockLimits(), targets, targets).rows.isEmpty()
+        expected = [
+            (user, str(at), brute_force.predict(profiles, user, str(at), map(str, range(10 * at, 10 * at + 10))))
+            for user, at in towns.items()
+        ]
+        assert_rows(prediction.predict(Neighborhoods(ratings), targets), expected)
+    assert paired == [30_000, 60_000]
+
+
+def test_a_crowded_item_is_sampled_before_any_pair_is_formed(table, monkeypatch):
+    draw, loadings = random.Random(1), {"hot": 1.0, "a": 1.0, "b": -1.0, "c": 0.5, "d": -0.5}
+
+    def profile(taste):
+        return {item: float(min(5, max(1, round(3 + taste * x + draw.gauss(0, 0.5))))) for item, x in loadings.items()}
+
+    profiles = {str(n): profile(draw.gauss(0, 1)) for n in range(5200)}
+    truth = {str(n): profiles[str(n)].pop("hot") for n in range(200)}
+    rows = [(user, *entry) for user in profiles for entry in profiles[user].items()]
+    neighborhoods, targets = Neighborhoods(table(rows, "ratings_test")), table([(user, "hot") for user in truth], PAIRS)
+
+    def rmse(predicted):
+        return statistics.fmean((row.prediction - truth[row.user_id]) ** 2 for row in predicted.collect()) ** 0.5
+
+    exact, paired, corated = rmse(prediction.predict(neighborhoods, targets)), [], Neighborhoods.corated
+    monkeypatch.setattr(Neighborhoods, "corated", lambda self, pairs: paired.append(pairs) or corated(self, pairs))
+    assert rmse(prediction.predict_from_sample(neighborhoods, targets, 200)) <= 1.05 * exact
+    [pairs] = paired
+    assert_rows(pairs.groupBy("user_id").count(), [(user, 200) for user in truth])
+
+
 def test_users_whose_only_rating_is_withheld_get_their_mean(table):
     lonely = table([("a", "x", 1.0), ("b", "x", 2.0)], "ratings_test")
     neighborhoods = Neighborhoods(lonely, limits=BlockLimits(crowded_raters=1))

@@ -80,3 +80,13 @@ def test_salary_statistics_read_three_columns_once_with_the_filter_pushed_down(s
     plan = salaries.salary_stats_by_country(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "struct<country:string,salary:string,salary_type:string>" in plan
     assert "Not(In(salary" in plan
+
+
+def test_a_join_that_multiplies_one_key_is_spread_over_tasks(spark):
+    left = spark.range(1500).selectExpr("if(id < 1400, 0, id) AS key", "id AS one")
+    right = spark.range(1450, 3000).selectExpr("if(id < 1500, id, 0) AS key", "id AS other")
+    joined = partitioning.fan_out_join(left, right, "key")
+    sizes = [size for _, size in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 1400 * 1500 + 50 and max(sizes) < sum(sizes) / 2
+    checksum = "sum(hash(key, one, other))"
+    assert joined.selectExpr(checksum).first() == left.join(right, "key").selectExpr(checksum).first()
