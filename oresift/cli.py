@@ -42,7 +42,7 @@ def _run_survey_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_factors(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = AlsSettings(options.rank, options.iterations, options.regularization, options.seed)
+    settings = AlsSettings(**{name: getattr(options, name) for name in vars(AlsSettings())})
     run = ratings.predict_with_factors(spark, options.train, options.test, options.output, settings)
     _announce(spark, options.output)
     print(*run.report, sep="\n")
@@ -56,7 +56,7 @@ def _run_neighbors(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_itemsets(spark: SparkSession, options: argparse.Namespace) -> None:
     itemsets.report_frequent_itemsets(
-        spark, options.input, options.support, options.output, single_file=not options.many_files
+        spark, options.input, options.support, options.output, single_file=options.single_file
     )
     _announce(spark, options.output)
 
@@ -94,13 +94,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", nargs="?", help="folder in which the sorted predictions are published")
         command.set_defaults(run=run)
     for name, default in vars(AlsSettings()).items():
-        als.add_argument(f"--{name}", type=type(default), default=default, help=f"default: {default}")
+        kind = int if default is None else type(default)
+        als.add_argument(f"--{name}", type=kind, default=default, help=f"default: {default}")
 
     command = commands.add_parser("itemsets", help="Write the report of all frequent itemsets.")
     command.add_argument("input", help="basket_id,item lines")
     command.add_argument("support", type=float, help="least number of baskets that must hold a set")
     command.add_argument("output", help="folder in which the report is published")
-    command.add_argument("--many-files", action="store_true", help="write the report in parallel, in parts")
+    command.add_argument("--single-file", action="store_true", help="let one task write the report, however large")
     command.set_defaults(run=_run_itemsets)
 
     queries = available_queries()

@@ -12,7 +12,7 @@ from oresift.sources.reports import write_itemset_report
 
 
 def report_frequent_itemsets(
-    spark: SparkSession, input_path: str, support: float | MinSupport, output_path: str, *, single_file: bool = True
+    spark: SparkSession, input_path: str, support: float | MinSupport, output_path: str, *, single_file: bool = False
 ) -> DataFrame:
     """Write the report of all sets that reach ``support`` and return their ``items`` and exact ``support``.
 

@@ -90,11 +90,22 @@ def _commoner_partners(members: DataFrame, singles: DataFrame, min_count: int) -
 
 
 def _baskets_by_anchor(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """One segment per anchor with two partners or more: its baskets, reduced to those partners."""
-    branching = partners.groupBy("anchor").count().where("count > 1")
-    holders = members.withColumnRenamed("item", "anchor")
-    possible = skew_join(holders, partners.join(branching, "anchor", "left_semi"), "anchor")
-    present = skew_join(possible, members, ["basket_id", "item"], "left_semi")
+    """One segment per anchor with two partners or more: its baskets, reduced to those partners.
+
+    Of a basket's items and an anchor's partners, the shorter list is gone through and looked up in the longer.
+    """
+    partners = partners.select("anchor", "item")
+    branching = partners.groupBy("anchor").agg(F.count("*").alias("n_partners")).where("n_partners > 1")
+    offered = skew_join(members, partners.select("item").distinct(), "item", "left_semi")
+    lengths = offered.groupBy("basket_id").agg(F.count("*").alias("n_offered")).where("n_offered > 1")
+    holders = skew_join(members.withColumnRenamed("item", "anchor"), branching, "anchor")
+    holders = materialize(skew_join(holders, lengths, "basket_id"), "holders")
+    by_basket = skew_join(holders.where("n_offered < n_partners"), offered, "basket_id")
+    by_anchor = skew_join(holders.where("n_offered >= n_partners"), partners, "anchor")
+    present = skew_join(by_basket, partners, ["anchor", "item"], "left_semi").unionByName(
+        skew_join(by_anchor, members, ["basket_id", "item"], "left_semi")
+    )
+    present = present.select("anchor", "basket_id", "item")
     return materialize(present.withColumnRenamed("anchor", "segment"), "anchored-baskets")
 
 

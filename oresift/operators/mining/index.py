@@ -56,12 +56,14 @@ class Vocabulary:
     """The ``items`` that may be frequent, each with its :data:`SEGMENT` columns.
 
     ``chunks_can_be_mined`` says whether every segment's threshold is high enough to be divided among its chunks.
+    ``n_segments`` is an estimate.
     """
 
     items: DataFrame
     size: int
     most_chunks: int
     chunks_can_be_mined: bool = True
+    n_segments: int = 1
 
 
 def segmented(pairs: DataFrame) -> DataFrame:
@@ -97,8 +99,10 @@ def promising_items(census: DataFrame, min_support: MinSupport, limits: MiningLi
         size=F.count("item"),
         most_chunks=F.max("n_chunks"),
         n_too_thin=F.count_if(F.col("n_chunks") > F.greatest(affordable, F.lit(1))),
+        n_segments=F.approx_count_distinct("segment"),
     )
-    return Vocabulary(items, measured["size"], measured["most_chunks"] or 0, not measured["n_too_thin"])
+    most_chunks = measured["most_chunks"] or 0
+    return Vocabulary(items, measured["size"], most_chunks, not measured["n_too_thin"], measured["n_segments"])
 
 
 def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -111,7 +115,8 @@ def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
 
     width = shuffle_width(rows.sparkSession)
     first_task = hash_bucket(width, *(key for key in ("segment", "page") if key in keys))
-    dealt = deal_to_tasks(rows, first_task + F.col("chunk"), width)
+    turn = F.col("chunk") + F.col("part") * F.col("n_chunks") if "part" in keys else F.col("chunk")
+    dealt = deal_to_tasks(rows, first_task + turn, width)
     result_schema = StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(schema)])
     return dealt.groupBy("task", *keys).applyInArrow(run_group, result_schema)
 
@@ -152,9 +157,16 @@ class BasketIndex:
         return cls(materialize(bitmaps, "bitmaps"), vocabulary, limits)
 
     def mine_chunks(self, max_size: float = math.inf, budget: float = math.inf) -> DataFrame:
-        """Each chunk's frequent sets with their support there; null ``items`` where they exceed ``budget``."""
+        """Each chunk's frequent sets with their support there; null ``items`` where they exceed ``budget``.
+
+        A low threshold allows only a few chunks. Their search is then divided into parts, by the sets' rarest item.
+        """
+        n_chunks = max(1, self.vocabulary.most_chunks, self.vocabulary.n_segments)
+        n_parts = math.ceil(task_slots(self.bitmaps.sparkSession) / n_chunks)
+        parts = self.bitmaps.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
         work = functools.partial(kernel.mine, max_size=max_size, budget=budget)
-        return _per_chunk(self.bitmaps, [*SEGMENT, "chunk", "chunk_min"], work, _COUNTED)
+        keys = [*SEGMENT, "chunk", "chunk_min", "part"]
+        return _per_chunk(parts.withColumn("n_parts", F.lit(n_parts)), keys, work, _COUNTED).drop("part")
 
     def count(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
         """The ``support``, possibly 0, of distinct candidates, which have ``items`` and the segment columns.

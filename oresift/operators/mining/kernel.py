@@ -43,22 +43,25 @@ def pack(rows: pa.Table) -> pa.Table:
 def mine(bitmaps: pa.Table, max_size: float, budget: float) -> pa.Table:
     """The itemsets that reach the chunk's ``chunk_min``, with their support in the chunk.
 
-    Sets with a common prefix are extended depth first, rarest item first. If there are more than ``budget``
+    Sets with a common prefix are extended depth first, rarest item first. The chunk's ``n_parts`` parts take
+    turns with the rarest items, and this call finds the sets of one ``part``. If there are more than ``budget``
     sets, which a single long one already proves, the result is one row with null ``items``.
     """
-    least = bitmaps["chunk_min"][0].as_py()
+    least, part, n_parts = (bitmaps[name][0].as_py() for name in ("chunk_min", "part", "n_parts"))
+    bitmaps = bitmaps.sort_by("item")
     names, matrix = bitmaps["item"].to_pylist(), _matrix(bitmaps)
-    by_rarity = np.argsort(_supports(matrix))
+    by_rarity = np.argsort(_supports(matrix), kind="stable")
     found, supports, families = [], [], []
 
     def keep_frequent(prefix: list[str], items: np.ndarray, rows: np.ndarray) -> None:
         counts = _supports(rows)
         frequent = np.flatnonzero(counts >= least)
-        found.extend(sorted([*prefix, names[item]]) for item in items[frequent])
-        supports.extend(counts[frequent].tolist())
+        own = slice(None) if prefix else slice(part, None, n_parts)
+        found.extend(sorted([*prefix, names[item]]) for item in items[frequent[own]])
+        supports.extend(counts[frequent[own]].tolist())
         if len(prefix) + 1 < max_size:
             family = prefix, items[frequent], rows[frequent]
-            families.extend((family, first) for first in reversed(range(len(frequent) - 1)))
+            families.extend((family, first) for first in reversed(range(len(frequent) - 1)[own]))
 
     keep_frequent([], by_rarity, matrix[by_rarity])
     while families:

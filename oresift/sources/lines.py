@@ -55,14 +55,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, split).select("file_name", line_no, "line_text")
 
 
-def number_across_files(lines: DataFrame, header_lines: int) -> DataFrame:
+def number_across_files(lines: DataFrame, header_lines: int, shared_lines: int = 0) -> DataFrame:
     """Drop each file's header and give the other lines a ``row_no`` that runs through the files in name order.
 
-    Only one count per file is collected, which is less than the listing of those files.
+    A file's first ``shared_lines`` get the numbers of the last ones of the file before. Only one count per file is
+    collected, which is less than the listing of those files.
     """
     body = lines.where(F.col("line_no") > header_lines)
     sizes = sorted(body.groupBy("file_name").count().collect())
-    shifts = itertools.accumulate((size for _, size in sizes), initial=-header_lines)
+    shifts = itertools.accumulate((size - shared_lines for _, size in sizes), initial=-header_lines)
     by_file = [(name, shift) for (name, _), shift in zip(sizes, shifts)]
     numbered = skew_join(body, small_table(lines.sparkSession, by_file, "file_name string, shift bigint"), "file_name")
     return numbered.withColumn("row_no", F.col("line_no") + F.col("shift")).drop("shift")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oresift.functions.itemsets import report_text
 from oresift.runtime import materialize
 from oresift.sources.editions import current_edition, new_edition
-from oresift.sources.lines import read_lines
+from oresift.sources.lines import number_across_files, read_lines
 from oresift.sources.survey_files import CSV_DIALECT
 
 
@@ -37,11 +37,12 @@ def append_lines(spark: SparkSession, lines: Sequence[str], folder: str) -> None
     spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(lines)))).write.mode("append").text(folder)
 
 
-def write_itemset_report(itemsets: DataFrame, path: str, *, single_file: bool = True) -> None:
+def write_itemset_report(itemsets: DataFrame, path: str, *, single_file: bool = False) -> None:
     """Replace the report at ``path``: a line such as ``(a,b),(a,c)`` per size, and empty lines between them.
 
     No line is ever assembled in memory. Each set is a record that starts with whatever precedes it and ends
-    with the record separator ``)``. Without ``single_file``, the part files joined in name order are the report.
+    with the record separator ``)``. The sets are sorted and written in parallel, and the part files joined in name
+    order are the report; a small one is a single part. With ``single_file``, one task writes it whatever its size.
     """
     sized = itemsets.select(F.size("items").alias("n_items"), "items")
     firsts = sized.groupBy("n_items").agg(F.min("items").alias("items"), F.lit(True).alias("opens_line"))
@@ -54,6 +55,7 @@ def write_itemset_report(itemsets: DataFrame, path: str, *, single_file: bool =
 
 
 def read_itemset_report(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``report_line`` of a report that was written as a single file."""
-    lines = read_lines(spark, current_edition(spark, path))
-    return lines.select(F.col("line_no").cast("int"), F.col("line_text").alias("report_line"))
+    """``line_no`` and ``report_line`` of a report. The first line of a part continues the last of the one before."""
+    pieces = number_across_files(read_lines(spark, current_edition(spark, path)), header_lines=0, shared_lines=1)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("file_name", "line_text")))["line_text"], "")
+    return pieces.groupBy(F.col("row_no").cast("int").alias("line_no")).agg(text.alias("report_line"))

@@ -4,6 +4,7 @@ import pytest
 
 from oresift import cli
 from oresift.jobs import itemsets, ratings, survey
+from oresift.sources.reports import read_itemset_report
 from tests.comparison import assert_rows
 
 ANSWERS = """\
@@ -137,6 +138,7 @@ def test_sets_are_sorted_before_apostrophes_and_spaces_go(spark, write_file, tmp
     written = parts(tmp_path / "out")
     assert (len(written) == 1) == single_file
     assert "".join(written) == "(z),(dont),(dont)\n\n(z,dont),(z,dont),(dont,dont)\n\n(z,dont,dont)"
+    assert_rows(read_itemset_report(spark, str(tmp_path / "out")), enumerate("".join(written).split("\n"), 1))
 
 
 def test_a_query_runs_from_the_command_line_and_keeps_its_tables(spark, sample_dir, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oresift.operators.mining import apriori
 from oresift.operators.mining.baskets import build_baskets
 from oresift.operators.mining.frequent import frequent_itemsets
-from oresift.operators.mining.index import MiningLimits
+from oresift.operators.mining.index import BasketIndex, MiningLimits, promising_items, take_census
 from oresift.operators.mining.support import MinSupport
 from oresift.operators.mining.top import commonest_itemsets
 from oresift.plans import inputs, mining
@@ -52,6 +52,14 @@ def test_every_method_finds_the_same_sets(pairs_of, method):
     assert_rows(found.select("items", "support"), brute_force.frequent_itemsets(BASKETS, 19.5))
 
 
+def test_a_single_chunk_is_mined_by_several_tasks(pairs_of):
+    pairs, limits = pairs_of(BASKETS), MiningLimits()
+    vocabulary = promising_items(take_census(pairs), MinSupport(20), limits)
+    found = BasketIndex.of_pairs(pairs, vocabulary, limits).mine_chunks()
+    assert vocabulary.most_chunks == 1 and len(set(found.select(F.spark_partition_id()).collect())) == 4
+    assert_rows(found.select("items", "support"), brute_force.frequent_itemsets(BASKETS, 20))
+
+
 def test_more_items_than_one_bit_mask_holds(pairs_of):
     baskets = [[f"i{(n + step) % 900}" for step in (0, 1, 450)] for n in range(900)]
     found = frequent_itemsets(pairs_of(baskets), MinSupport(2))
