@@ -13,22 +13,34 @@ from oresift.operators.ratings import DEFAULT_RATING, PAIR, on_rating_scale, rat
 from oresift.operators.relational import skew_join
 from oresift.sources.store import Change, Replace, Store, Table
 
-USER_FACTORS = Table("user_factors", "user_id string, n_ratings bigint, factors array<double>", ("user_id",))
-ITEM_FACTORS = Table("item_factors", "item_id string, n_ratings bigint, factors array<double>", ("item_id",))
+USER_FACTORS = Table("user_factors", "user_id string, n_ratings bigint, factors array<double>", ("user_id",), "user_id")
+ITEM_FACTORS = Table("item_factors", "item_id string, n_ratings bigint, factors array<double>", ("item_id",), "item_id")
+
+SOLVERS = ("joins", "mllib")
 
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """How a model is trained. The penalty on a vector is ``regularization`` times its number of ratings."""
+    """Everything that decides a model. The penalty on a vector is ``regularization`` times its number of ratings.
+
+    Users and items are each divided into ``blocks`` groups. The ``joins`` solver finds the same factors for any
+    number, and chooses one if none is given. The factors of the ``mllib`` solver depend on it, so there it is required.
+    """
 
     rank: int = 2
     iterations: int = 20
     regularization: float = 0.25
     seed: int = 1
+    blocks: int | None = None
+    solver: str = "joins"
 
     def __post_init__(self):
         if self.rank < 1 or self.iterations < 1 or self.regularization <= 0:
             raise ValueError("rank, iterations and regularization must be positive")
+        if self.solver not in SOLVERS:
+            raise ValueError(f"solver must be one of {SOLVERS}")
+        if self.solver == "mllib" if self.blocks is None else self.blocks < 1:
+            raise ValueError("blocks must be positive, and the mllib solver needs it")
 
 
 @dataclass(frozen=True)
@@ -40,11 +52,12 @@ class FactorModel:
     settings: AlsSettings
 
     @classmethod
-    def load(cls, store: Store) -> FactorModel:
-        """The model saved in a store."""
+    def load(cls, store: Store, among: DataFrame | None = None) -> FactorModel:
+        """The model saved in a store, or just the part of it for the users and items of some rows."""
         if not store.has(USER_FACTORS):
             raise FileNotFoundError(f"No factor model is saved in {store.path}")
-        return cls(store.read(USER_FACTORS), store.read(ITEM_FACTORS), AlsSettings(**store.notes["settings"]))
+        users, items = store.read(USER_FACTORS, among), store.read(ITEM_FACTORS, among)
+        return cls(users, items, AlsSettings(**store.notes["settings"]))
 
     def save(self, store: Store, *changes: Change, **notes: Any) -> FactorModel:
         """Publish the model and its settings, along with any other changes, and return it as loaded again."""

@@ -12,84 +12,52 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oresift.functions.numbers import INT_MAX
 from oresift.operators import dictionary
 from oresift.operators.evaluation import error_measures
-from oresift.operators.factors import solver
 from oresift.operators.factors.model import AlsSettings, FactorModel
+from oresift.operators.factors.solver import RatingBlocks
 from oresift.operators.ratings import PAIR
-from oresift.runtime import ensure_checkpoint_dir, materialize, materialize_measured, run_concurrently, task_slots
+from oresift.runtime import ensure_checkpoint_dir, materialize, run_concurrently
 from oresift.sources.store import Merge, Store, Table
 
 TRAINING_CURVE = Table(
     "training_curve", "iteration int, n_ratings bigint, train_rmse double, penalty double, loss double"
 )
 
-# MLlib cuts the ratings into a square grid of user blocks by item blocks. A block must fit into a task, every
-# task keeps a buffer per cell of the grid, and cells with few ratings cost more than they save.
-_LARGEST_BLOCK = 10_000_000
-_MOST_BLOCKS = 1_000
-_SMALLEST_CELL = 15_000
 
-
-class Trainer:
-    """Rated rows, repeats included, prepared once for any number of fits.
-
-    MLlib keeps all ratings of an id in one block and needs 32-bit codes. It is used where the rows allow that;
-    if an id has more than ``block_ratings`` ratings, or there are too many ids or ratings, joins are used.
-    """
-
-    def __init__(self, rows: DataFrame, block_ratings: int = _LARGEST_BLOCK):
-        self.rows = rows.select(*PAIR, "rating")
-        ids, measured = materialize_measured(
-            dictionary.id_counts(rows), "ids", n_ids=F.count("id"), busiest=F.max("n_rows"), total=F.sum("n_rows")
-        )
-        self._n_rows = (measured["total"] or 0) // 2
-        worthwhile = min(task_slots(rows.sparkSession), math.isqrt(self._n_rows // _SMALLEST_CELL))
-        self._n_blocks = max(2, worthwhile, math.ceil(self._n_rows / block_ratings))
-        self._uses_mllib = (
-            0 < measured["n_ids"] <= INT_MAX // 2
-            and measured["busiest"] <= block_ratings
-            and self._n_blocks <= _MOST_BLOCKS
-        )
-        if self._uses_mllib:
-            self._codes = materialize(dictionary.assign_codes(ids), "codes")
-            self._coded_rows = materialize(dictionary.encode(self.rows, self._codes), "coded-ratings")
-        else:
-            self._sorted = solver.SortedRatings.of_rows(self.rows)
-
-    def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Train a model on explicit ratings, without biases. Users are solved last."""
-        if not self._uses_mllib:
-            users = solver.starting_users(self.rows, settings)
-            return solver.iterate(self._sorted, users, settings, settings.iterations if self._n_rows else 1)
-        ensure_checkpoint_dir(self.rows.sparkSession)
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            userCol="user_code",
-            itemCol="item_code",
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-            checkpointInterval=5,
-        ).fit(self._coded_rows)
-        coded = fitted.userFactors.withColumn("kind", F.lit("user")).unionByName(
-            fitted.itemFactors.withColumn("kind", F.lit("item"))
-        )
-        named = coded.withColumnRenamed("id", "code").join(self._codes, ["kind", "code"])
-        factors = materialize(named.withColumn("features", F.col("features").cast("array<double>")), "factors")
-        users, items = (
-            factors.where(F.col("kind") == kind).select("id", "n_rows", "features").toDF(key, "n_ratings", "factors")
-            for kind, (key, _) in dictionary.KINDS.items()
-        )
-        return FactorModel(users, items, settings)
+def _train_with_mllib(rows: DataFrame, settings: AlsSettings) -> FactorModel:
+    """MLlib needs at least one rating, 32-bit codes, and room for all ratings of an id in one task."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    codes = materialize(dictionary.assign_codes(dictionary.id_counts(rows)), "codes")
+    fitted = ALS(
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularization,
+        seed=settings.seed,
+        userCol="user_code",
+        itemCol="item_code",
+        numUserBlocks=settings.blocks,
+        numItemBlocks=settings.blocks,
+        checkpointInterval=5,
+    ).fit(materialize(dictionary.encode(rows.select(*PAIR, "rating"), codes), "coded-ratings"))
+    coded = fitted.userFactors.withColumn("kind", F.lit("user")).unionByName(
+        fitted.itemFactors.withColumn("kind", F.lit("item"))
+    )
+    named = coded.withColumnRenamed("id", "code").join(codes, ["kind", "code"])
+    factors = materialize(named.withColumn("features", F.col("features").cast("array<double>")), "factors")
+    users, items = (
+        factors.where(F.col("kind") == kind).select("id", "n_rows", "features").toDF(key, "n_ratings", "factors")
+        for kind, (key, _) in dictionary.KINDS.items()
+    )
+    return FactorModel(users, items, settings)
 
 
 def train(rows: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Train one model on usable rated rows."""
-    return Trainer(rows).fit(settings)
+    """Train one model on usable rated rows, repeats included: explicit ratings, no biases, users solved last."""
+    if settings.solver == "mllib":
+        return _train_with_mllib(rows, settings)
+    with RatingBlocks(rows, settings.blocks) as ratings:
+        return ratings.iterate(settings, settings.iterations)
 
 
 @dataclass(frozen=True)
@@ -109,8 +77,7 @@ class Trial:
 
 def search_settings(rows: DataFrame, held_out: DataFrame, grid: Sequence[AlsSettings]) -> list[Trial]:
     """Train and score a model for each of the settings, several at a time. The best trial comes first."""
-    trainer = Trainer(rows)
-    labelled = trainer.rows.withColumn("is_held_out", F.lit(False)).unionByName(
+    labelled = rows.select(*PAIR, "rating", F.lit(False).alias("is_held_out")).unionByName(
         held_out.select(*PAIR, "rating", F.lit(True).alias("is_held_out"))
     )
     measures = [
@@ -118,12 +85,13 @@ def search_settings(rows: DataFrame, held_out: DataFrame, grid: Sequence[AlsSett
         for name, wanted in (("train", False), ("test", True))
     ]
 
-    def run_trial(settings: AlsSettings) -> Trial:
-        model = trainer.fit(settings)
+    def run_trial(ratings: RatingBlocks, settings: AlsSettings) -> Trial:
+        model = ratings.iterate(settings, settings.iterations) if settings.blocks is None else train(rows, settings)
         [errors] = model.predict(labelled).agg(*measures).collect()
         return Trial(model, errors.test.n_scored, errors.train.rmse, errors.test.rmse)
 
-    trials = run_concurrently(rows.sparkSession, *(functools.partial(run_trial, settings) for settings in grid))
+    with RatingBlocks(rows) as shared:
+        trials = run_concurrently(rows.sparkSession, *(functools.partial(run_trial, shared, one) for one in grid))
     return sorted(trials, key=Trial.sort_key)
 
 
@@ -134,15 +102,17 @@ def train_with_progress(
 
     Every milestone commits the factors and the loss together, and a later run goes on from the last one saved.
     """
+    if settings.solver != "joins":
+        raise ValueError("Only the joins solver can go on from saved factors")
     done = store.notes.get("iteration", 0)
     if done and FactorModel.load(store).settings != settings:
         raise ValueError(f"{store.path} holds a run with other settings")
     remaining = sorted(milestone for milestone in set(milestones) if milestone > done)
     if remaining:
-        ratings = solver.SortedRatings.of_rows(rows)
-        users = FactorModel.load(store).users if done else solver.starting_users(ratings.by_user, settings)
-        for start, milestone in itertools.pairwise([done, *remaining]):
-            model = solver.iterate(ratings, users, settings, milestone - start)
-            loss = model.loss(rows).withColumn("iteration", F.lit(milestone))
-            users = model.save(store, Merge(TRAINING_CURVE, loss), iteration=milestone).users
+        users = FactorModel.load(store).users if done else None
+        with RatingBlocks(rows, settings.blocks) as ratings:
+            for start, milestone in itertools.pairwise([done, *remaining]):
+                model = ratings.iterate(settings, milestone - start, users)
+                loss = model.loss(rows).withColumn("iteration", F.lit(milestone))
+                users = model.save(store, Merge(TRAINING_CURVE, loss), iteration=milestone).users
     return store.read(TRAINING_CURVE)

@@ -52,10 +52,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder on shared storage, for its user to discard before the application ends."""
+    return TemporaryFolder(spark, _shared_root(spark))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the scratch data written inside. Results must have been written or collected."""
-    folder = TemporaryFolder(spark, _shared_root(spark))
+    folder = scratch_folder(spark)
     token = _scoped_folder.set(folder)
     try:
         yield

@@ -1,7 +1,9 @@
 """The factor model: its optimality conditions, its held-out accuracy and exact searches in it."""
 
+import itertools
 import math
 import os
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from oresift.operators.factors import solver, training
 from oresift.operators.factors.model import ITEM_FACTORS, USER_FACTORS, AlsSettings, FactorModel
 from oresift.operators.factors.nearest import nearest_items
 from oresift.operators.factors.retrieval import recommend
-from oresift.plans import factors, inputs, ratings
+from oresift.plans import factors, inputs, neighbors, ratings
 from oresift.sources.store import Store
 from tests.comparison import assert_rows
 
@@ -51,6 +53,11 @@ def rows(spark, odd_dir):
     return inputs.training_rows(spark, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def trained(rows):
+    return training.train(rows)
+
+
 def test_saved_user_factors_minimise_the_loss(spark, odd_dir, rows, tmp_path):
     listed = factors.als_factors(spark, odd_dir, str(tmp_path)).collect()
     users, items = ({row.id: np.array(row[3:]) for row in listed if row.kind == kind} for kind in ("user", "item"))
@@ -59,14 +66,82 @@ def test_saved_user_factors_minimise_the_loss(spark, odd_dir, rows, tmp_path):
     assert FactorModel.load(Store(spark, str(tmp_path))).settings == AlsSettings()
 
 
-def test_an_id_too_busy_for_one_block_is_trained_by_joins(rows):
-    model = training.Trainer(rows, block_ratings=50).fit(SHORT)
-    assert_users_are_optimal(rows.collect(), vectors(model.users), vectors(model.items))
-
-
-def test_training_does_not_depend_on_the_layout_of_the_rows(rows):
-    first, second = (vectors(training.train(layout, SHORT).users) for layout in (rows, rows.repartition(3)))
-    assert all(first[user] == pytest.approx(second[user], abs=1e-5) for user in first)
+def test_one_seed_gives_one_model_whatever_the_blocks_and_the_layout(rows, trained):
+    expected = vectors(trained.users)
+    with solver.RatingBlocks(rows.repartition(3), n_blocks=5, block_ratings=50) as ratings:
+        users = vectors(ratings.iterate(AlsSettings(), 20).users)
+    assert users.keys() == expected.keys() and all(users[u] == pytest.approx(expected[u], abs=1e-9) for u in users)
+
+
+def test_a_half_step_shuffles_sums_and_no_ratings(rows):
+    with solver.RatingBlocks(rows, n_blocks=3) as ratings:
+        users = ratings.half_step("user_id", ratings.half_step("item_id", ratings.start(SHORT), SHORT), SHORT)
+        nodes, shuffled = [users._jdf.queryExecution().executedPlan()], []
+        for node in nodes:
+            children = [node.children().apply(at) for at in range(node.children().size())]
+            nodes += children
+            shuffled += [children[0].child().nodeName()] if node.nodeName() == "Exchange" else []
+    assert shuffled == ["HashAggregate", "HashAggregate"]
+
+
+def test_mllib_is_used_on_request_and_finds_no_better_model(rows, trained):
+    yardstick = training.train(rows, AlsSettings(solver="mllib", blocks=2))
+    assert_users_are_optimal(rows.collect(), vectors(yardstick.users), vectors(yardstick.items))
+    assert trained.loss(rows).first().loss <= 1.02 * yardstick.loss(rows).first().loss
+    with pytest.raises(ValueError, match="blocks"):
+        AlsSettings(solver="mllib")
+
+
+def test_saved_settings_reproduce_the_model(spark, odd_dir, rows, tmp_path):
+    listed = factors.als_model_reproduction(spark, odd_dir, str(tmp_path), seed=7).collect()
+    assert all(row[4:6] == pytest.approx(row[6:], abs=1e-9) for row in listed)
+    for n_blocks in (1, 8):
+        sides = ({row.id: np.array(row[6:]) for row in listed if row[:2] == (n_blocks, k)} for k in ("user", "item"))
+        assert_users_are_optimal(rows.collect(), *sides)
+        saved = FactorModel.load(Store(spark, f"{tmp_path}/blocks-{n_blocks}"))
+        assert saved.settings == AlsSettings(seed=7, blocks=n_blocks)
+
+
+def test_the_training_curve_ends_at_the_loss_of_the_model(spark, odd_dir, rows, trained):
+    curve = factors.als_training_curve(spark, odd_dir).orderBy("iteration").collect()
+    assert [row.iteration for row in curve] == [1, 2, 5, 10, 20]
+    assert all(after.loss <= before.loss * 1.0001 for before, after in itertools.pairwise(curve))
+    assert curve[-1].train_rmse < rows.agg(F.stddev_pop("rating")).first()[0]
+    assert_rows(trained.loss(rows), [curve[-1][1:]])
+
+
+def test_similar_items_are_the_nearest_in_the_trained_model(spark, odd_dir, trained):
+    items, listed = vectors(trained.items), factors.als_similar_items(spark, odd_dir, k=3).collect()
+    assert len(listed) == 3 * len(items)
+    for item, place, similar, distance in listed:
+        ranked = sorted(math.dist(items[item], items[other]) for other in items if other != item)
+        assert distance == pytest.approx(ranked[place - 1]) == math.dist(items[item], items[similar])
+
+
+def test_the_three_kinds_of_lists_are_judged_on_the_same_users(spark, odd_dir, rows, tmp_path):
+    rated = {(row.user_id, row.item_id) for row in rows.collect()}
+    users, raters, liked = {user for user, _ in rated}, Counter(item for _, item in rated), defaultdict(set)
+    for user, item, stars in inputs.held_out_rows(spark, odd_dir).collect():
+        if stars >= 4 and user in users and item in raters and (user, item) not in rated:
+            liked[user].add(item)
+    chart = sorted(raters, key=lambda item: (-raters[item], item))
+    by_neighbors = sorted(neighbors.user_cf_recommendations(spark, odd_dir).collect())
+
+    scores = factors.recommendation_list_evaluation(spark, odd_dir, str(tmp_path)).collect()
+    assert sorted(row[:2] for row in scores) == sorted(itertools.product(("als", "popular", "user_cf"), liked))
+    for model, user, listed, *measures in scores:
+        candidates = [item for item in chart if (user, item) not in rated]
+        if model == "als":
+            assert len(set(listed) & set(candidates)) == min(10, len(candidates))
+        else:
+            own = [row.item_id for row in by_neighbors if row.user_id == user]
+            assert listed == (own if model == "user_cf" else candidates[:10])
+        gains = [1 / math.log2(place + 2) for place, item in enumerate(listed) if item in liked[user]]
+        n_liked = len(liked[user])
+        best = sum(1 / math.log2(place + 2) for place in range(min(10, n_liked)))
+        assert measures == pytest.approx([n_liked, len(gains), len(gains) / n_liked, sum(gains) / best])
+    for model, n_users, *means in Store(spark, str(tmp_path)).read(factors.LIST_QUALITY).collect():
+        assert n_users == len(liked) and means == pytest.approx(np.mean([r[4:] for r in scores if r[0] == model], 0))
 
 
 def test_a_stopped_run_resumes_on_the_same_falling_curve(spark, rows, tmp_path, monkeypatch):
@@ -78,8 +153,8 @@ def test_a_stopped_run_resumes_on_the_same_falling_curve(spark, rows, tmp_path,
     assert all(row.loss == pytest.approx(row.train_rmse**2 + row.penalty) for row in unbroken)
 
     run("stopped", [1, 2])
-    steps, iterate = [], solver.iterate
-    monkeypatch.setattr(solver, "iterate", lambda *arguments: steps.append(arguments[-1]) or iterate(*arguments))
+    steps, iterate = [], solver.RatingBlocks.iterate
+    monkeypatch.setattr(solver.RatingBlocks, "iterate", lambda *given: steps.append(given[2]) or iterate(*given))
     assert_rows(run("stopped", [1, 2, 4]), unbroken)
     assert steps == [2]
     with pytest.raises(ValueError, match="other settings"):
