@@ -14,7 +14,7 @@ from oresift.runtime import materialize, run_concurrently
 from oresift.sources.basket_files import pairs_of_lines
 from oresift.sources.store import Change, Merge, Replace, Store, Table
 
-BASKETS = Table("baskets", "basket_id string, items array<string>, n_added int", ("basket_id",))
+BASKETS = Table("baskets", "basket_id string, items array<string>, n_added int", ("basket_id",), "basket_id")
 ITEMSETS = Table("itemsets", "items array<string>, support bigint")
 ITEMSET_CHANGES = Table(
     "itemset_changes", "items array<string>, support_before bigint, support_after bigint, outcome string"
@@ -34,7 +34,7 @@ def merge_basket_files(store: Store, lines: DataFrame) -> None:
     def grow(new_lines: DataFrame) -> list[Change]:
         arrived = build_baskets(pairs_of_lines(new_lines)).select("basket_id", F.col("items").alias("arrived"))
         arrived = materialize(arrived, "arrived-baskets")
-        stored = store.read(BASKETS).join(arrived, "basket_id", "left_semi")
+        stored = store.read(BASKETS, among=arrived)
         held = F.coalesce("items", F.array())
         added = F.array_except("arrived", held)
         grown = arrived.join(stored, "basket_id", "left").where(F.size(added) > 0)

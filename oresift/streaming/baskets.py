@@ -17,7 +17,7 @@ from oresift.streaming.sink import StoreSink
 COMMON_ITEMS = Table("common_items", "item string, support bigint", ("item",))
 FREQUENT_ITEMS = Table("frequent_items", "item string, support bigint, n_baskets bigint")
 WATCHED_SUPPORT = Table("watched_support", "watch_id bigint, items array<string>, n_items int, support bigint")
-WATCHED_BASKETS = Table("watched_baskets", "basket_id string, basket array<string>", ("basket_id",))
+WATCHED_BASKETS = Table("watched_baskets", "basket_id string, basket array<string>", ("basket_id",), "basket_id")
 
 
 def maintain_frequent_items(lines: DataFrame, min_support: MinSupport, sink: StoreSink) -> StreamingQuery:
@@ -54,7 +54,7 @@ def maintain_watched_support(pairs: DataFrame, watchlist: DataFrame, sink: Store
 
     def count_completions(store: Store, batch: DataFrame) -> list[Change]:
         watched = store.read(WATCHED_SUPPORT)
-        known = store.read(WATCHED_BASKETS).join(batch.select("basket_id").distinct(), "basket_id", "left_semi")
+        known = store.read(WATCHED_BASKETS, among=batch)
         grown = (
             relevant_baskets(batch, watched)
             .join(known.toDF("basket_id", "before"), "basket_id", "left")

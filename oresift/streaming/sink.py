@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from oresift.runtime import scratch_path, scratch_scope
 from oresift.sources.store import Change, Store
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings that hold for a moment unless the caller has made them. A stream keeps those that it starts with."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class StoreSink:
@@ -18,6 +39,8 @@ class StoreSink:
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it works off what
     has arrived and ends. Either way, starting it again goes on where it left off.
+
+    State that grows with the stream is kept in RocksDB, on disk. A ``complete`` result is small and stays in memory.
     """
 
     path: str
@@ -33,12 +56,12 @@ class StoreSink:
         and read back in the caller's session, because the stream's own session turns adaptive execution off.
         """
         spark = stream.sparkSession
+        store = Store(spark, self.path)
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(spark):
                 path = scratch_path(spark, "batch")
                 batch.write.parquet(path)
-                store = Store(spark, self.path)
                 last_batch_id = store.notes.get("batch_id", -1)
                 if batch_id < last_batch_id:
                     raise RuntimeError(f"The progress in {self.path} is older than its tables")
@@ -47,4 +70,5 @@ class StoreSink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.path}/progress").start()
+        with _defaults(spark, {} if output_mode == "complete" else _STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.path}/progress").start()

@@ -100,6 +100,19 @@ def test_a_refresh_inserts_changes_and_removes_similarities(store, table):
     assert_rows(store.read(ratings.SIMILARITIES), brute_force.similarities(profiles))
 
 
+def test_an_update_to_the_hot_item_writes_only_that_users_pairs(spark, store, table):
+    profiles = {f"u{n}": {"hot": n % 5 + 1.0, f"town{n // 4}": n % 3 + 1.0} for n in range(40)}
+    cells = [(user, *entry) for user in profiles for entry in profiles[user].items()]
+    ratings.store_training_ratings(store, table([(n, *cell) for n, cell in enumerate(cells)], "ratings_train"))
+    ratings.store_similarities(store)
+    before = set(store.read(ratings.SIMILARITIES).inputFiles())
+    ratings.refresh_similarities(store, table([(1, "u0", "hot", 4.5, LATE, LATE)], "rating_updates"))
+    profiles["u0"]["hot"] = 4.5
+    refreshed, rebuilt = store.read(ratings.SIMILARITIES), brute_force.similarities(profiles)
+    assert_rows(refreshed, rebuilt)
+    assert_rows(spark.read.parquet(*set(refreshed.inputFiles()) - before), [row for row in rebuilt if "u0" in row[:2]])
+
+
 def test_codes_are_unique_and_never_change(spark, store):
     def ids(n_users):
         return spark.range(n_users).selectExpr("string(id) AS user_id", "string(id % 3) AS item_id")
