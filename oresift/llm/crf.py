@@ -40,7 +40,7 @@ def forward_backward(
     alive = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
     steps = offsets_of(alive)
     order = offsets[np.argsort(-sizes, kind="stable")][ranges(np.zeros_like(alive), alive)] + owners(steps)
-    moves = [(slice(last, last + end - start), slice(start, end)) for last, start, end in zip(steps, steps[1:], steps[2:])]
+    moves = [(slice(last, last + n), slice(start, start + n)) for last, start, n in zip(steps, steps[1:], alive[1:])]
 
     scores = emissions[order].astype(np.float64)
     potentials, factors = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions)

@@ -158,7 +158,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings, b
     found = []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        found.append(save(map_slices(texts(documents), _BenchmarkIndex(block.collect(), settings).scan, _SCHEMA), "leaks"))
+        index = _BenchmarkIndex(block.collect(), settings)
+        found.append(save(map_slices(texts(documents), index.scan, _SCHEMA), "leaks"))
     return union_all(found)
 
 

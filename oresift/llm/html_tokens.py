@@ -130,7 +130,7 @@ class _Builder:
 
 def page_tree(markup: str) -> Node:
     """The body of a page. Scripts, styles and comments are gone, references decoded, and white space collapsed."""
-    builder, position = _Builder(), 1 if markup.startswith("﻿") else 0
+    builder, position = _Builder(), 1 if markup.startswith("\uFEFF") else 0
     for match in _MARKUP.finditer(markup):
         builder.add_text(markup[position : match.start()])
         position = match.end()

@@ -144,4 +144,5 @@ def scan_licenses(
     containment = F.size(F.array_intersect("wanted", "found")) / F.size("wanted")
     match = F.struct(containment.alias("containment"), F.size("wanted").alias("n_shingles"))
     verified = join(retrieved, templates.drop("pieces"), "template").where(containment >= settings.min_containment)
-    return verified.groupBy(*DOCUMENT_KEY, "license").agg(F.max(match).alias("best")).select("doc_id", "license", "best.*")
+    best = verified.groupBy(*DOCUMENT_KEY, "license").agg(F.max(match).alias("best"))
+    return best.select("doc_id", "license", "best.*")

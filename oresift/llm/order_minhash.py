@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from oresift.operators.relational import with_columns_once
 
 # Thai, Lao and the Chinese and Japanese scripts, which are written without spaces.
-_UNSPACED = r"฀-໿⺀-鿿"
+_UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
 WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 

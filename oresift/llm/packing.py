@@ -66,7 +66,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: ``sequence_id``, all its ``ids``, and ``doc_ids`` and ``lengths``."""
+    """One row per sequence of packed token pieces: ``sequence_id``, all its ``ids``, ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),

@@ -26,7 +26,9 @@ sets AS (
         AS shingles
     FROM split
 ),
-wanted AS (SELECT license, text, len(shingles) AS n_shingles, unnest(shingles) AS shingle FROM templates NATURAL JOIN sets),
+wanted AS (
+    SELECT license, text, len(shingles) AS n_shingles, unnest(shingles) AS shingle FROM templates JOIN sets USING (text)
+),
 found AS (SELECT doc_id, unnest(shingles) AS shingle FROM documents JOIN sets USING (text)),
 matches AS (
     SELECT doc_id, license, count(*) / n_shingles AS containment, n_shingles
@@ -41,13 +43,15 @@ WITH RECURSIVE split AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3]) FOR i IN range(1, greatest(len(words) - 2, 2))
+        concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3])
+        FOR i IN range(1, greatest(len(words) - 2, 2))
     ]) AS shingle
     FROM split WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
 links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other

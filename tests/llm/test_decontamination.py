@@ -40,7 +40,8 @@ def test_recall_at_the_edit_limit_and_exact_distances(corpus):
     for doc_id in range(600):
         item = items[doc_id % 10]
         limit = LeakSettings().max_edits(len(item))
-        text = words(doc_id, doc_id % 7) + edited(item, limit + 4 * (doc_id >= 500), doc_id) + words(-doc_id, doc_id % 11)
+        leaked = edited(item, limit + 4 * (doc_id >= 500), doc_id)
+        text = words(doc_id, doc_id % 7) + leaked + words(doc_id + 1000, doc_id % 11)
         rows.append((doc_id, " ".join(text)))
         if (distance := by_table(item, text)[0]) <= limit:
             expected[doc_id, doc_id % 10] = (len(item), distance)

@@ -83,7 +83,7 @@ def test_copies_and_near_copies_of_an_article_are_not_template():
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("﻿plain &lt;b&gt; 1 < 2 &#233;&amp", "plain <b> 1 < 2 é&"),
+        ("\uFEFFplain &lt;b&gt; 1 < 2 &#233;&amp", "plain <b> 1 < 2 é&"),
         ("<P title='a>b'>un<B>closed<BR/>next<!-- <p>no --><p>cut <a href=", "unclosed\nnext\ncut"),
         ("</div><p>a<span hidden>b</span><svg/>c</p><style>p{}", "ac"),
         ("<div>" * 5000 + "deep", "deep"),

@@ -21,7 +21,7 @@ def make_rows():
     texts = [" ".join(edited(words(size, size), n % 9, n)) for size in (12, 60, 200) for n in range(40)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 100, 4)]
     texts += [" ".join(line), " ".join(line[:20]), prose(1, 24), prose(1, 20), long_text, f"{long_text} more"]
-    texts += [None, "", " \t", " \t", "one two", " ONE\x0btwo\n", "one two", "É", "é", "a a a a", "a " * 50]
+    texts += [None, "", " \t", " \t", "one two", " ONE\x0btwo\n", "one\u00A0two", "É", "é", "a a a a", "a " * 50]
     random.Random(1).shuffle(texts)
     return [*enumerate(texts), *[(900, prose(2, 30))] * 2, (900, prose(3, 30)), (None, prose(3, 31)), (None, "no id")]
 
@@ -63,7 +63,7 @@ def test_a_prefix_grows_over_rare_tokens_and_stops_before_common_ones():
 
 def test_a_flood_of_near_copies_is_not_paired_with_itself(corpus, monkeypatch):
     base, sent, verify = prose(1, 100), [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, *more: sent.append(tiles.count()) or verify(tiles, *more))
+    monkeypatch.setattr(jaccard_join, "_verify", lambda *given: sent.append(given[0].count()) or verify(*given))
     documents = corpus((n, f"{base} {n}") for n in range(3000))
     result = near_duplicate_classes(documents, JoinSettings(tile_shingles=20_000))
     assert_rows(result.groupBy("component_id").count(), [(0, 3000)])

@@ -12,7 +12,7 @@ from tests.llm.made_up import SYLLABLES, prose
 
 LABELLED = "doc_id bigint, text string, lang string"
 TRAINING = [
-    *((n, f"{prose(n, 20, lang)} um {prose(-n, 20, lang)}", lang) for n in range(30) for lang in SYLLABLES),
+    *((n, f"{prose(n, 20, lang)} um {prose(n + 100, 20, lang)}", lang) for n in range(30) for lang in SYLLABLES),
     (None, None, "north"),
     (1, "12 34", "digits"),
     (2, "unlabelled", None),
@@ -46,7 +46,8 @@ def test_unseen_texts_get_their_language(corpus, model):
 
 
 def test_switches_are_found_and_context_decides_a_shared_word(corpus, model):
-    parts = [(f"{prose(n, size, lang)} um {prose(-n, size, lang)}", lang) for n, (size, lang) in enumerate([(4, "south"), (300, "north"), (3, "east")], 50)]
+    runs = [(50, 4, "south"), (51, 300, "north"), (52, 3, "east")]
+    parts = [(f"{prose(seed, size, lang)} um {prose(seed + 10, size, lang)}", lang) for seed, size, lang in runs]
     text = " - ".join(part for part, _ in parts)
     [row] = identify_languages(corpus([(1, text)]), model).collect()
     assert [(text[span.start : span.end], span.lang) for span in row.spans] == parts
@@ -55,7 +56,7 @@ def test_switches_are_found_and_context_decides_a_shared_word(corpus, model):
 
 def test_odd_rows(corpus, model):
     long_text = f"{prose(1, 60_000, 'south')} {'ж' * 50_000} {prose(2, 140_000, 'east')}"
-    rows = [(1, None), (2, ""), (3, "12 + 3 ́"), *[(None, long_text)] * 2]
+    rows = [(1, None), (2, ""), (3, "12 + 3 \u0301"), *[(None, long_text)] * 2]
     result = identify_languages(corpus(rows), model).selectExpr("doc_id", "lang_pred", "round(score, 2)", "size(spans)")
     assert_rows(result, [*((n, "und", 0.0, 0) for n in (1, 2, 3)), *[(None, "east", 0.7, 2)] * 2])
     assert_rows(identify_languages(corpus([]), model), [])

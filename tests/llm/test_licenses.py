@@ -57,7 +57,8 @@ def test_the_bands_suffice_for_a_piece_in_a_window(piece_shingles):
 
 def test_odd_templates_and_empty_tables(corpus):
     documents = corpus([(1, "Free for all use.")])
-    templates = corpus([("own", "free for all use"), ("own", "Free for all use!"), ("short", "free"), ("none", None)], OWN_TEMPLATES)
+    rows = [("own", "free for all use"), ("own", "Free for all use!"), ("short", "free"), ("none", None)]
+    templates = corpus(rows, OWN_TEMPLATES)
     assert_rows(scan_licenses(documents, templates), [(1, "own", 1.0, 2)])
     assert_rows(scan_licenses(corpus([]), templates), [])
     assert_rows(scan_licenses(documents, corpus([], OWN_TEMPLATES)), [])

@@ -13,7 +13,7 @@ from tests.llm.made_up import prose
 
 ROWS = [
     *((n, f"Cookie Notice\n{prose(n, 5)}\n\nshared by {n % 13}\n \t") for n in range(30)),
-    (30, " \x0bcookie NOTICE\r\n cookie notice"),
+    (30, " \x0bcookie NOTICE\r\n\u00A0cookie notice"),
     (31, "ÉTÉ\nonly here\nonly here\nonly here"),
     *((n, "été") for n in (32, 33)),
     (34, None),

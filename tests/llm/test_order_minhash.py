@@ -67,8 +67,8 @@ def test_the_end_of_a_very_long_text_counts(corpus):
 def test_characters_and_unspaced_scripts_are_symbols(corpus):
     text = "".join(chr(0x4E00 + n) for n in range(300))
     assert 0.8 < share_equal(*signatures(corpus, [text, text[5:]])) < 1
-    word = "".join(words(7, 60))
-    assert 0.7 < share_equal(*signatures(corpus, [word, word[9:]], SignatureSettings(kmer_size=8, symbol=CHARACTERS))) < 1
+    word, by_character = "".join(words(7, 60)), SignatureSettings(kmer_size=8, symbol=CHARACTERS)
+    assert 0.7 < share_equal(*signatures(corpus, [word, word[9:]], by_character)) < 1
 
 
 def test_other_columns_stay_and_no_python_runs(corpus):

@@ -16,7 +16,7 @@ from oresift.llm.tokenization import token_pieces, tokenizer_file
 from tests.comparison import assert_rows
 from tests.llm.made_up import prose
 
-FRAGMENTS = [*"aZé1.,'!<\n\t\r\x00\x1c\x85  　ж中🙂", "'s", "'ll", " ", " ", " ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé1.,'!<\n\t\r\x00\x1c\x85\u00A0\u2003\u3000ж中🙂", "'s", "'ll", " ", " ", " ", "the", "<|endoftext|>"]
 
 
 def expected_pieces(rows, name, capacity):
@@ -59,7 +59,8 @@ def test_no_bin_overflows(lengths, n_groups):
 def test_sequences_are_few_gapless_and_hold_every_piece(corpus):
     sizes = np.random.default_rng(2).lognormal(2, 1, 900).astype(int)
     rows = [(n, prose(n, size)) for n, size in enumerate(sizes)] + [(None, "a row that is a third of all")] * 450
-    packed = pack_pieces(token_pieces(corpus(rows), tokenizer_file(TOKENIZER), capacity=128), capacity=128, shard_pieces=500)
+    cut = token_pieces(corpus(rows), tokenizer_file(TOKENIZER), capacity=128)
+    packed = pack_pieces(cut, capacity=128, shard_pieces=500)
     pieces, sequences = packed.orderBy("offset").collect(), defaultdict(bytes)
     assert_rows(packed.drop("sequence_id", "offset"), expected_pieces(rows, TOKENIZER, 128))
     for piece in pieces:

@@ -60,4 +60,5 @@ def test_an_empty_table_stays_empty(spark, corpus, data_dir, name, stage):
 
 def test_without_known_languages_texts_with_letters_stay(spark, corpus, data_dir):
     documents = corpus([(1, "word", None, None, 4), (2, "42", None, None, 2)], SCHEMAS["documents"])
-    assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, documents, data_dir).collect()] == [1]
+    kept = corpus_pipeline.keep_identified_languages(spark, documents, data_dir)
+    assert [row.doc_id for row in kept.collect()] == [1]

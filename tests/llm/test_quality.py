@@ -50,4 +50,5 @@ def test_tied_examples_all_vote_and_none_give_a_half(corpus):
     documents = corpus((n, "the same") for n in range(4))
     tied = fit_quality_model(documents, corpus([(0, 0), (1, 1), (2, 1), (3, 1)], LABELS))
     assert_rows(score_quality(documents, tied, n_neighbors=1), [(n, 0.75) for n in range(4)])
-    assert_rows(score_quality(documents, fit_quality_model(documents, corpus([], LABELS))), [(n, 0.5) for n in range(4)])
+    untrained = fit_quality_model(documents, corpus([], LABELS))
+    assert_rows(score_quality(documents, untrained), [(n, 0.5) for n in range(4)])

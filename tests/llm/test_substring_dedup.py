@@ -85,7 +85,7 @@ def test_odd_rows(corpus):
 
 def test_hot_keys_are_split_without_changing_the_result(corpus, monkeypatch):
     passage, base = prose(1, 12), words(2, 40)
-    rows = [(n, f"{prose(n, 8)} {passage} {prose(-n, 8)}") for n in range(3, 200)]
+    rows = [(n, f"{prose(n, 8)} {passage} {prose(n + 1000, 8)}") for n in range(3, 200)]
     rows += [(200 + n, " ".join(edited(base, 3, n))) for n in range(60)]
     anchors, split = [], substring_dedup._split
     monkeypatch.setattr(substring_dedup, "_split", lambda *given: anchors.append(given[-1]) or split(*given))
