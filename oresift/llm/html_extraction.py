@@ -46,14 +46,15 @@ def _unlinked(nodes: Sequence[Node]) -> int:
     return sum(len(node.text) - node.n_linked for node in nodes)
 
 
-def _clear_false_furniture(nodes: Sequence[Node]) -> None:
-    """A form or a "with-sidebar" box around the main element, or around the headline and most text, is no furniture."""
-    total = _unlinked(nodes)
-    for node in nodes:
+def _clear_false_furniture(tree: Node) -> None:
+    """A form or a "with-sidebar" box is no furniture if it holds the main element or the page's headlined story."""
+    outside = _unlinked(_walk(tree))
+    for node in reversed(_walk(tree, furniture=True)):
         if node.is_furniture and node.tag in _CONTAINERS:
-            inside = _walk(node, furniture=True)
+            inside = _walk(node)
             tags = {inner.tag for inner in inside}
-            node.is_furniture = not ("main" in tags or ("h1" in tags and 2 * _unlinked(inside) > total))
+            is_story = {"h1", "p"} <= tags and ("article" in tags or _unlinked(inside) > outside)
+            node.is_furniture = not ("main" in tags or is_story)
 
 
 class Site:
@@ -65,7 +66,7 @@ class Site:
         # Pages with the same longest text count as one, lest a reposted article pass for template.
         identities: dict[str, int] = {}
         for tree in self.trees:
-            _clear_false_furniture(_walk(tree, furniture=True))
+            _clear_false_furniture(tree)
             longest = max((node.text for node in _walk(tree)), key=len)
             self.wrapper.absorb(tree, identities.setdefault(longest, len(identities)), self._patterns)
         self._template = {slot: self._template_values(slot) for slot in set(self._patterns.values()) if slot.values}

@@ -88,8 +88,9 @@ def test_copies_and_near_copies_of_an_article_are_not_template():
         ("</div><p>a<span hidden>b</span><svg/>c</p><style>p{}", "ac"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<form><h1>Title</h1><p>A whole page in a form</p></form>", "Title\nA whole page in a form"),
+        ("<article class='post has-comments'><h1>A</h1><p>b</article><p>Longer than the story", "A\nb"),
     ],
-    ids=["no tags", "unclosed tags", "hidden parts", "deep nesting", "form around all"],
+    ids=["no tags", "unclosed tags", "hidden parts", "deep nesting", "form around all", "misleading class"],
 )
 def test_a_single_damaged_page(markup, text):
     assert Site([markup]).main_texts() == [text]
