@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oresift.llm.batches import Batches, Columns, as_bytes, map_batches, map_slices, offsets_of, owners, slices
@@ -52,21 +52,26 @@ def _contents(wholes: list[bytes], *places: np.ndarray | pa.Array) -> list[bytes
     return [wholes[whole][start : start + n_bytes] for whole, start, n_bytes in rows]
 
 
+def _digest(name: str) -> Column:
+    return F.unhex(F.sha2("bytes", 256)).alias(name)
+
+
 def _split(segments: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The same windows in shorter segments, keyed by longer anchors."""
+    """The same windows in shorter segments, keyed by longer anchors. ``start`` is the place in their ``origin``."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
         wholes = as_bytes(batch["bytes"])
         parts = cut_segments(wholes, window, anchor)
         contents = _contents(wholes, parts.text, parts.start, parts.n_bytes)
         starts = batch["start"].to_numpy()[parts.text] + parts.start
-        return *batch.select(DOCUMENT_KEY).take(parts.text).columns, starts, parts.key, contents
+        return *batch.select(["origin", "has_copies"]).take(parts.text).columns, starts, parts.key, contents
 
-    return map_slices(segments, cut, _SEGMENTS, by="bytes")
+    schema = "origin binary, has_copies boolean, start int, key long, bytes binary"
+    return map_slices(segments, cut, schema, by="bytes")
 
 
-def _without_hot_keys(segments: DataFrame, window: int, anchor: int, key_bytes: int) -> DataFrame:
-    """Split keys until the different segments of each have about ``key_bytes`` at most.
+def _without_hot_keys(segments: DataFrame, window: int, anchor: int, key_bytes: int) -> list[DataFrame]:
+    """Split keys until the different segments of each have about ``key_bytes`` at most; one table for each depth.
 
     This ends at the latest when the anchor is the whole window, for then a key has only one window.
     """
@@ -80,7 +85,7 @@ def _without_hot_keys(segments: DataFrame, window: int, anchor: int, key_bytes:
         anchor = window - int((window - anchor) * _NARROWING)
         settled.append(skew_join(segments, hot, "key", "left_anti"))
         segments = save(_split(skew_join(segments, hot, "key", "left_semi"), window, anchor), "split-segments")
-    return union_all([*settled, segments])
+    return [*settled, segments]
 
 
 def _repeats(variants: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -113,18 +118,39 @@ def _repeats(variants: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     return map_batches(variants, search_shards, "digest binary, first int, last int")
 
 
+def _variant_spans(variants: DataFrame, window: int, anchor: int, shard_bytes: int) -> DataFrame:
+    """The repeated ``spans``, as pairs of offsets, in each distinct segment, which its digest ``origin`` names."""
+    variants = variants.select(_digest("origin"), "has_copies", F.lit(0).alias("start"), "key", "bytes")
+    variants, measured = save_measured(variants, "variants", n_bytes=F.sum(F.length("bytes")))
+    whole, *split = _without_hot_keys(variants, window, anchor, 2 * shard_bytes)
+    parts = union_all(split or [whole.limit(0)])
+
+    distinct_parts = parts.groupBy("key", "bytes").agg(((F.count("*") > 1) | F.max("has_copies")).alias("has_copies"))
+    searched = distinct_parts.unionByName(whole.select(distinct_parts.columns))
+    searched = searched.repartition(partitions_for(whole.sparkSession, measured["n_bytes"], 16 * shard_bytes), "key")
+    repeats = _repeats(searched.sortWithinPartitions("key").select("*", _digest("digest")), window, shard_bytes)
+    repeats = save(repeats, "repeats")
+
+    places = parts.where(~F.col("has_copies")).select("origin", "start", _digest("digest"))
+    shifted = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last"))
+    spans = (
+        skew_join(places, repeats, "digest")
+        .select("origin", shifted.alias("span"))
+        .union(repeats.select("digest", F.array("first", "last")))
+        .union(variants.where("has_copies").select("origin", F.array("start", F.length("bytes"))))
+    )
+    return spans.groupBy("origin").agg(F.collect_set("span").alias("spans"))
+
+
 def _spans(rows: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Per document with repeats, its sorted ``spans``, which may overlap."""
-    spark, anchor = rows.sparkSession, max(window // 5, min(window, 16))
-    recurring = save_outcome(spark, "recurring-segments", lambda: _recurring_segments(rows, window, anchor))
-    n_partitions = partitions_for(spark, recurring.count() * 2 * window, 64 * shard_bytes)
-    segments = _without_hot_keys(recurring, window, anchor, 2 * shard_bytes)
-    digest = F.unhex(F.sha2("bytes", 256)).alias("digest")
+    """Per document with repeats, the offsets of its sorted ``spans``, which may overlap."""
+    anchor = max(window // 5, min(window, 16))
+    segments = save_outcome(rows.sparkSession, "recurring-segments", lambda: _recurring_segments(rows, window, anchor))
     variants = segments.groupBy("key", "bytes").agg((F.count("*") > 1).alias("has_copies"))
-    variants = variants.repartition(n_partitions, "key").sortWithinPartitions("key").select("*", digest)
-    found = skew_join(segments.select(*DOCUMENT_KEY, "start", digest), _repeats(variants, window, shard_bytes), "digest")
-    span = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last"))
-    return found.groupBy(*DOCUMENT_KEY).agg(F.flatten(F.sort_array(F.collect_set(span))).alias("spans"))
+    places = segments.select(*DOCUMENT_KEY, "start", _digest("origin"))
+    found = skew_join(places, _variant_spans(variants, window, anchor, shard_bytes), "origin")
+    shifted = F.transform("spans", lambda span: F.array(span[0] + F.col("start"), span[1] + F.col("start")))
+    return found.groupBy(*DOCUMENT_KEY).agg(F.flatten(F.sort_array(F.flatten(F.collect_set(shifted)))).alias("spans"))
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
