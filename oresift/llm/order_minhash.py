@@ -29,12 +29,17 @@ _HASH, _POSITION = -(1 << 32), (1 << 32) - 1
 
 @dataclass(frozen=True)
 class SignatureSettings:
-    """``n_entries`` tuples of ``tuple_size`` k-mers, each of ``kmer_size`` matches of the pattern ``symbol``."""
+    """``n_entries`` tuples of ``tuple_size`` k-mers, each of ``kmer_size`` matches of the pattern ``symbol``.
+
+    The first ``spelled_chars`` characters are symbols as well, so that a text of a few words has enough k-mers to
+    survive an edit.
+    """
 
     n_entries: int = 64
     tuple_size: int = 2
     kmer_size: int = 2
     symbol: str = WORDS
+    spelled_chars: int = 24
 
 
 def count_below(ordered: Column, value: Column) -> Column:
@@ -90,11 +95,13 @@ def with_signature(
 ) -> DataFrame:
     """Add the signature of the whole column ``text`` as an array of integers, replacing any column ``name``.
 
-    Equal texts have equal signatures, so repeated rows do too. A null text is empty, and all texts without symbols
-    share one signature. K-mers of equal hash are taken in text order. No rows give no rows.
+    Equal texts have equal signatures, so repeated rows do too. A null text has the signature of the empty one.
+    K-mers of equal hash are taken in text order. No rows give no rows.
     """
     work = f"work_{uuid.uuid4().hex}"
-    symbols = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(settings.symbol), 0)
+    whole = F.coalesce(F.col(text), F.lit(""))
+    spelled = F.regexp_extract_all(F.left(whole, F.lit(settings.spelled_chars)), F.lit(CHARACTERS), 0)
+    symbols = F.concat(spelled, F.regexp_extract_all(whole, F.lit(settings.symbol), 0))
     # Each step uses the array before it twice, so the optimizer does not copy that expression into a lambda.
     for step in (symbols, _kmers(F.col(work), settings.kmer_size), _circle(F.col(work))):
         rows = rows.withColumn(work, step)

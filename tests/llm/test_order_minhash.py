@@ -18,7 +18,8 @@ def spark_hash(*parts):
 
 
 def ordered_tuples(text, settings):
-    symbols, seen, circle = (text or "").encode().split(), Counter(), []
+    text, seen, circle = text or "", Counter(), []
+    symbols = [*map(str.encode, text[: settings.spelled_chars]), *text.encode().split()]
     for end in range(max(len(symbols) + settings.kmer_size - 1, 1)):
         kmer = spark_hash(*symbols[max(end + 1 - settings.kmer_size, 0) : end + 1])
         circle.append((spark_hash((kmer << 32).to_bytes(8, "little"), seen[kmer].to_bytes(4, "little")), end))
@@ -71,12 +72,13 @@ def test_characters_and_unspaced_scripts_are_symbols(corpus):
     assert 0.7 < share_equal(*signatures(corpus, [word, word[9:]], by_character)) < 1
 
 
-def test_other_columns_stay_and_no_python_runs(corpus):
+def test_other_columns_stay_and_no_python_runs(corpus, configure):
+    configure({"spark.sql.debug.maxToStringFields": "100"})
     documents = materialize(corpus([(None, "same"), (None, "same")]), "documents")
     signed = with_signature(documents)
     assert sorted(signed.columns) == sorted(documents.columns)
     [(text, alike)] = signed.select(fingerprint("signature"), likeness("signature", "signature")).distinct().collect()
     assert len(bytes.fromhex(text)) == 256 and alike == 1
     plan = signed._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("regexp_extract_all") == 1 and not any(node in plan for node in ("Exchange", "Python", "Arrow"))
+    assert plan.count("regexp_extract_all") == 2 and not any(node in plan for node in ("Exchange", "Python", "Arrow"))
     assert with_signature(corpus([])).count() == 0
