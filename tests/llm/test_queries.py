@@ -8,6 +8,7 @@ import zlib
 import pytest
 
 from oresift.llm import queries, queries_sql
+from oresift.llm.__main__ import main
 from oresift.llm.corpus import read_corpus_table
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.test_packing import expected_pieces
@@ -29,6 +30,11 @@ def test_query_equals_its_statement(spark, sample_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, sample_dir), getattr(queries_sql, name.upper()), sample_dir)
 
 
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["line_dedup", sample_dir, str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), queries_sql.LINE_DEDUP, sample_dir)
+
+
 def test_page_texts_are_the_articles(spark, sample_dir, sample):
     expected = []
     for page_id, url, markup in sample("pages").collect():
