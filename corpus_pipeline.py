@@ -7,17 +7,16 @@ Further columns are dropped, nulls outside ``text`` pass through, and an empty t
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oresift.llm.corpus import read_corpus_table, save_outcome
+from oresift.llm.corpus import read_corpus_table
 from oresift.llm.decontamination import drop_contaminated
 from oresift.llm.jaccard_join import JoinSettings, drop_near_duplicates
 from oresift.llm.language_id import fit_language_model, identify_languages
 from oresift.llm.line_dedup import drop_common_lines
 from oresift.llm.queries import packing_manifest
+from oresift.runtime import scratch_folder, scratch_scope, write_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SHARE = 0.5
@@ -72,7 +71,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in this folder; returns one row per packed piece."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, folders = read_corpus_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = save_outcome(spark, name, partial(stage, spark, docs, sf_dir))
+        folders.append(scratch_folder(spark))
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folders[-1].path}/{name}")
+        if len(folders) > 1:
+            folders.pop(0).discard()
     return docs
