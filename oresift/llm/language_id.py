@@ -13,11 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oresift.llm.batches import Columns, as_text, list_column, map_slices, offsets_of, owners, part_sums, ranges, run_bounds
+from oresift.functions.numbers import hash_bucket
+from oresift.llm.batches import (
+    Columns,
+    as_text,
+    list_column,
+    map_slices,
+    offsets_of,
+    owners,
+    part_sums,
+    ranges,
+    run_bounds,
+)
 from oresift.llm.corpus import carried, field_of, texts
 from oresift.llm.crf import LanguageModel
 from oresift.llm.words import Words, fold_letter
 from oresift.operators.relational import top_k
+from oresift.runtime import small_table
 
 UNDETERMINED = "und"
 
@@ -34,21 +46,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter are skipped.
 
-    The sample is ``texts_per_language`` texts of each language, chosen by their hash, and ``excerpt_chars`` code
+    The sample is up to ``texts_per_language`` texts of each language, chosen by their hash, and ``excerpt_chars`` code
     points from the middle of each. More than ``max_languages`` languages raise ValueError. Without examples the
     model knows no language and leaves every text undetermined.
     """
+    sizes = labelled.where(F.isnotnull("lang")).groupBy("lang").count().limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"The rows have more than {max_languages} languages.")
+    # Each language is first thinned to twice its sample, so what is shuffled does not grow with the corpus.
+    bars = [(lang, min(1.0, 2 * texts_per_language / size)) for lang, size in sizes]
+    bars = F.broadcast(small_table(labelled.sparkSession, bars, "lang string, bar double"))
+    drawn = labelled.select("lang", "text", (hash_bucket(2**53, "text") / 2**53).alias("draw"))
     text = F.make_valid_utf8("text")
     skipped = F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(0)).cast("int")
-    excerpts = labelled.where(F.isnotnull("lang") & text.rlike(r"\p{L}")).select(
-        "lang", F.substring(text, skipped + 1, excerpt_chars).alias("excerpt"), F.xxhash64("text").alias("draw")
-    )
-    sample = top_k(excerpts, ["lang"], ["draw"], texts_per_language).select("lang", "excerpt")
-    examples = [tuple(row) for row in sample.limit(max_languages * texts_per_language + 1).collect()]
-    n_languages = len({language for language, _ in examples})
-    if n_languages > max_languages:
-        raise ValueError(f"The rows have more than {max_languages} languages.")
-    return LanguageModel.fit(examples, steps_per_language * n_languages)
+    excerpts = drawn.join(bars, "lang").where((F.col("draw") < F.col("bar")) & text.rlike(r"\p{L}"))
+    excerpts = excerpts.select("lang", F.substring(text, skipped + 1, excerpt_chars).alias("excerpt"), "draw")
+    examples = [row[:2] for row in top_k(excerpts.distinct(), ["lang"], ["draw"], texts_per_language).collect()]
+    return LanguageModel.fit(examples, steps_per_language * len({lang for lang, _ in examples}))
 
 
 def _chains(offsets: np.ndarray) -> np.ndarray:
