@@ -18,9 +18,9 @@ from tokenizers import Tokenizer
 from oresift.llm.batches import Batches, Columns, as_bytes, as_text, map_batches, offsets_of, owners, ranges, slices
 from oresift.llm.corpus import texts
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 512
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,7 +31,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def _token_sizes(definition: str) -> np.ndarray | None:
     """Bytes of text in each token, for a plain byte-level BPE; None for any other kind of tokenizer.
 
-    Such a tokenizer always starts afresh at a space that is followed by a visible character.
+    Such a tokenizer always starts afresh at a space that a visible character follows, and at a full stop or comma
+    that follows a letter.
     """
     config = json.loads(definition)
     splitter, model, added = config["pre_tokenizer"] or {}, config["model"], config["added_tokens"]
@@ -40,7 +41,7 @@ def _token_sizes(definition: str) -> np.ndarray | None:
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or config["normalizer"] or model.get("dropout"))
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(set(" .,") & set(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
     )
     if not plain:
         return None
@@ -54,15 +55,17 @@ def _binary_column(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """Encodes slices of texts. Where the tokenizer allows it, each distinct word of a task is encoded only once."""
+    """Encodes slices of texts. Where the tokenizer allows it, a word that was seen before is only looked up."""
 
     def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray | None):
         self._tokenizer, self._token_sizes = tokenizer, token_sizes
-        self._forget()
-
-    def _forget(self) -> None:
         self._words, self._ids, self._bounds = pa.array([], pa.large_binary()), np.zeros(0, "<u4"), offsets_of([])
 
+    def _forget_all_but(self, n_words: int) -> None:
+        """The words that were seen first are likely the commonest."""
+        self._words, self._bounds = self._words[:n_words], self._bounds[: n_words + 1]
+        self._ids = self._ids[: self._bounds[-1]]
+
     def _encode_whole(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
         ids = [np.array(encode([string], add_special_tokens=False)[0].ids, "<u4") for string in strings]
@@ -83,13 +86,17 @@ class _Encoder:
         if self._token_sizes is None:
             return self._encode_whole(as_text(column))
         if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+            self._forget_all_but(_REMEMBERED_WORDS * 3 // 4)
         words, text_offsets = _split_words(as_bytes(column))
-        # Known words come first, so they keep their codes.
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._learn(coded.dictionary[n_known:])
-        codes = coded.indices.to_numpy()[n_known:]
+        coded = words.dictionary_encode()
+        # The known words are looked up among the slice's, which keeps the hash table small.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        codes = numbers[coded.indices.to_numpy()]
         sizes = np.diff(self._bounds)[codes]
         return self._ids[ranges(self._bounds[codes], sizes)], offsets_of(sizes)[text_offsets]
 
@@ -99,7 +106,7 @@ def _starts_afresh(word: str) -> bool:
 
 
 def _split_words(values: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that a visible character follows, and the offsets of the texts in the result."""
+    """The texts cut where a byte-level tokenizer starts afresh, and the offsets of the texts in the result."""
     joined, text_starts = b"".join(values), offsets_of([len(value) for value in values])
     data = np.frombuffer(joined, np.uint8)
     visible = np.arange(256) > 0x20
@@ -107,6 +114,7 @@ def _split_words(values: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     visible[[0xC2, 0xE1, 0xE2, 0xE3]] = False
     cut = np.zeros(len(data) + 1, bool)
     cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & visible[data[1:]]
+    cut[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cut[text_starts] = True
     bounds = np.flatnonzero(cut)
     return _binary_column(joined, bounds), np.searchsorted(bounds, text_starts)
@@ -124,11 +132,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int = 2
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _token_sizes(definition)))
+    shared = documents.sparkSession.sparkContext.broadcast({"parts": (tokenizer, _token_sizes(definition))})
 
     def cut(batches: Batches) -> Iterator[Columns]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(*shared.value)
+        # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+        encoder = shared.value.setdefault("encoder", _Encoder(*shared.value["parts"]))
         for batch in slices(batches, n_bytes=_SLICE_BYTES):
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
