@@ -20,10 +20,17 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its own bytes, which bounds the number of short rows in a slice.
 _ROW_BYTES = 512
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
-    """Apply a function to each partition's batches. It yields the columns of the result, as arrays or lists."""
+    """Apply a function to each partition's batches. It yields the columns of the result, as arrays or lists.
+
+    Unless the session limits the bytes of an Arrow batch itself, a limit is set here: batches of documents are
+    otherwise so large that their copies outside the JVM's heap take hundreds of megabytes.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, 4 * SLICE_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -34,6 +41,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
                 for column, field in zip(columns, arrow_schema, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
