@@ -9,13 +9,24 @@ anchors until every part is small. Segments of whole keys are then packed into s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oresift.llm.batches import Batches, Columns, as_bytes, map_batches, map_slices, offsets_of, owners, slices
+from oresift.llm.batches import (
+    Batches,
+    Columns,
+    as_bytes,
+    map_batches,
+    map_slices,
+    offsets_of,
+    owners,
+    run_bounds,
+    slices,
+)
 from oresift.llm.corpus import DOCUMENT_KEY, partitions_for, save, save_measured, save_outcome, texts
 from oresift.llm.segments import cut_segments, repeated_spans
 from oresift.operators.relational import skew_join, union_all
@@ -36,7 +47,8 @@ def _recurring_segments(rows: DataFrame, window: int, anchor: int) -> DataFrame:
     def read_out(batch: pa.RecordBatch) -> Columns:
         wholes, text = as_bytes(batch["text"]), owners(offsets_of(batch["wanted"].value_lengths().to_numpy()))
         start, n_bytes, key = batch["wanted"].flatten().flatten()
-        return *batch.select(DOCUMENT_KEY).take(text).columns, start, key, _contents(wholes, text, start, n_bytes)
+        contents = list(_contents(wholes, text, start, n_bytes))
+        return *batch.select(DOCUMENT_KEY).take(text).columns, start, key, contents
 
     rows = rows.where(F.octet_length("text") >= window)
     schema = "doc_id long, text_hash long, start int, n_bytes int, key long, n_anchors int"
@@ -47,9 +59,9 @@ def _recurring_segments(rows: DataFrame, window: int, anchor: int) -> DataFrame:
     return map_slices(skew_join(rows, wanted, DOCUMENT_KEY, null_safe=True), read_out, _SEGMENTS)
 
 
-def _contents(wholes: list[bytes], *places: np.ndarray | pa.Array) -> list[bytes]:
+def _contents(wholes: list[bytes], *places: np.ndarray | pa.Array) -> Iterator[bytes]:
     rows = zip(*(column.tolist() for column in places))
-    return [wholes[whole][start : start + n_bytes] for whole, start, n_bytes in rows]
+    return (wholes[whole][start : start + n_bytes] for whole, start, n_bytes in rows)
 
 
 def _digest(name: str) -> Column:
@@ -57,16 +69,29 @@ def _digest(name: str) -> Column:
 
 
 def _split(segments: DataFrame, window: int, anchor: int) -> DataFrame:
-    """The same windows in shorter segments, keyed by longer anchors. ``start`` is the place in their ``origin``."""
+    """The same windows in shorter segments, keyed by longer anchors. ``start`` is the place in their ``origin``.
+
+    Periodic text falls into the same few parts over and over. These come once, and one of them lists as ``known``
+    the spans of the origin that they cover.
+    """
 
     def cut(batch: pa.RecordBatch) -> Columns:
         wholes = as_bytes(batch["bytes"])
         parts = cut_segments(wholes, window, anchor)
-        contents = _contents(wholes, parts.text, parts.start, parts.n_bytes)
-        starts = batch["start"].to_numpy()[parts.text] + parts.start
-        return *batch.select(["origin", "has_copies"]).take(parts.text).columns, starts, parts.key, contents
-
-    schema = "origin binary, has_copies boolean, start int, key long, bytes binary"
+        distinct: dict[tuple[int, bytes], int] = {}
+        contents = zip(parts.text.tolist(), _contents(wholes, parts.text, parts.start, parts.n_bytes))
+        firsts = np.array([distinct.setdefault(part, number) for number, part in enumerate(contents)])
+        kept, recurs = np.array(list(distinct.values())), np.bincount(firsts)[firsts] > 1
+
+        starts, known = batch["start"].to_numpy()[parts.text] + parts.start, {number: [] for number in kept}
+        for first, after in pairwise(run_bounds(np.where(recurs, parts.text, -1))):
+            if recurs[first]:
+                known[firsts[first]].append([starts[first], starts[after - 1] + parts.n_bytes[after - 1]])
+        origin, copied = batch.select(["origin", "has_copies"]).take(parts.text[kept]).columns
+        has_copies = copied.to_numpy(zero_copy_only=False) | recurs[kept]
+        return origin, has_copies, starts[kept], parts.key[kept], [part for _, part in distinct], list(known.values())
+
+    schema = "origin binary, has_copies boolean, start int, key long, bytes binary, known array<array<int>>"
     return map_slices(segments, cut, schema, by="bytes")
 
 
@@ -123,7 +148,7 @@ def _variant_spans(variants: DataFrame, window: int, anchor: int, shard_bytes: i
     variants = variants.select(_digest("origin"), "has_copies", F.lit(0).alias("start"), "key", "bytes")
     variants, measured = save_measured(variants, "variants", n_bytes=F.sum(F.length("bytes")))
     whole, *split = _without_hot_keys(variants, window, anchor, 2 * shard_bytes)
-    parts = union_all(split or [whole.limit(0)])
+    parts = union_all(split or [whole.limit(0).withColumn("known", F.array().cast("array<array<int>>"))])
 
     distinct_parts = parts.groupBy("key", "bytes").agg(((F.count("*") > 1) | F.max("has_copies")).alias("has_copies"))
     searched = distinct_parts.unionByName(whole.select(distinct_parts.columns))
@@ -136,6 +161,7 @@ def _variant_spans(variants: DataFrame, window: int, anchor: int, shard_bytes: i
     spans = (
         skew_join(places, repeats, "digest")
         .select("origin", shifted.alias("span"))
+        .union(parts.select("origin", F.explode("known")))
         .union(repeats.select("digest", F.array("first", "last")))
         .union(variants.where("has_copies").select("origin", F.array("start", F.length("bytes"))))
     )

@@ -87,6 +87,7 @@ def test_hot_keys_are_split_without_changing_the_result(corpus, monkeypatch):
     passage, base = prose(1, 12), words(2, 40)
     rows = [(n, f"{prose(n, 8)} {passage} {prose(n + 1000, 8)}") for n in range(3, 200)]
     rows += [(200 + n, " ".join(edited(base, 3, n))) for n in range(60)]
+    rows += [(300 + n, f"{prose(n + 2000, 2)} {'over and ' * (3 + n)}{prose(n + 3000, 2)}") for n in range(40)]
     anchors, split = [], substring_dedup._split
     monkeypatch.setattr(substring_dedup, "_split", lambda *given: anchors.append(given[-1]) or split(*given))
     assert_rows(remove_repeated_substrings(corpus(rows), min_bytes=40, shard_bytes=400), by_counting(rows, 40))
