@@ -3,10 +3,11 @@
 1. A count sketch over all documents orders shingles from rare to common.
 2. Equal texts become one node, which posts its prefix: its rarest shingles, lengthened by estimated cost.
 3. Two nodes are candidates if their prefixes share as many tokens as both lengths support. Pairs are spelled out
-   only for tokens of a few nodes. The nodes of a crowded token just join the group of the smallest among them.
+   only for tokens of a few nodes. The nodes of a crowded token just join the group of the smallest among them, if
+   enough of their shingles follow that token to reach the threshold (the positional filter of Xiao et al., 2008).
 4. Groups are cut into tiles of bounded size, where sets are verified and only a spanning forest is emitted.
-5. In a group of several tiles, the nodes outside its largest class meet all others, so that no link is missed. Within
-   that class, where a flood of near copies ends up, nothing more is compared.
+5. In a group of several tiles, the nodes outside its largest class meet those whose size and position still allow a
+   link, so that none is missed. Within that class, where a flood of near copies ends up, nothing more is compared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from oresift.llm.batches import (
 from oresift.llm.components import smallest_reachable
 from oresift.llm.corpus import partitions_for, save, save_measured, save_outcome, texts, whole_row
 from oresift.llm.shingle_sets import ShingleOrder, distinct, first_linked, shingle_hashes, sketch_cells
+from oresift.llm.tiles import dealt_tiles, settling_tiles, unsettled_groups, with_block_counts, within_reach
 from oresift.operators.relational import skew_join
 
 _STRIPE_CELLS = 1 << 12
@@ -114,13 +116,9 @@ def _nodes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     return save(nodes.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _groups(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of ``hub``, ``node`` and ``weight`` such that any two nodes that link share a hub."""
-    postings = nodes.select("node", "n_shingles", "matches", F.explode("prefix").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("n_nodes"), F.min("node").alias("hub"))
-    shared = save(skew_join(postings, lists.where(F.col("n_nodes") > 1), "token"), "shared-tokens")
-
-    few = shared.where(F.col("n_nodes") <= settings.crowd).groupBy("token")
+def _paired(rare: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Both nodes of each pair that shares enough rare tokens, under the first as ``hub``."""
+    few = rare.groupBy("token")
     few = few.agg(F.sort_array(F.collect_list(F.struct("node", "n_shingles", "matches"))).alias("holders"))
     # Near copies hold many tokens together, so equal lists are counted before they are expanded.
     few = few.groupBy("holders").count().select("*", F.posexplode("holders").alias("place", "one"))
@@ -129,10 +127,33 @@ def _groups(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     pairs = pairs.where(F.least(*sizes) * settings.ratio.denominator >= F.greatest(*sizes) * settings.ratio.numerator)
     pairs = pairs.groupBy("one", "other").agg(F.sum("count").alias("n_shared"))
     candidates = pairs.where(F.col("n_shared") >= F.least("one.matches", "other.matches"))
+    members = candidates.select(F.col("one.node").alias("hub"), F.inline(F.array("one", "other")))
+    return members.select("hub", "node", "n_shingles", F.col("n_shingles").alias("overlap"))
+
+
+def _crowded(common: DataFrame, rare: DataFrame) -> DataFrame:
+    """The holders of crowded tokens, each with the greatest ``overlap`` that it can have with another of its ``hub``.
+
+    Before the first crowded token that two nodes share, they share only rare ones, and fewer than their matches:
+    with more they are paired anyway.
+    """
+    members = common.groupBy("hub", "node", "n_shingles", "matches").agg(F.min("place").alias("place"))
+    members = members.join(rare.groupBy("node").count(), "node", "left")
+    before = F.least(F.coalesce("count", F.lit(0)), F.col("matches") - 1, "place")
+    return members.select("hub", "node", "n_shingles", (before + F.col("n_shingles") - F.col("place")).alias("overlap"))
+
 
-    paired = candidates.select(F.col("one.node").alias("hub"), F.inline(F.array("one", "other")))
-    members = paired.unionByName(shared.where(F.col("n_nodes") > settings.crowd).select(paired.columns))
-    return members.select("hub", "node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")).distinct()
+def _groups(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Members of groups (:mod:`oresift.llm.tiles`) such that any two nodes that link reach each other in some group."""
+    postings = nodes.select("node", "n_shingles", "matches", F.posexplode("prefix").alias("place", "token"))
+    lists = postings.groupBy("token").agg(F.count("*").alias("n_nodes"), F.min("node").alias("hub"))
+    shared = save(skew_join(postings, lists.where(F.col("n_nodes") > 1), "token"), "shared-tokens")
+    is_rare = F.col("n_nodes") <= settings.crowd
+    members = _paired(shared.where(is_rare), settings).union(_crowded(shared.where(~is_rare), shared.where(is_rare)))
+    part, whole = settings.ratio.as_integer_ratio()
+    reach = F.call_function("div", F.max("overlap") * (whole + part), F.lit(part)) - F.col("n_shingles")
+    members = save(members.groupBy("hub", "node", "n_shingles").agg(reach.alias("reach")), "reaches")
+    return within_reach(members.withColumn("weight", F.col("n_shingles") + _NODE_WEIGHT))
 
 
 def _verify(tiles: DataFrame, contents: DataFrame, settings: JoinSettings, weight: int | None) -> DataFrame:
@@ -157,29 +178,6 @@ def _verify(tiles: DataFrame, contents: DataFrame, settings: JoinSettings, weigh
     return save(map_batches(rows.sortWithinPartitions("tile", "node"), link, "node long, root long"), "tile-links")
 
 
-def _block(count: str, *salts: str) -> Column:
-    return F.pmod(F.xxhash64("node", "hub", *salts), F.col(count))
-
-
-def _outsider_tiles(large: DataFrame, roots: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Tiles in which each node outside the largest class of a group meets every node of that group."""
-    large = skew_join(large, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = large.groupBy("hub", "root").agg(F.sum("weight").alias("weight"))
-    layout = classes.groupBy("hub").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / settings.tile_shingles).alias("n_rows"),
-    )
-    large = skew_join(large, layout.where(F.col("n_rows") > 0), "hub")
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-
-    outsiders = large.where(F.col("root") != F.col("main"))
-    across = outsiders.select("*", _block("n_rows").alias("row"), every("n_blocks").alias("column"))
-    down = large.select("*", every("n_rows").alias("row"), _block("n_blocks").alias("column"))
-    return across.union(down).select(F.xxhash64("hub", "row", "column").alias("tile"), "node", "weight").distinct()
-
-
 def _roots(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The smallest ``root`` that each ``node`` reaches; no row for a node that is its own."""
     members, measured = save_measured(_groups(nodes, settings), "groups", weight=F.sum("weight"))
@@ -187,17 +185,13 @@ def _roots(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
     contents = rows.select("digest", "text").dropDuplicates(["digest"]).join(wanted, "digest")
     contents = save(contents.select("node", "matches", "prefix", "text"), "candidate-texts")
 
-    sizes = members.groupBy("hub").agg(F.ceil(F.sum("weight") / settings.tile_shingles).alias("n_blocks"))
-    members = skew_join(members, sizes, "hub")
-    # A large group is dealt out twice, in different ways, which joins up the classes of its blocks.
-    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("n_blocks", F.lit(2)))))
-    tiles = dealt.withColumn("tile", F.xxhash64("hub", "deal", _block("n_blocks", "deal")))
-    roots = smallest_reachable(_verify(tiles, contents, settings, measured["weight"]))
+    members = with_block_counts(members, settings.tile_shingles)
+    roots = smallest_reachable(_verify(dealt_tiles(members), contents, settings, measured["weight"]))
 
-    tiles = _outsider_tiles(members.where(F.col("n_blocks") > 1), roots, settings)
-    tiles, measured = save_measured(tiles, "outsider-tiles", weight=F.sum("weight"))
+    unsettled, measured = save_measured(unsettled_groups(members, roots), "unsettled", weight=F.sum("weight"))
     if not measured["weight"]:
         return roots
+    tiles, measured = save_measured(settling_tiles(unsettled, settings.tile_shingles), "tiles", weight=F.sum("weight"))
     return smallest_reachable(roots.union(_verify(tiles, contents, settings, measured["weight"])))
 
 

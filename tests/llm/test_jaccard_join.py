@@ -61,15 +61,51 @@ def test_a_prefix_grows_over_rare_tokens_and_stops_before_common_ones():
     assert ShingleOrder(counts).prefix(shingles, Fraction(4, 5))[1] == 3
 
 
-def test_a_flood_of_near_copies_is_not_paired_with_itself(corpus, monkeypatch):
-    base, sent, verify = prose(1, 100), [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda *given: sent.append(given[0].count()) or verify(*given))
+@pytest.fixture
+def sent(monkeypatch):
+    """The number of texts that each pass of verification sends to its tiles."""
+    counts, verify = [], jaccard_join._verify
+    monkeypatch.setattr(jaccard_join, "_verify", lambda *given: counts.append(given[0].count()) or verify(*given))
+    return counts
+
+
+def test_a_flood_of_near_copies_is_not_paired_with_itself(corpus, sent):
+    base = prose(1, 100)
     documents = corpus((n, f"{base} {n}") for n in range(3000))
     result = near_duplicate_classes(documents, JoinSettings(tile_shingles=20_000))
     assert_rows(result.groupBy("component_id").count(), [(0, 3000)])
     assert sum(sent) <= 4 * 3000
 
 
+def test_a_flood_just_below_the_threshold_is_not_verified(corpus, sent):
+    passage = prose("passage", 100)
+    documents = corpus((n, f"{passage} own{n} {prose(n, 13)}") for n in range(3000))
+    result = near_duplicate_classes(documents, JoinSettings(tile_shingles=20_000))
+    assert result.where("component_id = doc_id").count() == 3000
+    assert sum(sent) == 0
+
+
+def test_a_flood_that_links_through_a_single_text_meets_only_that_text(corpus, sent):
+    passage = prose("passage", 100)
+    documents = corpus([(3000, passage), *((n, f"{passage} own{n} {prose(n, 13 + n % 8)}") for n in range(3000))])
+    result = near_duplicate_classes(documents, JoinSettings(tile_shingles=20_000))
+    assert_rows(result.groupBy("component_id").count(), [(0, 3001)])
+    assert sum(sent) <= 4 * 3000
+
+
+@pytest.mark.parametrize(("percent", "crowd"), [(85, 3), (60, 1)])
+def test_parts_of_shared_passages_lose_no_link(corpus, percent, crowd):
+    draw, rows = random.Random(percent), []
+    for number in range(400):
+        size = draw.choice([12, 40, 90])
+        spare = size * (100 - percent) // percent
+        common = words(f"passage{size}", size)[draw.randint(0, spare) : size - draw.randint(0, spare // 2)]
+        rare = words(f"rare{draw.randrange(150)}", draw.randint(0, 2 * spare))
+        rows.append((number, " ".join([*common, *rare, *words(number, draw.randint(0, spare)), f"end{number}"])))
+    settings = JoinSettings(4, percent / 100, crowd=crowd, tile_shingles=2500)
+    assert_rows(near_duplicate_classes(corpus(rows), settings), by_comparing_all(rows, 4, percent))
+
+
 def test_one_row_of_each_class_stays(corpus):
     text = prose(1, 50)
     kept = [(1, f"{text} x"), (1, prose(2, 50)), (None, prose(3, 50)), (5, None), (6, "")]
