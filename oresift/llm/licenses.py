@@ -4,13 +4,13 @@ Documents are read as windows of shingles that overlap by half. Templates are cu
 window holds each piece whole, which bounds the Jaccard similarity of the two from below; the number of bands
 follows from that bound. A window that shares a band with a piece retrieves its template, and the exact share of the
 template's shingles in the document decides. A window without any shingle of a template can share no band with one,
-so it is not hashed.
+so it is not hashed, and one that many documents have is hashed once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from oresift.llm.corpus import DOCUMENT_KEY, save, save_measured, texts
 from oresift.llm.license_templates import TEMPLATES
 from oresift.operators.relational import skew_join, with_columns_once
+from oresift.runtime import shuffle_width
 
 
 @dataclass(frozen=True)
@@ -87,20 +88,34 @@ def _with_bands(windows: DataFrame, n_bands: int, band_rows: int) -> DataFrame:
     return with_columns_once(windows, {"bands": bands}).withColumn("band", F.explode("bands")).drop("window", "bands")
 
 
-def _windows(documents: DataFrame, is_known: Callable[[Column], Column], settings: ScanSettings) -> DataFrame:
-    """Each distinct ``window`` with a known shingle, beside all the known shingles ``found`` in its document."""
-    shingles, stride = F.col("shingles"), settings.window // 2
-    places = F.array_compact(F.transform(shingles, lambda shingle, place: F.when(is_known(shingle), place)))
-    rows = with_columns_once(_with_shingles(texts(documents), settings.shingle_words), {"places": places})
+def _places_by_lookup(documents: DataFrame, templates: DataFrame, size: int) -> DataFrame:
+    """The documents that have a shingle of a few templates, with all their ``shingles`` and the ``places`` of those."""
+    known = sorted({shingle for row in templates.select("wanted").collect() for shingle in row.wanted})
+    places = F.array_compact(F.transform("shingles", lambda shingle, place: F.when(shingle.isin(known), place)))
+    return with_columns_once(_with_shingles(documents, size), {"places": places}).where(F.size("places") > 0)
+
+
+def _places_by_join(documents: DataFrame, templates: DataFrame, size: int) -> DataFrame:
+    """:func:`_places_by_lookup` for any number of templates. A colliding hash can only add a place."""
+    shingle_hash = F.xxhash64("shingle").alias("shingle_hash")
+    known = save(templates.select(F.explode("wanted").alias("shingle")).select(shingle_hash).distinct(), "shingles")
+    listed = _with_shingles(documents, size).select(*DOCUMENT_KEY, F.posexplode("shingles").alias("place", "shingle"))
+    hits = skew_join(listed.select(*DOCUMENT_KEY, "place", shingle_hash), known, "shingle_hash", "left_semi")
+    places = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set("place").alias("places"))
+    return _with_shingles(skew_join(documents, places, DOCUMENT_KEY, null_safe=True), size)
+
+
+def _windows(rows: DataFrame, window: int) -> DataFrame:
+    """Per document, the ``windows`` around its ``places`` and the distinct shingles ``found`` at them."""
+    shingles, stride = F.col("shingles"), window // 2
 
     def starts_around(place: Column) -> Column:
         return F.array(F.greatest(place - place % stride - stride, F.lit(0)), place - place % stride)
 
     starts = F.array_distinct(F.flatten(F.transform("places", starts_around)))
-    windows = F.array_distinct(F.transform(starts, lambda start: F.slice(shingles, start + 1, settings.window)))
+    windows = F.transform(starts, lambda start: F.slice(shingles, start + 1, window))
     found = F.array_distinct(F.transform("places", lambda place: shingles[place]))
-    rows = with_columns_once(rows.where(F.size("places") > 0), {"found": found, "windows": windows})
-    return rows.select(*DOCUMENT_KEY, "found", F.explode("windows").alias("window"))
+    return rows.select(*DOCUMENT_KEY, found.alias("found"), windows.alias("windows"))
 
 
 def scan_licenses(
@@ -118,7 +133,7 @@ def scan_licenses(
     once, and an empty table gives no rows.
 
     Templates with up to ``broadcast_shingles`` shingles in all travel with the tasks, and only candidates are
-    shuffled. With more, the bands of all windows are joined to theirs, with the same result.
+    shuffled. With more, their shingles and bands are joined to those of the documents, with the same result.
     """
     templates = template_table(documents.sparkSession) if templates is None else templates
     templates = _with_shingles(templates.select("license", "text").distinct(), settings.shingle_words)
@@ -138,9 +153,17 @@ def scan_licenses(
     def join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         return rows.join(F.broadcast(lookup), key) if is_small else skew_join(rows, lookup, key)
 
-    known = {shingle for row in templates.select("wanted").collect() for shingle in row.wanted} if is_small else None
-    windows = _windows(documents, lambda shingle: shingle.isin(sorted(known)) if is_small else F.lit(True), settings)
-    retrieved = join(_with_bands(windows, n_bands, settings.band_rows), index, "band").drop("band").distinct()
+    find_places = _places_by_lookup if is_small else _places_by_join
+    marked = find_places(texts(documents), templates, settings.shingle_words)
+    marked = save(_windows(marked, settings.window), "license-windows")
+    windows = marked.select(*DOCUMENT_KEY, F.explode("windows").alias("window"))
+    windows = windows.withColumn("window_hash", F.xxhash64("window"))
+    distinct = windows.select("window_hash", "window").distinct()
+    distinct = distinct.repartition(shuffle_width(documents.sparkSession), "window_hash")
+    collisions = join(_with_bands(distinct, n_bands, settings.band_rows), index, "band").drop("band").distinct()
+    retrieved = skew_join(windows.drop("window"), collisions, "window_hash").drop("window_hash").distinct()
+    retrieved = skew_join(retrieved, marked.drop("windows"), DOCUMENT_KEY, null_safe=True)
+
     containment = F.size(F.array_intersect("wanted", "found")) / F.size("wanted")
     match = F.struct(containment.alias("containment"), F.size("wanted").alias("n_shingles"))
     verified = join(retrieved, templates.drop("pieces"), "template").where(containment >= settings.min_containment)

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from oresift.llm import licenses
 from oresift.llm.license_templates import TEMPLATES
 from oresift.llm.licenses import ScanSettings, scan_licenses
 from tests.comparison import assert_rows
-from tests.llm.made_up import edited, prose
+from tests.llm.made_up import edited, prose, words
 
 OWN_TEMPLATES = "license string, text string"
 
@@ -27,27 +28,39 @@ def shingles(text):
     return set(zip(found, found[1:], found[2:]))
 
 
-def by_comparing_all(rows):
+def by_comparing_all(rows, templates=TEMPLATES):
     best = {}
     for doc_id, text in rows:
         found = shingles(text)
-        for name, wanted in ((name, shingles(template)) for name, template in TEMPLATES):
+        for name, wanted in ((name, shingles(template)) for name, template in templates):
             match = len(wanted & found) / len(wanted), len(wanted)
             best[doc_id, name] = max(best.get((doc_id, name), match), match)
     return [(*key, *match) for key, match in best.items() if match[0] >= 0.8]
 
 
-def test_bands_lose_no_match_and_no_python_runs(corpus):
+def test_bands_lose_no_match_and_no_python_runs(corpus, monkeypatch):
+    steps, save = [], licenses.save
+    monkeypatch.setattr(licenses, "save", lambda step, label: steps.append(step) or save(step, label))
     rows = [*ROWS, (300, f"{prose(1, 150_000)} Licensed under CC BY-NC 4.0")]
     result = scan_licenses(corpus(rows))
     assert_rows(result, by_comparing_all(rows))
-    assert not re.search("Python|Arrow|Pandas|RDD", result._jdf.queryExecution().executedPlan().toString())
+    for step in (*steps, result):
+        assert not re.search("Python|Arrow|Pandas|RDD", step._jdf.queryExecution().executedPlan().toString())
 
 
 def test_templates_too_many_to_broadcast_give_the_same(corpus):
     assert_rows(scan_licenses(corpus(ROWS), broadcast_shingles=0), by_comparing_all(ROWS))
 
 
+@pytest.mark.parametrize("n_templates", [1, 3], ids=["sent with the tasks", "joined"])
+def test_whole_license_texts_in_many_and_long_documents(corpus, n_templates):
+    templates = [(f"long-{n}", prose(f"license{n}", 5000)) for n in range(n_templates)]
+    rows = [(n, f"{prose(n, 3 * n)} {templates[n % n_templates][1]}") for n in range(30)]
+    rows += [(n_edits, " ".join(edited(words("license0", 5000), n_edits, 1))) for n_edits in (300, 900)]
+    rows += [(None, f"{prose(1, 30_000, 'south')} {templates[0][1]}"), (1000, templates[0][1][:20_000])]
+    assert_rows(scan_licenses(corpus(rows), corpus(templates, OWN_TEMPLATES)), by_comparing_all(rows, templates))
+
+
 @pytest.mark.parametrize("piece_shingles", [1, 2, 3, 4])
 def test_the_bands_suffice_for_a_piece_in_a_window(piece_shingles):
     settings = ScanSettings()
