@@ -126,20 +126,29 @@ class Site:
             node = inner
         return node
 
-    def _blocks(self, node: Node, has_template: bool) -> Iterator[str]:
+    def _headlines(self, header: Node) -> list[str]:
+        """The main headings of a header that the wrapper has as slots: an article's title, unlike the site's name."""
+        texts = [text for inner in _walk(header) if inner.tag == "h1" for text in filter(self._varies, _walk(inner))]
+        return [text.text for text in texts if len(self._patterns[text].values) > 1]
+
+    def _blocks(self, node: Node, has_template: bool, has_headline: bool) -> Iterator[str]:
         for child in node.children:
-            if child.tag != TEXT:
-                yield from () if child.is_furniture else self._blocks(child, has_template)
+            if child.is_furniture:
+                yield from self._headlines(child) if child.is_header and not has_headline else ()
+            elif child.tag != TEXT:
+                yield from self._blocks(child, has_template, has_headline)
             elif node.tag in _PROSE or child.n_linked < _LINK_SHARE * len(child.text):
                 if self._varies(child) or not has_template:
                     yield child.text
 
+    def _text(self, article: Node) -> str:
+        # Articles that are mostly constant are near copies of each other, which tells nothing about the template.
+        has_template = self._varying[self._patterns[article]] >= self._constant[self._patterns[article]]
+        return "\n".join(self._blocks(article, has_template, self._has_headline(article)))
+
     def main_texts(self) -> list[str]:
         """The article of each page."""
-        articles = [self._article(tree) for tree in self.trees]
-        # Articles that are mostly constant are near copies of each other, which tells nothing about the template.
-        varied = [self._varying[self._patterns[node]] >= self._constant[self._patterns[node]] for node in articles]
-        return ["\n".join(self._blocks(node, has_template)) for node, has_template in zip(articles, varied)]
+        return [self._text(self._article(tree)) for tree in self.trees]
 
 
 def _host(url: Column) -> Column:

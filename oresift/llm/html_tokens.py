@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply search share sharing side "
     "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Elements that head a section or a table, not the site, if their class says "header".
+_HEADING_PARTS = (HEADINGS - {"h1"}) | {"th", "thead"}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -57,11 +59,13 @@ class Node:
     """A block element, or a run of ``text`` of which ``n_linked`` characters are in links.
 
     The ``label`` is what pages of one template have in common: the tag and the first class or the id, without digits.
+    An element that ``is_header`` is named as nothing else, so it may head the site or just an article.
     """
 
     tag: str
     label: str
     is_furniture: bool = False
+    is_header: bool = False
     children: list[Node] = field(default_factory=list)
     text: str = ""
     n_linked: int = 0
@@ -82,7 +86,9 @@ class _Builder:
     def __init__(self) -> None:
         self.open = [Node("body", "body")]
         self.pieces: list[str] = []
-        self.n_linked, self.in_link, self.muted_by = 0, False, ""
+        self.n_linked, self.in_link = 0, False
+        # The inline element whose text is left out, and those of its tag that are open within it.
+        self.muted_by: list[str] = []
 
     def add_text(self, raw: str) -> None:
         if raw and not self.muted_by:
@@ -99,29 +105,35 @@ class _Builder:
             self.in_link = not closes and "href" in attributes.lower()
         elif tag in _BREAKS:
             self.end_text()
-        elif closes:
-            self.muted_by = "" if tag == self.muted_by else self.muted_by
-        elif attributes and not self.muted_by and tag not in _VOID and tag not in ("html", "body"):
+        elif tag in self.muted_by[:1]:
+            if closes:
+                self.muted_by.pop()
+            else:
+                self.muted_by.append(tag)
+        elif attributes and not (closes or self.muted_by) and tag not in _VOID and tag not in ("html", "body"):
             _, words, hidden = _describe(attributes)
-            self.muted_by = tag if hidden or words & _FURNITURE_WORDS else ""
+            # In a listing, classes such as "comment" colour the code.
+            if hidden or (words & _FURNITURE_WORDS and self.open[-1].tag != "pre"):
+                self.muted_by.append(tag)
 
     def start_block(self, tag: str, attributes: str) -> None:
         self.end_text()
-        self.muted_by = ""
+        self.muted_by = []
         while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
             self.open.pop()
         name, words, hidden = _describe(attributes) if attributes else ("", set(), False)
         signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if signs == {"header"} and any(node.tag == "article" for node in self.open):
+        is_header = signs == {"header"} and not hidden
+        if is_header and (tag in _HEADING_PARTS or any(node.tag == "article" for node in self.open)):
             signs = set()
-        node = Node(tag, f"{tag}.{name}" if name else tag, bool(signs) or hidden)
+        node = Node(tag, f"{tag}.{name}" if name else tag, bool(signs) or hidden, is_header)
         self.open[-1].children.append(node)
         if len(self.open) < _MAX_DEPTH:
             self.open.append(node)
 
     def end_block(self, tag: str) -> None:
         self.end_text()
-        self.in_link, self.muted_by = False, ""
+        self.in_link, self.muted_by = False, []
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag or (tag in HEADINGS and self.open[depth].tag in HEADINGS):
                 del self.open[depth:]

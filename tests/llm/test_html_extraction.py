@@ -28,6 +28,8 @@ LAYOUTS = {
         <div>{comments}</div><div>{advert}</div>""",
     "headline apart": """<div class="qx">{menu}</div><div class="zk"><div class="hd"><h1>{title}</h1></div>
         <div class="bd">{body}</div></div><div class="pl">{teaser}</div>""",
+    "two headers": """<div class="site-header"><h1>The site</h1></div><div class="entry"><div class="entry-header">
+        <h1>{title}</h1><p>{teaser}</p></div>{body}</div><div class="comments">{comments}</div>""",
     "table": """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{teaser}<tr><td>The same last line</table>""",
 }
 
@@ -96,6 +98,20 @@ def test_a_single_damaged_page(markup, text):
     assert Site([markup]).main_texts() == [text]
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", "x = 1 # one"),
+        ("<p>a <span class=ad><span>Buy</span> now</span> b", "a b"),
+        ("<h2 class=section-header>Part</h2><p>Words", "Part\nWords"),
+        ("<header><h1>The site</h1></header><p>Words", "Words"),
+    ],
+    ids=["coloured code", "nested advert", "section heading", "site heading"],
+)
+def test_class_names_are_read_in_their_context(markup, text):
+    assert Site([markup]).main_texts() == [text]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <td> <nav> <br> x y".split())), max_size=5))
 def test_any_tag_soup_gives_a_text_per_page(soups):
