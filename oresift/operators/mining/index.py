@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from oresift.functions.numbers import ceil_div, hash_bucket
 from oresift.operators.mining import kernel
 from oresift.operators.mining.support import MinSupport
 from oresift.operators.partitioning import deal_to_tasks, spread_for_growth
-from oresift.operators.relational import skew_join
+from oresift.operators.relational import running_total, skew_join
 from oresift.runtime import materialize, materialize_measured, shuffle_width, task_slots
 
 # The kernel is sent along with the tasks, so executors need NumPy and Arrow but not this package.
@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(kernel)
 SEGMENT = ["segment", "n_baskets", "min_count", "n_chunks"]
 
 _WORDS_PER_STRIPE = 12
+_ITEMS_PER_SORT = 1_000_000
 _COUNTED = "items array<string>, support bigint"
 
 
@@ -105,13 +106,16 @@ def promising_items(census: DataFrame, min_support: MinSupport, limits: MiningLi
     return Vocabulary(items, measured["size"], most_chunks, not measured["n_too_thin"], measured["n_segments"])
 
 
-def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run ``work`` on each group and put the group's keys before its result. Chunks are dealt to tasks in turn."""
+def _per_chunk(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Iterator[pa.Table]], schema: str
+) -> DataFrame:
+    """Run ``work`` on each group and put the group's keys before its results. Chunks are dealt to tasks in turn."""
 
-    def run_group(group: pa.Table) -> pa.Table:
-        result = work(group)
-        repeated = [pa.repeat(group[key][0], len(result)) for key in keys]
-        return pa.table([*repeated, *result.columns], names=[*keys, *result.column_names])
+    def run_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        for result in work(group):
+            repeated = [pa.repeat(group[key][0], len(result)) for key in keys]
+            yield from pa.table([*repeated, *result.columns], names=[*keys, *result.column_names]).to_batches()
 
     width = shuffle_width(rows.sparkSession)
     first_task = hash_bucket(width, *(key for key in ("segment", "page") if key in keys))
@@ -121,13 +125,22 @@ def _per_chunk(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     return dealt.groupBy("task", *keys).applyInArrow(run_group, result_schema)
 
 
+def _with_codes(vocabulary: Vocabulary) -> DataFrame:
+    """Number each segment's items from 0, by name. More items than one task should sort are numbered in ranges."""
+    if vocabulary.size <= _ITEMS_PER_SORT:
+        by_name = Window.partitionBy("segment").orderBy("item")
+        numbered = vocabulary.items.withColumn("code", F.row_number().over(by_name))
+    else:
+        numbered = running_total(vocabulary.items, ["segment"], ["item"], F.lit(1), "code")
+    return numbered.withColumn("code", F.col("code").cast("bigint") - 1)
+
+
 def bitmaps_by_chunk(pairs: DataFrame, vocabulary: Vocabulary, chunk: Column) -> DataFrame:
     """The ``bits`` of each ``item`` of the vocabulary in each ``chunk`` that holds it, with the segment columns.
 
     ``chunk`` is computed from ``basket_id`` and ``n_chunks``.
     """
-    code = F.row_number().over(Window.partitionBy("segment").orderBy("item")) - 1
-    coded = vocabulary.items.withColumn("code", code.cast("bigint"))
+    coded = _with_codes(vocabulary)
     n_words = min(vocabulary.size // kernel.WORD_BITS + 1, _WORDS_PER_STRIPE)
     word, bit = F.expr(f"code div {kernel.WORD_BITS}"), F.expr(f"shiftleft(1L, int(code % {kernel.WORD_BITS}))")
     mask = F.array(*(F.bit_or(F.when(word % n_words == at, bit).otherwise(0)) for at in range(n_words)))

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 WORD_BITS = 64
 
 _WORDS_PER_STEP = 2**16
+_SETS_PER_BATCH = 20_000
 _ITEMSET = pa.list_(pa.string())
 
 
@@ -25,7 +27,7 @@ def _supports(rows: np.ndarray) -> np.ndarray:
     return np.bitwise_count(rows).sum(axis=1, dtype=np.int64)
 
 
-def pack(rows: pa.Table) -> pa.Table:
+def pack(rows: pa.Table) -> Iterator[pa.Table]:
     """Transpose baskets, given as a bit ``mask`` per ``stripe`` of item codes, into ``bits`` per item ``code``."""
     baskets = rows["basket_id"].combine_chunks().dictionary_encode()
     stripes, stripe = np.unique(rows["stripe"].to_numpy(), return_inverse=True)
@@ -37,15 +39,15 @@ def pack(rows: pa.Table) -> pa.Table:
     stripe_length = 8 * masks.shape[1]
     codes = np.add.outer(stripes * stripe_length, np.arange(stripe_length)).ravel()
     held = matrix.any(axis=1)
-    return pa.table({"code": codes[held], "bits": pa.array([row.tobytes() for row in matrix[held]], pa.binary())})
+    yield pa.table({"code": codes[held], "bits": pa.array([row.tobytes() for row in matrix[held]], pa.binary())})
 
 
-def mine(bitmaps: pa.Table, max_size: float, budget: float) -> pa.Table:
-    """The itemsets that reach the chunk's ``chunk_min``, with their support in the chunk.
+def mine(bitmaps: pa.Table, max_size: float, budget: float) -> Iterator[pa.Table]:
+    """The itemsets that reach the chunk's ``chunk_min``, with their support in the chunk, in small batches.
 
     Sets with a common prefix are extended depth first, rarest item first. The chunk's ``n_parts`` parts take
     turns with the rarest items, and this call finds the sets of one ``part``. If there are more than ``budget``
-    sets, which a single long one already proves, the result is one row with null ``items``.
+    sets, which a single long one already proves, the search ends with a row of null ``items``.
     """
     least, part, n_parts = (bitmaps[name][0].as_py() for name in ("chunk_min", "part", "n_parts"))
     bitmaps = bitmaps.sort_by("item")
@@ -64,15 +66,20 @@ def mine(bitmaps: pa.Table, max_size: float, budget: float) -> pa.Table:
             families.extend((family, first) for first in reversed(range(len(frequent) - 1)[own]))
 
     keep_frequent([], by_rarity, matrix[by_rarity])
-    while families:
+    n_sent = 0
+    while families or found:
+        if len(found) >= _SETS_PER_BATCH or not families:
+            yield pa.table({"items": pa.array(found, _ITEMSET), "support": pa.array(supports, pa.int64())})
+            n_sent, found, supports = n_sent + len(found), [], []
+            continue
         (prefix, items, rows), first = families.pop()
-        if max(len(found), 2 ** len(prefix)) > budget:
-            return pa.table({"items": pa.nulls(1, _ITEMSET), "support": pa.nulls(1, pa.int64())})
+        if max(n_sent + len(found), 2 ** len(prefix)) > budget:
+            yield pa.table({"items": pa.nulls(1, _ITEMSET), "support": pa.nulls(1, pa.int64())})
+            return
         keep_frequent([*prefix, names[items[first]]], items[first + 1 :], rows[first + 1 :] & rows[first])
-    return pa.table({"items": pa.array(found, _ITEMSET), "support": pa.array(supports, pa.int64())})
 
 
-def count(rows: pa.Table) -> pa.Table:
+def count(rows: pa.Table) -> Iterator[pa.Table]:
     """The support in the chunk of each candidate. A row is either a bitmap or a candidate's ``items``."""
     bitmaps = rows.select(["item", "bits"]).drop_null()
     candidates = rows["items"].drop_null().combine_chunks()
@@ -90,4 +97,4 @@ def count(rows: pa.Table) -> pa.Table:
             for back in range(1, sizes[part].max()):
                 joint &= matrix[codes[last[part] - np.minimum(back, sizes[part] - 1)]]
             supports[part] = _supports(joint)
-    return pa.table({"items": candidates.cast(_ITEMSET), "support": supports})
+    yield pa.table({"items": candidates.cast(_ITEMSET), "support": supports})

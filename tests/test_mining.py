@@ -4,11 +4,12 @@ import math
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from oresift.operators.mining import apriori
+from oresift.operators.mining import apriori, kernel
 from oresift.operators.mining.baskets import build_baskets
 from oresift.operators.mining.frequent import frequent_itemsets
 from oresift.operators.mining.index import BasketIndex, MiningLimits, promising_items, take_census
@@ -66,6 +67,23 @@ def test_more_items_than_one_bit_mask_holds(pairs_of):
     assert_rows(found.select("items", "support"), brute_force.frequent_itemsets(baskets, 2))
 
 
+def test_a_large_vocabulary_is_numbered_in_ranges(pairs_of, monkeypatch, configure):
+    monkeypatch.setattr("oresift.operators.mining.index._ITEMS_PER_SORT", 2)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    found = frequent_itemsets(pairs_of(BASKETS), MinSupport(20))
+    assert_rows(found.select("items", "support"), brute_force.frequent_itemsets(BASKETS, 20))
+
+
+def test_a_task_hands_on_its_sets_instead_of_holding_them():
+    chunk = pa.Table.from_pylist(
+        [{"item": f"i{n}", "bits": b"\xff" * 8, "chunk_min": 1, "part": 0, "n_parts": 1} for n in range(17)]
+    )
+    batches = [batch["items"].to_pylist() for batch in kernel.mine(chunk, math.inf, math.inf)]
+    assert len({tuple(items) for batch in batches for items in batch}) == sum(map(len, batches)) == 2**17 - 1
+    assert max(map(len, batches)) < 2**15
+    assert list(kernel.mine(chunk, math.inf, 100_000))[-1]["items"].to_pylist() == [None]
+
+
 def test_copies_of_a_wide_basket_below_the_threshold_do_not_explode_a_chunk(pairs_of):
     words = [f"w{n}" for n in range(60)]
     baskets = 3 * [words] + [[word] for word in words]
