@@ -2,13 +2,14 @@
 
 A host's pages are dealt by hash into cohorts of bounded size, so a host with a third of all pages is just many
 cohorts. Each cohort infers a wrapper (:mod:`oresift.llm.wrappers`) from all its pages and reads their text through
-it: what the wrapper holds constant is template, and the article is the element whose slots vary most.
+it: what the wrapper holds constant is template, its repeated records are comments and teasers
+(:mod:`oresift.llm.html_records`), and the article is the element whose other slots vary most.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from oresift.llm.batches import Batches, Columns, as_text, map_batches, sorted_groups
 from oresift.llm.corpus import partitions_for, save_measured
-from oresift.llm.html_tokens import HEADINGS, TEXT, Node, page_tree
+from oresift.llm.html_records import record_lists
+from oresift.llm.html_tokens import HEADINGS, TEXT, Node, page_tree, walk
 from oresift.llm.wrappers import Pattern
 from oresift.operators.relational import skew_join
 
@@ -28,30 +30,22 @@ _TEMPLATE_SHARE = 0.8
 _HEADLINED_SHARE, _DOMINANT_SHARE = 0.3, 0.6
 _LINK_SHARE = 0.7
 _PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote"}
+_LISTS = frozenset(("dl", "ol", "ul"))
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 
 _PARTITION_BYTES = 16 << 20
 
 
-def _walk(node: Node, *, furniture: bool = False) -> list[Node]:
-    """A node and its descendants in page order, without furniture unless it is asked for."""
-    nodes, waiting = [], [node]
-    while waiting:
-        nodes.append(waiting.pop())
-        waiting += [child for child in reversed(nodes[-1].children) if furniture or not child.is_furniture]
-    return nodes
-
-
-def _unlinked(nodes: Sequence[Node]) -> int:
-    return sum(len(node.text) - node.n_linked for node in nodes)
+def _unlinked(nodes: Iterable[Node]) -> int:
+    return sum(node.n_unlinked for node in nodes)
 
 
 def _clear_false_furniture(tree: Node) -> None:
     """A form or a "with-sidebar" box is no furniture if it holds the main element or the page's headlined story."""
-    outside = _unlinked(_walk(tree))
-    for node in reversed(_walk(tree, furniture=True)):
+    outside = _unlinked(walk(tree))
+    for node in reversed(walk(tree, furniture=True)):
         if node.is_furniture and node.tag in _CONTAINERS:
-            inside = _walk(node)
+            inside = walk(node)
             tags = {inner.tag for inner in inside}
             is_story = {"h1", "p"} <= tags and ("article" in tags or _unlinked(inside) > outside)
             node.is_furniture = not ("main" in tags or is_story)
@@ -67,9 +61,11 @@ class Site:
         identities: dict[str, int] = {}
         for tree in self.trees:
             _clear_false_furniture(tree)
-            longest = max((node.text for node in _walk(tree)), key=len)
+            longest = max((node.text for node in walk(tree)), key=len)
             self.wrapper.absorb(tree, identities.setdefault(longest, len(identities)), self._patterns)
         self._template = {slot: self._template_values(slot) for slot in set(self._patterns.values()) if slot.values}
+        for node in record_lists(self.trees, self._patterns, self._varies):
+            node.is_furniture = True
         self._varying: Counter[Pattern] = Counter()
         self._constant: Counter[Pattern] = Counter()
         for tree in self.trees:
@@ -87,8 +83,7 @@ class Site:
 
     def _weigh(self, node: Node) -> tuple[int, int]:
         """Add the varying and the constant characters under a node to the totals of its pattern."""
-        size = len(node.text) - node.n_linked
-        varying, constant = (size, 0) if self._varies(node) else (0, size)
+        varying, constant = (node.n_unlinked, 0) if self._varies(node) else (0, node.n_unlinked)
         for child in node.children:
             if not child.is_furniture:
                 below = self._weigh(child)
@@ -98,13 +93,29 @@ class Site:
         return varying, constant
 
     def _has_headline(self, node: Node) -> bool:
-        return any(inner.tag == "h1" and any(map(self._varies, _walk(inner))) for inner in _walk(node))
+        return any(inner.tag == "h1" and any(map(self._varies, walk(inner))) for inner in walk(node))
+
+    def _is_original(self, node: Node) -> bool:
+        """Whether more of the text under a node is the page's own than is template or links."""
+        inside = walk(node)
+        return 2 * _unlinked(filter(self._varies, inside)) > sum(len(inner.text) for inner in inside)
+
+    def _only_part(self, children: Sequence[Node], tag: str) -> Node | None:
+        """Repeated elements are parts of one whole, unless they lay out the page and only one holds its text."""
+        if tag in ("tr", "td"):
+            parts = [child for child in children if any(inner.tag == "p" for inner in walk(child))]
+        else:
+            largest = max(children, key=lambda child: _unlinked(filter(self._varies, walk(child))))
+            parts = [child for child in children if child.tag in _PROSE or self._is_original(child)]
+            if largest not in parts:
+                return None
+        return parts[0] if len(parts) == 1 else None
 
     def _content(self, node: Node) -> Node | None:
         """The one child that holds the article, if there is one. Its weight is that of its slots over all pages."""
         children = [child for child in node.children if not child.is_furniture]
-        repeats = Counter(self._patterns[child] for child in children)
-        weights = {pattern: self._varying[pattern] / len(pattern.pages) for pattern in repeats}
+        patterns = [self._patterns[child] for child in children]
+        weights = {pattern: self._varying[pattern] / len(pattern.pages) for pattern in patterns}
         headlined = [child for child in children if self._has_headline(child)]
         best = max(headlined or children, key=lambda child: weights[self._patterns[child]], default=None)
         if best is None or best.tag not in _CONTAINERS or len(headlined) > 1:
@@ -112,13 +123,11 @@ class Site:
         share = weights[self._patterns[best]] / max(sum(weights.values()), 1)
         is_declared = best.tag in ("article", "main")
         if headlined:
-            has_body = sum(map(self._varies, _walk(best))) > 1
+            has_body = sum(map(self._varies, walk(best))) > 1
             return best if is_declared or (has_body and share >= _HEADLINED_SHARE) else None
-        if repeats[self._patterns[best]] > 1:
-            # Repeated elements are parts of one whole, but for the rows and cells of a table that lays out the page.
-            with_prose = [child for child in children if any(inner.tag == "p" for inner in _walk(child))]
-            return with_prose[0] if best.tag in ("tr", "td") and len(with_prose) == 1 else None
-        beside_prose = any(child.tag in _PROSE and weights[self._patterns[child]] for child in children)
+        if sum(child.label == best.label for child in children) > 1:
+            return self._only_part(children, best.tag)
+        beside_prose = any(child.tag in _PROSE | _LISTS and weights[self._patterns[child]] for child in children)
         return best if share >= _DOMINANT_SHARE and (is_declared or not beside_prose) else None
 
     def _article(self, node: Node) -> Node:
@@ -128,7 +137,7 @@ class Site:
 
     def _headlines(self, header: Node) -> list[str]:
         """The main headings of a header that the wrapper has as slots: an article's title, unlike the site's name."""
-        texts = [text for inner in _walk(header) if inner.tag == "h1" for text in filter(self._varies, _walk(inner))]
+        texts = [text for inner in walk(header) if inner.tag == "h1" for text in filter(self._varies, walk(inner))]
         return [text.text for text in texts if len(self._patterns[text].values) > 1]
 
     def _blocks(self, node: Node, has_template: bool, has_headline: bool) -> Iterator[str]:
@@ -173,8 +182,8 @@ def _cohorts(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
 def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64, cohort_bytes: int = 4 << 20) -> DataFrame:
     """For each row, ``page_id``, ``url`` and the ``text`` of the article in its ``html``.
 
-    Left out are the site's template, lists of links, and what a page itself names as menu, header, footer, sidebar,
-    notice, advert, form or comment; for a host with under three pages only the last two apply. References are
+    Left out are the site's template (if the host has three pages or more), lists of links and of signed records, and
+    what a page itself names as menu, header, footer, sidebar, notice, advert, form or comment. References are
     decoded, white space in a block becomes one space, and blocks are joined by one line break.
 
     A cohort has about ``cohort_pages`` pages, or fewer if they exceed ``cohort_bytes``. Null or empty html gives

@@ -70,6 +70,20 @@ class Node:
     text: str = ""
     n_linked: int = 0
 
+    @property
+    def n_unlinked(self) -> int:
+        """The characters of ``text`` outside links."""
+        return len(self.text) - self.n_linked
+
+
+def walk(node: Node, *, furniture: bool = False) -> list[Node]:
+    """A node and its descendants in page order, without furniture unless it is asked for."""
+    nodes, waiting = [], [node]
+    while waiting:
+        nodes.append(waiting.pop())
+        waiting += [child for child in reversed(nodes[-1].children) if furniture or not child.is_furniture]
+    return nodes
+
 
 def _describe(attributes: str) -> tuple[str, set[str], bool]:
     """An element's name, the words of its class, id and role, and whether it is hidden."""

@@ -2,6 +2,7 @@
 
 import html
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from oresift.llm.html_extraction import Site, extract_main_text
 from tests.comparison import assert_rows
 from tests.llm.made_up import prose
+from tests.llm.made_up_sites import MadeUpSite
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -74,6 +76,48 @@ def test_one_host_may_have_several_templates():
     assert Site(markups).main_texts() == list(articles)
 
 
+def test_articles_of_drawn_layouts_are_whole_and_nearly_free_of_other_text():
+    found, wanted = Counter(), Counter()
+    for seed in range(1000, 1100):
+        markups, articles = zip(*map(MadeUpSite(seed).page, range(16)))
+        for words, texts in ((found, Site(markups).main_texts()), (wanted, articles)):
+            words.update((seed, number, word) for number, text in enumerate(texts) for word in text.split())
+    assert (found & wanted).total() >= max(0.99 * found.total(), 0.999 * wanted.total())
+
+
+@pytest.mark.parametrize("names", ["meaningless", "none"])
+@pytest.mark.parametrize("comments", ["beside", "within"])
+def test_comments_and_teasers_are_known_by_their_form(names, comments):
+    site = MadeUpSite(1, names=names, comments=comments, title="h2", sidebar="before", advert="none")
+    markups, articles = zip(*map(site.page, range(20)))
+    assert Site(markups).main_texts() == list(articles)
+
+
+@pytest.mark.parametrize(
+    ("part", "intro_words"),
+    [
+        ("<section><h2>{}</h2><p>{}</p></section>", 60),
+        ("<tr><th>{}<td>{}</tr>", 60),
+        ("<div><div class=who>{}</div><p>{}</p></div>", 2),
+    ],
+    ids=["sections", "table rows", "posts of a forum"],
+)
+def test_regular_parts_of_the_content_stay(part, intro_words):
+    markups, articles = [], []
+    for number in range(6):
+        title, intro = prose(f"title{number}", 4), prose(f"intro{number}", intro_words)
+        parts = [(prose(f"head{number}.{n}", 2), prose(f"body{number}.{n}", 40)) for n in range(4)]
+        markups.append(f"<h1>{title}</h1><p>{intro}</p><div>{''.join(part.format(*texts) for texts in parts)}</div>")
+        articles.append("\n".join([title, intro, *(text for texts in parts for text in texts)]))
+    assert Site(markups).main_texts() == articles
+
+
+def test_an_article_that_an_advert_divides_stays_whole():
+    site = MadeUpSite(1, names="classes", title="missing", body="sections", advert="within")
+    markups, articles = zip(*map(site.page, range(20)))
+    assert Site(markups).main_texts() == list(articles)
+
+
 def test_copies_and_near_copies_of_an_article_are_not_template():
     markup, article = page("semantic tags", 5)
     assert Site([markup] * 5).main_texts() == [article] * 5
