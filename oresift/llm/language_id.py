@@ -41,7 +41,7 @@ def fit_language_model(
     *,
     texts_per_language: int = 500,
     excerpt_chars: int = 1000,
-    steps_per_language: int = 15,
+    steps_per_language: int = 60,
     max_languages: int = 256,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter are skipped.
