@@ -32,8 +32,13 @@ SEGMENT = ["segment", "n_baskets", "min_count", "n_chunks"]
 
 _WORDS_PER_STRIPE = 12
 _ITEMS_PER_SORT = 1_000_000
+# The candidates of a bundle, times the chunks that each get a copy of it.
+_COPIES_PER_BUNDLE = 20_000_000
+_BUNDLE = "names array<string>, codes binary, sizes binary"
 _COUNTED = "items array<string>, support bigint"
 
+_Work = Callable[[pa.Table], Iterator[pa.Table]]
+
 
 @dataclass(frozen=True)
 class MiningLimits:
@@ -106,10 +111,8 @@ def promising_items(census: DataFrame, min_support: MinSupport, limits: MiningLi
     return Vocabulary(items, measured["size"], most_chunks, not measured["n_too_thin"], measured["n_segments"])
 
 
-def _per_chunk(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Iterator[pa.Table]], schema: str
-) -> DataFrame:
-    """Run ``work`` on each group and put the group's keys before its results. Chunks are dealt to tasks in turn."""
+def _per_group(rows: DataFrame, keys: Sequence[str], work: _Work, schema: str) -> DataFrame:
+    """Run ``work`` on each group and put the group's keys before its results."""
 
     def run_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = pa.Table.from_batches(batches)
@@ -117,12 +120,16 @@ def _per_chunk(
             repeated = [pa.repeat(group[key][0], len(result)) for key in keys]
             yield from pa.table([*repeated, *result.columns], names=[*keys, *result.column_names]).to_batches()
 
+    result_schema = StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(schema)])
+    return rows.groupBy(*keys).applyInArrow(run_group, result_schema)
+
+
+def _per_chunk(rows: DataFrame, keys: Sequence[str], work: _Work, schema: str) -> DataFrame:
+    """:func:`_per_group`, with the chunks dealt to tasks in turn."""
     width = shuffle_width(rows.sparkSession)
     first_task = hash_bucket(width, *(key for key in ("segment", "page") if key in keys))
     turn = F.col("chunk") + F.col("part") * F.col("n_chunks") if "part" in keys else F.col("chunk")
-    dealt = deal_to_tasks(rows, first_task + turn, width)
-    result_schema = StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(schema)])
-    return dealt.groupBy("task", *keys).applyInArrow(run_group, result_schema)
+    return _per_group(deal_to_tasks(rows, first_task + turn, width), ["task", *keys], work, schema).drop("task")
 
 
 def _with_codes(vocabulary: Vocabulary) -> DataFrame:
@@ -186,13 +193,18 @@ class BasketIndex:
 
         Candidates are shuffled to the chunks of their segment, not broadcast, so there may be any number of
         them: beyond what one task should hold they are dealt into pages, each with a copy of the bitmaps.
+        They travel in bundles of packed codes, at a byte or two per item, rather than as a row per set and chunk.
         """
         n_pages = max(1, math.ceil(n_candidates / self.limits.itemsets_per_task))
-        asked = spread_for_growth(candidates, n_candidates * self.vocabulary.most_chunks, "segment", "items").select(
-            *SEGMENT,
-            "items",
-            hash_bucket(n_pages, "items").cast("int").alias("page"),
-            F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"),
+        n_copies = n_candidates * self.vocabulary.most_chunks
+        n_bundles = n_pages * (n_copies // (n_pages * _COPIES_PER_BUNDLE) + 1)
+        dealt = candidates.select(*SEGMENT, "items", hash_bucket(n_bundles, "items").cast("int").alias("bundle"))
+        dealt = spread_for_growth(dealt, n_copies, "segment", "bundle")
+        asked = (
+            _per_group(dealt, [*SEGMENT, "bundle"], kernel.bundle, _BUNDLE)
+            .withColumn("page", F.col("bundle") % n_pages)
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
+            .drop("bundle")
         )
         bitmaps = self.bitmaps.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
         rows = bitmaps.drop("chunk_min").unionByName(asked, allowMissingColumns=True)

@@ -79,22 +79,39 @@ def mine(bitmaps: pa.Table, max_size: float, budget: float) -> Iterator[pa.Table
         keep_frequent([*prefix, names[items[first]]], items[first + 1 :], rows[first + 1 :] & rows[first])
 
 
+def bundle(candidates: pa.Table) -> Iterator[pa.Table]:
+    """Candidates as one row: their distinct item ``names``, the ``codes`` of all their items, and their ``sizes``."""
+    itemsets = candidates["items"].combine_chunks()
+    coded = itemsets.flatten().dictionary_encode("encode")
+    width = np.min_scalar_type(len(coded.dictionary))
+    codes, sizes = (part.to_numpy().astype(width).tobytes() for part in (coded.indices, itemsets.value_lengths()))
+    yield pa.table({"names": pa.array([coded.dictionary.to_pylist()], _ITEMSET), "codes": [codes], "sizes": [sizes]})
+
+
+def _joint_supports(matrix: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The support of each of the sets whose rows of the matrix are listed, one set after another, in ``members``."""
+    supports, last = np.zeros(len(sizes), np.int64), np.cumsum(sizes) - 1
+    step = math.ceil(_WORDS_PER_STEP / matrix.shape[1])
+    for start in range(0, len(sizes), step):
+        part = slice(start, start + step)
+        joint = matrix[members[last[part]]]
+        for back in range(1, sizes[part].max()):
+            joint &= matrix[members[last[part] - np.minimum(back, sizes[part] - 1)]]
+        supports[part] = _supports(joint)
+    return supports
+
+
 def count(rows: pa.Table) -> Iterator[pa.Table]:
-    """The support in the chunk of each candidate. A row is either a bitmap or a candidate's ``items``."""
+    """The support in the chunk of each candidate. A row is either a bitmap or a :func:`bundle`.
+
+    Only the first chunk reports the candidates that it does not hold.
+    """
     bitmaps = rows.select(["item", "bits"]).drop_null()
-    candidates = rows["items"].drop_null().combine_chunks()
-    supports = np.zeros(len(candidates), np.int64)
-    if len(bitmaps) and len(candidates):
-        matrix = np.pad(_matrix(bitmaps), ((0, 1), (0, 0)))
-        absent = len(bitmaps)
-        codes = pc.index_in(candidates.flatten(), bitmaps["item"].combine_chunks()).fill_null(absent).to_numpy()
-        sizes = candidates.value_lengths().to_numpy()
-        last = np.cumsum(sizes) - 1
-        step = math.ceil(_WORDS_PER_STEP / matrix.shape[1])
-        for start in range(0, len(sizes), step):
-            part = slice(start, start + step)
-            joint = matrix[codes[last[part]]]
-            for back in range(1, sizes[part].max()):
-                joint &= matrix[codes[last[part] - np.minimum(back, sizes[part] - 1)]]
-            supports[part] = _supports(joint)
-    yield pa.table({"items": candidates.cast(_ITEMSET), "support": supports})
+    matrix = np.pad(_matrix(bitmaps), ((0, 1), (0, 0))) if len(bitmaps) else np.zeros((1, 1), np.uint64)
+    for names, *packed in zip(*rows.select(["names", "codes", "sizes"]).drop_null().columns):
+        codes, sizes = (np.frombuffer(part.as_py(), np.min_scalar_type(len(names))).astype(np.int32) for part in packed)
+        row_of = pc.index_in(names.values, bitmaps["item"].combine_chunks()).fill_null(len(bitmaps)).to_numpy()
+        supports = _joint_supports(matrix, row_of[codes], sizes)
+        items = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), names.values.take(codes))
+        counted = pa.table({"items": items.cast(_ITEMSET), "support": supports})
+        yield counted.filter(supports > 0) if rows["chunk"][0].as_py() else counted

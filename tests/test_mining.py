@@ -168,3 +168,25 @@ def test_a_preview_is_close_to_the_truth_and_closed_under_subsets(spark, pairs_o
         margin = 6 * math.sqrt(support / 0.5)
         assert abs(found[items] - support) <= margin if items in found else support - margin < 50
     assert all(items[:at] + items[at + 1 :] in found for items in found if len(items) > 1 for at in range(len(items)))
+
+
+@pytest.mark.parametrize("n_names", [3, 255, 256, 70_000])
+def test_a_bundle_gives_back_its_candidates(n_names):
+    names = [f"item{n}" for n in range(n_names)]
+    candidates = [names[:300], *(names[n : n + 2] for n in range(n_names))]
+    [packed] = kernel.bundle(pa.table({"items": candidates}))
+    assert len(packed["codes"][0].as_py()) <= (1 if n_names < 256 else 4) * sum(map(len, candidates))
+    bitmaps = pa.table({"item": names[:2], "bits": [bits.to_bytes(8, "little") for bits in (0b0111, 0b1110)]})
+    rows = pa.concat_tables([packed, bitmaps], promote_options="default")
+    first, later = (next(kernel.count(rows.append_column("chunk", pa.repeat(chunk, 3)))) for chunk in (0, 1))
+    assert first.to_pydict() == {"items": candidates, "support": [0, 2] + [0] * (n_names - 1)}
+    assert later.to_pydict() == {"items": [names[:2]], "support": [2]}
+
+
+def test_candidates_may_be_dealt_into_many_bundles(pairs_of, monkeypatch):
+    def mined():
+        return frequent_itemsets(pairs_of(BASKETS), MinSupport(12), limits=METHODS["SON"]).collect()
+
+    in_one = sorted(mined())
+    monkeypatch.setattr("oresift.operators.mining.index._COPIES_PER_BUNDLE", 20)
+    assert sorted(mined()) == in_one
