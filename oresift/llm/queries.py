@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oresift.llm.collocations import mine_collocations
 from oresift.llm.corpus import read_corpus_table
 from oresift.llm.decontamination import find_leaks
 from oresift.llm.html_extraction import extract_main_text
+from oresift.llm.importance import ResamplingSettings, importance_scores
 from oresift.llm.jaccard_join import JoinSettings, near_duplicate_classes
 from oresift.llm.language_id import fit_language_model, identify_languages
 from oresift.llm.licenses import scan_licenses
 from oresift.llm.line_dedup import drop_common_lines
 from oresift.llm.packing import pack_pieces
 from oresift.llm.quality import fit_quality_model, score_quality
+from oresift.llm.quality_rules import QualityRules, judge_quality
 from oresift.llm.substring_dedup import remove_repeated_substrings
 from oresift.llm.tokenization import token_pieces, tokenizer_file
 
@@ -88,3 +93,22 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a training sequence."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark by its words, and its rank if it is among the tenth that is drawn."""
+    settings = ResamplingSettings(max_words=1, n_buckets=10_000, min_words=20, share=Fraction(10, 100), seed=2024)
+    documents, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_scores(documents, target, settings).drop("n_words")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its statistics, and whether it passes the fixed limits and is no outlier in its source."""
+    rules = QualityRules(min_words=10, max_repeat_percent=20)
+    return judge_quality(read_corpus_table(spark, data_dir, "documents"), rules).drop("n_lines", "n_marked_chars")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words that occur at least 30 times."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return mine_collocations(documents, max_words=4, min_count=30, covered_share=Fraction(80, 100), top=2000).drop("k")
