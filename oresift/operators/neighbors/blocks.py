@@ -6,8 +6,9 @@ everybody rates makes that quadratic. Two measures avoid this without losing a s
 *The most crowded item is withheld.* Only users who share two items can correlate, so they also meet on an item
 other than their most popular one. Each user's most popular item, if it is crowded, goes to a separate
 ``withheld`` list of that item, whose members meet only the item's other, *open* list and never each other. That
-rating travels with the user's other ratings as ``top_item`` and ``top_rating``, and is added once two users with
-the same top item have met elsewhere.
+rating travels with the user's other ratings in ``top_items`` and ``top_ratings``, and is added once two users with
+the same top item have met elsewhere. Given :class:`Hubs`, users withhold several items in this way, and the pairs that
+share nothing else are left to :mod:`oresift.operators.neighbors.classes`.
 
 *Lists travel, not pairs.* Users are numbered and grouped into blocks, and an item's rater list is sent, as packed
 arrays, once to each block that needs it. Pairs exist only inside the task, which at once drops those with too
@@ -42,8 +43,9 @@ _PARTY_SIZE = 128
 # The pages of a long list are dealt into up to this many lanes, so that no one task copies it to all blocks.
 _MOST_LANES = 256
 
-# The arrays of a page, and the attribute of the raters that each holds.
-_PAGE_ARRAYS = {"raters": "code", "ratings": "rating", "top_items": "top_item", "top_ratings": "top_rating"}
+# The arrays of a page that have an element per rater, and those that have one per withheld rating of a rater.
+_RATER_ARRAYS = ("raters", "ratings", "n_tops")
+_TOP_ARRAYS = ("top_items", "top_ratings")
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,26 @@ class BlockLimits:
     An item with more than ``crowded_raters`` is withheld and its list is cut into pages of that length.
     ``meetings`` is the combined length of the lists that the users of one block ask for. A user who alone asks
     for more than that, or for more than ``lists_per_user`` lists, is oversized. A row in a join is taken to cost
-    as much as ``join_cost`` meetings, and users change to joins if that saves a block's worth of work in all.
+    as much as ``join_cost`` meetings, and users change to joins if that saves a block's worth of work in all. In
+    a search for best neighbours, a user withholds up to ``hubs_per_user`` items.
     """
 
     crowded_raters: int = 1_000
     meetings: int = 4_000_000
     lists_per_user: int = 50_000
     join_cost: int = 20
+    hubs_per_user: int = 8
+
+
+@dataclass(frozen=True)
+class Hubs:
+    """The items with more than ``bar`` raters, and the ``members`` of classes: the users who rated several of them.
+
+    A member has these ratings as ``tops``, a ``class_id``, and a ``position`` in the class by id.
+    """
+
+    bar: int
+    members: DataFrame
 
 
 @dataclass(frozen=True)
@@ -86,32 +101,45 @@ class BlockLayout:
         return group_by_block(self.rows, self.n_blocks).applyInArrow(run_block, schema)
 
 
-def _number_users(ratings: DataFrame, popularity: DataFrame, crowded_raters: int, most_raters: int) -> DataFrame:
-    """Per user: a ``code``, the top item, the ``meetings`` on all other items, and a ``party``.
+def _number_users(
+    ratings: DataFrame, popularity: DataFrame, crowded_raters: int, most_raters: int, hubs: Hubs | None
+) -> DataFrame:
+    """Per user: a ``code``, the top items, the ``meetings`` on all other items, and a ``party``.
 
     A party is a small group of users who share their longest list. It stays together, so the list is sent only
-    once. The most popular item of all says nothing about who belongs together.
+    once. Hubs and the most popular item of all say nothing about who belongs together.
     """
     n_raters = F.col("n_raters")
     top = F.max(F.when(n_raters > crowded_raters, F.struct("n_raters", "item_id", "rating")))
     party = F.xxhash64("item_id", hash_bucket(ceil_div(n_raters, _PARTY_SIZE), "user_id"))
+    is_telling = n_raters <= (hubs.bar if hubs else most_raters - 1)
     users = (
         skew_join(ratings, popularity, "item_id")
         .groupBy("user_id")
         .agg(
-            top["item_id"].alias("top_item"),
-            top["rating"].alias("top_rating"),
-            (F.sum(n_raters) - F.coalesce(top["n_raters"], F.lit(0))).alias("meetings"),
+            F.array_compact(F.array(top)).alias("tops"),
+            F.sum(n_raters).alias("meetings"),
             F.count("*").alias("n_lists"),
-            F.max_by(party, F.when(n_raters < most_raters, n_raters).otherwise(0)).alias("party"),
+            F.max_by(party, F.when(is_telling, n_raters).otherwise(0)).alias("party"),
         )
     )
+    if hubs:
+        several = hubs.members.select("user_id", F.col("tops").alias("several"))
+        users = users.join(several, "user_id", "left").withColumn("tops", F.coalesce("several", "tops"))
+    users = users.select(
+        "user_id",
+        F.col("tops.item_id").alias("top_items"),
+        F.col("tops.rating").alias("top_ratings"),
+        F.aggregate("tops.n_raters", F.col("meetings"), lambda rest, spared: rest - spared).alias("meetings"),
+        "n_lists",
+        "party",
+    )
     return materialize(users.orderBy("user_id").withColumn("code", F.monotonically_increasing_id()), "users")
 
 
 def _workloads(users: DataFrame, popularity: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each user's work the open lists of their top item and of their targets, and count ``n_voters``."""
-    tops = users.select("user_id", F.col("top_item").alias("item_id")).dropna()
+    """Add to each user's work the open lists of their top items and of their targets, and count ``n_voters``."""
+    tops = users.select("user_id", F.explode("top_items").alias("item_id"))
     lengths = popularity.unionByName(tops.select("item_id", F.lit(-1).alias("n_raters")))
     lengths = lengths.groupBy("item_id").agg(F.sum("n_raters").alias("length"), F.max("n_raters").alias("n_raters"))
     further = tops.unionByName(targets.withColumn("is_target", F.lit(True)), allowMissingColumns=True)
@@ -127,18 +155,20 @@ def _workloads(users: DataFrame, popularity: DataFrame, targets: DataFrame) -> D
 
 def _pages(ratings: DataFrame, users: DataFrame, long_lists: DataFrame) -> DataFrame:
     """The rater lists, page by page, as one array per attribute of the raters."""
-    entries = F.collect_list(F.struct(*_PAGE_ARRAYS.values()))
+    attributes = F.col("code"), F.col("rating"), F.size("top_items")
+    entries = F.collect_list(F.struct(*(one.alias(name) for one, name in zip(attributes, _RATER_ARRAYS)), *_TOP_ARRAYS))
+    arrays = {name: entries[name] for name in _RATER_ARRAYS} | {name: F.flatten(entries[name]) for name in _TOP_ARRAYS}
     page = F.coalesce(hash_bucket(F.col("n_pages"), "code"), F.lit(0))
     return (
         skew_join(skew_join(ratings, users, "user_id"), long_lists, "item_id", "left")
         .groupBy("item_id", _is_withheld().alias("withheld"), page.alias("page"))
-        .agg(*(entries[attribute].alias(name) for name, attribute in _PAGE_ARRAYS.items()))
-        .select("item_id", "withheld", (F.col("page") % _MOST_LANES).alias("lane"), *_PAGE_ARRAYS)
+        .agg(*(array.alias(name) for name, array in arrays.items()))
+        .select("item_id", "withheld", (F.col("page") % _MOST_LANES).alias("lane"), *arrays)
     )
 
 
 def _is_withheld() -> Column:
-    return F.col("item_id").eqNullSafe(F.col("top_item"))
+    return F.array_contains("top_items", F.col("item_id"))
 
 
 def _needed_lanes(ratings: DataFrame, targets: DataFrame, members: DataFrame, long_lists: DataFrame) -> DataFrame:
@@ -157,7 +187,11 @@ def _needed_lanes(ratings: DataFrame, targets: DataFrame, members: DataFrame, lo
 
 
 def lay_out_blocks(
-    ratings: DataFrame, limits: BlockLimits, wanted: DataFrame | None = None, targets: DataFrame | None = None
+    ratings: DataFrame,
+    limits: BlockLimits,
+    wanted: DataFrame | None = None,
+    targets: DataFrame | None = None,
+    hubs: Hubs | None = None,
 ) -> BlockLayout:
     """Group the ``wanted`` users, or else all, into blocks, with the lists of their rated items and ``targets``."""
     lookups = F.coalesce("n_voters", F.lit(0)) * F.col("n_lists") * float(limits.join_cost)
@@ -167,7 +201,7 @@ def lay_out_blocks(
     popularity, busiest = materialize_measured(
         ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")), "popularity", n_raters=F.max(n_raters)
     )
-    users = _number_users(ratings, popularity, limits.crowded_raters, busiest["n_raters"] or 0)
+    users = _number_users(ratings, popularity, limits.crowded_raters, busiest["n_raters"] or 0, hubs)
 
     workloads = _workloads(users, popularity, targets)
     if wanted is not None:
@@ -191,10 +225,10 @@ def lay_out_blocks(
     long_lists = popularity.where(n_raters > limits.crowded_raters).select("item_id", n_pages)
     needed = _needed_lanes(ratings, targets, members, long_lists)
     pages = skew_join(_pages(ratings, users, long_lists), needed, ["item_id", "withheld", "lane"]).drop("lane")
-    named = members.select("block", "user_id", "code")
-    named = named.unionByName(skew_join(targets, named, "user_id"), allowMissingColumns=True)
+    named = members.select("block", "user_id", "code", *_TOP_ARRAYS)
     # Empty rather than null arrays: Spark converts a long run of null arrays to Arrow in quadratic time.
-    named = named.withColumns({name: F.array() for name in _PAGE_ARRAYS})
+    asking = skew_join(targets, named, "user_id").withColumns(dict.fromkeys(_TOP_ARRAYS, F.array()))
+    named = named.unionByName(asking, allowMissingColumns=True).withColumns(dict.fromkeys(_RATER_ARRAYS, F.array()))
     return BlockLayout(
         pages.unionByName(named, allowMissingColumns=True),
         n_blocks,

@@ -40,6 +40,11 @@ def _meetings(requests: Columns) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lengths)), lengths), np.arange(lengths.sum()) + np.repeat(shift, lengths)
 
 
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """The place of each element, from 0, within consecutive parts of these lengths."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each run of equal non-negative values."""
     starts = np.flatnonzero(np.diff(ordered, prepend=-1))
@@ -70,17 +75,22 @@ class Block:
     def __init__(self, rows: pa.Table, min_common: int, skip_zeros: bool):
         self.min_common, self.skip_zeros = min_common, skip_zeros
         pages = rows.filter(rows["code"].is_null()).sort_by([("item_id", "ascending"), ("withheld", "ascending")])
-        named = rows.select(["code", "user_id", "item_id"]).filter(rows["code"].is_valid())
+        named = rows.filter(rows["code"].is_valid())
+        tops = pa.concat_tables([pages, named])
 
         self.codes, (self.rater, member) = _encode(pc.list_flatten(pages["raters"]), named["code"])
         self.item_ids, (page_item, top_item, target_item) = _encode(
-            pages["item_id"], pc.list_flatten(pages["top_items"]), named["item_id"]
+            pages["item_id"], pc.list_flatten(tops["top_items"]), named["item_id"]
         )
         self.user_ids = named["user_id"].take(pc.index_in(self.codes, named["code"])).combine_chunks()
         self.rating = pc.list_flatten(pages["ratings"]).to_numpy()
-        self.top_item, self.top_rating = np.full(len(self.codes), -1), np.zeros(len(self.codes))
-        self.top_item[self.rater] = top_item
-        self.top_rating[self.rater] = pc.list_flatten(pages["top_ratings"]).to_numpy()
+
+        # A row for each user with the withheld items, filled up with -1, and one with their ratings.
+        n_tops = np.append(pc.list_flatten(pages["n_tops"]), pc.list_value_length(named["top_items"])).astype(np.int64)
+        slots = np.repeat(np.append(self.rater, member), n_tops), _places(n_tops)
+        shape = len(self.codes), n_tops.max(initial=0)
+        self.top_item, self.top_rating = np.full(shape, -1), np.zeros(shape)
+        self.top_item[slots], self.top_rating[slots] = top_item, pc.list_flatten(tops["top_ratings"]).to_numpy()
 
         # List 2i is the open list of item i and list 2i + 1 its withheld one, which follows it directly.
         page_length = pc.list_value_length(pages["raters"]).to_numpy()
@@ -89,11 +99,11 @@ class Block:
 
         is_member = self.user_ids.is_valid().to_numpy(zero_copy_only=False)
         own = np.flatnonzero(is_member[self.rater] & (entry_list % 2 == 0))
-        topped = np.flatnonzero(is_member & (self.top_item >= 0))
+        topped = np.nonzero(is_member[:, None] & (self.top_item >= 0))
         self.rated = self._requests(
-            np.append(self.rater[own], topped),
+            np.append(self.rater[own], topped[0]),
             np.append(entry_list[own] // 2, self.top_item[topped]),
-            n_lists=np.repeat([2, 1], [len(own), len(topped)]),
+            n_lists=np.repeat([2, 1], [len(own), len(topped[0])]),
             rating=np.append(self.rating[own], self.top_rating[topped]),
         )
         self.targets = self._requests(member[target_item >= 0], target_item[target_item >= 0], n_lists=1)
@@ -109,14 +119,13 @@ class Block:
             pairs["weight"] = np.trunc(scaled + np.copysign(0.5, scaled)) / 10**decimals
             if best is not None:
                 order = np.lexsort([*(-pairs[name] for name in reversed(best_by)), pairs["user_id"]])
-                place = np.arange(len(order)) - np.repeat(*_runs(pairs["user_id"]))
-                pairs = _take(pairs, order[place < best])
+                pairs = _take(pairs, order[_places(_runs(pairs["user_id"])[1]) < best])
             yield self._decode(pairs)
 
     def votes(self) -> Iterator[pa.RecordBatch]:
         """For each target, the ratings that the member's neighbours gave the item, with their similarity.
 
-        Such a rating is either listed in the item's open list or carried by the neighbour as their top rating.
+        Such a rating is either listed in the item's open list or carried by the neighbour as a top rating.
         """
         n_users, n_items = len(self.codes), len(self.item_ids)
         for rated, targets in self._steps():
@@ -128,14 +137,13 @@ class Block:
             pair = np.searchsorted(known, sought)
             listed = np.append(known, -1)[pair] == sought
 
-            top_item = self.top_item[neighbor]
-            wanted = targets["user"] * n_items + targets["item"]
-            carried = np.flatnonzero(top_item >= 0)
-            carried = carried[np.isin(user[carried] * n_items + top_item[carried], wanted)]
+            carrier, slot = np.nonzero(self.top_item[neighbor] >= 0)
+            top_item, top_rating = self.top_item[neighbor[carrier], slot], self.top_rating[neighbor[carrier], slot]
+            carried = np.isin(user[carrier] * n_items + top_item, targets["user"] * n_items + targets["item"])
 
-            votes = _take(pairs, np.append(pair[listed], carried))
+            votes = _take(pairs, np.append(pair[listed], carrier[carried]))
             votes["item_id"] = np.append(targets["item"][target[listed]], top_item[carried])
-            votes["rating"] = np.append(self.rating[entry[listed]], self.top_rating[neighbor[carried]])
+            votes["rating"] = np.append(self.rating[entry[listed]], top_rating[carried])
             yield self._decode(votes)
 
     def _requests(self, user: np.ndarray, item: np.ndarray, n_lists: np.ndarray | int, **more: np.ndarray) -> Columns:
@@ -164,16 +172,22 @@ class Block:
         starts, n_met = _runs(key[order])
         user, neighbor = rated["user"][request[order[starts]]], self.rater[entry[order[starts]]]
 
-        same_top = (self.top_item[user] >= 0) & (self.top_item[user] == self.top_item[neighbor])
+        own_tops, other_tops = self.top_item[user, :, None], self.top_item[neighbor, None, :]
+        topped, own_slot, other_slot = np.nonzero((own_tops >= 0) & (own_tops == other_tops))
+        tops = {
+            "pair": topped,
+            "x": self.top_rating[user[topped], own_slot],
+            "y": self.top_rating[neighbor[topped], other_slot],
+        }
         if self.skip_zeros:
-            same_top &= self.top_rating[user if mirrored else neighbor] != 0
-        enough = n_met + same_top >= self.min_common
-        met = order[np.repeat(enough, n_met)]
-        user, neighbor, topped = user[enough], neighbor[enough], np.flatnonzero(same_top[enough])
-
-        pair = np.append(np.repeat(np.arange(len(user)), n_met[enough]), topped)
-        x = np.append(rated["rating"][request[met]], self.top_rating[user[topped]])
-        y = np.append(self.rating[entry[met]], self.top_rating[neighbor[topped]])
+            tops = _take(tops, tops["x" if mirrored else "y"] != 0)
+        enough = n_met + np.bincount(tops["pair"], minlength=len(user)) >= self.min_common
+        met, tops = order[np.repeat(enough, n_met)], _take(tops, enough[tops["pair"]])
+        user, neighbor = user[enough], neighbor[enough]
+
+        pair = np.append(np.repeat(np.arange(len(user)), n_met[enough]), np.cumsum(enough)[tops["pair"]] - 1)
+        x = np.append(rated["rating"][request[met]], tops["x"])
+        y = np.append(self.rating[entry[met]], tops["y"])
         return {"user_id": user, "neighbor_code": neighbor, **_correlate(pair, *((y, x) if mirrored else (x, y)))}
 
     def _decode(self, columns: Columns) -> pa.RecordBatch:

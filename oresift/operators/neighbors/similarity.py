@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oresift.functions.numbers import clamp
 from oresift.operators.neighbors.blocks import BlockLayout, BlockLimits, lay_out_blocks
+from oresift.operators.neighbors.classes import Ranking, add_leaders, class_ratings, find_hubs
 from oresift.operators.neighbors.kernel import NOISE
 from oresift.operators.partitioning import fan_out_join
 from oresift.operators.ratings import DECIMALS, PAIR
@@ -88,13 +90,13 @@ class Neighborhoods:
         incoming = skew_join(nearby._laid_out(layout, _MIN_COMMON, mirrored=True), users, "user_id", "left_anti")
         return nearby._laid_out(layout, _MIN_COMMON).unionByName(incoming)
 
-    def most_similar(self, k: int) -> DataFrame:
-        """Each user's ``k`` best positive weights; ties go to more common items, then to the first id."""
-        return self._best(["weight", "n_common"], k).where(F.col("weight") > 0)
+    def most_similar(self, k: int, users: DataFrame | None = None) -> DataFrame:
+        """The ``k`` best positive weights of all or some users; ties go to more common items, then to the first id."""
+        return self._best(Ranking(("weight", "n_common"), k), users)
 
     def most_overlapping(self) -> DataFrame:
         """Each user's neighbour with the most common items; ties go to the first id."""
-        return self._best(["n_common"], 1)
+        return self._best(Ranking(("n_common",), 1))
 
     def votes(self, targets: DataFrame) -> DataFrame:
         """One row per distinct target pair and rater of its item who shares two items or more with its user.
@@ -147,9 +149,24 @@ class Neighborhoods:
     def _counted(self, corated: DataFrame) -> DataFrame:
         return corated.where(F.col("neighbor_rating") != 0) if self.skip_zeros else corated
 
-    def _best(self, by: Sequence[str], k: int) -> DataFrame:
-        shortlist = self._laid_out(lay_out_blocks(self.ratings, self.limits), _MIN_COMMON, by, k)
-        return top_k(shortlist, ["user_id"], [*map(F.desc, by), "neighbor_id"], k)
+    def _best(self, ranking: Ranking, users: DataFrame | None = None) -> DataFrame:
+        hubs = find_hubs(self.ratings, self.limits, ranking)
+        layout = lay_out_blocks(self.ratings, self.limits, users, hubs=hubs)
+        best = ranking.best(self._laid_out(layout, _MIN_COMMON, ranking.measures, ranking.k))
+        if hubs is None:
+            return best
+        seekers = hubs.members if users is None else hubs.members.join(users, "user_id", "left_semi")
+        if layout.oversized is not None:
+            seekers = seekers.join(layout.oversized, "user_id", "left_anti")
+        classes = replace(self, ratings=materialize(class_ratings(hubs), "class-ratings"))
+        return add_leaders(best, seekers, hubs, ranking, partial(classes._with_own, ranking.measures), self.corated)
+
+    def _with_own(self, best_by: Sequence[str], users: DataFrame, best: int) -> DataFrame:
+        """At least the ``best`` similarities of some users to others, and that of each to themselves."""
+        cells = self.ratings.join(users, "user_id", "left_semi").select("user_id", "user_id", "rating", "rating")
+        own = correlate(self._counted(cells.toDF(*USER_PAIR, "user_rating", "neighbor_rating")))
+        others = self._laid_out(lay_out_blocks(self.ratings, self.limits, users), _MIN_COMMON, best_by, best)
+        return others.unionByName(own.withColumn("weight", F.round("weight", DECIMALS)))
 
     def _laid_out(
         self,

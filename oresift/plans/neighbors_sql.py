@@ -23,6 +23,15 @@ ranked AS (
     FROM alike WHERE a <> b AND weight > 0
 )"""
 
+
+def top_similar_users_of(table: str, definitions: str) -> str:
+    """Each user's ten most similar users in a table of ratings, given the common table expressions that define it."""
+    return f"""
+WITH {definitions}, {_similar("alike", table, "user_id", "item_id", "y.rating <> 0")}, {_RANKED}
+SELECT a AS user_id, place, b AS neighbor_id, n_common, weight FROM ranked WHERE place <= 10
+"""
+
+
 _VOTES = f"""{RATINGS}, {_SIMILAR_USERS},
 votes AS (
     SELECT targets.*, alike.*, train.rating - neighbor_mean AS deviation
@@ -63,10 +72,7 @@ WITH {RATINGS}, {_SIMILAR_USERS}
 SELECT a AS user_id, b AS neighbor_id, n_common, neighbor_mean, weight FROM alike WHERE a <> b
 """
 
-TOP_SIMILAR_USERS = f"""
-WITH {RATINGS}, {_SIMILAR_USERS}, {_RANKED}
-SELECT a AS user_id, place, b AS neighbor_id, n_common, weight FROM ranked WHERE place <= 10
-"""
+TOP_SIMILAR_USERS = top_similar_users_of("train", RATINGS)
 
 TOP_SIMILAR_ITEMS = f"""
 WITH {RATINGS}, {_SIMILAR_ITEMS}, {_RANKED}
