@@ -54,6 +54,11 @@ def _run_neighbors(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*run.report, sep="\n")
 
 
+def _run_dense_core(spark: SparkSession, options: argparse.Namespace) -> None:
+    ratings.cut_out_dense_core(spark, options.input, options.output, options.min_items, options.min_raters)
+    _announce(spark, options.output)
+
+
 def _run_itemsets(spark: SparkSession, options: argparse.Namespace) -> None:
     itemsets.report_frequent_itemsets(
         spark, options.input, options.support, options.output, single_file=options.single_file
@@ -97,6 +102,13 @@ def _parser() -> argparse.ArgumentParser:
         kind = int if default is None else type(default)
         als.add_argument(f"--{name}", type=kind, default=default, help=f"default: {default}")
 
+    command = commands.add_parser("dense-core", help=_summary(ratings.cut_out_dense_core))
+    command.add_argument("input", help="user,item,rating lines")
+    command.add_argument("output", help="folder in which the rating files are published")
+    command.add_argument("--min-items", type=int, default=10, help="least number of items per user; default: 10")
+    command.add_argument("--min-raters", type=int, default=10, help="least number of users per item; default: 10")
+    command.set_defaults(run=_run_dense_core)
+
     command = commands.add_parser("itemsets", help="Write the report of all frequent itemsets.")
     command.add_argument("input", help="basket_id,item lines")
     command.add_argument("support", type=float, help="least number of baskets that must hold a set")

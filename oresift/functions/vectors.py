@@ -1,17 +1,25 @@
-"""Arithmetic on short arrays of a known length, unrolled so that it stays in generated code."""
+"""Arithmetic on arrays of a known length. Short ones are unrolled, so that they stay in generated code."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LONGEST_UNROLLED = 16
+
+
+def _sum_of(term: str, left: str, right: str, length: int) -> Column:
+    """The sum of a term in ``{0}`` and ``{1}`` over the elements of two array columns, from first to last."""
+    if length <= _LONGEST_UNROLLED:
+        return F.expr(" + ".join(term.format(f"{left}[{at}]", f"{right}[{at}]") for at in range(length)))
+    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> {term.format('x', 'y')}), 0D, (sum, z) -> sum + z)")
+
 
 def dot(left: str, right: str, length: int) -> Column:
     """Dot product of two array columns."""
-    return F.expr(" + ".join(f"{left}[{at}] * {right}[{at}]" for at in range(length)))
+    return _sum_of("{0} * {1}", left, right, length)
 
 
 def distance(left: str, right: str, length: int) -> Column:
     """Euclidean distance between two array columns."""
-    gaps = [f"({left}[{at}] - {right}[{at}])" for at in range(length)]
-    return F.sqrt(F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)))
+    return F.sqrt(_sum_of("({0} - {1}) * ({0} - {1})", left, right, length))

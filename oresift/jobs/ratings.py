@@ -1,4 +1,4 @@
-"""Rating prediction from ``user,item,rating`` files to a sorted export, with its evaluation."""
+"""Jobs on ``user,item,rating`` files: prediction to a sorted export, with its evaluation, and cutting out the core."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oresift.operators.evaluation import ERROR_RANGES, evaluate
 from oresift.operators.factors.model import AlsSettings
 from oresift.operators.factors.training import train
+from oresift.operators.graph.core import dense_core
 from oresift.operators.neighbors.prediction import predict
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.ratings import distinct_pairs, latest_ratings, usable
@@ -69,3 +70,18 @@ def predict_with_neighbors(
     )
     predictions = predict(Neighborhoods(ratings), targets)
     return _export_and_score(predictions, held_out, output_path, rating_files.NEIGHBOR_HEADER)
+
+
+def export_dense_core(rows: DataFrame, output_path: str, min_items: int = 10, min_raters: int = 10) -> DataFrame:
+    """Publish the dense core of each pair's latest usable rating as rating files, and return it with its counts."""
+    core = dense_core(materialize(latest_ratings(usable(rows)), "ratings"), min_items, min_raters)
+    core = materialize(core, "core")
+    rating_files.write_ratings(core, output_path)
+    return core
+
+
+def cut_out_dense_core(
+    spark: SparkSession, train_path: str, output_path: str, min_items: int = 10, min_raters: int = 10
+) -> DataFrame:
+    """Write the largest part of the ratings in which every user and item has enough of them."""
+    return export_dense_core(rating_files.read_ratings_drop_header(spark, train_path), output_path, min_items, min_raters)

@@ -65,6 +65,13 @@ class FactorModel:
         store.commit(*factors, *changes, settings=asdict(self.settings), **notes)
         return FactorModel.load(store)
 
+    def by_kind(self) -> dict[str, DataFrame]:
+        """Both sides with the same columns: ``kind`` (``user`` or ``item``), ``id``, ``n_ratings`` and ``factors``."""
+        return {
+            kind: side.select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), "n_ratings", "factors")
+            for kind, side in (("user", self.users), ("item", self.items))
+        }
+
     def with_factors(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_factors`` and ``item_factors`` to rows with a ``user_id`` and an ``item_id``."""
         users = self.users.select("user_id", F.col("factors").alias("user_factors"))

@@ -1,161 +1,50 @@
-"""Alternating least squares as joins and sums.
+"""Alternating least squares on the blocks of the rating graph, at any rank.
 
 MLlib can neither start from given factors nor split the ratings of one id over several tasks, and its result
 depends on the number of blocks. Here the start depends on the seed and the ids alone, and the normal equations of an
-id are plain sums over its ratings, so they aggregate partially and come out the same on any cluster.
+id are plain sums over its ratings, so they can be formed in parts and come out the same on any cluster.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oresift.functions.numbers import ceil_div, hash_bucket
+from oresift.functions.numbers import hash_bucket
+from oresift.operators.factors import least_squares
 from oresift.operators.factors.model import AlsSettings, FactorModel
-from oresift.operators.ratings import PAIR
+from oresift.operators.graph.blocks import OTHER_SIDE, RatingGraph
 from oresift.operators.relational import skew_join
-from oresift.runtime import scratch_folder, scratch_path, task_slots, write_table
-
-_OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
+from oresift.runtime import materialize
 
-_SMALLEST_BLOCK, _LARGEST_BLOCK = 25_000, 4_000_000
-_ITERATIONS_PER_JOB = 5
-# The layout is known, so a job of many half-steps is planned once and nothing in it is dealt anew or broadcast.
-_FIXED_PLANS = {
-    "spark.sql.adaptive.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.constraintPropagation.enabled": False,
-    # All half-steps share their generated code, and their long plan is not spelled out for listeners.
-    "spark.sql.codegen.useIdInClassName": False,
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.maxPlanStringLength": 10_000,
-}
+# The kernel is sent along with the tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(least_squares)
 
 
-def _normal_equations(rows: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
-    """Per id, the matrix ``[sum(y y') + penalty * I | sum(rating * y)]`` as columns ``m_<row>_<column>``.
+def starting_users(users: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Add pseudo-random positive ``factors`` that depend on the seed and the ``user_id`` alone."""
+    steps, axes = 2**20, F.sequence(F.lit(0), F.lit(settings.rank - 1))
+    draws = F.transform(axes, lambda at: (hash_bucket(steps, F.lit(settings.seed), at, "user_id") + 1) / steps)
+    return users.withColumn("factors", draws)
 
-    If the rows have a column ``times``, each stands for that many ratings with that mean.
-    """
-    terms = [*(f"factors[{at}]" for at in range(settings.rank)), "rating"]
-    times = "times" if "times" in rows.columns else "1L"
-    ridge = f" + {settings.regularization!r}D * sum({times})"
-    cells = [
-        F.expr(f"sum({times} * {terms[row]} * {term}){ridge if row == column else ''} AS m_{row}_{column}")
-        for row in range(settings.rank)
-        for column, term in enumerate(terms)
-    ]
-    return rows.groupBy(key).agg(F.expr(f"sum({times}) AS n_ratings"), *cells)
 
+def _alternate(graph: RatingGraph, key: str, factors: DataFrame, settings: AlsSettings, n_steps: int) -> DataFrame:
+    """The factors of the side that is solved last in so many half-steps from those of the side ``key``."""
+    rules = [least_squares.LeastSquares(settings.rank, settings.regularization)] * n_steps
+    return graph.run(key, factors.withColumnRenamed("factors", "values"), rules).withColumnRenamed("values", "factors")
 
-def _eliminate(pivot: int, rank: int) -> list[str]:
-    """One step of Gauss-Jordan elimination. The matrix is positive definite, so no rows need to be swapped."""
-    cells = []
-    for column in range(pivot + 1, rank + 1):
-        scaled = f"m_{pivot}_{column} / m_{pivot}_{pivot}"
-        for row in range(rank):
-            value = scaled if row == pivot else f"m_{row}_{column} - m_{row}_{pivot} * {scaled}"
-            cells.append(f"{value} AS m_{row}_{column}")
-    return cells
 
-
-def _solve(rated: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
-    """The best factors of each id, from its ratings beside the ``factors`` of the other side."""
-    system = _normal_equations(rated, key, settings)
-    for pivot in range(settings.rank):
-        system = system.selectExpr(key, "n_ratings", *_eliminate(pivot, settings.rank))
-    solution = ", ".join(f"m_{row}_{settings.rank}" for row in range(settings.rank))
-    return system.selectExpr(key, "n_ratings", f"array({solution}) AS factors")
+def iterate(graph: RatingGraph, settings: AlsSettings, iterations: int, users: DataFrame | None = None) -> FactorModel:
+    """The model after some iterations, each solving items and then users, from the start or from these users."""
+    users = starting_users(graph.ids("user_id"), settings) if users is None else users
+    items = _alternate(graph, "user_id", users, settings, 2 * iterations - 1)
+    return FactorModel(_alternate(graph, "item_id", items, settings, 1), items, settings)
 
 
 def solve_side(rows: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best factors of each ``user_id`` or ``item_id``, given the ``fixed`` factors of the other side."""
-    other = _OTHER_SIDE[key]
-    return _solve(skew_join(rows, fixed.select(other, "factors"), other), key, settings)
-
-
-def starting_users(rows: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Pseudo-random positive factors that depend on the seed and the user's id alone."""
-    steps = 2**20
-    draws = [
-        (hash_bucket(steps, F.lit(settings.seed), F.lit(at), "user_id") + 1) / steps for at in range(settings.rank)
-    ]
-    return rows.select("user_id").distinct().withColumn("factors", F.array(*draws))
-
-
-class RatingBlocks:
-    """Rated rows laid out once by user and once by item, so that iterations move only sums and factors.
-
-    Both layouts are cached, and rebuilt from a written table if an executor is lost. They live in a session of
-    their own, whose shuffles have one partition per block. An id with more than ``block_ratings`` ratings is
-    dealt into lanes, each of which gets a copy of its factors. Use this as a context manager.
-    """
-
-    def __init__(self, rows: DataFrame, n_blocks: int | None = None, block_ratings: int = _LARGEST_BLOCK):
-        self._spark, self._session = rows.sparkSession, rows.sparkSession.newSession()
-        self._folder = scratch_folder(self._spark)
-        cells = rows.groupBy(*PAIR).agg(F.count("*").alias("times"), F.avg("rating").alias("rating"))
-        measured = Observation()
-        cells = self._adopt(cells.observe(measured, F.count("*").alias("n")))
-        n_cells = measured.get["n"]
-        worthwhile = min(task_slots(self._spark), n_cells // _SMALLEST_BLOCK)
-        n_blocks = n_blocks or max(1, worthwhile, math.ceil(n_cells / block_ratings))
-        for name, value in {**_FIXED_PLANS, "spark.sql.shuffle.partitions": n_blocks}.items():
-            self._session.conf.set(name, value)
-
-        self._ratings: dict[str, DataFrame] = {}
-        self._lanes: dict[str, DataFrame] = {}
-        for key in PAIR:
-            dealt, keys = cells, [key]
-            if n_cells > block_ratings:
-                counts = cells.groupBy(key).agg(ceil_div(F.count("*"), block_ratings).alias("n_lanes"))
-                busy = self._adopt(counts.where(F.col("n_lanes") > 1))
-                if not busy.isEmpty():
-                    # There is less than one busy id for every ``block_ratings`` rows.
-                    self._lanes[key], keys = F.broadcast(busy), [key, "lane"]
-                    lane = hash_bucket(F.coalesce("n_lanes", F.lit(1)), _OTHER_SIDE[key])
-                    dealt = cells.join(self._lanes[key], key, "left").withColumn("lane", lane).drop("n_lanes")
-            self._ratings[key] = dealt.repartition(n_blocks, *keys).sortWithinPartitions(_OTHER_SIDE[key]).persist()
-
-    def __enter__(self) -> RatingBlocks:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        for ratings in self._ratings.values():
-            ratings.unpersist()
-        self._folder.discard()
-
-    def _adopt(self, rows: DataFrame) -> DataFrame:
-        """Write rows of either session to a table that lasts as long as the blocks, and read it in theirs."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._session.read.schema(rows.schema).parquet(path)
-
-    def start(self, settings: AlsSettings) -> DataFrame:
-        """The user factors before the first iteration."""
-        return starting_users(self._ratings["user_id"], settings)
-
-    def half_step(self, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-        """:func:`solve_side` without moving a rating. The sums arrive in the block that needs them next."""
-        other = _OTHER_SIDE[key]
-        fixed, keys = fixed.select(other, "factors"), [other]
-        if other in self._lanes:
-            lanes = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("n_lanes", F.lit(1)) - 1))
-            fixed, keys = fixed.join(self._lanes[other], other, "left").withColumn("lane", lanes), [other, "lane"]
-        return _solve(self._ratings[other].join(fixed.hint("shuffle_hash"), keys), key, settings)
-
-    def iterate(self, settings: AlsSettings, iterations: int, users: DataFrame | None = None) -> FactorModel:
-        """The model after some iterations, each solving items and then users, from the start or from these users."""
-        users = self.start(settings) if users is None else self._adopt(users)
-        for iteration in range(1, iterations):
-            users = self.half_step("user_id", self.half_step("item_id", users, settings), settings)
-            if iteration % _ITERATIONS_PER_JOB == 0:
-                users = self._adopt(users)
-        paths = [scratch_path(self._spark, f"{side}-factors") for side in ("user", "item")]
-        items = write_table(self.half_step("item_id", users, settings), paths[1])
-        users = write_table(self.half_step("user_id", items, settings), paths[0])
-        sides = (self._spark.read.schema(side.schema).parquet(path) for side, path in zip((users, items), paths))
-        return FactorModel(*sides, settings)
+    """The best factors of each ``user_id`` or ``item_id``, from its ratings of ids that have ``fixed`` factors."""
+    other = OTHER_SIDE[key]
+    fixed = materialize(fixed.join(rows.select(other).distinct(), other, "left_semi"), "fixed-factors")
+    with RatingGraph(skew_join(rows, fixed, other, "left_semi"), settings.rank) as graph:
+        return _alternate(graph, other, fixed, settings, 1)

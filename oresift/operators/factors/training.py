@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from oresift.operators import dictionary
 from oresift.operators.evaluation import error_measures
 from oresift.operators.factors.model import AlsSettings, FactorModel
-from oresift.operators.factors.solver import RatingBlocks
+from oresift.operators.factors.solver import iterate
+from oresift.operators.graph.blocks import RatingGraph
 from oresift.operators.ratings import PAIR
 from oresift.runtime import ensure_checkpoint_dir, materialize, run_concurrently
 from oresift.sources.store import Merge, Store, Table
@@ -56,8 +57,8 @@ def train(rows: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel
     """Train one model on usable rated rows, repeats included: explicit ratings, no biases, users solved last."""
     if settings.solver == "mllib":
         return _train_with_mllib(rows, settings)
-    with RatingBlocks(rows, settings.blocks) as ratings:
-        return ratings.iterate(settings, settings.iterations)
+    with RatingGraph(rows, settings.rank, settings.blocks) as graph:
+        return iterate(graph, settings, settings.iterations)
 
 
 @dataclass(frozen=True)
@@ -85,12 +86,12 @@ def search_settings(rows: DataFrame, held_out: DataFrame, grid: Sequence[AlsSett
         for name, wanted in (("train", False), ("test", True))
     ]
 
-    def run_trial(ratings: RatingBlocks, settings: AlsSettings) -> Trial:
-        model = ratings.iterate(settings, settings.iterations) if settings.blocks is None else train(rows, settings)
+    def run_trial(graph: RatingGraph, settings: AlsSettings) -> Trial:
+        model = iterate(graph, settings, settings.iterations) if settings.blocks is None else train(rows, settings)
         [errors] = model.predict(labelled).agg(*measures).collect()
         return Trial(model, errors.test.n_scored, errors.train.rmse, errors.test.rmse)
 
-    with RatingBlocks(rows) as shared:
+    with RatingGraph(rows, max(settings.rank for settings in grid)) as shared:
         trials = run_concurrently(rows.sparkSession, *(functools.partial(run_trial, shared, one) for one in grid))
     return sorted(trials, key=Trial.sort_key)
 
@@ -110,9 +111,9 @@ def train_with_progress(
     remaining = sorted(milestone for milestone in set(milestones) if milestone > done)
     if remaining:
         users = FactorModel.load(store).users if done else None
-        with RatingBlocks(rows, settings.blocks) as ratings:
+        with RatingGraph(rows, settings.rank, settings.blocks) as graph:
             for start, milestone in itertools.pairwise([done, *remaining]):
-                model = ratings.iterate(settings, milestone - start, users)
+                model = iterate(graph, settings, milestone - start, users)
                 loss = model.loss(rows).withColumn("iteration", F.lit(milestone))
                 users = model.save(store, Merge(TRAINING_CURVE, loss), iteration=milestone).users
     return store.read(TRAINING_CURVE)

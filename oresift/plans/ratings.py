@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oresift.jobs.ratings import export_dense_core
 from oresift.maintenance.ratings import ID_CODES, extend_id_codes
 from oresift.operators import dictionary, evaluation, ratings
 from oresift.operators.relational import union_all
@@ -24,6 +25,14 @@ def item_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return inputs.write_output(ratings.item_index(inputs.training_ratings(spark, data_dir)), output_dir)
 
 
+def ratings_dense_core(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_items: int = 10, min_raters: int = 10
+) -> DataFrame:
+    """Write, as rating files, the largest part of the ratings in which every user and item has enough of them."""
+    rows = read_table(spark, data_dir, "ratings_train")
+    return export_dense_core(rows, inputs.output_path(spark, output_dir), min_items, min_raters)
+
+
 def cold_start_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test pair, whether training knows its user, its item and the pair itself."""
     known = ratings.distinct_pairs(inputs.training_rows(spark, data_dir))

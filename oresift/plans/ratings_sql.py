@@ -14,6 +14,21 @@ WITH {RATINGS}
 SELECT item_id, user_id, rating, n_raters, item_mean AS mean_rating FROM train JOIN items USING (item_id)
 """
 
+RATINGS_DENSE_CORE = f"""
+WITH RECURSIVE {RATINGS},
+peeled AS (
+    SELECT user_id, item_id, rating, 10::BIGINT AS n_items, 10::BIGINT AS n_raters, false AS is_core FROM train
+    UNION ALL
+    SELECT *, bool_and(least(by_user, by_item) >= 10) OVER ()
+    FROM (
+        SELECT user_id, item_id, rating,
+               count(*) OVER (PARTITION BY user_id) AS by_user, count(*) OVER (PARTITION BY item_id) AS by_item
+        FROM peeled WHERE NOT is_core AND least(n_items, n_raters) >= 10
+    )
+)
+SELECT * EXCLUDE (is_core) FROM peeled WHERE is_core
+"""
+
 COLD_START_STATUS = f"""
 WITH {RATINGS}
 SELECT user_id, item_id,

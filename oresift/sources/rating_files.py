@@ -16,6 +16,8 @@ from oresift.sources.lines import first_lines, number_across_files, read_lines,
 NEIGHBOR_HEADER = "UserID,MovieId,Pred_rating"
 FACTOR_HEADER = "userID,movieID,rating"
 
+RATING_HEADER = "user_id,item_id,rating"
+
 
 def _with_typed_fields(lines: DataFrame, number: str) -> DataFrame:
     user, item, text = leading_fields(F.col("line_text"), 3)
@@ -83,6 +85,13 @@ def write_predictions(predictions: DataFrame, path: str, header: str) -> None:
         write_lines(predictions.withColumn("line_text", line), folder, header, ["user_id", "item_id"])
 
 
+def write_ratings(ratings: DataFrame, path: str) -> None:
+    """Replace the rating files at ``path``. Each has a header, so both recommenders can learn from them."""
+    line = F.concat_ws(",", "user_id", "item_id", F.col("rating").cast("string"))
+    with new_edition(ratings.sparkSession, path) as folder:
+        write_lines(ratings.withColumn("line_text", line), folder, RATING_HEADER)
+
+
 def read_predictions(spark: SparkSession, path: str, header: str) -> DataFrame:
     """The rows of an export."""
     lines = spark.read.text(current_edition(spark, path)).toDF("line_text")

@@ -13,6 +13,7 @@ from oresift.operators.factors import solver, training
 from oresift.operators.factors.model import ITEM_FACTORS, USER_FACTORS, AlsSettings, FactorModel
 from oresift.operators.factors.nearest import nearest_items
 from oresift.operators.factors.retrieval import recommend
+from oresift.operators.graph.blocks import RatingGraph
 from oresift.plans import factors, inputs, neighbors, ratings
 from oresift.sources.store import Store
 from tests.comparison import assert_rows
@@ -68,22 +69,11 @@ def test_saved_user_factors_minimise_the_loss(spark, odd_dir, rows, tmp_path):
 
 def test_one_seed_gives_one_model_whatever_the_blocks_and_the_layout(rows, trained):
     expected = vectors(trained.users)
-    with solver.RatingBlocks(rows.repartition(3), n_blocks=5, block_ratings=50) as ratings:
-        users = vectors(ratings.iterate(AlsSettings(), 20).users)
+    with RatingGraph(rows.repartition(3), 2, n_tasks=5, block_ratings=50) as graph:
+        users = vectors(solver.iterate(graph, AlsSettings(), 20).users)
     assert users.keys() == expected.keys() and all(users[u] == pytest.approx(expected[u], abs=1e-9) for u in users)
 
 
-def test_a_half_step_shuffles_sums_and_no_ratings(rows):
-    with solver.RatingBlocks(rows, n_blocks=3) as ratings:
-        users = ratings.half_step("user_id", ratings.half_step("item_id", ratings.start(SHORT), SHORT), SHORT)
-        nodes, shuffled = [users._jdf.queryExecution().executedPlan()], []
-        for node in nodes:
-            children = [node.children().apply(at) for at in range(node.children().size())]
-            nodes += children
-            shuffled += [children[0].child().nodeName()] if node.nodeName() == "Exchange" else []
-    assert shuffled == ["HashAggregate", "HashAggregate"]
-
-
 def test_mllib_is_used_on_request_and_finds_no_better_model(rows, trained):
     yardstick = training.train(rows, AlsSettings(solver="mllib", blocks=2))
     assert_users_are_optimal(rows.collect(), vectors(yardstick.users), vectors(yardstick.items))
@@ -153,8 +143,8 @@ def test_a_stopped_run_resumes_on_the_same_falling_curve(spark, rows, tmp_path,
     assert all(row.loss == pytest.approx(row.train_rmse**2 + row.penalty) for row in unbroken)
 
     run("stopped", [1, 2])
-    steps, iterate = [], solver.RatingBlocks.iterate
-    monkeypatch.setattr(solver.RatingBlocks, "iterate", lambda *given: steps.append(given[2]) or iterate(*given))
+    steps = []
+    monkeypatch.setattr(training, "iterate", lambda *given: steps.append(given[2]) or solver.iterate(*given))
     assert_rows(run("stopped", [1, 2, 4]), unbroken)
     assert steps == [2]
     with pytest.raises(ValueError, match="other settings"):
