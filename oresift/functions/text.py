@@ -31,12 +31,6 @@ def field_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(strip_commas(line)) + 1
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a CSV line stops within a quoted field, so that its record goes on in the next line."""
-    quoted = r'"(?:[^"]++|"")*+'
-    return line.contains('"') & line.rlike(rf'\A(?:(?:{quoted}"|(?!"))[^,]*+,)*+{quoted}\z')
-
-
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line, still in their quotes; null if the quoting is broken."""
     is_intact = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oresift.operators import partitioning, salaries
 from oresift.runtime import small_table
 from oresift.sources.reports import append_csv_report, append_lines
-from oresift.sources.survey_files import read_survey_csv
+from oresift.sources.survey_files import REPORT_COLUMNS, read_survey_csv
 
 _LAYOUT_SCHEMA = (
     "layout string, n_partitions int, sizes string, total_rows bigint, n_countries bigint, top_count bigint, "
@@ -18,11 +18,15 @@ _LAYOUT_SCHEMA = (
 )
 
 
+def _answers(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return read_survey_csv(spark, path, multi_line=multi_line, columns=list(REPORT_COLUMNS))
+
+
 def report_country_counts(
     spark: SparkSession, input_path: str, output_dir: str, *, multi_line: bool = False
 ) -> DataFrame:
     """Append a report of the respondents who gave a salary: the total, then ``country,n`` by country."""
-    responses = read_survey_csv(spark, input_path, multi_line=multi_line)
+    responses = _answers(spark, input_path, multi_line)
     counts = salaries.with_total(salaries.count_by_country(salaries.with_salary(responses)))
     return append_csv_report(counts, [F.desc("is_total"), "country"], ["country", "n"], output_dir)
 
@@ -31,7 +35,7 @@ def report_salary_stats(
     spark: SparkSession, input_path: str, output_dir: str, *, multi_line: bool = False
 ) -> DataFrame:
     """Append a report of annual pay with one ``country,n,min,max,mean`` line per country."""
-    stats = salaries.salary_stats(read_survey_csv(spark, input_path, multi_line=multi_line))
+    stats = salaries.salary_stats(_answers(spark, input_path, multi_line))
     return append_csv_report(stats, ["country"], stats.columns, output_dir)
 
 
@@ -65,7 +69,7 @@ def report_partition_layouts(
     Returns, per layout, the partition sizes and the outcome and duration of a count by country, and appends a
     file with one ``layout,size,...,millis`` line per layout to the folder ``report_path``.
     """
-    responses = read_survey_csv(spark, input_path, multi_line=multi_line)
+    responses = _answers(spark, input_path, multi_line)
     countries = salaries.with_salary(responses).select("country")
     as_read = partitioning.with_partition_id(countries)
     layouts = [

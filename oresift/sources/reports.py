@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from oresift.functions.itemsets import report_text
 from oresift.runtime import materialize
+from oresift.sources.csv_files import CSV_DIALECT
 from oresift.sources.editions import current_edition, new_edition
 from oresift.sources.lines import number_across_files, read_lines
-from oresift.sources.survey_files import CSV_DIALECT
 
 
 def append_csv_report(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oresift.functions.text import csv_fields, csv_value, ends_inside_quotes
+from oresift.functions.text import csv_fields, csv_value
 from oresift.operators.relational import with_columns_once
-from oresift.runtime import run_concurrently
+from oresift.sources.csv_files import CSV_DIALECT, read_quoted_csv
 
 # Header names of the answers that the reports need, with their names in this library.
 REPORT_COLUMNS = {"Country": "country", "Salary": "salary", "SalaryType": "salary_type"}
@@ -15,31 +17,20 @@ REPORT_COLUMNS = {"Country": "country", "Salary": "salary", "SalaryType": "salar
 # The fields of a delivered survey line, in order.
 DELIVERED_FIELDS = ("respondent", "country", "currency", "salary", "salary_type", "remark")
 
-# RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary characters.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
-def read_survey_csv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
-    """All columns as text, named by the header, with :data:`REPORT_COLUMNS` renamed. Empty fields are null.
+def read_survey_csv(
+    spark: SparkSession, path: str, *, multi_line: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """All columns as text, or those among ``columns``, named by the header, with :data:`REPORT_COLUMNS` renamed.
 
-    Files are read split by split. Set ``multi_line`` if quoted answers may hold line breaks: a first scan then finds
-    the files in which a record really spans lines, and only those are each read by a single task.
+    Empty fields are null. Set ``multi_line`` if quoted answers may hold line breaks. Either way, large files are read
+    split by split.
     """
-
-    def read(whole_files: bool) -> DataFrame:
-        return spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=whole_files, enforceSchema=False)
-
-    def files_with_line_breaks() -> list[str]:
-        open_lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
-        return [name for (name,) in open_lines.select(file).distinct().collect()]
-
-    file = F.col("_metadata.file_path")
-    if not multi_line:
-        return read(False).withColumnsRenamed(REPORT_COLUMNS)
-    table, whole = run_concurrently(spark, lambda: read(False), files_with_line_breaks)
-    if whole:
-        table = table.where(~file.isin(whole)).union(read(True).where(file.isin(whole)))
-    return table.withColumnsRenamed(REPORT_COLUMNS)
+    if multi_line:
+        return read_quoted_csv(spark, path, columns).withColumnsRenamed(REPORT_COLUMNS)
+    table = spark.read.options(**CSV_DIALECT).csv(path, header=True, enforceSchema=False)
+    unwanted = [name for name in table.columns if columns is not None and name.lower() not in map(str.lower, columns)]
+    return table.drop(*unwanted).withColumnsRenamed(REPORT_COLUMNS)
 
 
 def parse_survey_records(lines: DataFrame) -> DataFrame:

@@ -82,14 +82,14 @@ def test_answers_are_read_by_name_and_as_text(spark, write_file):
     assert_rows(answers, [("007", "two\nlines\\", ' say "hi", '), (None, "x", None)])
 
 
-def test_only_files_with_quoted_line_breaks_are_read_whole(spark, write_file, tmp_path, tiny_splits):
+def test_files_with_quoted_line_breaks_are_split_like_others(spark, write_file, tmp_path, tiny_splits):
     remarks = {"flat": ('"say ""hi"", twice"', 'say "hi", twice'), "with breaks %": ('"a\nb,""c""\n"', 'a\nb,"c"\n')}
     for name, (field, _) in remarks.items():
         write_file(f"in/{name}.csv", "Country,Salary,Remark\n" + "".join(f'{name},{n}",{field}\n' for n in range(50)))
     answers = read_survey_csv(spark, str(tmp_path / "in"), multi_line=True)
     assert_rows(answers, [(name, f'{n}"', text) for name, (_, text) in remarks.items() for n in range(50)])
     tasks = Counter(country for country, _ in set(answers.selectExpr("country", "spark_partition_id()").collect()))
-    assert tasks["flat"] > 5 and tasks["with breaks %"] == 1
+    assert tasks["flat"] > 5 and tasks["with breaks %"] > 5
 
 
 def test_a_view_is_shared_between_sessions_and_can_be_replaced(spark):
