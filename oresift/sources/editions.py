@@ -24,7 +24,7 @@ def _current(path: str) -> str:
 @contextmanager
 def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder to write to, which becomes ``<path>/current`` once the block ends without error."""
-    root, name = path.rstrip("/"), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    root, name = path.rstrip("/"), f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     draft = f"{root}/_drafts/{name}"
     yield draft
     if filesystem.exists(spark, _current(path)):
@@ -33,7 +33,10 @@ def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def current_edition(spark: SparkSession, path: str) -> str:
-    """The folder that was last published at ``path``."""
-    if not filesystem.exists(spark, _current(path)):
+    """The folder that was last published at ``path``, also if a run stopped just after putting it aside."""
+    if filesystem.exists(spark, _current(path)):
+        return _current(path)
+    earlier = f"{path.rstrip('/')}/_earlier"
+    if not (name := filesystem.last_name(spark, f"{earlier}/until-*")):
         raise FileNotFoundError(f"Nothing is published at {path}")
-    return _current(path)
+    return f"{earlier}/{name}"
