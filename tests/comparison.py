@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from oresift.sources.tables import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement over the input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
