@@ -2,14 +2,12 @@
 
 A host's pages are dealt by hash into cohorts of bounded size, so a host with a third of all pages is just many
 cohorts. Each cohort infers a wrapper (:mod:`oresift.llm.wrappers`) from all its pages and reads their text through
-it: what the wrapper holds constant is template, its repeated records are comments and teasers
-(:mod:`oresift.llm.html_records`), and the article is the element whose other slots vary most.
+it (:mod:`oresift.llm.html_sites`).
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,149 +15,14 @@ from pyspark.sql import functions as F
 
 from oresift.llm.batches import Batches, Columns, as_text, map_batches, sorted_groups
 from oresift.llm.corpus import partitions_for, save_measured
-from oresift.llm.html_records import record_lists
-from oresift.llm.html_tokens import HEADINGS, TEXT, Node, page_tree, walk
-from oresift.llm.wrappers import Pattern
+from oresift.llm.html_sites import Site
 from oresift.operators.relational import skew_join
 
-# A text is template if it is on this many different pages, and either on this share of those that have its slot or
-# in a slot where that share of all texts recur, like adverts from a pool.
-_MIN_PAGES = 3
-_TEMPLATE_SHARE = 0.8
-# The share of the varying text that makes an element the article: if it holds the headline, and if none does.
-_HEADLINED_SHARE, _DOMINANT_SHARE = 0.3, 0.6
-_LINK_SHARE = 0.7
-_PROSE = HEADINGS | {TEXT, "p", "pre", "blockquote"}
-_LISTS = frozenset(("dl", "ol", "ul"))
-_CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-
+# However large its pages are, a cohort has about this many, so that its template shows.
+_FEWEST_PAGES = 16
 _PARTITION_BYTES = 16 << 20
 
 
-def _unlinked(nodes: Iterable[Node]) -> int:
-    return sum(node.n_unlinked for node in nodes)
-
-
-def _clear_false_furniture(tree: Node) -> None:
-    """A form or a "with-sidebar" box is no furniture if it holds the main element or the page's headlined story."""
-    outside = _unlinked(walk(tree))
-    for node in reversed(walk(tree, furniture=True)):
-        if node.is_furniture and node.tag in _CONTAINERS:
-            inside = walk(node)
-            tags = {inner.tag for inner in inside}
-            is_story = {"h1", "p"} <= tags and ("article" in tags or _unlinked(inside) > outside)
-            node.is_furniture = not ("main" in tags or is_story)
-
-
-class Site:
-    """Some pages of one host, their wrapper, and what it tells about each of their texts."""
-
-    def __init__(self, markups: Sequence[str]):
-        self.trees, self.wrapper = [page_tree(markup) for markup in markups], Pattern("body")
-        self._patterns: dict[Node, Pattern] = {}
-        # Pages with the same longest text count as one, lest a reposted article pass for template.
-        identities: dict[str, int] = {}
-        for tree in self.trees:
-            _clear_false_furniture(tree)
-            longest = max((node.text for node in walk(tree)), key=len)
-            self.wrapper.absorb(tree, identities.setdefault(longest, len(identities)), self._patterns)
-        self._template = {slot: self._template_values(slot) for slot in set(self._patterns.values()) if slot.values}
-        for node in record_lists(self.trees, self._patterns, self._varies):
-            node.is_furniture = True
-        self._varying: Counter[Pattern] = Counter()
-        self._constant: Counter[Pattern] = Counter()
-        for tree in self.trees:
-            self._weigh(tree)
-
-    @staticmethod
-    def _template_values(slot: Pattern) -> set[str]:
-        recurring = {value: len(pages) for value, pages in slot.values.items() if len(pages) >= _MIN_PAGES}
-        if sum(recurring.values()) >= _TEMPLATE_SHARE * sum(map(len, slot.values.values())):
-            return set(recurring)
-        return {value for value, n_pages in recurring.items() if n_pages >= _TEMPLATE_SHARE * len(slot.pages)}
-
-    def _varies(self, node: Node) -> bool:
-        return node.tag == TEXT and node.text not in self._template[self._patterns[node]]
-
-    def _weigh(self, node: Node) -> tuple[int, int]:
-        """Add the varying and the constant characters under a node to the totals of its pattern."""
-        varying, constant = (node.n_unlinked, 0) if self._varies(node) else (0, node.n_unlinked)
-        for child in node.children:
-            if not child.is_furniture:
-                below = self._weigh(child)
-                varying, constant = varying + below[0], constant + below[1]
-        self._varying[self._patterns[node]] += varying
-        self._constant[self._patterns[node]] += constant
-        return varying, constant
-
-    def _has_headline(self, node: Node) -> bool:
-        return any(inner.tag == "h1" and any(map(self._varies, walk(inner))) for inner in walk(node))
-
-    def _is_original(self, node: Node) -> bool:
-        """Whether more of the text under a node is the page's own than is template or links."""
-        inside = walk(node)
-        return 2 * _unlinked(filter(self._varies, inside)) > sum(len(inner.text) for inner in inside)
-
-    def _only_part(self, children: Sequence[Node], tag: str) -> Node | None:
-        """Repeated elements are parts of one whole, unless they lay out the page and only one holds its text."""
-        if tag in ("tr", "td"):
-            parts = [child for child in children if any(inner.tag == "p" for inner in walk(child))]
-        else:
-            largest = max(children, key=lambda child: _unlinked(filter(self._varies, walk(child))))
-            parts = [child for child in children if child.tag in _PROSE or self._is_original(child)]
-            if largest not in parts:
-                return None
-        return parts[0] if len(parts) == 1 else None
-
-    def _content(self, node: Node) -> Node | None:
-        """The one child that holds the article, if there is one. Its weight is that of its slots over all pages."""
-        children = [child for child in node.children if not child.is_furniture]
-        patterns = [self._patterns[child] for child in children]
-        weights = {pattern: self._varying[pattern] / len(pattern.pages) for pattern in patterns}
-        headlined = [child for child in children if self._has_headline(child)]
-        best = max(headlined or children, key=lambda child: weights[self._patterns[child]], default=None)
-        if best is None or best.tag not in _CONTAINERS or len(headlined) > 1:
-            return None
-        share = weights[self._patterns[best]] / max(sum(weights.values()), 1)
-        is_declared = best.tag in ("article", "main")
-        if headlined:
-            has_body = sum(map(self._varies, walk(best))) > 1
-            return best if is_declared or (has_body and share >= _HEADLINED_SHARE) else None
-        if sum(child.label == best.label for child in children) > 1:
-            return self._only_part(children, best.tag)
-        beside_prose = any(child.tag in _PROSE | _LISTS and weights[self._patterns[child]] for child in children)
-        return best if share >= _DOMINANT_SHARE and (is_declared or not beside_prose) else None
-
-    def _article(self, node: Node) -> Node:
-        while node.tag != "article" and (inner := self._content(node)):
-            node = inner
-        return node
-
-    def _headlines(self, header: Node) -> list[str]:
-        """The main headings of a header that the wrapper has as slots: an article's title, unlike the site's name."""
-        texts = [text for inner in walk(header) if inner.tag == "h1" for text in filter(self._varies, walk(inner))]
-        return [text.text for text in texts if len(self._patterns[text].values) > 1]
-
-    def _blocks(self, node: Node, has_template: bool, has_headline: bool) -> Iterator[str]:
-        for child in node.children:
-            if child.is_furniture:
-                yield from self._headlines(child) if child.is_header and not has_headline else ()
-            elif child.tag != TEXT:
-                yield from self._blocks(child, has_template, has_headline)
-            elif node.tag in _PROSE or child.n_linked < _LINK_SHARE * len(child.text):
-                if self._varies(child) or not has_template:
-                    yield child.text
-
-    def _text(self, article: Node) -> str:
-        # Articles that are mostly constant are near copies of each other, which tells nothing about the template.
-        has_template = self._varying[self._patterns[article]] >= self._constant[self._patterns[article]]
-        return "\n".join(self._blocks(article, has_template, self._has_headline(article)))
-
-    def main_texts(self) -> list[str]:
-        """The article of each page."""
-        return [self._text(self._article(tree)) for tree in self.trees]
-
-
 def _host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^:/?#]*)", 1)), F.lit(""))
 
@@ -182,19 +45,21 @@ def _cohorts(batches: Batches, max_bytes: int) -> Iterator[pa.Table]:
 def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64, cohort_bytes: int = 4 << 20) -> DataFrame:
     """For each row, ``page_id``, ``url`` and the ``text`` of the article in its ``html``.
 
-    Left out are the site's template (if the host has three pages or more), lists of links and of signed records, and
-    what a page itself names as menu, header, footer, sidebar, notice, advert, form or comment. References are
-    decoded, white space in a block becomes one space, and blocks are joined by one line break.
+    Left out are the site's template (if the host has three pages or more) and lists of links and of signed records.
+    Where the wrapper leaves that open, so is what a page names as menu, header, footer, sidebar, notice, advert, form
+    or comment. References are decoded, white space in a block becomes one space, and blocks are joined by one line break.
 
-    A cohort has about ``cohort_pages`` pages, or fewer if they exceed ``cohort_bytes``. Null or empty html gives
-    an empty text, pages without a host count as one host, and html of any length is read whole. Of elements that
-    tie, the first is the article. Repeated rows each get a row, and no rows give no rows.
+    A cohort has about ``cohort_pages`` pages, or down to 16 if they exceed ``cohort_bytes``. Null or empty html gives
+    an empty text, pages without a host count as one host, and html of any length and depth is read whole. Of article
+    elements that tie, the first counts. Repeated rows each get a row, no rows give no rows, and other columns are ignored.
     """
-    weight = F.greatest(F.octet_length("html"), F.lit(cohort_bytes // cohort_pages)).cast("long")
+    weight = F.least(F.octet_length("html"), F.lit(cohort_bytes // _FEWEST_PAGES))
+    weight = F.greatest(weight, F.lit(cohort_bytes // cohort_pages)).cast("long")
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", _host(F.col("url")).alias("host"))
     rows = rows.withColumn("weight", weight)
     hosts = rows.groupBy("host").agg(
-        F.ceil(F.sum("weight") / cohort_bytes).alias("n_cohorts"), F.sum(F.octet_length("html")).alias("n_bytes")
+        F.round(F.sum("weight") / cohort_bytes).cast("long").alias("n_cohorts"),
+        F.sum(F.octet_length("html")).alias("n_bytes"),
     )
     hosts, measured = save_measured(hosts, "hosts", n_bytes=F.sum("n_bytes"))
     rows = skew_join(rows, hosts.where(F.col("n_cohorts") > 1).drop("n_bytes"), "host", "left")
@@ -203,7 +68,7 @@ def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64, cohort_bytes:
     rows = rows.repartition(partitions_for(pages.sparkSession, measured["n_bytes"], _PARTITION_BYTES), "cohort")
 
     def extract(batches: Batches) -> Iterator[Columns]:
-        for cohort in _cohorts(batches, 2 * cohort_bytes):
+        for cohort in _cohorts(batches, 3 * cohort_bytes):
             page_id, url, html = (cohort[name].combine_chunks() for name in ("page_id", "url", "html"))
             yield page_id, url, Site(as_text(html)).main_texts()
 

@@ -2,7 +2,8 @@
 
 Their text varies from page to page as an article's does. But an article is free in form, whereas these repeat one
 record: a byline or a linked title, beside a remark. The wrapper tells which elements of different pages are of one
-kind, so a lone comment is known from the pages that have several.
+kind, so a lone comment is known from the pages that have several. Within an ``article`` element, records such as
+questions with their answers are content, unless they are marked up as articles of their own.
 """
 
 from __future__ import annotations
@@ -26,14 +27,8 @@ _SIGNED_SHARE, _CONTENT_SHARE = 0.9, 0.9
 Kind = tuple[Pattern, tuple[str, ...]]
 
 
-def _fields(node: Node) -> list[Node]:
-    while len(node.children) == 1:
-        node = node.children[0]
-    return node.children
-
-
 def _is_signed(fields: Sequence[Node]) -> bool:
-    """Whether the first or last field is short or a link. A heading of its own makes a section instead."""
+    """Whether the first or last field is short or a link. A heading of its own or a question makes a section instead."""
 
     def unlinked(field: Node) -> int:
         return sum(node.n_unlinked for node in walk(field))
@@ -41,22 +36,27 @@ def _is_signed(fields: Sequence[Node]) -> bool:
     headings = [node for field in fields for node in walk(field) if node.tag in HEADINGS]
     if headings and (len(fields) > _TEASER_FIELDS or any(map(unlinked, headings))):
         return False
+    if walk(fields[0])[-1].text.endswith(("?", "\uff1f")):
+        return False
     return min(unlinked(fields[0]), unlinked(fields[-1])) <= _BYLINE_CHARS
 
 
 def _records(nodes: Sequence[Node], patterns: Mapping[Node, Pattern]) -> dict[Node, Kind]:
     """The elements of the kinds that have different fields, are signed, and somewhere come twice in a row."""
     kinds: dict[Node, Kind] = {}
-    for node in nodes:
-        if node.tag in _RECORD_TAGS and all(field.tag in _FIELD_TAGS for field in _fields(node)):
-            labels = tuple(label for label, _ in groupby(field.label for field in _fields(node)))
+    fields: dict[Node, list[Node]] = {}
+    for node in reversed(nodes):
+        fields[node] = fields.get(node.children[0], []) if len(node.children) == 1 else node.children
+        may_be_record = node.tag == "article" if node.in_article else node.tag in _RECORD_TAGS
+        if may_be_record and all(field.tag in _FIELD_TAGS for field in fields[node]):
+            labels = tuple(label for label, _ in groupby(field.label for field in fields[node]))
             if len(labels) > 1:
                 kinds[node] = patterns[node], labels
     neighbors = (pair for node in nodes for pair in pairwise(map(kinds.get, node.children))) if kinds else ()
     repeated = {one for one, other in neighbors if one == other}
     candidates = {node: kind for node, kind in kinds.items() if kind in repeated}
     n_seen = Counter(candidates.values())
-    n_signed = Counter(kind for node, kind in candidates.items() if _is_signed(_fields(node)))
+    n_signed = Counter(kind for node, kind in candidates.items() if _is_signed(fields[node]))
     return {node: kind for node, kind in candidates.items() if n_signed[kind] >= _SIGNED_SHARE * n_seen[kind]}
 
 

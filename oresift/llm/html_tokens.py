@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 
 TEXT = "#text"
 
-_MAX_DEPTH = 120
-
 # Elements that a browser lays out as blocks.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
@@ -30,13 +31,20 @@ _ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 # Tags, and words of classes, ids and roles, by which pages name what surrounds their content.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog foot footer header masthead menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo related replies reply search share sharing side "
     "sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+# Words that only say where or what shape an element is. With any other word, a name is about something else.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box btn button buttons col column container entry form global group icon "
+    "icons inline inner item items left link links list main mobile outer page panel post posts primary reader right "
+    "secondary section site slot sticky stories thread top unit user wrap wrapper".split()
+)
 # Elements that head a section or a table, not the site, if their class says "header".
 _HEADING_PARTS = (HEADINGS - {"h1"}) | {"th", "thead"}
 
@@ -54,21 +62,32 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Sign(IntEnum):
+    """What a page says about an element, from nothing up to a tag or attribute that declares it no content."""
+
+    NONE = 0
+    HEADER = 1
+    NAMED = 2
+    COMMENTS = 3
+    DECLARED = 4
+
+
 @dataclass(slots=True, eq=False)
 class Node:
     """A block element, or a run of ``text`` of which ``n_linked`` characters are in links.
 
     The ``label`` is what pages of one template have in common: the tag and the first class or the id, without digits.
-    An element that ``is_header`` is named as nothing else, so it may head the site or just an article.
     """
 
     tag: str
     label: str
+    sign: Sign = Sign.NONE
+    in_article: bool = False
     is_furniture: bool = False
-    is_header: bool = False
     children: list[Node] = field(default_factory=list)
     text: str = ""
     n_linked: int = 0
+    has_plain_words: bool = False
 
     @property
     def n_unlinked(self) -> int:
@@ -76,22 +95,31 @@ class Node:
         return len(self.text) - self.n_linked
 
 
-def walk(node: Node, *, furniture: bool = False) -> list[Node]:
-    """A node and its descendants in page order, without furniture unless it is asked for."""
+def walk(node: Node) -> list[Node]:
+    """A node and its descendants in page order, without those that have been judged furniture."""
     nodes, waiting = [], [node]
     while waiting:
         nodes.append(waiting.pop())
-        waiting += [child for child in reversed(nodes[-1].children) if furniture or not child.is_furniture]
+        waiting += [child for child in reversed(nodes[-1].children) if not child.is_furniture]
     return nodes
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name, the words of its class, id and role, and whether it is hidden."""
+@functools.lru_cache(maxsize=1024)
+def _describe(tag: str, attributes: str) -> tuple[str, Sign]:
+    """An element's label and sign. Names count only as wholes: "share-buttons" is furniture, "share-price" is not."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    return "-".join(_NAME_WORD.findall(names[0])) if names else "", words, hidden
+    # The id of a heading is an anchor made from its words.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = [_NAME_WORD.findall(name) for name in " ".join(values.get(kind, "") for kind in naming).split()]
+    meanings = ({word.lower() for word in name} - _LAYOUT_WORDS for name in names)
+    words = set().union(*(meaning for meaning in meanings if meaning <= _FURNITURE_WORDS), {tag} & {"header"})
+    label = f"{tag}.{'-'.join(names[0])}" if names and names[0] else tag
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if is_hidden or tag in _FURNITURE_TAGS:
+        return label, Sign.DECLARED
+    if words - {"header"}:
+        return label, Sign.COMMENTS if words & _COMMENT_WORDS else Sign.NAMED
+    return label, Sign.HEADER if words else Sign.NONE
 
 
 class _Builder:
@@ -99,8 +127,9 @@ class _Builder:
 
     def __init__(self) -> None:
         self.open = [Node("body", "body")]
+        self.n_open: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.n_linked, self.in_link = 0, False
+        self.n_linked, self.in_link, self.has_plain_words = 0, False, False
         # The inline element whose text is left out, and those of its tag that are open within it.
         self.muted_by: list[str] = []
 
@@ -108,11 +137,14 @@ class _Builder:
         if raw and not self.muted_by:
             self.pieces.append(html.unescape(raw))
             self.n_linked += len(self.pieces[-1].strip()) if self.in_link else 0
+            self.has_plain_words |= not self.in_link and any(map(str.isalpha, self.pieces[-1]))
 
     def end_text(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            self.open[-1].children.append(Node(TEXT, TEXT, text=text, n_linked=min(self.n_linked, len(text))))
-        self.pieces, self.n_linked = [], 0
+            n_linked = min(self.n_linked, len(text))
+            node = Node(TEXT, TEXT, text=text, n_linked=n_linked, has_plain_words=self.has_plain_words)
+            self.open[-1].children.append(node)
+        self.pieces, self.n_linked, self.has_plain_words = [], 0, False
 
     def inline_tag(self, tag: str, attributes: str, closes: bool) -> None:
         if tag == "a":
@@ -125,33 +157,35 @@ class _Builder:
             else:
                 self.muted_by.append(tag)
         elif attributes and not (closes or self.muted_by) and tag not in _VOID and tag not in ("html", "body"):
-            _, words, hidden = _describe(attributes)
+            _, sign = _describe(tag, attributes)
             # In a listing, classes such as "comment" colour the code.
-            if hidden or (words & _FURNITURE_WORDS and self.open[-1].tag != "pre"):
+            if sign == Sign.DECLARED or (sign > Sign.HEADER and not self.n_open["pre"]):
                 self.muted_by.append(tag)
 
     def start_block(self, tag: str, attributes: str) -> None:
         self.end_text()
         self.muted_by = []
         while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
-            self.open.pop()
-        name, words, hidden = _describe(attributes) if attributes else ("", set(), False)
-        signs = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        is_header = signs == {"header"} and not hidden
-        if is_header and (tag in _HEADING_PARTS or any(node.tag == "article" for node in self.open)):
-            signs = set()
-        node = Node(tag, f"{tag}.{name}" if name else tag, bool(signs) or hidden, is_header)
+            self._close()
+        node = Node(tag, *_describe(tag, attributes), in_article=self.n_open["article"] > 0)
+        if node.sign == Sign.HEADER and (tag in _HEADING_PARTS or node.in_article):
+            node.sign = Sign.NONE
         self.open[-1].children.append(node)
-        if len(self.open) < _MAX_DEPTH:
-            self.open.append(node)
+        self.open.append(node)
+        self.n_open[tag] += 1
 
     def end_block(self, tag: str) -> None:
         self.end_text()
         self.in_link, self.muted_by = False, []
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag or (tag in HEADINGS and self.open[depth].tag in HEADINGS):
-                del self.open[depth:]
-                break
+        ended = HEADINGS if tag in HEADINGS else {tag}
+        is_open = any(self.n_open[one] for one in ended)
+        while is_open:
+            is_open = self._close() not in ended
+
+    def _close(self) -> str:
+        tag = self.open.pop().tag
+        self.n_open[tag] -= 1
+        return tag
 
 
 def page_tree(markup: str) -> Node:

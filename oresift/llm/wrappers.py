@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import cycle
 
 from oresift.llm.html_tokens import TEXT, Node
 
-_LONGEST_UNIT = 4
-
 Unit = tuple[str, ...]
 
 
@@ -34,7 +33,14 @@ class Pattern:
 
     def absorb(self, node: Node, page: int, matched: dict[Node, Pattern]) -> None:
         """Generalise this pattern until it matches a node of a page, and note which pattern each descendant met."""
-        matched[node], is_first = self, not self.pages
+        waiting = [(self, node)]
+        for pattern, inner in waiting:
+            matched[inner] = pattern
+            waiting += pattern._align(inner, page)
+
+    def _align(self, node: Node, page: int) -> Iterator[tuple[Pattern, Node]]:
+        """Generalise the groups until they match a node's children, and pair each child with its pattern."""
+        is_first = not self.pages
         self.pages.add(page)
         if node.tag == TEXT:
             self.values[node.text].add(page)
@@ -49,8 +55,7 @@ class Pattern:
                 skipped.optional = True
             group, position = self.groups[found], found + 1
             group.repeated |= len(children) > len(unit)
-            for number, child in enumerate(children):
-                group.parts[number % len(unit)].absorb(child, page, matched)
+            yield from zip(cycle(group.parts), children)
         for skipped in self.groups[position:]:
             skipped.optional = True
 
@@ -81,16 +86,25 @@ class Group:
         return f"({body}){quantifier}" if quantifier else body
 
 
+def _shortest_square(letters: str, start: int) -> int | None:
+    """Length of the shortest stretch at ``start`` that comes twice in a row. A longer one begins like a shorter one."""
+    size = 1
+    while 0 < 2 * size <= len(letters) - start:
+        again = letters.find(letters[start : start + size], start + size) - start
+        if again == size:
+            return size
+        size = again
+    return None
+
+
 def _runs(children: list[Node], known: set[Unit]) -> Iterator[tuple[Unit, list[Node]]]:
     """Cut siblings into runs of one unit each: the shortest that repeats at once, or one the wrapper already has."""
-    labels, start = tuple(child.label for child in children), 0
+    labels, start, codes = tuple(child.label for child in children), 0, {}
+    letters = "".join(chr(codes.setdefault(label, len(codes))) for label in labels)
+    known_sizes = {len(unit) for unit in known} - {1}
     while start < len(labels):
-        unit = labels[start : start + 1]
-        for size in range(1, min(_LONGEST_UNIT, len(labels) - start) + 1):
-            candidate = labels[start : start + size]
-            if candidate == labels[start + size : start + 2 * size] or (size > 1 and candidate in known):
-                unit = candidate
-                break
+        sizes = [_shortest_square(letters, start), *(n for n in known_sizes if labels[start : start + n] in known)]
+        unit = labels[start : start + min(filter(None, sizes), default=1)]
         end = start + len(unit)
         while labels[end : end + len(unit)] == unit:
             end += len(unit)

@@ -2,6 +2,7 @@
 
 import html
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -112,6 +113,61 @@ def test_regular_parts_of_the_content_stay(part, intro_words):
     assert Site(markups).main_texts() == articles
 
 
+@pytest.mark.parametrize("n_pages", [1, 2, 3, 20])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<h2>Ingredients</h2><ul><li>{0}<li>Salt</ul><h2>Method</h2><p>Heat the oven.</p><ol><li>{1}</ol>",
+        "<p>The <span class=search-term>{0}</span> closed at <span class=share-price>12.5</span> today.</p>",
+        "<section id=side-effects><p>{0}</section><section id=related-work><p>{1}</section><h2 id=search>Search</h2><p>{2}",
+        "<ul><li>Install <a href=/tools>the command line tools</a></li></ul><p>{0}",
+        "<div><div><div class=q>{0}</div><p>{1}</p></div><div><div class=q>Why?</div><p>{2}</p></div></div>",
+        "<table><thead><tr><th>Name<th>Notes<tbody><tr><td><a href=/a>{0}</a><td>{1}</table>",
+        "<section><header><h2>Summary</h2></header><p>{1}</p></section>",
+    ],
+    ids=["recurring headings", "named spans", "named sections", "linked item", "questions", "table head", "boxed heading"],
+)
+def test_the_prose_of_an_article_stays_whole(body, n_pages):
+    markups, articles = [], []
+    for number in range(n_pages):
+        filled = body.format(*(prose(f"{number}.{at}", size) for at, size in enumerate([3, 25, 25])))
+        story = f"<h1>{prose(number, 4)}</h1><p>{prose(f'intro{number}', 50)}</p>{filled}"
+        links = "".join(f"<li><a href=/{word}>{word}</a> (3)" for word in prose(f"links{number}", 4).split())
+        remark = f"<div class=comment-list><p>{prose(f'remark{number}', 30)}</div>"
+        markups.append(f"<ul>{links}</ul><article>{story}<ul>{links}</ul>{remark}</article>")
+        articles.append("\n".join(filter(None, re.split("<[^>]*>", re.sub("</?(a|span)\\b[^>]*>", "", story)))))
+    assert Site(markups).main_texts() == articles
+
+
+def test_the_wrapper_overrules_a_name_and_drops_what_has_none():
+    notices = [(prose(f"title{n}", 3), prose(n, 40)) for n in range(5)]
+    layout = "<div>Town hall, room 4</div><h2>{}</h2><div class=notice><p>{}</p></div><h3>See also</h3><div><a href=/>x</a></div>"
+    markups = [layout.format(*notice) for notice in notices]
+    assert Site(markups).main_texts() == ["\n".join(notice) for notice in notices]
+    assert Site(markups[:1]).main_texts() == [f"Town hall, room 4\n{notices[0][0]}\nSee also"]
+
+
+@pytest.mark.parametrize("depth", [125, 3000])
+def test_depth_does_not_change_the_text(depth):
+    markups, articles = zip(*(page("semantic tags", number) for number in range(3)))
+    assert Site([markup.replace("<body>", "<div>" * depth) for markup in markups]).main_texts() == list(articles)
+
+
+def test_a_repeated_group_may_have_any_length():
+    unit = "".join(f"<p class={name}>x" for name in "abcdefg")
+    assert str(Site([unit, unit * 3]).wrapper) == f"<body>({''.join(f'<p.{name}>x</>' for name in 'abcdefg')})+</>"
+
+
+def test_of_articles_that_tie_the_first_counts():
+    assert Site(["<article><h1>One</h1><p>first</article><article><h1>Two</h1><p>other</article>"]).main_texts() == ["One\nfirst"]
+
+
+def test_pages_larger_than_a_cohort_still_show_their_template(corpus):
+    cases = [(n, "https://large.example/", *page("meaningless classes", n)) for n in range(20)]
+    result = extract_main_text(corpus([case[:3] for case in cases], PAGES), cohort_bytes=640)
+    assert_rows(result, [(page_id, url, text) for page_id, url, _, text in cases])
+
+
 def test_an_article_that_an_advert_divides_stays_whole():
     site = MadeUpSite(1, names="classes", title="missing", body="sections", advert="within")
     markups, articles = zip(*map(site.page, range(20)))
