@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -10,7 +11,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,20 @@ _ROW_BYTES = 512
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+class Shared:
+    """A model or index of bounded size, broadcast with the code of its classes and unpacked once in each worker."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._box = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Any:
+        box = self._box.value
+        if "packed" in box:
+            box["value"] = pickle.loads(box.pop("packed"))
+        return box["value"]
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply a function to each partition's batches. It yields the columns of the result, as arrays or lists.
 

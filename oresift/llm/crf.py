@@ -21,6 +21,9 @@ _GRAM_SIZES = (1, 2, 3)
 _AFFIX_SIZES = (1, 2, 3, 4)
 _LEXICON_MIN_COUNT = 3
 
+_BLOCK_WORDS = 128
+_ROUNDING = 1e-12
+
 _MEAN_RUN_WORDS = 16
 _TRAINING_CHAIN_WORDS = 32
 _STEP_WORDS = 4096
@@ -28,36 +31,40 @@ _LEARNING_RATE = 0.1
 _TRANSITION_LEARNING_RATE = 0.5
 
 
+def _messages(potentials: np.ndarray, factors: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """What all earlier words of its chain say about each word's label. ``goes_on`` flags words that have a next one.
+
+    So that a long chain is not one long loop, a front of messages sets out from every block of words at once. A front
+    carries on into the next block, overwrites what it finds, and stops only where it agrees with that.
+    """
+    summing, is_first = np.ones_like(factors), ~np.roll(goes_on, 1)
+    fronts = np.flatnonzero(is_first | (np.arange(len(potentials)) % _BLOCK_WORDS == 0))
+    messages = np.zeros_like(potentials)
+    messages[fronts] = 1 / len(factors)
+    while len(fronts := fronts[goes_on[fronts]]):
+        sent = messages.take(fronts, axis=0) * potentials.take(fronts, axis=0) @ factors
+        sent /= sent @ summing
+        fronts += 1
+        differs = np.abs(messages.take(fronts, axis=0) / sent - 1) @ summing[0] > _ROUNDING
+        messages[fronts] = sent
+        fronts = fronts[differs]
+    return messages
+
+
 def forward_backward(
     emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's probability of each label, and the expected number of each transition, over all chains.
-
-    The chains, which ``offsets`` delimit, advance together: step ``t`` holds the ``t``-th word of every chain that
-    has one, longest chain first.
-    """
-    sizes = np.diff(offsets)
-    alive = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-    steps = offsets_of(alive)
-    order = offsets[np.argsort(-sizes, kind="stable")][ranges(np.zeros_like(alive), alive)] + owners(steps)
-    moves = [(slice(last, last + n), slice(start, start + n)) for last, start, n in zip(steps, steps[1:], alive[1:])]
-
-    scores = emissions[order].astype(np.float64)
-    potentials, factors = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions)
-    summing = np.ones_like(factors)
-    forward, backward, pairs = potentials.copy(), np.ones_like(potentials), np.zeros_like(factors)
-    for before, now in moves:
-        message = forward[before] @ factors
-        forward[now] *= message / (message @ summing)
-    for before, now in reversed(moves):
-        message = potentials[now] * backward[now]
-        message /= message @ summing
-        backward[before] = message @ factors.T
-        pairs += (forward[before] / (forward[before] * backward[before] @ summing)).T @ message
-    forward *= backward
-    marginals = np.empty_like(forward)
-    marginals[order] = forward / (forward @ summing)
-    return marginals, pairs * factors
+    """Each word's probability of each label, and the expected number of each transition, in the chains at ``offsets``."""
+    scores, factors = emissions.astype(np.float64), np.exp(transitions)
+    potentials, summing = np.exp(scores - scores.max(axis=1, keepdims=True)), np.ones_like(factors)
+    is_linked = np.ones(len(scores) + 1, bool)
+    is_linked[offsets] = False
+    forward = potentials * _messages(potentials, factors, is_linked[1:])
+    backward = _messages(potentials[::-1].copy(), factors.T, is_linked[-2::-1])[::-1]
+    marginals = forward * backward
+    before, after = forward[:-1], (potentials * backward)[1:]
+    shares = before * is_linked[1:-1, None] / ((before @ factors * after) @ summing)
+    return marginals / (marginals @ summing), shares.T @ after * factors
 
 
 @dataclass
@@ -100,10 +107,13 @@ class LanguageModel:
             transitions += _TRANSITION_LEARNING_RATE * transition_gradient / np.sqrt(transition_squares)
         return model
 
-    def marginals(self, words: Words, chains: np.ndarray) -> np.ndarray:
-        """Each word's probability of each language, given all words of its chain."""
-        features = self._features(words, words.hashes(), np.arange(len(words.starts)))
-        return forward_backward(self._emissions(features), self.transitions, chains)[0]
+    def scores(self, words: Words) -> np.ndarray:
+        """What each word's own features say for each language."""
+        return self._emissions(self._features(words, words.hashes(), np.arange(len(words.starts))))
+
+    def marginals(self, words: Words) -> np.ndarray:
+        """Each word's probability of each language, given all words of its text."""
+        return forward_backward(self.scores(words), self.transitions, words.offsets)[0]
 
     def _features(self, words: Words, hashes: np.ndarray, sequence: np.ndarray) -> _Features:
         codes, distinct = pd.factorize(hashes[sequence])

@@ -1,6 +1,6 @@
 """Identifying the languages of documents word by word, so that mixed texts are seen for what they are.
 
-The model is fitted on a bounded sample and travels with the tasks. Labelling reads every word once and shuffles
+The model is fitted on a bounded sample and broadcast. Labelling reads every word once and shuffles
 nothing.
 """
 
@@ -10,67 +10,45 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oresift.functions.numbers import hash_bucket
-from oresift.llm.batches import (
-    Columns,
-    as_text,
-    list_column,
-    map_slices,
-    offsets_of,
-    owners,
-    part_sums,
-    ranges,
-    run_bounds,
-)
-from oresift.llm.corpus import carried, field_of, texts
+from oresift.llm.batches import Columns, Shared, as_text, list_column, map_slices, owners, part_sums, run_bounds
+from oresift.llm.corpus import carried, field_of, save_measured, texts
 from oresift.llm.crf import LanguageModel
 from oresift.llm.words import Words, fold_letter
 from oresift.operators.relational import top_k
-from oresift.runtime import small_table
 
 UNDETERMINED = "und"
 
-_CHAIN_WORDS = 256
-
 
 def fit_language_model(
     labelled: DataFrame,
     *,
     texts_per_language: int = 500,
-    excerpt_chars: int = 1000,
+    bytes_per_language: int = 1 << 20,
     steps_per_language: int = 60,
     max_languages: int = 256,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows without a language or without a letter are skipped.
+    """Learn from whole values of ``text`` and their ``lang``.
 
-    The sample is up to ``texts_per_language`` texts of each language, chosen by their hash, and ``excerpt_chars`` code
-    points from the middle of each. More than ``max_languages`` languages raise ValueError. Without examples the
-    model knows no language and leaves every text undetermined.
+    The sample is drawn by hash among each language's different texts that have a letter, so floods of empty or repeated
+    rows change nothing. It ends after ``texts_per_language`` texts, or with the one that fills ``bytes_per_language``.
+    Rows without a language are skipped, and more than ``max_languages`` languages raise ValueError. Without examples
+    the model knows no language and leaves every text undetermined.
     """
-    sizes = labelled.where(F.isnotnull("lang")).groupBy("lang").count().limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
+    rows = labelled.select("lang", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("draw"))
+    usable = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    different = usable.select("lang", "draw", F.octet_length("text").alias("n_bytes")).distinct()
+    bytes_before = F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("n_bytes")
+    drawn = top_k(different, ["lang"], ["draw"], texts_per_language).withColumn("before", bytes_before)
+    drawn, measured = save_measured(
+        drawn.where(F.col("before") < bytes_per_language), "drawn-texts", n_languages=F.count_if(F.col("place") == 1)
+    )
+    if (n_languages := measured["n_languages"] or 0) > max_languages:
         raise ValueError(f"The rows have more than {max_languages} languages.")
-    # Each language is first thinned to twice its sample, so what is shuffled does not grow with the corpus.
-    bars = [(lang, min(1.0, 2 * texts_per_language / size)) for lang, size in sizes]
-    bars = F.broadcast(small_table(labelled.sparkSession, bars, "lang string, bar double"))
-    drawn = labelled.select("lang", "text", (hash_bucket(2**53, "text") / 2**53).alias("draw"))
-    text = F.make_valid_utf8("text")
-    skipped = F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(0)).cast("int")
-    excerpts = drawn.join(bars, "lang").where((F.col("draw") < F.col("bar")) & text.rlike(r"\p{L}"))
-    excerpts = excerpts.select("lang", F.substring(text, skipped + 1, excerpt_chars).alias("excerpt"), "draw")
-    examples = [row[:2] for row in top_k(excerpts.distinct(), ["lang"], ["draw"], texts_per_language).collect()]
-    return LanguageModel.fit(examples, steps_per_language * len({lang for lang, _ in examples}))
-
-
-def _chains(offsets: np.ndarray) -> np.ndarray:
-    """Offsets that cut each text into equally long chains of bounded length."""
-    sizes = np.diff(offsets)
-    counts = -(-sizes // _CHAIN_WORDS)
-    text, number = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
-    return np.append(offsets[text] + number * sizes[text] // counts[text], offsets[-1])
+    examples = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
+    return LanguageModel.fit(examples.collect(), steps_per_language * n_languages)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Sequence[str] = ()) -> DataFrame:
@@ -80,17 +58,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Seq
     that share as ``score``; ``spans``, the runs of words of one likeliest ``lang``, from code point ``start`` to
     before ``end``; and the struct ``carried`` with the columns named in ``carry``, if any.
 
-    A text that is null or has no letter is ``und`` with score 0. Ties go to the first language by name. Long texts
-    are labelled whole, as consecutive chains of up to 256 words. Repeated rows get the same result, and no rows
-    give no rows.
+    A text that is null or has no letter is ``und`` with score 0. Ties go to the first language by name. A text of any
+    length is one chain. Repeated rows get the same result, and no rows give no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED], pa.string())
+    shared_model = Shared(documents.sparkSession, model)
 
     def label(batch: pa.RecordBatch) -> Columns:
+        model = shared_model.value
         lettered = [text if model.languages and any(map(str.isalpha, text)) else "" for text in as_text(batch["text"])]
         words = Words.folded(lettered, fold_letter)
         n_words = np.diff(words.offsets)
-        marginals = model.marginals(words, _chains(words.offsets)) if n_words.any() else np.zeros((0, 1))
+        marginals = model.marginals(words) if n_words.any() else np.zeros((0, 1))
         shares = (part_sums(marginals, words.offsets) / np.maximum(n_words, 1)[:, None]).round(9)
         predicted = np.where(n_words > 0, shares.argmax(axis=1), len(model.languages))
 

@@ -1,12 +1,14 @@
 """Language identification on invented languages: inference against enumeration, and held-out accuracy."""
 
 import itertools
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from oresift.llm.crf import forward_backward
 from oresift.llm.language_id import fit_language_model, identify_languages
+from oresift.llm.words import Words, fold_letter
 from tests.comparison import assert_rows
 from tests.llm.made_up import SYLLABLES, prose
 
@@ -54,6 +56,50 @@ def test_switches_are_found_and_context_decides_a_shared_word(corpus, model):
     assert (row.lang_pred, row.score) == ("north", pytest.approx(601 / 617, abs=0.01))
 
 
+def one_chain(scores, transitions):
+    """The marginals of one chain, word by word in log space."""
+    forward, backward = scores.astype(float), np.zeros(scores.shape)
+    for at in range(1, len(scores)):
+        forward[at] += np.logaddexp.reduce(forward[at - 1][:, None] + transitions, axis=0)
+        backward[-at - 1] = np.logaddexp.reduce(transitions + scores[-at] + backward[-at], axis=1)
+    both = forward + backward
+    return np.exp(both - np.logaddexp.reduce(both, axis=1, keepdims=True))
+
+
+def test_evidence_carries_through_any_number_of_blocks():
+    scores, transitions = np.zeros((2000, 2)), 12 * np.eye(2)
+    scores[0, 1], scores[-1, 0] = 5, 1
+    marginals, _ = forward_backward(scores, transitions, np.array([0, 2000]))
+    assert marginals == pytest.approx(one_chain(scores, transitions)) and marginals[1500, 1] > 0.9
+
+
+def test_a_text_of_ten_thousand_words_is_one_uncut_chain(corpus, model):
+    text = " ".join(f"{prose(n, 60 + n, lang)} {'um ' * 30}" for n in range(32) for lang in SYLLABLES)
+    words = Words.folded([text], fold_letter)
+    expected = one_chain(model.scores(words), model.transitions)
+    assert len(expected) > 10_000 and model.marginals(words) == pytest.approx(expected, abs=1e-9)
+    [row] = identify_languages(corpus([(1, text)]), model).collect()
+    assert row.score == pytest.approx(expected.mean(axis=0).max(), abs=1e-8)
+    assert len(row.spans) == 1 + np.count_nonzero(np.diff(expected.argmax(axis=1)))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(corpus, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    assert identify_languages(corpus([(1, "any text")]), undecided).first()[1:3] == ("east", pytest.approx(1 / 3))
+
+
+def test_floods_of_empty_and_repeated_rows_do_not_change_the_model(spark, corpus, model):
+    flood = spark.range(60_000).selectExpr("id AS doc_id", f"if(id % 2 = 0, '', '{TRAINING[0][1]}') AS text", "'north' AS lang")
+    again = fit_language_model(corpus(TRAINING, LABELLED).select(flood.columns).union(flood))
+    assert again.languages == model.languages and (again.weights == model.weights).all()
+
+
+def test_texts_are_learned_from_end_to_end(corpus):
+    rows = [(1, f"{'alpha ' * 5}{prose(1, 5000)}{' omega' * 5}", "north")]
+    lexicon = fit_language_model(corpus(rows, LABELLED), bytes_per_language=100, steps_per_language=1).lexicon
+    assert np.isin(Words.folded(["alpha omega"], fold_letter).hashes(), lexicon).all()
+
+
 def test_odd_rows(corpus, model):
     long_text = f"{prose(1, 60_000, 'south')} {'ж' * 50_000} {prose(2, 140_000, 'east')}"
     rows = [(1, None), (2, ""), (3, "12 + 3 \u0301"), *[(None, long_text)] * 2]
