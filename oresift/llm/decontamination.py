@@ -1,77 +1,143 @@
-"""Finding benchmark items in documents, verbatim or with a share of their words edited.
+"""Finding benchmark items in documents, verbatim or with a share of them edited.
 
-Windows as long as an item start at every word of every document. Those that could hold an item are embedded and
-looked up by :mod:`oresift.llm.cgk`, and each collision is checked by its exact edit distance. An edit spoils at most
-three word triples, so a window with too few triples of the benchmark is passed over without any loss. The index
-travels with the tasks, and documents are not shuffled.
+An item is a sequence of symbols: words, or characters if it has too few words to allow an edit. Windows as long as an
+item start at every symbol of every document. Those that could hold an item are embedded and looked up by
+:mod:`oresift.llm.cgk`, and each collision is checked by its exact edit distance. An edit spoils only a few of the item's
+short runs of symbols, so a window with too few known runs is passed over without any loss.
+
+The embedding's distortion grows with the number of edits, so a long item is looked up by its parts, of which at least
+one is within the edit share, and then checked whole. The index is broadcast, and documents are not shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oresift.llm.batches import Columns, as_text, map_slices, ranges
+from oresift.llm.batches import Columns, Shared, as_text, map_slices, offsets_of, ranges
 from oresift.llm.cgk import PADDING, Hasher, closest_end
 from oresift.llm.corpus import DOCUMENT_KEY, save, texts, whole_row
-from oresift.llm.words import Words, fold_alphanumeric, gram_hashes
+from oresift.llm.words import Words, fold_alphanumeric, gram_hashes, scramble
 from oresift.operators.relational import skew_join, union_all
 
-_GRAM = 3
-_PASSAGE_WORDS = 64
+_FEWEST_WORDS = 6
+_PART_SYMBOLS = 64
 _LINE_WORDS = 13
 _FILTER_BITS_PER_GRAM = 32
 _WINDOWS_AT_ONCE = 256
-_SCHEMA = "doc_id long, text_hash long, item_id long, n_words int, n_edits int, start long, end long"
+_SCHEMA = "doc_id long, text_hash long, item_id long, n_words int, n_edits int, start long, end long, unit string"
+
+
+class _Symbols(NamedTuple):
+    """The ``hashes`` of the symbols of some texts, the ``offsets`` of the texts, and the code points of each symbol."""
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def _fold_visible(character: str) -> int:
+    return 0 if character.isspace() else ord(character)
+
+
+@dataclass(frozen=True)
+class _Alphabet:
+    """A way to read texts as symbols of a ``unit``, in which runs of ``gram`` symbols are telling."""
+
+    unit: str
+    gram: int
+    fold: Callable[[str], int]
+
+    def words(self, some: Sequence[str]) -> Words:
+        return Words.folded(some, self.fold).with_unspaced_apart()
+
+    def read(self, some: Sequence[str]) -> _Symbols:
+        """Characters are read with one blank before and after each word, so that no item matches within a word."""
+        words = self.words(some)
+        if self.unit == "word":
+            return _Symbols(words.hashes(), words.offsets, words.starts, words.starts + np.diff(words.bounds))
+        places, n_words = ranges(words.starts, np.diff(words.bounds)), np.diff(words.offsets)
+        openings = words.bounds[words.offsets[:-1][n_words > 0]]
+        blanks = np.concatenate([words.bounds[1:], openings])
+        after, before = places.take(blanks, mode="clip"), places[blanks - 1] + 1
+        offsets = offsets_of(np.diff(words.bounds[words.offsets]) + n_words + (n_words > 0))
+        hashes = scramble(np.insert(words.symbols, blanks, 0))
+        return _Symbols(hashes, offsets, np.insert(places, blanks, after), np.insert(places + 1, blanks, before))
+
+
+_WORDS = _Alphabet("word", 3, fold_alphanumeric)
+_LETTERS = _Alphabet("character", 8, fold_alphanumeric)
+_SIGNS = _Alphabet("character", 8, _fold_visible)
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """A passage leaks with up to ``edit_share`` of its words edited; at that limit, ``recall`` of them are found."""
+    """An item leaks with up to ``edit_share`` of its symbols edited; at that limit, ``recall`` of the leaks are found.
+
+    With ``excerpts``, a line of 13 words or more, or one of the parts of a long item, is also a leak by itself.
+    """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    min_words: int = 5
+    excerpts: bool = True
 
     def __post_init__(self) -> None:
-        if self.min_words < _GRAM or not 0 < self.recall < 1 or not 0 <= self.edit_share <= 0.25:
-            raise ValueError("Use at least 3 words, a recall between 0 and 1, and an edit share of at most 0.25.")
+        if not 0 < self.recall < 1 or not 0 <= self.edit_share <= 0.25:
+            raise ValueError("Use a recall between 0 and 1, and an edit share of at most 0.25.")
+
+    def max_edits(self, n_symbols: int, gram: int = _WORDS.gram) -> int:
+        """The edits allowed in so many symbols; they always leave one run of ``gram`` intact."""
+        return min(int(self.edit_share * n_symbols + 1e-9), n_symbols // gram - 1)
+
 
-    def max_edits(self, n_words: int) -> int:
-        """The edits allowed in a passage; they always leave one triple of words intact."""
-        return min(int(self.edit_share * n_words + 1e-9), n_words // _GRAM - 1)
+@dataclass(frozen=True, eq=False)
+class _Sought:
+    """An item or an excerpt of one."""
+
+    item_id: int | None
+    n_words: int
+    symbols: np.ndarray
+
+
+def _closest(pattern: np.ndarray, hashes: np.ndarray, start: int, end: int, max_edits: int) -> Iterator[tuple[int, ...]]:
+    """Edits, first and last symbol of the best match in a region, unless that has too many edits."""
+    wanted, region = pattern.tolist(), hashes[start:end].tolist()
+    n_edits, size = closest_end(wanted, region)
+    if n_edits <= max_edits:
+        yield n_edits, start + size - closest_end(wanted[::-1], region[:size][::-1])[1], start + size - 1
 
 
 class _LengthIndex:
-    """The benchmark's passages of one length, in LSH tables."""
-
-    def __init__(self, items_of: dict[bytes, set[int | None]], settings: LeakSettings):
-        self.items = list(items_of.values())
-        self.passages = np.frombuffer(b"".join(items_of), np.uint64).reshape(len(items_of), -1)
-        self.length = self.passages.shape[1]
-        self.max_edits = settings.max_edits(self.length)
-        self.grams = np.unique(np.concatenate([gram_hashes(passage, _GRAM) for passage in self.passages]))
+    """The passages of one length in LSH tables. ``uses`` lists what each is a part of, and from which symbol."""
+
+    def __init__(self, uses_of: dict[bytes, list[tuple[_Sought, int]]], gram: int, settings: LeakSettings):
+        self.uses = list(uses_of.values())
+        self.passages = np.frombuffer(b"".join(uses_of), np.uint64).reshape(len(uses_of), -1)
+        self.length, self.gram = self.passages.shape[1], gram
+        self.max_edits = settings.max_edits(self.length, gram)
+        self.grams = np.unique(np.concatenate([gram_hashes(passage, gram) for passage in self.passages]))
         self.hasher = Hasher.calibrated(self.length, self.max_edits, settings.recall)
         keys = np.hstack([self.hasher.keys(part) for part in _in_parts(self.passages)]).ravel()
         order = np.argsort(keys)
         self.keys, self.passage_of = keys[order], (order % len(self.passages)).astype(np.int32)
 
     def _promising_starts(self, hits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The words at which a stretch starts that has as many known triples as an edited passage keeps."""
-        needed, reach = self.length - _GRAM + 1 - _GRAM * self.max_edits, self.length + self.max_edits - _GRAM
+        """The symbols at which a stretch starts that has as many known runs as an edited passage keeps."""
+        needed, reach = self.length + 1 - self.gram * (self.max_edits + 1), self.length + self.max_edits - self.gram
         earliest = np.maximum(hits[needed - 1 :] - reach, 0)
         latest = hits[: len(earliest)]
         earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
         starts = ranges(earliest, np.maximum(latest - earliest + 1, 0))
-        ends = np.minimum(starts + reach, offsets[np.searchsorted(offsets, starts, "right")] - _GRAM)
+        ends = np.minimum(starts + reach, offsets[np.searchsorted(offsets, starts, "right")] - self.gram)
         return starts[np.searchsorted(hits, ends, "right") - np.searchsorted(hits, starts) >= needed]
 
     def _collisions(self, hashes: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Iterable[tuple[int, ...]]:
@@ -81,12 +147,12 @@ class _LengthIndex:
         keys = self.hasher.keys(np.where(places < offsets[text + 1, None], hashes.take(places, mode="clip"), PADDING))
         first, last = (np.searchsorted(self.keys, keys.ravel(), side) for side in ("left", "right"))
         window = np.repeat(np.arange(keys.size) % len(starts), last - first)
-        pairs = np.unique(window * len(self.items) + self.passage_of[ranges(first, last - first)])
-        window, passage = np.divmod(pairs, len(self.items))
+        pairs = np.unique(window * len(self.uses) + self.passage_of[ranges(first, last - first)])
+        window, passage = np.divmod(pairs, len(self.uses))
         return zip(text[window].tolist(), passage.tolist(), starts[window].tolist())
 
     def search(self, hashes: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Text, passage, edits, first word and last word of each match. ``hits`` are the places of known triples."""
+        """Text, passage, edits, first and last symbol of each match. ``hits`` are the places of known runs."""
         regions: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
         for starts in _in_parts(self._promising_starts(hits, offsets)):
             for text, passage, start in self._collisions(hashes, offsets, starts):
@@ -95,85 +161,118 @@ class _LengthIndex:
                     around.append([start - self.length, 0])
                 around[-1][1] = start + 2 * self.length
         for (text, passage), around in regions.items():
-            pattern = self.passages[passage].tolist()
             for start, end in np.clip(around, offsets[text], offsets[text + 1]).tolist():
-                region = hashes[start:end].tolist()
-                n_edits, size = closest_end(pattern, region)
-                if n_edits <= self.max_edits:
-                    _, matched = closest_end(pattern[::-1], region[:size][::-1])
-                    yield text, passage, n_edits, start + size - matched, start + size - 1
+                for match in _closest(self.passages[passage], hashes, start, end, self.max_edits):
+                    yield text, passage, *match
 
 
 def _in_parts(rows: np.ndarray) -> Iterator[np.ndarray]:
     return (rows[start : start + _WINDOWS_AT_ONCE] for start in range(0, len(rows), _WINDOWS_AT_ONCE))
 
 
-def _passages(text: str, min_words: int) -> Iterator[np.ndarray]:
-    words = Words.folded(text.split("\n"), fold_alphanumeric)
-    hashes = words.hashes()
-    lines = [hashes[start:end] for start, end in pairwise(words.offsets) if end - start >= _LINE_WORDS]
-    for unit in (hashes, *lines):
-        if len(unit) >= min_words:
-            yield from np.array_split(unit, math.ceil(len(unit) / _PASSAGE_WORDS))
+def _units(item_id: int | None, text: str, settings: LeakSettings) -> Iterator[tuple[_Alphabet, _Sought]]:
+    """The item in the alphabet that suits it, and its excerpts."""
+    n_words = len(_WORDS.words([text]).starts)
+    alphabet = _WORDS if n_words >= _FEWEST_WORDS else _LETTERS if n_words else _SIGNS
+    whole = alphabet.read([text]).hashes
+    if len(whole):
+        yield alphabet, _Sought(item_id, n_words, whole)
+    if settings.excerpts and alphabet is _WORDS:
+        lines = np.split(whole, _WORDS.words(text.split("\n")).offsets[1:-1])
+        for excerpt in (*lines, *_parts(whole)):
+            if _LINE_WORDS <= len(excerpt) < len(whole):
+                yield alphabet, _Sought(item_id, len(excerpt), excerpt)
 
 
-class _BenchmarkIndex:
-    """The indexes of all passage lengths, behind a one-hash Bloom filter of their word triples."""
+def _parts(symbols: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(symbols, math.ceil(len(symbols) / _PART_SYMBOLS))
 
-    def __init__(self, items: Iterable[tuple[int | None, str]], settings: LeakSettings):
-        by_length: dict[int, dict[bytes, set[int | None]]] = defaultdict(dict)
-        for item_id, text in items:
-            for passage in _passages(text, settings.min_words):
-                by_length[len(passage)].setdefault(passage.tobytes(), set()).add(item_id)
-        self.indexes = [_LengthIndex(items_of, settings) for items_of in by_length.values()]
+
+class _GramIndex:
+    """The indexes of all lengths that one alphabet and run length serve, behind a one-hash Bloom filter of their runs."""
+
+    def __init__(self, by_length: Iterable[dict[bytes, list[tuple[_Sought, int]]]], gram: int, settings: LeakSettings):
+        self.indexes, self.gram, self.settings = [_LengthIndex(one, gram, settings) for one in by_length], gram, settings
         n_grams = sum(len(index.grams) for index in self.indexes)
         known = np.zeros(8 << (_FILTER_BITS_PER_GRAM * n_grams // 8).bit_length(), bool)
         for index in self.indexes:
             known[index.grams & len(known) - 1] = True
         self.known = np.packbits(known, bitorder="little")
 
-    def scan(self, batch: pa.RecordBatch) -> Columns:
-        """The best match of each item in each document of a slice: most words kept, then fewest edits, then first."""
-        words = Words.folded(as_text(batch["text"]), fold_alphanumeric)
-        hashes = words.hashes()
-        grams = gram_hashes(hashes, _GRAM)
+    def search(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, _Sought, int, int, int]]:
+        """Text, what was sought, edits, first and last symbol of each match."""
+        grams = gram_hashes(hashes, self.gram)
         cells = (grams & 8 * len(self.known) - 1).view(np.int64)
         places = np.flatnonzero(self.known[cells >> 3] >> (cells & 7).astype(np.uint8) & 1)
         places = places[np.argsort(grams[places])]
-        grams = grams[places]
-        matches = defaultdict(list)
+        grams, begun = grams[places], set()
         for index in self.indexes:
             hits = np.sort(places[index.grams.take(np.searchsorted(index.grams, grams), mode="clip") == grams])
-            for text, passage, n_edits, first, last in index.search(hashes, words.offsets, hits):
-                for item_id in index.items[passage]:
-                    matches[text, item_id].append((index.length, n_edits, words.starts[first], words.ends(last)))
-        rows = [(*key, *min(found, key=lambda m: (m[1] - m[0], *m[1:]))) for key, found in matches.items()]
-        text, *columns = zip(*rows) if rows else [()] * 6
+            for text, passage, n_edits, first, last in index.search(hashes, offsets, hits):
+                for sought, place in index.uses[passage]:
+                    if len(sought.symbols) == index.length:
+                        yield text, sought, n_edits, first, last
+                    else:
+                        begun.add((text, sought, (first - place) // len(sought.symbols)))
+        for text, sought, stretch in begun:
+            length = len(sought.symbols)
+            region = np.clip([(stretch - 1) * length, (stretch + 3) * length], offsets[text], offsets[text + 1])
+            for match in _closest(sought.symbols, hashes, *region.tolist(), self.settings.max_edits(length, self.gram)):
+                yield text, sought, *match
+
+
+class _BenchmarkIndex:
+    """The indexes of all alphabets that some item needs."""
+
+    def __init__(self, items: Iterable[tuple[int | None, str]], settings: LeakSettings):
+        uses: dict[tuple[_Alphabet, int], dict] = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+        for alphabet, sought in (unit for item in items for unit in _units(*item, settings)):
+            parts = _parts(sought.symbols)
+            for part, place in zip(parts, offsets_of(list(map(len, parts))).tolist()):
+                uses[alphabet, min(alphabet.gram, len(part))][len(part)][part.tobytes()].append((sought, place))
+        self.indexes: dict[_Alphabet, list[_GramIndex]] = {}
+        for (alphabet, gram), by_length in uses.items():
+            self.indexes.setdefault(alphabet, []).append(_GramIndex(by_length.values(), gram, settings))
+
+    def scan(self, batch: pa.RecordBatch) -> Columns:
+        """The best match of each item in each document of a slice: most symbols kept, then fewest edits, then first."""
+        documents, matches = as_text(batch["text"]), defaultdict(list)
+        for alphabet, indexes in self.indexes.items():
+            hashes, offsets, starts, ends = alphabet.read(documents)
+            for text, sought, n_edits, first, last in (one for index in indexes for one in index.search(hashes, offsets)):
+                match = sought.n_words, n_edits, starts[first], ends[last], alphabet.unit
+                matches[text, sought.item_id].append((n_edits - len(sought.symbols), n_edits, starts[first], match))
+        rows = [(*key, *min(found)[-1]) for key, found in matches.items()]
+        text, *columns = zip(*rows) if rows else [()] * 7
         return *batch.select(DOCUMENT_KEY).take(pa.array(text, pa.int64())).columns, *columns
 
 
+def _scan(documents: DataFrame, index: _BenchmarkIndex) -> DataFrame:
+    shared = Shared(documents.sparkSession, index)
+    return save(map_slices(texts(documents), lambda batch: shared.value.scan(batch), _SCHEMA), "leaks")
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings, block_bytes: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.isnotnull("text")).distinct()
     n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     found = []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        index = _BenchmarkIndex(block.collect(), settings)
-        found.append(save(map_slices(texts(documents), index.scan, _SCHEMA), "leaks"))
+        found.append(_scan(documents, _BenchmarkIndex(block.collect(), settings)))
     return union_all(found)
 
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings(), *, block_bytes: int = 4 << 20
 ) -> DataFrame:
-    """One row for each document and benchmark item (``item_id``, ``text``) of which it holds a passage.
+    """One row for each document and benchmark item (``item_id``, ``text``) that it holds, or holds an excerpt of.
 
-    Words are runs of letters and digits, whatever their case. An item's passages are its whole text and each of its
-    lines of 13 words or more, in equal parts where they exceed 64 words. Returns ``doc_id``, ``item_id`` and the best
-    match: the passage's ``n_words``, its exact ``n_edits`` in words, and the code points ``start`` to before ``end``.
-    Of equally good matches the first counts.
+    Words are runs of letters and digits, whatever their case; in Chinese, Japanese, Thai and Lao each character is
+    one. An item of under six words is compared by the characters of its words, and one without a word by its signs.
+    Returns ``doc_id``, ``item_id`` and the best match: the ``n_words`` of the item or excerpt, the exact ``n_edits``,
+    the code points ``start`` to before ``end``, and the ``unit`` of the edits. Of equally good matches the first counts.
 
-    Null and empty texts hold nothing, and items under ``min_words`` words are not searched. Texts of any length are
+    Null and empty texts hold nothing, and every item that is not null or blank is searched. Texts of any length are
     searched whole. Repeated documents are each reported and repeated items once; an empty table gives no rows. A
     benchmark above ``block_bytes`` is searched in blocks of that size, with one pass over the documents for each.
     """
@@ -181,9 +280,14 @@ def find_leaks(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings(), *, block_bytes: int = 4 << 20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    settings: LeakSettings = LeakSettings(),
+    *,
+    min_words: int = 0,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    leaks = _leaks(documents, benchmark, settings, block_bytes).select(*DOCUMENT_KEY).distinct()
+    """The rows, with all their columns, in which :func:`find_leaks` finds nothing of ``min_words`` words or more."""
+    leaks = _leaks(documents, benchmark, settings, block_bytes).where(F.col("n_words") >= min_words)
     rows = texts(documents, whole_row()).drop("text")
-    return skew_join(rows, leaks, DOCUMENT_KEY, "left_anti", null_safe=True).select("row.*")
+    return skew_join(rows, leaks.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_anti", null_safe=True).select("row.*")

@@ -14,6 +14,9 @@ from oresift.llm.batches import offsets_of, part_sums, ranges
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# First and last code points of Thai and Lao, and of the Chinese and Japanese scripts, which are written without spaces.
+UNSPACED_SCRIPTS = ((0x0E00, 0x0EFF), (0x2E80, 0x9FFF), (0x20000, 0x3FFFF))
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of 64-bit integers in which every bit of the result depends on every bit given."""
@@ -101,6 +104,17 @@ class Words:
         blank = (symbols == 0x20) | ((symbols >= 0x09) & (symbols <= 0x0D))
         return cls.from_runs(symbols, ~blank, offsets_of([len(text) + 1 for text in texts]))
 
+    def with_unspaced_apart(self) -> Words:
+        """The same, but with every character of a script without spaces as a word of its own."""
+        if self.symbols.max(initial=0) < UNSPACED_SCRIPTS[0][0]:
+            return self
+        inside = [(self.symbols >= first) & (self.symbols <= last) for first, last in UNSPACED_SCRIPTS]
+        alone = np.flatnonzero(np.any(inside, axis=0))
+        bounds = np.unique(np.concatenate([self.bounds, alone, alone + 1]))
+        whole = np.searchsorted(self.bounds, bounds[:-1], "right") - 1
+        starts = self.starts[whole] + bounds[:-1] - self.bounds[whole]
+        return Words(self.symbols, bounds, np.searchsorted(bounds, self.bounds[self.offsets]), starts)
+
     def ends(self, numbers: np.ndarray | int) -> np.ndarray:
         """Where in their texts these words end."""
         return self.starts[numbers] + self.bounds[numbers + 1] - self.bounds[numbers]

@@ -1,5 +1,7 @@
 """Finding made-up benchmark items in made-up documents, against the full table of edit distances."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -57,21 +59,57 @@ def test_odd_documents_and_items(corpus, block_bytes):
     items += [(3, None), (4, ""), (5, "too short")]
     shouted, part = item.upper().replace(" ", ",\n"), " ".join(long_item[120:180])
     rows = [(1, f"é {shouted}!"), *[(2, f"{item} {item}")] * 2, (None, line), (3, f"{filler} {item}"), (4, part)]
-    clean = [(5, None), (6, ""), (1, "too short"), (7, item[: len(item) // 2]), (8, item[len(item) // 2 :])]
+    rows += [(9, "Too short!")]
+    clean = [(5, None), (6, ""), (1, "tattoo shorts"), (7, item[: len(item) // 2]), (8, item[len(item) // 2 :])]
     documents, benchmark = corpus(rows + clean), corpus(items, BENCHMARK)
     assert_rows(
-        find_leaks(documents, benchmark, block_bytes=block_bytes),
+        find_leaks(documents, benchmark, block_bytes=block_bytes).drop("unit"),
         [
             (1, 1, 20, 0, 2, 2 + len(shouted)),
             *[(2, 1, 20, 0, 0, len(item))] * 2,
             (None, 2, 14, 0, 0, len(line)),
             (3, 1, 20, 0, len(filler) + 1, len(filler) + 1 + len(item)),
             (4, None, 60, 0, 0, len(part)),
+            (9, 5, 2, 0, 0, 9),
         ],
     )
     assert_rows(drop_contaminated(documents, benchmark, block_bytes=block_bytes), corpus(clean).collect())
 
 
+def han(seed, count):
+    return [chr(0x4E00 + point) for point in random.Random(seed).choices(range(800), k=count)]
+
+
+def misspelled(text, n_edits, seed, alphabet):
+    draw, characters = random.Random(seed), list(text)
+    for place in sorted(draw.sample([at for at in range(1, len(text) - 1) if text[at] != " "], n_edits), reverse=True):
+        characters[place] = draw.choice(["", draw.choice(alphabet), characters[place] + draw.choice(alphabet)])
+    return "".join(characters)
+
+
+def test_recall_at_the_edit_limit_for_short_unspaced_and_long_items(corpus):
+    limits, items, rows = LeakSettings(excerpts=False), [], []
+    for n in range(60):
+        short, unspaced, long = prose(f"short{n}", 3 + n % 3), "".join(han(n, 12 + n)), words(f"long{n}", 300)
+        items += [(n, short), (100 + n, unspaced), (200 + n, " ".join(long))]
+        typos = misspelled(short, limits.max_edits(len(short) + 2, 8), n, "abcdefgh")
+        rows += [(n, f"{prose(n, 9)} {typos}, {prose(n + 1, 9)}")]
+        rows += [(100 + n, "".join([*han(-n - 1, 30), misspelled(unspaced, limits.max_edits(12 + n), n, "あいう"), "。"]))]
+        rows += [(200 + n, " ".join(words(n, 11 * n) + edited(long, 60, n)))]
+    found = [row for row in find_leaks(corpus(rows), corpus(items, BENCHMARK), limits).collect() if row[0] == row[1]]
+    for kind, unit in enumerate(["character", "word", "word"]):
+        assert sum(row.item_id // 100 == kind and row.unit == unit for row in found) >= 0.95 * 60
+    row = max(found)
+    assert (row.n_words, row.n_edits) == (300, by_table(dict(items)[row[1]].split(), dict(rows)[row[0]].split())[0])
+
+
+def test_every_item_is_found_verbatim_and_whole(corpus):
+    items = ["a", "7 up", "what is the answer", "字", "这是一个编造的问题吗", "???", "🙂 🙂", "x" * 200, prose("long", 300)]
+    rows = [(n, f"Before: {item} (after)") for n, item in enumerate(items)] + [(20, items[-1][:900]), (21, "")]
+    leaks = find_leaks(corpus(rows), corpus(enumerate(items), BENCHMARK), LeakSettings(excerpts=False))
+    assert_rows(leaks.drop("n_words", "unit"), [(n, n, 0, 8, 8 + len(item)) for n, item in enumerate(items)])
+
+
 def test_empty_tables(corpus):
     assert_rows(find_leaks(corpus([]), corpus([(1, prose(1, 9))], BENCHMARK)), [])
     assert_rows(find_leaks(corpus([(1, prose(1, 9))]), corpus([], BENCHMARK)), [])
