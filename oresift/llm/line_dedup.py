@@ -1,7 +1,8 @@
 """Dropping the lines that many documents share, by probing a sharded minimal perfect hash of line counts.
 
 Only 128-bit hashes of lines are counted, with partial aggregation, so a line in every document is no hot key. The
-counts are packed into shards of about 12.5 bytes per line, and no line's text is ever shuffled or joined.
+counts are packed into shards of about 12.5 bytes per line. Documents stay in place while every task can be given all
+shards, and are shuffled once beyond that.
 """
 
 from __future__ import annotations

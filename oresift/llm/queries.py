@@ -48,7 +48,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document that holds a benchmark item, with the item, the place and the number of edited words."""
+    """Each document that holds a benchmark item, with the item, the place and the number of edits."""
     return find_leaks(read_corpus_table(spark, data_dir, "documents"), read_corpus_table(spark, data_dir, "benchmark"))
 
 
@@ -60,13 +60,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in repeated strings of 400 bytes, and a digest of the other bytes."""
+    """Per document, how much lies in repeated strings of 400 bytes and where, and the other bytes as digest and text."""
     return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

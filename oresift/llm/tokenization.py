@@ -125,8 +125,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, *, capacity: int = 2
 
     Only a longer document is cut; its first piece takes the remainder and all others are full. Returns ``doc_id``,
     ``piece`` (from 0), ``start`` (ids of the document before the piece), ``length``, and ``ids`` as little-endian
-    unsigned 32-bit integers. A null or empty text is one piece that holds ``end_id``, and repeated rows each give
-    their pieces. ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which executors need not see.
+    unsigned 32-bit integers. A null or empty text is one piece that holds ``end_id``, repeated rows each give their
+    pieces, and no rows give no rows. ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which executors
+    need not see.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)

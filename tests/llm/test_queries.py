@@ -25,11 +25,20 @@ def documents(sample):
     return sample("documents").select("doc_id", "text").collect()
 
 
-@pytest.mark.parametrize("name", ["line_dedup", "license_notices", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["line_dedup", "license_notices", "near_duplicates", "importance_sample", "collocations"]
+)
 def test_query_equals_its_statement(spark, sample_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, sample_dir), getattr(queries_sql, name.upper()), sample_dir)
 
 
+def test_quality_verdicts_keep_the_labelled_documents(spark, sample_dir, sample):
+    verdicts = queries.quality_verdicts(spark, sample_dir)
+    assert_matches_sql(verdicts.drop("kept", "distance"), queries_sql.TEXT_STATISTICS, sample_dir)
+    hits = [row.kept == row.quality for row in verdicts.join(sample("labels"), "doc_id").collect()]
+    assert sum(hits) >= 0.9 * len(hits) > 0
+
+
 def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
     main(["line_dedup", sample_dir, str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), queries_sql.LINE_DEDUP, sample_dir)
@@ -54,6 +63,7 @@ def test_leaks_are_the_items_that_documents_hold(spark, sample_dir, sample, docu
 def test_substring_digests(spark, sample_dir, documents):
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (spans, kept.decode(errors="replace"))
         for doc_id, n_bytes, spans, kept in by_counting(documents, 400)
     ]
     assert_rows(queries.substring_dedup(spark, sample_dir), expected)
