@@ -5,6 +5,7 @@
 3. Two nodes are candidates if their prefixes share as many tokens as both lengths support. Pairs are spelled out
    only for tokens of a few nodes. The nodes of a crowded token just join the group of the smallest among them, if
    enough of their shingles follow that token to reach the threshold (the positional filter of Xiao et al., 2008).
+   Groups whose members are not alike are keyed anew by several tokens (:mod:`oresift.llm.loose_groups`).
 4. Groups are cut into tiles of bounded size, where sets are verified and only a spanning forest is emitted.
 5. In a group of several tiles, the nodes outside its largest class meet those whose size and position still allow a
    link, so that none is missed. Within that class, where a flood of near copies ends up, nothing more is compared.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from oresift.llm.batches import (
     Batches,
     Columns,
+    Shared,
     as_bytes,
     list_column,
     map_batches,
@@ -34,11 +36,13 @@ from oresift.llm.batches import (
 )
 from oresift.llm.components import smallest_reachable
 from oresift.llm.corpus import partitions_for, save, save_measured, save_outcome, texts, whole_row
-from oresift.llm.shingle_sets import ShingleOrder, distinct, first_linked, shingle_hashes, sketch_cells
+from oresift.llm.loose_groups import is_loose, regroup
+from oresift.llm.shingle_sets import ShingleOrder, bit_sketch, distinct, first_linked, shingle_hashes, sketch_cells
 from oresift.llm.tiles import dealt_tiles, settling_tiles, unsettled_groups, with_block_counts, within_reach
 from oresift.operators.relational import skew_join
 
 _STRIPE_CELLS = 1 << 12
+_BYTES_PER_CELL, _FEWEST_SKETCH_BITS, _MOST_SKETCH_BITS = 512, 18, 24
 # What a node weighs in a tile besides its shingles, which bounds the number of short texts there.
 _NODE_WEIGHT = 500
 _PARTITION_WEIGHT = 1 << 22
@@ -48,18 +52,20 @@ _PARTITION_WEIGHT = 1 << 22
 class JoinSettings:
     """Texts link if the Jaccard similarity of their sets of ``shingle_words``-word shingles reaches ``threshold``.
 
-    The other settings only shape the work: the sketch has ``2 ** sketch_bits`` cells, a token of more than
-    ``crowd`` nodes is not expanded into pairs, and a side of a tile holds about ``tile_shingles`` shingles.
+    The other settings only shape the work: the sketch has ``2 ** sketch_bits`` cells or as many as suit the
+    corpus, a token of more than ``crowd`` nodes is not expanded into pairs, and a side of a tile holds about
+    ``tile_shingles`` shingles.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    sketch_bits: int = 22
+    sketch_bits: int | None = None
     crowd: int = 8
     tile_shingles: int = 1 << 19
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or 1 << self.sketch_bits < _STRIPE_CELLS:
+        has_too_few_cells = self.sketch_bits is not None and 1 << self.sketch_bits < _STRIPE_CELLS
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or has_too_few_cells:
             raise ValueError("Use at least one word, a threshold above 0 and up to 1, and at least 12 sketch bits.")
 
     @property
@@ -72,9 +78,15 @@ def _digested(documents: DataFrame, *more: Column) -> DataFrame:
     return texts(documents, *more).drop("text_hash").withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
+def _sketch_bits(rows: DataFrame) -> int:
+    """Enough for some dozens of shingles to a cell, up to the size that can be broadcast."""
+    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max((n_bytes // _BYTES_PER_CELL).bit_length(), _FEWEST_SKETCH_BITS), _MOST_SKETCH_BITS)
+
+
 def _shingle_order(rows: DataFrame, settings: JoinSettings) -> ShingleOrder:
     """Each task counts into its own sketch, and the sketches are summed stripe by stripe."""
-    n_cells = 1 << settings.sketch_bits
+    n_cells = 1 << (settings.sketch_bits or _sketch_bits(rows))
 
     def count(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(n_cells, np.uint32)
@@ -101,17 +113,18 @@ def _shingle_order(rows: DataFrame, settings: JoinSettings) -> ShingleOrder:
 
 
 def _nodes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
-    """One row per distinct text: ``node``, ``digest``, ``first_id``, ``n_shingles``, ``matches`` and ``prefix``."""
-    order, ratio = _shingle_order(rows, settings), settings.ratio
+    """Per distinct text: ``node``, ``digest``, ``first_id``, ``n_shingles``, ``sketch``, ``matches``, ``prefix``."""
+    order, ratio = Shared(rows.sparkSession, _shingle_order(rows, settings)), settings.ratio
 
     def prefixes(batch: pa.RecordBatch) -> Columns:
         sets = [distinct(hashes) for hashes in shingle_hashes(as_bytes(batch["text"]), settings.shingle_words)]
-        tokens, matches = zip(*(order.prefix(shingles, ratio) for shingles in sets))
+        tokens, matches = zip(*(order.value.prefix(shingles, ratio) for shingles in sets))
         prefix = list_column(np.concatenate(tokens).view(np.int64), offsets_of([len(part) for part in tokens]))
-        return batch["doc_id"], batch["digest"], [len(shingles) for shingles in sets], matches, prefix
+        return batch["doc_id"], batch["digest"], list(map(len, sets)), list(map(bit_sketch, sets)), matches, prefix
 
-    posted = map_slices(rows, prefixes, "doc_id long, digest binary, n_shingles long, matches int, prefix array<long>")
-    nodes = posted.groupBy("digest", "n_shingles", "matches", "prefix").agg(F.min("doc_id").alias("first_id"))
+    schema = "doc_id long, digest binary, n_shingles long, sketch int, matches int, prefix array<long>"
+    posted = map_slices(rows, prefixes, schema)
+    nodes = posted.groupBy("digest", "n_shingles", "sketch", "matches", "prefix").agg(F.min("doc_id").alias("first_id"))
     # Sorted, so that a repeated task numbers its rows as the lost one did.
     return save(nodes.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
 
@@ -137,23 +150,52 @@ def _crowded(common: DataFrame, rare: DataFrame) -> DataFrame:
     Before the first crowded token that two nodes share, they share only rare ones, and fewer than their matches:
     with more they are paired anyway.
     """
-    members = common.groupBy("hub", "node", "n_shingles", "matches").agg(F.min("place").alias("place"))
+    members = common.groupBy("hub", "node", "n_shingles", "sketch", "matches").agg(F.min("place").alias("place"))
     members = members.join(rare.groupBy("node").count(), "node", "left")
     before = F.least(F.coalesce("count", F.lit(0)), F.col("matches") - 1, "place")
-    return members.select("hub", "node", "n_shingles", (before + F.col("n_shingles") - F.col("place")).alias("overlap"))
+    overlap = before + F.col("n_shingles") - F.col("place")
+    return members.select("hub", "node", "n_shingles", overlap.alias("overlap"), "sketch")
+
+
+def _with_reach(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each member once, with the ``reach`` of its greatest ``overlap`` and its ``weight``."""
+    part, whole = settings.ratio.as_integer_ratio()
+    reach = F.call_function("div", F.max("overlap") * (whole + part), F.lit(part)) - F.col("n_shingles")
+    members = save(members.groupBy(members.drop("overlap").columns).agg(reach.alias("reach")), "reaches")
+    return members.withColumn("weight", F.col("n_shingles") + _NODE_WEIGHT)
+
+
+def _contents(rows: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes of some members with their ``text``."""
+    wanted = nodes.join(members.select("node").distinct(), "node")
+    return rows.select("digest", "text").dropDuplicates(["digest"]).join(wanted, "digest")
 
 
-def _groups(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _shingles(contents: DataFrame, settings: JoinSettings) -> DataFrame:
+    def hashes(batch: pa.RecordBatch) -> Columns:
+        sets = [distinct(hashes) for hashes in shingle_hashes(as_bytes(batch["text"]), settings.shingle_words)]
+        return np.repeat(batch["node"].to_numpy(), list(map(len, sets))), np.concatenate(sets).view(np.int64)
+
+    return save(map_slices(contents.select("node", "text"), hashes, "node long, shingle long"), "shingles")
+
+
+def _groups(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Members of groups (:mod:`oresift.llm.tiles`) such that any two nodes that link reach each other in some group."""
-    postings = nodes.select("node", "n_shingles", "matches", F.posexplode("prefix").alias("place", "token"))
+    postings = nodes.select("node", "n_shingles", "sketch", "matches", F.posexplode("prefix").alias("place", "token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("n_nodes"), F.min("node").alias("hub"))
     shared = save(skew_join(postings, lists.where(F.col("n_nodes") > 1), "token"), "shared-tokens")
-    is_rare = F.col("n_nodes") <= settings.crowd
-    members = _paired(shared.where(is_rare), settings).union(_crowded(shared.where(~is_rare), shared.where(is_rare)))
-    part, whole = settings.ratio.as_integer_ratio()
-    reach = F.call_function("div", F.max("overlap") * (whole + part), F.lit(part)) - F.col("n_shingles")
-    members = save(members.groupBy("hub", "node", "n_shingles").agg(reach.alias("reach")), "reaches")
-    return within_reach(members.withColumn("weight", F.col("n_shingles") + _NODE_WEIGHT))
+    rare, common = (shared.where((F.col("n_nodes") <= settings.crowd) == is_rare) for is_rare in (True, False))
+    members = _with_reach(_crowded(common, rare).unionByName(_paired(rare, settings), True), settings)
+
+    # Only members by a crowded token have a sketch. Less than a tile of them is not worth regrouping.
+    crowded = within_reach(members.where(F.isnotnull("sketch")))
+    loose = crowded.groupBy("hub").agg(is_loose(settings.ratio).alias("is_loose"), F.sum("weight").alias("weight"))
+    loose, measured = save_measured(loose.where("is_loose"), "loose-groups", weight=F.sum("weight"))
+    if (measured["weight"] or 0) > settings.tile_shingles:
+        moved = skew_join(members, loose, "hub", "left_semi")
+        regrouped = regroup(_shingles(_contents(rows, nodes, within_reach(moved)), settings), settings.ratio)
+        members = skew_join(members, loose, "hub", "left_anti").unionByName(_with_reach(regrouped, settings), True)
+    return within_reach(members.groupBy("hub", "node", "n_shingles", "weight").agg(F.max("reach").alias("reach")))
 
 
 def _verify(tiles: DataFrame, contents: DataFrame, settings: JoinSettings, weight: int | None) -> DataFrame:
@@ -180,10 +222,8 @@ def _verify(tiles: DataFrame, contents: DataFrame, settings: JoinSettings, weigh
 
 def _roots(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The smallest ``root`` that each ``node`` reaches; no row for a node that is its own."""
-    members, measured = save_measured(_groups(nodes, settings), "groups", weight=F.sum("weight"))
-    wanted = nodes.join(members.select("node").distinct(), "node")
-    contents = rows.select("digest", "text").dropDuplicates(["digest"]).join(wanted, "digest")
-    contents = save(contents.select("node", "matches", "prefix", "text"), "candidate-texts")
+    members, measured = save_measured(_groups(rows, nodes, settings), "groups", weight=F.sum("weight"))
+    contents = save(_contents(rows, nodes, members).select("node", "matches", "prefix", "text"), "candidate-texts")
 
     members = with_block_counts(members, settings.tile_shingles)
     roots = smallest_reachable(_verify(dealt_tiles(members), contents, settings, measured["weight"]))

@@ -11,7 +11,9 @@ import numpy as np
 import pandas as pd
 
 from oresift.llm.batches import offsets_of, owners
-from oresift.llm.words import Words, gram_hashes
+from oresift.llm.words import Words, gram_hashes, scramble
+
+SKETCH_BITS = 16
 
 _COUNT_SHIFT = 48
 _MAX_MATCHES = 12
@@ -19,6 +21,7 @@ _MAX_MATCHES = 12
 # candidates that survives the demand for one more shared token.
 _CHANCE_PARTNERS = 0.05
 _SURVIVAL = 0.25 ** np.arange(_MAX_MATCHES)
+_SKETCH_POINTS = scramble(np.arange(SKETCH_BITS))
 
 
 def shingle_hashes(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
@@ -38,6 +41,13 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def bit_sketch(shingles: np.ndarray) -> int:
+    """One bit of each of a few MinHashes of a sorted set: the shingles that follow fixed points on the hash circle."""
+    if not len(shingles):
+        return 0
+    return int.from_bytes(np.packbits(shingles.take(shingles.searchsorted(_SKETCH_POINTS), mode="wrap") & 1).tobytes())
+
+
 def sketch_cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
     """The cell of each shingle in a count sketch whose size is a power of two."""
     return (hashes & n_cells - 1).view(np.int64)

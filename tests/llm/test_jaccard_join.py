@@ -106,6 +106,32 @@ def test_parts_of_shared_passages_lose_no_link(corpus, percent, crowd):
     assert_rows(near_duplicate_classes(corpus(rows), settings), by_comparing_all(rows, 4, percent))
 
 
+def remixes(n_texts, n_passages, lengths=(50,)):
+    draw = random.Random(n_passages)
+    passages = [prose(f"stock{n}", draw.choice(lengths)) for n in range(n_passages)]
+    return [(n, " ".join(draw.sample(passages, 6))) for n in range(n_texts)]
+
+
+def test_remixes_of_stock_passages_hardly_reach_the_tiles(corpus, sent):
+    rows = remixes(4000, 40)
+    by_words = {}
+    for row in rows:
+        by_words.setdefault(frozenset(row[1].split()), []).append(row)
+    expected = [found for alike in by_words.values() for found in by_comparing_all(alike)]
+    assert any(doc_id != component for doc_id, _, component in expected)
+    assert_rows(near_duplicate_classes(corpus(rows), JoinSettings(4, 0.85)), expected)
+    assert sum(sent) < len(rows)
+
+
+def test_regrouped_remixes_lose_no_link(corpus, monkeypatch):
+    regrouped, regroup = [], jaccard_join.regroup
+    monkeypatch.setattr(jaccard_join, "regroup", lambda *given: regrouped.append(given) or regroup(*given))
+    rows = [(n, " ".join(edited(text.split(), n % 3 // 2, n))) for n, text in remixes(300, 14, (6, 30, 60))]
+    expected = by_comparing_all(rows, 4, 80)
+    assert_rows(near_duplicate_classes(corpus(rows), JoinSettings(4, 0.8, crowd=2, tile_shingles=20_000)), expected)
+    assert regrouped and 100 < len({component for *_, component in expected}) < 295
+
+
 def test_one_row_of_each_class_stays(corpus):
     text = prose(1, 50)
     kept = [(1, f"{text} x"), (1, prose(2, 50)), (None, prose(3, 50)), (5, None), (6, "")]
