@@ -1,32 +1,75 @@
-"""The notices that a license scan looks for unless it is given others."""
+"""The notices that a license scan looks for unless it is given others, each under its SPDX identifier."""
 
-# Customary statements and opening sentences of public licenses, each under its SPDX identifier.
-TEMPLATES = (
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    (
-        "AGPL-3.0",
-        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+_RESERVATION = "All rights reserved."
+
+# The header that the GNU licenses prescribe for source files, and the name and version that each of them fills in.
+_GNU_GRANT = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+    "later version."
+)
+_GNU_WARRANTY = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You "
+    "should have received a copy of the {name} along with this program."
+)
+_GNU_LICENSES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
+# The parts of the BSD licenses.
+_BSD_TWO_CLAUSES = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_THIRD_CLAUSE = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_WARRANTY = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED."
+)
+
+# The notices that the licenses themselves prescribe or consist of.
+_NOTICES = (
+    *((spdx, _GNU_GRANT.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
     (
         "Apache-2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("BSD-2-Clause", _BSD_TWO_CLAUSES),
+    ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE),
     (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     (
-        "BSD-3-Clause",
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission.",
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+)
+
+# Customary one-line statements.
+_STATEMENTS = (
+    *((spdx, f"{name}, version {version}.") for spdx, (name, version) in _GNU_LICENSES.items()),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx, _ in _NOTICES),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -37,25 +80,17 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("GPL-2.0", "GNU General Public License, version 2."),
-    ("GPL-2.0", "Free Software Foundation; either version 2 of the License"),
-    ("GPL-3.0", "GNU General Public License, version 3."),
-    ("GPL-3.0", "Free Software Foundation, either version 3 of the License"),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
-    ),
-    ("LGPL-3.0", "Lesser General Public License, version 3."),
-    ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    ("LicenseRef-all-rights-reserved", _RESERVATION),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+)
+
+TEMPLATES = (
+    *_STATEMENTS,
+    *_NOTICES,
+    # A reservation of rights that leads straight into a notice belongs to that notice.
+    *((spdx, f"{_RESERVATION} {text}") for spdx, text in _NOTICES),
+    *((spdx, (_GNU_GRANT + _GNU_WARRANTY).format(name=name, version=v)) for spdx, (name, v) in _GNU_LICENSES.items()),
+    ("BSD-2-Clause", _BSD_TWO_CLAUSES + _BSD_WARRANTY),
+    ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_WARRANTY),
 )

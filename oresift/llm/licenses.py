@@ -2,9 +2,11 @@
 
 Documents are read as windows of shingles that overlap by half. Templates are cut into pieces so short that some
 window holds each piece whole, which bounds the Jaccard similarity of the two from below; the number of bands
-follows from that bound. A window that shares a band with a piece retrieves its template, and the exact share of the
-template's shingles in the document decides. A window without any shingle of a template can share no band with one,
-so it is not hashed, and one that many documents have is hashed once.
+follows from that bound. A window that shares a band with a piece retrieves its template. A window without any shingle
+of a template can share no band with one, so it is not hashed, and one that many documents have is hashed once.
+
+The exact share of the template's shingles in one span of the document decides whether it matches. The licenses of a
+family differ in a few words, so several match the same span; they compete for it, and only the best fit is reported.
 """
 
 from __future__ import annotations
@@ -13,18 +15,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oresift.llm.corpus import DOCUMENT_KEY, save, save_measured, texts
 from oresift.llm.license_templates import TEMPLATES
+from oresift.llm.sorted_arrays import count_below
 from oresift.operators.relational import skew_join, with_columns_once
 from oresift.runtime import shuffle_width
 
+# In a match's fit, each missing shingle of the template cancels so many that are found.
+_MISSING_PENALTY = 2
+
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """A template matches if a document has ``min_containment`` of its shingles of ``shingle_words`` words.
+    """A template matches if a span of text has ``min_containment`` of its shingles of ``shingle_words`` words.
 
     Windows hold ``window`` shingles, a band ``band_rows`` MinHashes, and a piece of a template that is found that
     complete in one place escapes all bands with a probability of at most ``miss_probability``.
@@ -101,12 +107,12 @@ def _places_by_join(documents: DataFrame, templates: DataFrame, size: int) -> Da
     known = save(templates.select(F.explode("wanted").alias("shingle")).select(shingle_hash).distinct(), "shingles")
     listed = _with_shingles(documents, size).select(*DOCUMENT_KEY, F.posexplode("shingles").alias("place", "shingle"))
     hits = skew_join(listed.select(*DOCUMENT_KEY, "place", shingle_hash), known, "shingle_hash", "left_semi")
-    places = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set("place").alias("places"))
+    places = hits.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("place")).alias("places"))
     return _with_shingles(skew_join(documents, places, DOCUMENT_KEY, null_safe=True), size)
 
 
 def _windows(rows: DataFrame, window: int) -> DataFrame:
-    """Per document, the ``windows`` around its ``places`` and the distinct shingles ``found`` at them."""
+    """Per document, the ``windows`` around its ``places``, and those in order with the shingle ``found`` at each."""
     shingles, stride = F.col("shingles"), window // 2
 
     def starts_around(place: Column) -> Column:
@@ -114,8 +120,60 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
 
     starts = F.array_distinct(F.flatten(F.transform("places", starts_around)))
     windows = F.transform(starts, lambda start: F.slice(shingles, start + 1, window))
-    found = F.array_distinct(F.transform("places", lambda place: shingles[place]))
-    return rows.select(*DOCUMENT_KEY, found.alias("found"), windows.alias("windows"))
+    found = F.transform("places", lambda place: shingles[place])
+    return rows.select(*DOCUMENT_KEY, "places", found.alias("found"), windows.alias("windows"))
+
+
+def _spans(candidates: DataFrame, settings: ScanSettings) -> DataFrame:
+    """A ``match`` for each span of a document that has enough of a retrieved template, with the places of its ``hits``.
+
+    A span ends where more shingles in a row are foreign to the template than it may lack, or than one word spoils.
+    """
+    found, wanted, places, numbers = map(F.col, ("found", "wanted", "places", "numbers"))
+    longest_gap = F.greatest(F.lit(settings.shingle_words), F.size(wanted) - F.ceil(F.size(wanted) * settings.min_containment))
+
+    def opens(at: Column) -> Column:
+        return F.coalesce(places[F.get(numbers, at)] - places[F.get(numbers, at - 1)] > longest_gap + 1, F.lit(True))
+
+    def spans(bounds: Column) -> Column:
+        firsts = F.slice(bounds, 1, F.size(bounds) - 1)
+        return F.transform(firsts, lambda first, at: F.slice(numbers, first + 1, bounds[at + 1] - first))
+
+    possible = candidates.where(F.size(F.array_intersect(wanted, found)) / F.size(wanted) >= settings.min_containment)
+    own = F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda at: F.get(wanted, count_below(wanted, found[at])) == found[at])
+    bounded = with_columns_once(possible, {"numbers": own})
+    bounded = with_columns_once(bounded, {"bounds": F.filter(F.sequence(F.lit(0), F.size(numbers)), opens)})
+    n_found, n_shingles = F.size(F.array_distinct(F.transform("span", lambda at: found[at]))), F.size(wanted)
+    match = F.struct(
+        (n_found - _MISSING_PENALTY * (n_shingles - n_found)).alias("fit"),
+        (n_found / n_shingles).alias("containment"),
+        n_shingles.alias("n_shingles"),
+        "license",
+        F.transform("span", lambda at: places[at]).alias("hits"),
+    )
+    matches = with_columns_once(bounded.withColumn("span", F.explode(spans(F.col("bounds")))), {"match": match})
+    return matches.where(F.col("match.containment") >= settings.min_containment).select(*DOCUMENT_KEY, "match")
+
+
+def _winners(matches: DataFrame) -> DataFrame:
+    """The matches that no other beats. Only those in one cluster of overlapping spans are compared.
+
+    A match is beaten by one that fits better and has all its hits, or most of them and a higher containment. Of two
+    related notices in a row, each thus has a few hits that the other's template cannot explain, and both stay.
+    """
+    match, in_text = F.col("match"), Window.partitionBy(*DOCUMENT_KEY).orderBy(F.col("match.hits")[0])
+    reached = F.max(F.element_at("match.hits", -1)).over(in_text.rangeBetween(Window.unboundedPreceding, -1))
+    clustered = matches.withColumn("opens", F.coalesce(reached < match["hits"][0], F.lit(True)))
+    clustered = clustered.withColumn("cluster", F.count_if("opens").over(in_text))
+    rivals = clustered.groupBy(*DOCUMENT_KEY, "cluster").agg(F.collect_set(match).alias("rivals"))
+
+    def beats(rival: Column, one: Column) -> Column:
+        n_own = F.size(F.array_except(one["hits"], rival["hits"]))
+        is_explained = (n_own == 0) | ((2 * n_own < F.size(one["hits"])) & (rival["containment"] > one["containment"]))
+        return (rival["fit"] > one["fit"]) & (rival["license"] != one["license"]) & is_explained
+
+    standing = F.filter("rivals", lambda one: ~F.exists("rivals", lambda rival: beats(rival, one).eqNullSafe(True)))
+    return rivals.select(*DOCUMENT_KEY, F.inline(standing))
 
 
 def scan_licenses(
@@ -127,10 +185,10 @@ def scan_licenses(
 ) -> DataFrame:
     """One row for each document and ``license`` of which it contains a template (``license``, ``text``).
 
-    Words are runs of letters and digits in lower case. Returns ``doc_id``, ``license``, and of the best template its
-    ``containment`` and ``n_shingles``; of equally contained ones the longest counts. Texts and templates that are
-    null or shorter than a shingle match nothing, texts of any length are scanned whole, repeated rows are reported
-    once, and an empty table gives no rows.
+    Words are runs of letters and digits in lower case. Returns ``doc_id``, ``license``, and of its best-fitting
+    template the ``containment``, ``n_shingles`` and ``first_word``, the number of words before the first such match.
+    Licenses that fit a span equally well are all reported. Texts and templates that are null or shorter than a shingle
+    match nothing, texts of any length are scanned whole, repeated rows are reported once, and an empty table gives no rows.
 
     Templates with up to ``broadcast_shingles`` shingles in all travel with the tasks, and only candidates are
     shuffled. With more, their shingles and bands are joined to those of the documents, with the same result.
@@ -140,7 +198,7 @@ def scan_licenses(
     templates = templates.where(F.size("shingles") > 0).select(
         "license",
         F.xxhash64("license", "shingles").alias("template"),
-        F.array_distinct("shingles").alias("wanted"),
+        F.sort_array(F.array_distinct("shingles")).alias("wanted"),
         _pieces(F.col("shingles"), settings.window // 2 + 1).alias("pieces"),
     )
     shortest = F.min(F.array_min(F.transform("pieces", lambda piece: F.size(piece))))
@@ -162,10 +220,10 @@ def scan_licenses(
     distinct = distinct.repartition(shuffle_width(documents.sparkSession), "window_hash")
     collisions = join(_with_bands(distinct, n_bands, settings.band_rows), index, "band").drop("band").distinct()
     retrieved = skew_join(windows.drop("window"), collisions, "window_hash").drop("window_hash").distinct()
-    retrieved = skew_join(retrieved, marked.drop("windows"), DOCUMENT_KEY, null_safe=True)
+    retrieved = skew_join(retrieved, marked.drop("windows").distinct(), DOCUMENT_KEY, null_safe=True)
 
-    containment = F.size(F.array_intersect("wanted", "found")) / F.size("wanted")
-    match = F.struct(containment.alias("containment"), F.size("wanted").alias("n_shingles"))
-    verified = join(retrieved, templates.drop("pieces"), "template").where(containment >= settings.min_containment)
-    best = verified.groupBy(*DOCUMENT_KEY, "license").agg(F.max(match).alias("best"))
-    return best.select("doc_id", "license", "best.*")
+    winners = _winners(_spans(join(retrieved, templates.drop("pieces"), "template"), settings))
+    best = F.max(F.struct("fit", "containment", "n_shingles", (-F.col("hits")[0]).alias("earliness")))
+    return winners.groupBy(*DOCUMENT_KEY, "license").agg(
+        best["containment"].alias("containment"), best["n_shingles"].alias("n_shingles"), (-best["earliness"]).alias("first_word")
+    ).drop("text_hash")

@@ -27,21 +27,33 @@ split AS (
     SELECT text, regexp_extract_all(lower(text), '[\pL\pN]+') AS words
     FROM (SELECT text FROM templates UNION SELECT text FROM documents)
 ),
-sets AS (
-    SELECT text, list_distinct([concat_ws(' ', words[i], words[i + 1], words[i + 2]) FOR i IN range(1, len(words) - 1)])
-        AS shingles
+placed AS (
+    SELECT text, unnest(range(len(words) - 2)) AS place,
+        unnest([concat_ws(' ', words[i], words[i + 1], words[i + 2]) FOR i IN range(1, len(words) - 1)]) AS shingle
     FROM split
 ),
 wanted AS (
-    SELECT license, text, len(shingles) AS n_shingles, unnest(shingles) AS shingle FROM templates JOIN sets USING (text)
+    SELECT *, count(*) OVER (PARTITION BY license, template) AS n_shingles
+    FROM (SELECT DISTINCT license, text AS template, shingle FROM templates JOIN placed USING (text))
+),
+hits AS (
+    SELECT doc_id, wanted.*, place,
+        place - lag(place) OVER (PARTITION BY doc_id, template ORDER BY place) - 1 > greatest(3, n_shingles // 5) AS opens
+    FROM documents JOIN placed USING (text) JOIN wanted USING (shingle)
 ),
-found AS (SELECT doc_id, unnest(shingles) AS shingle FROM documents JOIN sets USING (text)),
 matches AS (
-    SELECT doc_id, license, count(*) / n_shingles AS containment, n_shingles
-    FROM found JOIN wanted USING (shingle) GROUP BY doc_id, license, text, n_shingles
+    SELECT doc_id, license, count(DISTINCT shingle) / n_shingles AS containment, n_shingles, min(place) AS first_word,
+        3 * count(DISTINCT shingle) - 2 * n_shingles AS fit, list(place) AS places
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY doc_id, template ORDER BY place) AS span FROM hits)
+    GROUP BY doc_id, license, template, n_shingles, span HAVING containment >= 0.8
 )
-SELECT * FROM matches WHERE containment >= 0.8
-QUALIFY row_number() OVER (PARTITION BY doc_id, license ORDER BY containment DESC, n_shingles DESC) = 1"""
+SELECT one.* EXCLUDE (fit, places)
+FROM matches one ANTI JOIN matches rival
+    ON rival.doc_id = one.doc_id AND rival.license != one.license AND rival.fit > one.fit AND (
+        list_has_all(rival.places, one.places)
+        OR 2 * len(list_intersect(rival.places, one.places)) > len(one.places) AND rival.containment > one.containment
+    )
+QUALIFY row_number() OVER (PARTITION BY doc_id, license ORDER BY fit DESC, containment DESC, first_word) = 1"""
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE split AS (

@@ -9,6 +9,7 @@ from oresift.llm.license_templates import TEMPLATES
 from oresift.llm.licenses import ScanSettings, scan_licenses
 from tests.comparison import assert_rows
 from tests.llm.made_up import edited, prose, words
+from tests.llm.standard_notices import NOTICES
 
 OWN_TEMPLATES = "license string, text string"
 
@@ -25,17 +26,43 @@ ROWS = [
 
 def shingles(text):
     found = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(found, found[1:], found[2:]))
+    return list(zip(found, found[1:], found[2:]))
+
+
+def matches_in(found, name, wanted):
+    spans = []
+    for place in (place for place, shingle in enumerate(found) if shingle in wanted):
+        if not spans or place - spans[-1][-1] - 1 > max(3, len(wanted) // 5):
+            spans.append([])
+        spans[-1].append(place)
+    for span in spans:
+        if (n_found := len({found[place] for place in span})) / len(wanted) >= 0.8:
+            yield 3 * n_found - 2 * len(wanted), n_found / len(wanted), len(wanted), -span[0], name, set(span)
 
 
 def by_comparing_all(rows, templates=TEMPLATES):
-    best = {}
-    for doc_id, text in rows:
-        found = shingles(text)
-        for name, wanted in ((name, shingles(template)) for name, template in templates):
-            match = len(wanted & found) / len(wanted), len(wanted)
-            best[doc_id, name] = max(best.get((doc_id, name), match), match)
-    return [(*key, *match) for key, match in best.items() if match[0] >= 0.8]
+    best, wanted = {}, [(name, set(shingles(template))) for name, template in templates]
+    for doc_id, found in ((doc_id, shingles(text)) for doc_id, text in rows):
+        matches = sorted(match for template in wanted for match in matches_in(found, *template))
+        for fit, containment, n_shingles, earliness, name, hits in matches:
+            rivals = [rival for rival in matches if rival[0] > fit and rival[4] != name]
+            if not any(hits <= r[5] or (2 * len(hits & r[5]) > len(hits) and r[1] > containment) for r in rivals):
+                best[doc_id, name] = containment, n_shingles, -earliness
+    return [(*key, *match) for key, match in best.items()]
+
+
+def test_each_standard_notice_gives_its_own_license_only(corpus):
+    cases = [(text, {name}) for name, text in NOTICES.items()]
+    cases += [(text.split("\n\n")[0], {name}) for name, text in NOTICES.items() if "GPL" in name]
+    cases += [
+        (f"{NOTICES['GPL-3.0']}\n{NOTICES['LGPL-3.0']}", {"GPL-3.0", "LGPL-3.0"}),
+        (f"{NOTICES['BSD-2-Clause']} {prose(1, 80)} {NOTICES['BSD-3-Clause']}", {"BSD-2-Clause", "BSD-3-Clause"}),
+        ("Licensed under CC BY-NC-SA 4.0. Photos: all rights reserved.", {"CC-BY-NC-SA-4.0", "LicenseRef-all-rights-reserved"}),
+        (f"Released under the {prose(2, 30)} under the MIT {prose(3, 30)} the MIT license", set()),
+    ]
+    rows = [(n, f"{prose(n, 7)}\n# " + text.replace("\n", "\n# ")) for n, (text, _) in enumerate(cases)]
+    expected = [(n, name) for n, (_, names) in enumerate(cases) for name in names]
+    assert_rows(scan_licenses(corpus(rows)).select("doc_id", "license"), expected)
 
 
 def test_bands_lose_no_match_and_no_python_runs(corpus, monkeypatch):
@@ -72,6 +99,6 @@ def test_odd_templates_and_empty_tables(corpus):
     documents = corpus([(1, "Free for all use.")])
     rows = [("own", "free for all use"), ("own", "Free for all use!"), ("short", "free"), ("none", None)]
     templates = corpus(rows, OWN_TEMPLATES)
-    assert_rows(scan_licenses(documents, templates), [(1, "own", 1.0, 2)])
+    assert_rows(scan_licenses(documents, templates), [(1, "own", 1.0, 2, 0)])
     assert_rows(scan_licenses(corpus([]), templates), [])
     assert_rows(scan_licenses(documents, corpus([], OWN_TEMPLATES)), [])
