@@ -16,11 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oresift.llm.sorted_arrays import count_below
+from oresift.llm.words import UNSPACED_SCRIPTS
 from oresift.operators.relational import with_columns_once
 
-# Thai, Lao and the Chinese and Japanese scripts, which are written without spaces.
-_UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
-WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED_SCRIPTS)
+# A very long run without a space counts as several words, so that an edit does not spoil all of it.
+WORDS = rf"[^\s{_UNSPACED}]{{1,24}}|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
 # A k-mer is one long integer: its hash in the upper half and its position in the lower.
@@ -31,25 +33,15 @@ _HASH, _POSITION = -(1 << 32), (1 << 32) - 1
 class SignatureSettings:
     """``n_entries`` tuples of ``tuple_size`` k-mers, each of ``kmer_size`` matches of the pattern ``symbol``.
 
-    The first ``spelled_chars`` characters are symbols as well, so that a text of a few words has enough k-mers to
-    survive an edit.
+    So that a text of a few words has enough k-mers to survive an edit, the symbols that end its ``spelled_kmers``
+    least k-mers are also spelled out, and give k-mers of characters. They are chosen by hash, wherever they stand.
     """
 
     n_entries: int = 64
     tuple_size: int = 2
     kmer_size: int = 2
     symbol: str = WORDS
-    spelled_chars: int = 24
-
-
-def count_below(ordered: Column, value: Column) -> Column:
-    """How many elements of a sorted, non-empty array are less than the value, by binary search."""
-
-    def step(count: Column, bit: Column) -> Column:
-        tried = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ordered, tried - 1) < value, tried).otherwise(count)
-
-    return F.aggregate(F.sequence(F.log2(F.size(ordered) + 0.5).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), step)
+    spelled_kmers: int = 5
 
 
 def _packed(hashed: Column, position: Column) -> Column:
@@ -67,6 +59,19 @@ def _kmers(symbols: Column, size: int) -> Column:
     return F.sort_array(F.transform(positions, kmer))
 
 
+def _spelled(symbols: Column, kmers: Column, count: int) -> Column:
+    """The characters of the symbols that end the least few k-mers, in text order."""
+    chosen = F.sort_array(F.transform(F.slice(kmers, 1, count), lambda kmer: kmer.bitwiseAND(_POSITION).cast("int")))
+    joined = F.array_join(F.transform(chosen, lambda position: F.get(symbols, position)), " ")
+    return F.regexp_extract_all(joined, F.lit(CHARACTERS), 0)
+
+
+def _followed_by(kmers: Column, further: Column) -> Column:
+    """Both kinds of k-mers, sorted, with the further ones at positions after the end of the text."""
+    shifted = F.transform(further, lambda kmer: _packed(kmer, kmer.bitwiseAND(_POSITION) + F.size(kmers)))
+    return F.sort_array(F.concat(kmers, shifted))
+
+
 def _circle(kmers: Column) -> Column:
     """The k-mers hashed again together with the number of equal ones before them, and sorted."""
 
@@ -96,16 +101,21 @@ def with_signature(
     """Add the signature of the whole column ``text`` as an array of integers, replacing any column ``name``.
 
     Equal texts have equal signatures, so repeated rows do too. A null text has the signature of the empty one.
-    K-mers of equal hash are taken in text order. No rows give no rows.
+    K-mers of equal hash are taken in text order. Texts of any length are read whole, and no rows give no rows.
     """
-    work = f"work_{uuid.uuid4().hex}"
-    whole = F.coalesce(F.col(text), F.lit(""))
-    spelled = F.regexp_extract_all(F.left(whole, F.lit(settings.spelled_chars)), F.lit(CHARACTERS), 0)
-    symbols = F.concat(spelled, F.regexp_extract_all(whole, F.lit(settings.symbol), 0))
-    # Each step uses the array before it twice, so the optimizer does not copy that expression into a lambda.
-    for step in (symbols, _kmers(F.col(work), settings.kmer_size), _circle(F.col(work))):
+    names = [f"work_{uuid.uuid4().hex}" for _ in range(5)]
+    symbols, kmers, spelled, all_kmers, circle = map(F.col, names)
+    steps = (
+        F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(settings.symbol), 0),
+        _kmers(symbols, settings.kmer_size),
+        _spelled(symbols, kmers, settings.spelled_kmers),
+        _followed_by(kmers, _kmers(spelled, settings.kmer_size)),
+        _circle(all_kmers),
+    )
+    # Each array is used twice, so the optimizer does not copy its expression into a lambda.
+    for work, step in zip(names, steps):
         rows = rows.withColumn(work, step)
-    return with_columns_once(rows.drop(name), {name: _signature(F.col(work), settings)}).drop(work)
+    return with_columns_once(rows.drop(name), {name: _signature(circle, settings)}).drop(*names)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

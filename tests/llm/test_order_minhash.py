@@ -17,11 +17,17 @@ def spark_hash(*parts):
     return state >> 32
 
 
+def kmers_of(symbols, size):
+    ends = range(max(len(symbols) + size - 1, 1))
+    return [spark_hash(*map(str.encode, symbols[max(end + 1 - size, 0) : end + 1])) for end in ends]
+
+
 def ordered_tuples(text, settings):
-    text, seen, circle = text or "", Counter(), []
-    symbols = [*map(str.encode, text[: settings.spelled_chars]), *text.encode().split()]
-    for end in range(max(len(symbols) + settings.kmer_size - 1, 1)):
-        kmer = spark_hash(*symbols[max(end + 1 - settings.kmer_size, 0) : end + 1])
+    symbols, seen, circle = (text or "").split(), Counter(), []
+    kmers = kmers_of(symbols, settings.kmer_size)
+    chosen = sorted(sorted(range(len(kmers)), key=lambda end: kmers[end] ^ 2**31)[: settings.spelled_kmers])
+    spelled = " ".join(symbols[end] for end in chosen if end < len(symbols))
+    for end, kmer in enumerate(kmers + kmers_of(spelled, settings.kmer_size)):
         circle.append((spark_hash((kmer << 32).to_bytes(8, "little"), seen[kmer].to_bytes(4, "little")), end))
         seen[kmer] += 1
     for number in range(settings.n_entries):
@@ -65,6 +71,17 @@ def test_the_end_of_a_very_long_text_counts(corpus):
     assert 0.15 < share_equal(one, other) < 0.65
 
 
+def test_no_place_in_a_text_weighs_more(corpus):
+    header, settings = "the very same first words", SignatureSettings(n_entries=256)
+    blobs = [header.replace(" ", "_") + "".join(words(seed, 1400)) for seed in (1, 2)]
+    assert share_equal(*signatures(corpus, blobs, settings)) < 0.02
+    likenesses = []
+    for layout in ("{} {}", "{1} {0}"):
+        signed = signatures(corpus, [layout.format(header, prose(seed, 150)) for seed in range(40)], settings)
+        likenesses.append(sum(map(share_equal, signed, signed[1:])) / 39)
+    assert max(likenesses) < 0.02 and likenesses[0] == pytest.approx(likenesses[1], abs=0.01)
+
+
 def test_characters_and_unspaced_scripts_are_symbols(corpus):
     text = "".join(chr(0x4E00 + n) for n in range(300))
     assert 0.8 < share_equal(*signatures(corpus, [text, text[5:]])) < 1
