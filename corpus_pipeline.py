@@ -14,19 +14,21 @@ from oresift.llm.corpus import read_corpus_table
 from oresift.llm.decontamination import drop_contaminated
 from oresift.llm.jaccard_join import JoinSettings, drop_near_duplicates
 from oresift.llm.language_id import fit_language_model, identify_languages
-from oresift.llm.line_dedup import drop_common_lines
+from oresift.llm.line_dedup import build_line_index, drop_common_lines
 from oresift.llm.queries import packing_manifest
 from oresift.runtime import scratch_folder, scratch_scope, write_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SHARE = 0.5
+NEAR_COPIES = JoinSettings(shingle_words=5, threshold=0.8)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language has at least half of the words, and fill a null ``lang`` with it.
+    """Keep the documents in which one language has half of the words or more, and fill a null ``lang`` with it.
 
-    The languages are learned from the documents that name one. Null texts and texts without letters go. If no
-    document names a language, nothing can be learned, and all texts with a letter stay.
+    The languages are learned from the documents that name one, and of two equal ones the first by name counts. Null
+    texts and texts without letters go. If no document names a language, nothing can be learned, and all texts with a
+    letter stay. Texts of any length are labelled whole, and repeated rows stay or go together.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -36,27 +38,41 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines of ten or more documents and count ``n_chars`` anew. Documents left without a word go."""
-    cleaned = drop_common_lines(docs, min_documents=10, carry=("lang", "source"))
+    """Remove the lines of ten or more different documents, and count ``n_chars`` anew.
+
+    Repeated rows and near copies count as one document. They all stay whole, for the next stage to choose from;
+    otherwise a text would lose every line for having been copied often. Null texts and documents left without a word
+    go, and texts of any length are read whole.
+    """
+    index = build_line_index(drop_near_duplicates(docs.select("doc_id", "text"), NEAR_COPIES))
+    cleaned = drop_common_lines(docs, min_documents=10, carry=("lang", "source"), index=index)
     cleaned = cleaned.select("doc_id", "text", "carried.*", F.length("text").cast("long").alias("n_chars"))
     return cleaned.where(F.col("text").rlike(r"\S"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep one row with the smallest id.
+    """Of documents linked by sharing 80% or more of their five-word shingles, keep one row with the smallest id.
 
-    Texts without words link with nothing and all stay.
+    Repeated rows link. Null texts and texts without words link with nothing and all stay, and texts of any length are
+    compared whole.
     """
-    return drop_near_duplicates(docs.select(*COLUMNS), JoinSettings(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(docs.select(*COLUMNS), NEAR_COPIES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of ``benchmark``, verbatim or edited. Null and empty texts stay."""
-    return drop_contaminated(docs.select(*COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds an item of ``benchmark`` or an excerpt of one, verbatim or edited.
+
+    An item of one or two words turns up in clean texts by chance, so it drops nothing. Null and empty texts stay,
+    texts of any length are searched whole, and repeated rows stay or go together.
+    """
+    return drop_contaminated(docs.select(*COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"), min_words=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048. A null or empty text is the end token alone."""
+    """Place every row's tokens in sequences of 2048.
+
+    A null or empty text is the end token alone, a long one is cut into pieces, and repeated rows are each placed.
+    """
     return packing_manifest(docs)
 
 
