@@ -1,9 +1,14 @@
 """The corpus pipeline on a made-up corpus in which every stage has something to remove."""
 
+from dataclasses import replace
+
 import pytest
 
 import corpus_pipeline
 from oresift.llm.corpus import SCHEMAS, read_corpus_table
+from oresift.llm.language_id import fit_language_model
+from oresift.runtime import materialize
+from tests.comparison import assert_rows
 from tests.llm.made_up import SYLLABLES, prose
 
 ITEM, NOTICE = prose("item", 25), prose("notice", 6)
@@ -53,6 +58,29 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, dat
     assert {piece.doc_id for piece in pieces} == set(CLEAN) and all(p.offset + p.length <= 2048 for p in pieces)
 
 
+def test_one_of_many_copies_survives_whole_while_a_shared_notice_goes(spark, corpus, data_dir):
+    def story(seed):
+        return "\n".join(prose(f"{seed}.{line}", 30) for line in range(4))
+
+    texts = {n: story(n) for n in range(10)}
+    for first, n_copies, is_exact in ((1000, 10, True), (2000, 1000, True), (3000, 10, False), (4000, 1000, False)):
+        texts |= {first + n: story(first) + ("" if is_exact else f" version {n}") for n in range(n_copies)}
+    docs = corpus([(n, f"{text}\n{NOTICE}", None, None, None) for n, text in texts.items()], SCHEMAS["documents"])
+    cleaned = materialize(corpus_pipeline.remove_boilerplate_lines(spark, docs, data_dir), "cleaned")
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, data_dir)
+    assert_rows(kept.select("doc_id", "text"), [(n, text) for n, text in texts.items() if n < 10 or n % 1000 == 0])
+
+
+def test_a_text_that_two_languages_share_equally_stays(spark, corpus, data_dir, monkeypatch):
+    rows = [(n, prose(n, 9, lang or "east"), lang, None, None) for n, lang in enumerate(["south", "north", None])]
+    docs = corpus(rows, SCHEMAS["documents"])
+    model = fit_language_model(docs, steps_per_language=1)
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    monkeypatch.setattr(corpus_pipeline, "fit_language_model", lambda _: undecided)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, data_dir)
+    assert_rows(kept.select("doc_id", "lang"), [(0, "south"), (1, "north"), (2, "north")])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, corpus, data_dir, name, stage):
     assert stage(spark, corpus([], SCHEMAS["documents"]), data_dir).count() == 0, name
