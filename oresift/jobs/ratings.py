@@ -84,4 +84,5 @@ def cut_out_dense_core(
     spark: SparkSession, train_path: str, output_path: str, min_items: int = 10, min_raters: int = 10
 ) -> DataFrame:
     """Write the largest part of the ratings in which every user and item has enough of them."""
-    return export_dense_core(rating_files.read_ratings_drop_header(spark, train_path), output_path, min_items, min_raters)
+    rows = rating_files.read_ratings_drop_header(spark, train_path)
+    return export_dense_core(rows, output_path, min_items, min_raters)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oresift.functions.numbers import hash_bucket
 from oresift.operators.graph import kernel
@@ -46,6 +47,21 @@ _FIXED_PLANS = {
 }
 
 
+def _step(
+    applied: kernel.Rule | None, following: kernel.Rule | None, width: int, n_tasks: int
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A block finds its values by one rule or is given them, and then sends them on for the next or lists them."""
+
+    def run(arrived: pa.Table, packed: pa.Table) -> pa.Table:
+        if not len(packed):
+            return pa.table({})
+        block = kernel.Block(packed)
+        found = block.receive(arrived, applied) if applied else block.arrange(arrived, width)
+        return block.send(found, following, n_tasks) if following else block.listed(found)
+
+    return run
+
+
 class RatingGraph:
     """Rated rows in blocks, for rules of up to ``width`` values per id. Use this as a context manager.
 
@@ -60,7 +76,8 @@ class RatingGraph:
             self._session.conf.set(name, value)
         self._folder = scratch_folder(self._spark)
 
-        cells, measured = rows.groupBy(*PAIR).agg(F.count("*").alias("times"), F.avg("rating").alias("rating")), Observation()
+        cells = rows.groupBy(*PAIR).agg(F.count("*").alias("times"), F.avg("rating").alias("rating"))
+        measured = Observation()
         path = self._write(cells.observe(measured, F.count("*").alias("n")))
         n_cells, block_ratings = measured.get["n"], block_ratings or min(_LARGEST_BLOCK, _MOST_NUMBERS // width)
         n_needed = max(1, math.ceil(n_cells / block_ratings))
@@ -73,6 +90,8 @@ class RatingGraph:
             path = self._write(cells) if any(f"busy_{key}" in cells.columns for key in PAIR) else path
         cells = self._session.read.schema(cells.schema).parquet(path)
         self._blocks = {key: self._pack(cells, key).persist() for key in PAIR}
+        self._without_ids = {key: blocks.drop("ids").groupBy("task", "block") for key, blocks in self._blocks.items()}
+        self._message_schema = StructType.fromDDL(kernel.MESSAGE_SCHEMA)
 
     def __enter__(self) -> Self:
         return self
@@ -92,24 +111,17 @@ class RatingGraph:
         ``values`` has the column ``key`` and an array ``values``. So has the result, which is for the side that came
         last and also has ``n_ratings``.
         """
-        arriving = values.select(F.col(key).alias("id"), "values", hash_bucket(self._n_blocks, key).alias("block"))
-        width = rules[0].width
-
-        def step(applied: kernel.Rule | None, following: kernel.Rule | None) -> Callable[[pa.Table, pa.Table], pa.Table]:
-            def run(packed: pa.Table, arrived: pa.Table) -> pa.Table:
-                block = kernel.Block(packed)
-                found = block.receive(arrived, applied) if applied else block.arrange(arrived, width)
-                return block.send(found, following) if following else block.listed(found)
-
-            return run
-
+        given = values.select(F.col(key).alias("id"), "values", hash_bucket(self._n_blocks, key).alias("block"))
+        arriving = self._deal(given)
         for applied, following in zip([None, *rules], [*rules, None]):
             key = OTHER_SIDE[key] if applied else key
-            blocks = self._blocks[key].drop("ids") if applied and following else self._blocks[key]
-            together = blocks.groupBy("task", "block").cogroup(self._deal(arriving).groupBy("task", "block"))
-            schema = kernel.MESSAGE_SCHEMA if following else "id string, n_ratings bigint, values array<double>"
-            arriving = together.applyInArrow(step(applied, following), schema)
-        return arriving.withColumnRenamed("id", key)
+            blocks = self._without_ids[key] if applied and following else self._blocks[key].groupBy("task", "block")
+            step = _step(applied, following, rules[0].width, self._n_tasks)
+            # Spark renames the columns of the right side, so that must not be the side that grows with each step.
+            together = arriving.groupBy("task", "block").cogroup(blocks)
+            if following:
+                arriving = together.applyInArrow(step, self._message_schema).repartitionById(self._n_tasks, "task")
+        return together.applyInArrow(step, kernel.VALUE_SCHEMA).withColumnRenamed("id", key)
 
     def run(self, key: str, values: DataFrame, rules: Sequence[kernel.Rule]) -> DataFrame:
         """:meth:`plan`, written to scratch space every few steps. The result outlasts the blocks."""

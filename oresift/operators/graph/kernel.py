@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_SCHEMA = "block int, ids array<string>, arrays array<binary>"
-MESSAGE_SCHEMA = "block int, sender int, is_sum boolean, numbers binary"
+MESSAGE_SCHEMA = "block int, sender int, is_sum boolean, numbers binary, task int"
+VALUE_SCHEMA = "id string, n_ratings bigint, values array<double>"
 
 _LOW_BITS = 2**32 - 1
 
@@ -129,15 +130,17 @@ class Block:
         if len(self.summed):
             order = np.argsort(self.summed, kind="stable")
             busy, firsts = np.unique(self.summed[order], return_index=True)
-            values[busy] = rule.from_sums(np.add.reduceat(_numbers(messages, True).reshape(len(order), -1)[order], firsts))
+            partial_sums = _numbers(messages, True).reshape(len(order), -1)
+            values[busy] = rule.from_sums(np.add.reduceat(partial_sums[order], firsts))
         return values
 
-    def send(self, values: np.ndarray, rule: Rule) -> pa.Table:
-        """What the blocks of the other side need to apply this rule."""
+    def send(self, values: np.ndarray, rule: Rule, n_tasks: int) -> pa.Table:
+        """What the blocks of the other side need to apply this rule, with the ``task`` that holds each."""
         messages = [self._messages(self.routes >> 32, values[self.routes & _LOW_BITS], False)]
         if len(self.borrower_blocks):
             messages.append(self._messages(self.borrower_blocks, rule.sums(self.lent, values), True))
-        return pa.concat_tables(messages)
+        sent = pa.concat_tables(messages)
+        return sent.append_column("task", pa.array(sent["block"].to_numpy() % n_tasks))
 
     def listed(self, values: np.ndarray) -> pa.Table:
         """``id``, ``n_ratings`` and ``values`` of every id."""

@@ -1,9 +1,9 @@
 """Quoted CSV whose fields may hold line breaks, read by many tasks however large a file is.
 
-Spark gives such a file to one task, since a split cannot know whether it starts within quotes. Here a first scan follows
-the quotes through each split on both assumptions. Chaining the outcomes from the start of the file settles which holds,
-and a second scan parses each split's own records in place. Only the records that straddle splits are shuffled; the first
-scan has already put their parts aside. Small files need none of this, and are read once.
+Spark gives such a file to one task, since a split cannot know whether it starts within quotes. Here a first scan
+follows the quotes through each split on both assumptions. Chaining the outcomes from the start of the file settles
+which holds, and a second scan parses each split's own records in place. Only the records that straddle splits are
+shuffled; the first scan has already put their parts aside. Small files need none of this, and are read once.
 """
 
 from __future__ import annotations

@@ -49,7 +49,8 @@ def _text(lines: pa.Array) -> bytes:
     """The lines with their line breaks put back."""
     if not len(lines):
         return b""
-    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar(b"\n", lines.type))[0].as_py() + b"\n"
+    [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar(b"\n", lines.type))
+    return joined.as_py() + b"\n"
 
 
 def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.Array]]]:
@@ -68,7 +69,7 @@ def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterat
 
 @dataclass
 class _Edges:
-    """The parts of records at both ends of a split, on the assumption ``starts_inside``; None for one over ``limit``."""
+    """The parts of records at both ends of a split that ``starts_inside`` or not; None for one over ``limit``."""
 
     starts_inside: bool
     limit: float
@@ -121,7 +122,9 @@ class Parser:
             for start, text in zip(batch["start"].to_pylist(), batch["text"]):
                 yield from self._parse(text.as_py(), has_header=start == 0)
 
-    def splits(self, batches: Iterable[pa.RecordBatch], starts_inside: Mapping[Split, bool]) -> Iterator[pa.RecordBatch]:
+    def splits(
+        self, batches: Iterable[pa.RecordBatch], starts_inside: Mapping[Split, bool]
+    ) -> Iterator[pa.RecordBatch]:
         """Parse the records that begin and end in the same split."""
         for split, parts in _by_split(batches):
             is_in_head = is_inside = starts_inside[split]
@@ -145,7 +148,12 @@ class Parser:
             return
         # The blank line keeps Arrow from taking a first character U+FEFF for a byte order mark.
         data, ragged = f"\n{text}".encode(), []
-        yield from self._read(data, len(self.header), lambda row: ragged.append((row.actual_columns, row.text)) or "skip")
+
+        def set_aside(row: arrow_csv.InvalidRow) -> str:
+            ragged.append((row.actual_columns, row.text))
+            return "skip"
+
+        yield from self._read(data, len(self.header), set_aside)
         for n_fields, rows in itertools.groupby(sorted(ragged, key=lambda row: row[0]), lambda row: row[0]):
             yield from self._read("".join(f"\n{text}" for _, text in rows).encode(), n_fields)
 
@@ -172,6 +180,7 @@ class Parser:
         stream = io.StringIO(text, newline="")
         found = next(filter(None, csv.reader(stream)), self.header)
         spellings = [(name.lower(), f"{name.lower()}{at}", name or f"_c{at}") for at, name in enumerate(found)]
-        if len(found) != len(self.header) or any(name.lower() not in some for name, some in zip(self.header, spellings)):
+        agrees = all(name.lower() in some for name, some in zip(self.header, spellings))
+        if len(found) != len(self.header) or not agrees:
             raise ValueError(f"A CSV file has the header {found} instead of {self.header}")
         return stream.read()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from oresift.operators.ratings import latest_ratings
-from oresift.sources import rating_files
+from oresift.sources import filesystem, rating_files
 from oresift.sources.basket_files import read_basket_pairs
 from oresift.sources.editions import current_edition
 from oresift.sources.lines import read_lines
@@ -70,6 +70,24 @@ def test_an_empty_export_has_a_header(table, tmp_path):
     assert [part.read_text() for part in tmp_path.glob("export/*/part-*")] == [f"{HEADER}\n"]
 
 
+def test_the_last_edition_is_found_after_a_stop_between_the_renames(spark, table, tmp_path, monkeypatch):
+    def publish(stars):
+        rating_files.write_ratings(table([("u", "i", stars)], "ratings_test"), str(tmp_path))
+
+    def stop_before_publishing(session, source, target):
+        if target.endswith("/current"):
+            raise OSError("stopped")
+        rename(session, source, target)
+
+    publish(1.0)
+    publish(2.0)
+    rename = filesystem.rename
+    monkeypatch.setattr(filesystem, "rename", stop_before_publishing)
+    with pytest.raises(OSError, match="stopped"):
+        publish(3.0)
+    assert_rows(rating_files.read_ratings_skip_first(spark, current_edition(spark, str(tmp_path))), [("u", "i", 2.0)])
+
+
 def test_basket_lines_are_cut_at_commas_only(spark, write_file):
     path = write_file("pairs.txt", '1,a\n\nno comma\n1,\n,b\n"2, c ,extra\n')
     assert_rows(read_basket_pairs(spark, path), [("1", "a"), ("1", ""), ("", "b"), ('"2', " c ")])

@@ -24,20 +24,21 @@ def as_table(table, profiles):
 @pytest.fixture(scope="module")
 def profiles():
     """Three hits and a few local items, with zeros. The first ids rated everything, so they meet everybody."""
-    draw = random.Random(3)
+    draw, stars = random.Random(3), [0.0, 2.0, 2.0, 5.0, 5.0]
     chances = {"hit": 0.97, "smash": 0.9, "classic": 0.8, "regional": 0.2, **{f"local{n}": 0.03 for n in range(20)}}
     made = {
-        f"u{n:03}": {item: draw.choice([0.0, 2.0, 2.0, 5.0, 5.0]) for item in chances if n < 8 or draw.random() < chances[item]}
+        f"u{n:03}": {item: draw.choice(stars) for item in chances if n < 8 or draw.random() < chances[item]}
         for n in range(150)
     }
     return {user: profile for user, profile in made.items() if profile}
 
 
-@pytest.mark.parametrize("limits", [SMALL, replace(SMALL, hubs_per_user=2, lists_per_user=20)], ids=["all hubs", "two hubs"])
+@pytest.mark.parametrize("limits", [SMALL, replace(SMALL, hubs_per_user=2, lists_per_user=20)], ids=["all", "two"])
 def test_most_similar_users_equal_comparing_all_pairs(table, profiles, limits):
     ratings = as_table(table, profiles)
     assert find_hubs(ratings, limits, BY_WEIGHT) is not None
-    expected = [(*row, place) for rows in brute_force.nearest_users(profiles, 3).values() for place, row in enumerate(rows, 1)]
+    nearest = brute_force.nearest_users(profiles, 3).values()
+    expected = [(*row, place) for rows in nearest for place, row in enumerate(rows, 1)]
     assert_rows(Neighborhoods(ratings, limits=limits).most_similar(3), expected)
 
 
@@ -52,14 +53,16 @@ def test_leaders_who_disagree_elsewhere_are_passed_over_at_any_depth(table, monk
     monkeypatch.setattr(classes, "_leaders", lambda *given: depths.append(given[3]) or leaders(*given))
     made = {f"u{n:02}": {"hit": 2.0, "smash": 3.0} | ({"local": 1.0} if n < 7 else {}) for n in range(60)}
     made["u59"]["local"] = 5.0
-    best = Neighborhoods(as_table(table, made), limits=SMALL).most_similar(1, table([["u59"], ["u07"]], "user_id string"))
+    users = table([["u59"], ["u07"]], "user_id string")
+    best = Neighborhoods(as_table(table, made), limits=SMALL).most_similar(1, users)
     assert_rows(best, [("u59", "u07", 2, 2.5, 1.0, 1), ("u07", "u00", 2, 2.5, 1.0, 1)])
     assert depths == [4, 32]
 
 
 def test_hubs_stop_short_of_giving_every_user_a_class(table):
     draw, stars = random.Random(1), [1.0, 2.0, 3.0, 4.0, 5.0]
-    made = {str(n): {item: draw.choice(stars) for item in ["hit", "smash", *map(str, draw.sample(range(80), 4))]} for n in range(400)}
+    rated = {str(n): ["hit", "smash", *map(str, draw.sample(range(80), 4))] for n in range(400)}
+    made = {user: {item: draw.choice(stars) for item in items} for user, items in rated.items()}
     hubs = find_hubs(as_table(table, made), SMALL, BY_WEIGHT)
     assert_rows(hubs.members.selectExpr("count(DISTINCT class_id)", "max(size(tops))"), [(25, 2)])
 

@@ -35,7 +35,8 @@ def mixed_records(n_records, ending="\n"):
 
 @pytest.fixture
 def split_into(configure):
-    return lambda size: configure({"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    return lambda size: configure({"spark.sql.files.maxPartitionBytes": str(size)})
 
 
 @settings(max_examples=400, deadline=None)
@@ -55,7 +56,7 @@ def test_one_file_is_read_by_many_tasks(spark, write_file, split_into, configure
     split_into(split_bytes)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     text = mixed_records(250, ending)
-    records = read_quoted_csv(spark, write_file("one file %.csv", f"﻿{text}"), small_file_bytes=0)
+    records = read_quoted_csv(spark, write_file("one file %.csv", f"\ufeff{text}"), small_file_bytes=0)
     rows = records.selectExpr("*", "spark_partition_id()").collect()
     assert sorted((row[:3] for row in rows), key=repr) == sorted(by_python(text), key=repr)
     assert max(len(list(task)) for _, task in itertools.groupby(rows, lambda row: row[3])) < len(rows) / 5
@@ -94,7 +95,7 @@ def test_small_large_compressed_and_empty_files_are_read_alike(spark, write_file
         write_file(f"in/{name}.csv", text)
     (tmp_path / "in/packed.csv.gz").write_bytes(gzip.compress(b'a,b,c\n\xff,x,"y\nz"\n'))
     records = read_quoted_csv(spark, str(tmp_path / "in"), ["C", "a", "absent"], small_file_bytes=3000)
-    assert_rows(records, [("�", "y\nz"), *((a, c) for text in texts.values() for a, _, c in by_python(text))])
+    assert_rows(records, [("\ufffd", "y\nz"), *((a, c) for text in texts.values() for a, _, c in by_python(text))])
 
 
 def test_a_file_with_another_header_is_refused(spark, write_file, tmp_path):
