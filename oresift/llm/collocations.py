@@ -59,9 +59,8 @@ def _weakest_cuts(parts: DataFrame, max_words: int) -> DataFrame:
         left, right = table[k - 1][start], table[size - k - 1][start + k]
         score = F.call_function("div", _wide(F.col("a")) * (2 * PERFECT_SCORE), _wide(left["count"]) + right["count"])
         phrase = F.concat_ws(" ", left["phrase"], right["phrase"])
-        return F.struct(
-            score.alias("score"), k.alias("k"), left["count"].alias("l"), right["count"].alias("r"), phrase.alias("phrase")
-        )
+        fields = {"score": score, "k": k, "l": left["count"], "r": right["count"], "phrase": phrase}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     return (
         parts.groupBy(*_CARRIER)

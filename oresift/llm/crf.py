@@ -54,7 +54,7 @@ def _messages(potentials: np.ndarray, factors: np.ndarray, goes_on: np.ndarray)
 def forward_backward(
     emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's probability of each label, and the expected number of each transition, in the chains at ``offsets``."""
+    """Each word's probability of each label, and the expected number of each transition, over all chains."""
     scores, factors = emissions.astype(np.float64), np.exp(transitions)
     potentials, summing = np.exp(scores - scores.max(axis=1, keepdims=True)), np.ones_like(factors)
     is_linked = np.ones(len(scores) + 1, bool)

@@ -121,11 +121,12 @@ def _link(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     The edges of one origin are at most as many as the words that a task packs at once.
     """
     sources = nodes.select("lang", F.col("phrase").alias("source"), F.col("count").alias("flow"))
-    edges = skew_join(edges.withColumn("source", F.substring_index("phrase", " ", size - 1)), sources, ["lang", "source"])
+    edges = edges.withColumn("source", F.substring_index("phrase", " ", size - 1))
     in_text = Window.partitionBy("lang", "origin").orderBy("place")
     arriving = F.lag(F.struct(F.substring_index("phrase", " ", 1 - size).alias("source"), "count")).over(in_text)
     unary = arriving.eqNullSafe(F.struct("source", "count")) & (F.col("count") == F.col("flow"))
-    return edges.withColumn("unary", unary).withColumn("path", F.max(F.when(~F.col("unary"), F.col("place"))).over(in_text))
+    path = F.max(F.when(~F.col("unary"), F.col("place"))).over(in_text)
+    return skew_join(edges, sources, ["lang", "source"]).withColumn("unary", unary).withColumn("path", path)
 
 
 def build_phrase_graph(

@@ -2,8 +2,8 @@
 
 An item is a sequence of symbols: words, or characters if it has too few words to allow an edit. Windows as long as an
 item start at every symbol of every document. Those that could hold an item are embedded and looked up by
-:mod:`oresift.llm.cgk`, and each collision is checked by its exact edit distance. An edit spoils only a few of the item's
-short runs of symbols, so a window with too few known runs is passed over without any loss.
+:mod:`oresift.llm.cgk`, and each collision is checked by its exact edit distance. An edit spoils only a few of the
+item's short runs of symbols, so a window with too few known runs is passed over without any loss.
 
 The embedding's distortion grows with the number of edits, so a long item is looked up by its parts, of which at least
 one is within the edit share, and then checked whole. The index is broadcast, and documents are not shuffled.
@@ -108,7 +108,7 @@ class _Sought:
     symbols: np.ndarray
 
 
-def _closest(pattern: np.ndarray, hashes: np.ndarray, start: int, end: int, max_edits: int) -> Iterator[tuple[int, ...]]:
+def _closest(pattern: np.ndarray, hashes: np.ndarray, start: int, end: int, max_edits: int) -> Iterator[tuple]:
     """Edits, first and last symbol of the best match in a region, unless that has too many edits."""
     wanted, region = pattern.tolist(), hashes[start:end].tolist()
     n_edits, size = closest_end(wanted, region)
@@ -189,10 +189,11 @@ def _parts(symbols: np.ndarray) -> list[np.ndarray]:
 
 
 class _GramIndex:
-    """The indexes of all lengths that one alphabet and run length serve, behind a one-hash Bloom filter of their runs."""
+    """The indexes of all lengths that share an alphabet and a run length, behind a Bloom filter of their runs."""
 
     def __init__(self, by_length: Iterable[dict[bytes, list[tuple[_Sought, int]]]], gram: int, settings: LeakSettings):
-        self.indexes, self.gram, self.settings = [_LengthIndex(one, gram, settings) for one in by_length], gram, settings
+        self.gram, self.settings = gram, settings
+        self.indexes = [_LengthIndex(uses_of, gram, settings) for uses_of in by_length]
         n_grams = sum(len(index.grams) for index in self.indexes)
         known = np.zeros(8 << (_FILTER_BITS_PER_GRAM * n_grams // 8).bit_length(), bool)
         for index in self.indexes:
@@ -239,7 +240,8 @@ class _BenchmarkIndex:
         documents, matches = as_text(batch["text"]), defaultdict(list)
         for alphabet, indexes in self.indexes.items():
             hashes, offsets, starts, ends = alphabet.read(documents)
-            for text, sought, n_edits, first, last in (one for index in indexes for one in index.search(hashes, offsets)):
+            found = (match for index in indexes for match in index.search(hashes, offsets))
+            for text, sought, n_edits, first, last in found:
                 match = sought.n_words, n_edits, starts[first], ends[last], alphabet.unit
                 matches[text, sought.item_id].append((n_edits - len(sought.symbols), n_edits, starts[first], match))
         rows = [(*key, *min(found)[-1]) for key, found in matches.items()]
@@ -270,7 +272,8 @@ def find_leaks(
     Words are runs of letters and digits, whatever their case; in Chinese, Japanese, Thai and Lao each character is
     one. An item of under six words is compared by the characters of its words, and one without a word by its signs.
     Returns ``doc_id``, ``item_id`` and the best match: the ``n_words`` of the item or excerpt, the exact ``n_edits``,
-    the code points ``start`` to before ``end``, and the ``unit`` of the edits. Of equally good matches the first counts.
+    the code points ``start`` to before ``end``, and the ``unit`` of the edits. Of equally good matches the first
+    counts.
 
     Null and empty texts hold nothing, and every item that is not null or blank is searched. Texts of any length are
     searched whole. Repeated documents are each reported and repeated items once; an empty table gives no rows. A
@@ -290,4 +293,5 @@ def drop_contaminated(
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing of ``min_words`` words or more."""
     leaks = _leaks(documents, benchmark, settings, block_bytes).where(F.col("n_words") >= min_words)
     rows = texts(documents, whole_row()).drop("text")
-    return skew_join(rows, leaks.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_anti", null_safe=True).select("row.*")
+    leaking = leaks.select(*DOCUMENT_KEY).distinct()
+    return skew_join(rows, leaking, DOCUMENT_KEY, "left_anti", null_safe=True).select("row.*")

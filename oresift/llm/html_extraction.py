@@ -47,11 +47,13 @@ def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64, cohort_bytes:
 
     Left out are the site's template (if the host has three pages or more) and lists of links and of signed records.
     Where the wrapper leaves that open, so is what a page names as menu, header, footer, sidebar, notice, advert, form
-    or comment. References are decoded, white space in a block becomes one space, and blocks are joined by one line break.
+    or comment. References are decoded, white space in a block becomes one space, and blocks are joined by one line
+    break.
 
     A cohort has about ``cohort_pages`` pages, or down to 16 if they exceed ``cohort_bytes``. Null or empty html gives
     an empty text, pages without a host count as one host, and html of any length and depth is read whole. Of article
-    elements that tie, the first counts. Repeated rows each get a row, no rows give no rows, and other columns are ignored.
+    elements that tie, the first counts. Repeated rows each get a row, no rows give no rows, and other columns are
+    ignored.
     """
     weight = F.least(F.octet_length("html"), F.lit(cohort_bytes // _FEWEST_PAGES))
     weight = F.greatest(weight, F.lit(cohort_bytes // cohort_pages)).cast("long")

@@ -28,7 +28,7 @@ Kind = tuple[Pattern, tuple[str, ...]]
 
 
 def _is_signed(fields: Sequence[Node]) -> bool:
-    """Whether the first or last field is short or a link. A heading of its own or a question makes a section instead."""
+    """Whether the first or last field is short or a link. A heading of its own or a question makes a section."""
 
     def unlinked(field: Node) -> int:
         return sum(node.n_unlinked for node in walk(field))

@@ -180,7 +180,9 @@ def _draw(documents: DataFrame, target: DataFrame, settings: ResamplingSettings)
         weights = _weigh_documents(source, gains, settings)
         eligible = F.col("n_words") >= settings.min_words
         scores, measured = save_measured(
-            weights.withColumn("score", F.col("weight") + _gumbel_noise(settings.seed)), "scores", n=F.count_if(eligible)
+            weights.withColumn("score", F.col("weight") + _gumbel_noise(settings.seed)),
+            "scores",
+            n=F.count_if(eligible),
         )
         order = [F.desc("score"), F.asc_nulls_last("doc_id"), "text_hash", "row_no"]
         ranked = running_total(scores.where(eligible), [], order, F.lit(1), "rank")
@@ -207,6 +209,6 @@ def importance_scores(
 
 
 def resample(documents: DataFrame, target: DataFrame, settings: ResamplingSettings = ResamplingSettings()) -> DataFrame:
-    """The rows that :func:`importance_scores` draws, with all their columns. Rows equal in id and text stay together."""
+    """The rows that :func:`importance_scores` draws, with all columns. Rows equal in id and text stay together."""
     drawn = _draw(documents, target, settings).where(F.col("rank").isNotNull()).select(*DOCUMENT_KEY).distinct()
     return skew_join(texts(documents, whole_row()), drawn, DOCUMENT_KEY, "left_semi", null_safe=True).select("row.*")

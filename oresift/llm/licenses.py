@@ -130,7 +130,11 @@ def _spans(candidates: DataFrame, settings: ScanSettings) -> DataFrame:
     A span ends where more shingles in a row are foreign to the template than it may lack, or than one word spoils.
     """
     found, wanted, places, numbers = map(F.col, ("found", "wanted", "places", "numbers"))
-    longest_gap = F.greatest(F.lit(settings.shingle_words), F.size(wanted) - F.ceil(F.size(wanted) * settings.min_containment))
+    may_lack = F.size(wanted) - F.ceil(F.size(wanted) * settings.min_containment)
+    longest_gap = F.greatest(may_lack, F.lit(settings.shingle_words))
+
+    def is_wanted(at: Column) -> Column:
+        return F.get(wanted, count_below(wanted, found[at])) == found[at]
 
     def opens(at: Column) -> Column:
         return F.coalesce(places[F.get(numbers, at)] - places[F.get(numbers, at - 1)] > longest_gap + 1, F.lit(True))
@@ -140,7 +144,7 @@ def _spans(candidates: DataFrame, settings: ScanSettings) -> DataFrame:
         return F.transform(firsts, lambda first, at: F.slice(numbers, first + 1, bounds[at + 1] - first))
 
     possible = candidates.where(F.size(F.array_intersect(wanted, found)) / F.size(wanted) >= settings.min_containment)
-    own = F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda at: F.get(wanted, count_below(wanted, found[at])) == found[at])
+    own = F.filter(F.sequence(F.lit(0), F.size(found) - 1), is_wanted)
     bounded = with_columns_once(possible, {"numbers": own})
     bounded = with_columns_once(bounded, {"bounds": F.filter(F.sequence(F.lit(0), F.size(numbers)), opens)})
     n_found, n_shingles = F.size(F.array_distinct(F.transform("span", lambda at: found[at]))), F.size(wanted)
@@ -188,7 +192,8 @@ def scan_licenses(
     Words are runs of letters and digits in lower case. Returns ``doc_id``, ``license``, and of its best-fitting
     template the ``containment``, ``n_shingles`` and ``first_word``, the number of words before the first such match.
     Licenses that fit a span equally well are all reported. Texts and templates that are null or shorter than a shingle
-    match nothing, texts of any length are scanned whole, repeated rows are reported once, and an empty table gives no rows.
+    match nothing, texts of any length are scanned whole, repeated rows are reported once, and an empty table gives no
+    rows.
 
     Templates with up to ``broadcast_shingles`` shingles in all travel with the tasks, and only candidates are
     shuffled. With more, their shingles and bands are joined to those of the documents, with the same result.
@@ -224,6 +229,5 @@ def scan_licenses(
 
     winners = _winners(_spans(join(retrieved, templates.drop("pieces"), "template"), settings))
     best = F.max(F.struct("fit", "containment", "n_shingles", (-F.col("hits")[0]).alias("earliness")))
-    return winners.groupBy(*DOCUMENT_KEY, "license").agg(
-        best["containment"].alias("containment"), best["n_shingles"].alias("n_shingles"), (-best["earliness"]).alias("first_word")
-    ).drop("text_hash")
+    named = winners.groupBy(*DOCUMENT_KEY, "license").agg(best.alias("best"))
+    return named.selectExpr("doc_id", "license", "best.containment", "best.n_shingles", "-best.earliness AS first_word")

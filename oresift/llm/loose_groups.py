@@ -27,18 +27,20 @@ _LONGEST_KEY, _MOST_GROWTH = 16, 256
 
 
 def is_loose(threshold: Fraction) -> Column:
-    """An aggregate over a group. Two ``sketch`` bits agree more often than by chance by the similarity of their texts."""
+    """An aggregate over a group. The ``sketch`` bits of two texts agree beyond chance by their similarity."""
     biases = (F.avg(2 * F.getbit("sketch", F.lit(bit)) - 1) for bit in range(SKETCH_BITS))
     return sum(bias * bias for bias in biases) / SKETCH_BITS < _LOOSE_SHARE * float(threshold)
 
 
 def _bundled(shingles: DataFrame) -> DataFrame:
     """Per ``node``, its ``bundles`` from rare to common, and the ``offsets`` at which they start and the last ends."""
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n_nodes"), F.bit_xor(F.xxhash64("node")).alias("bundle"))
+    bundle = F.bit_xor(F.xxhash64("node")).alias("bundle")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n_nodes"), bundle)
     bundles = skew_join(shingles, holders, "shingle").groupBy("node", "n_nodes", "bundle").count()
     placed = bundles.withColumn("end", F.sum("count").over(Window.partitionBy("node").orderBy("n_nodes", "bundle")))
     in_order = F.sort_array(F.collect_list(F.struct("end", "bundle")))
-    return placed.groupBy("node").agg(in_order["bundle"].alias("bundles"), F.array_prepend(in_order["end"], 0).alias("offsets"))
+    offsets = F.array_prepend(in_order["end"], 0)
+    return placed.groupBy("node").agg(in_order["bundle"].alias("bundles"), offsets.alias("offsets"))
 
 
 def regroup(shingles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -67,7 +69,9 @@ def regroup(shingles: DataFrame, threshold: Fraction) -> DataFrame:
     for length in range(1, _LONGEST_KEY + 1):
         members = branch(members)
         groups = members.groupBy("key").agg(
-            F.count("*").alias("size"), F.min("node").alias("hub"), (F.max("growth") * F.avg("n_choices")).alias("growth")
+            F.count("*").alias("size"),
+            F.min("node").alias("hub"),
+            (F.max("growth") * F.avg("n_choices")).alias("growth"),
         )
         splits = (F.col("growth") <= _MOST_GROWTH).eqNullSafe(True) & F.lit(length < _LONGEST_KEY)
         members = skew_join(members.drop("growth"), groups.where("size > 1"), "key")

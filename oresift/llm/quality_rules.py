@@ -28,7 +28,7 @@ STATISTICS = {
     "sqrt(n_repeat_words / n_words)": 0.1,
 }
 
-# Coordinates are rounded to a binary grid. Their sums are then exact in any order, and their quartiles take little memory.
+# On a binary grid, the sums of coordinates are exact in any order, and their quartiles take little memory.
 _GRID = 256
 
 
@@ -95,8 +95,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     rows, which take no part in the estimates, and where there are too few texts to tell.
 
     A null or empty text has no words and fails. A null language or source is one of its own, and a null id passes
-    through. Repeated rows are each returned, with one verdict, and a row exactly at a limit is kept. Texts of any length
-    are read whole, no rows give no rows, and other columns are ignored.
+    through. Repeated rows are each returned, with one verdict, and a row exactly at a limit is kept. Texts of any
+    length are read whole, no rows give no rows, and other columns are ignored.
     """
     judged = save_outcome(documents.sparkSession, "quality-verdicts", lambda: _judge(documents, rules))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
@@ -107,4 +107,5 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     key = [*DOCUMENT_KEY, "own_group"]
     judged = save_outcome(documents.sparkSession, "quality-verdicts", lambda: _judge(documents, rules))
     rows = texts(documents, whole_row(), _group("lang", "source").alias("own_group"))
-    return skew_join(rows, judged.where("NOT kept").select(*key).distinct(), key, "left_anti", null_safe=True).select("row.*")
+    rejected = judged.where("NOT kept").select(*key).distinct()
+    return skew_join(rows, rejected, key, "left_anti", null_safe=True).select("row.*")

@@ -60,7 +60,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in repeated strings of 400 bytes and where, and the other bytes as digest and text."""
+    """Per document, how much lies in repeated strings of 400 bytes and where, and the rest as digest and text."""
     return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
         "doc_id",
         "n_bytes",

@@ -38,7 +38,8 @@ wanted AS (
 ),
 hits AS (
     SELECT doc_id, wanted.*, place,
-        place - lag(place) OVER (PARTITION BY doc_id, template ORDER BY place) - 1 > greatest(3, n_shingles // 5) AS opens
+        place - lag(place) OVER (PARTITION BY doc_id, template ORDER BY place) - 1 > greatest(3, n_shingles // 5)
+            AS opens
     FROM documents JOIN placed USING (text) JOIN wanted USING (shingle)
 ),
 matches AS (
@@ -169,5 +170,6 @@ weakest AS (
     JOIN counts other ON other.lang = c.lang AND other.words = c.words[k + 1 :]
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM weakest JOIN totals USING (lang) QUALIFY rank <= 2000"""

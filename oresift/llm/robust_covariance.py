@@ -34,7 +34,8 @@ _CHAIN = ["group", "start"]
 def chi_square_cdf(value: float, degrees: int) -> float:
     """The share of normal points in so many dimensions that lie within this squared distance."""
     half, shape = value / 2, degrees / 2
-    terms = (math.exp((shape + at) * math.log(half) - half - math.lgamma(shape + at + 1)) for at in range(int(value) + 60))
+    powers = (shape + at for at in range(int(value) + 60))
+    terms = (math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
     return math.fsum(terms) if value > 0 else 0.0
 
 
@@ -83,7 +84,8 @@ class Estimator:
         estimates, settled = self._starts(points), []
         for step in itertools.count(1):
             is_settled = (F.col("log_det") > F.col("last_log_det") - self.tolerance) | F.lit(step == self.most_steps)
-            stepped, measured = save_measured(self._concentrate(points, estimates), "estimates", n=F.count_if(~is_settled))
+            stepped = self._concentrate(points, estimates)
+            stepped, measured = save_measured(stepped, "estimates", n=F.count_if(~is_settled))
             settled.append(stepped.where(is_settled))
             estimates = stepped.where(~is_settled)
             if not measured["n"]:
@@ -107,15 +109,17 @@ class Estimator:
     def _columns(self, center: Sequence[str], covariance: dict[tuple[int, int], str]) -> dict[str, str]:
         """The columns ``center_i`` and ``cell_i_j``, with the floors added."""
         cells = {
-            f"cell_{i}_{j}": f"{covariance.get((i, j), '0D')} + {self.floors[i] ** 2 * (i == j)!r}D" for i, j in self._cells
+            f"cell_{i}_{j}": f"{covariance.get((i, j), '0D')} + {self.floors[i] ** 2 * (i == j)!r}D"
+            for i, j in self._cells
         }
         return {f"center_{i}": value for i, value in enumerate(center)} | cells
 
     def _estimate(self, moments: DataFrame, share: float, *kept: str) -> DataFrame:
-        return self._invert(moments.selectExpr(*kept, *(f"{value} AS {name}" for name, value in self._spread(share).items())))
+        spread = (f"{value} AS {name}" for name, value in self._spread(share).items())
+        return self._invert(moments.selectExpr(*kept, *spread))
 
     def _invert(self, spreads: DataFrame) -> DataFrame:
-        """Sweep each pivot of the covariance in turn. That leaves minus the inverse, and the pivots give the determinant."""
+        """Sweep the covariance pivot by pivot. That leaves minus the inverse, and the pivots give the determinant."""
         kept = [name for name in spreads.columns if not name.startswith("cell_")]
         swept = spreads.withColumn("log_det", F.lit(0.0))
         for k in self._axes:
@@ -142,7 +146,7 @@ class Estimator:
         return save(estimates.withColumns({"log_det": F.lit(math.inf), "cut": F.lit(cut)}), "estimates")
 
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
-        """The estimates from the points nearest to the given ones, and the squared distance at which those were ``cut``."""
+        """The estimates from the points nearest to the given ones, and the squared distance of the ``cut``."""
         scale = _FINEST_BIN * _BINS_PER_WIDENING
         beyond_cut = F.ln(F.greatest(self.squared_distance() / F.col("cut"), F.lit(1e-9)))
         binned = skew_join(points, estimates, "group").groupBy(

@@ -20,7 +20,7 @@ STOCK = "all rights to these lines are Reserved"
 
 def babble(seed, n_words):
     draw = random.Random(seed)
-    words = draw.choices(["a", "A", "b", "É", "é", "x y", "🙂", "￿", "new york", "in spite of", STOCK], k=n_words)
+    words = draw.choices(["a", "A", "b", "É", "é", "x y", "🙂", "\uffff", "new york", "in spite of", STOCK], k=n_words)
     return "".join(word + draw.choice([*" " * 12, "\t", "  ", ". ", ",", "\n", "\r\n", "\x0b", "?!"]) for word in words)
 
 
@@ -35,12 +35,16 @@ DOCUMENTS = [
 ]
 
 
+def runs(words, sizes):
+    return (words[at : at + size] for size in sizes for at in range(len(words) - size + 1))
+
+
 def phrase_counts(documents, max_words):
     counts = Counter()
     for lang, text in documents:
         for piece in re.split("[.,;:!?\x0a-\x0d]", (text or "").encode().lower().decode()):
             words = re.findall("[^ \t]+", piece)
-            counts.update((lang or "und", *words[at : at + n]) for n in range(1, max_words + 1) for at in range(len(words) - n + 1))
+            counts.update((lang or "und", *run) for run in runs(words, range(1, max_words + 1)))
             counts[(lang or "und",)] += len(words)
     return counts
 
@@ -50,7 +54,8 @@ def by_counting(documents, max_words, min_count, top):
     candidates = {key: a for key, a in f.items() if len(key) > 2 and a >= min_count}
     longer = Counter()
     for (lang, *words), a in candidates.items():
-        longer |= Counter({(lang, *words[at : at + n]): a for n in range(2, len(words)) for at in range(len(words) - n + 1)})
+        for run in runs(words, range(2, len(words))):
+            longer[(lang, *run)] = max(longer[(lang, *run)], a)
     for (lang, *words), a in candidates.items():
         cuts = [(k, f[(lang, *words[:k])], f[(lang, *words[k:])]) for k in range(1, len(words))]
         score, k, left, right = min((2_000_000 * a // (left + right), k, left, right) for k, left, right in cuts)
@@ -70,7 +75,8 @@ def test_collocations_equal_counting_every_phrase(corpus, max_words, min_count,
 def test_unary_paths_are_whole_and_end_where_the_flow_changes(corpus):
     long = " ".join(f"w{n}" for n in range(500))
     texts = [f"start{n} {long} end{n}. {STOCK}" for n in range(6)] + ["to these lines", "la la la la la la"]
-    graph = build_phrase_graph(corpus([("en", text) for text in texts], SCHEMA).repartition(3), min_count=3, shard_edges=600)
+    documents = corpus([("en", text) for text in texts], SCHEMA).repartition(3)
+    graph = build_phrase_graph(documents, min_count=3, shard_edges=600)
     paths = [(long, 6), ("all rights to these lines", 6), ("to these lines are reserved", 6), ("la la la la", 3)]
     assert_rows(graph.paths.drop("lang"), paths)
     ends = ["w0 w1 w2", "w497 w498 w499", "all rights to", "lines are reserved"]

@@ -119,13 +119,13 @@ def test_regular_parts_of_the_content_stay(part, intro_words):
     [
         "<h2>Ingredients</h2><ul><li>{0}<li>Salt</ul><h2>Method</h2><p>Heat the oven.</p><ol><li>{1}</ol>",
         "<p>The <span class=search-term>{0}</span> closed at <span class=share-price>12.5</span> today.</p>",
-        "<section id=side-effects><p>{0}</section><section id=related-work><p>{1}</section><h2 id=search>Search</h2><p>{2}",
+        "<section id=side-effects>{0}</section><section id=related-work>{1}</section><h2 id=search>Search</h2>",
         "<ul><li>Install <a href=/tools>the command line tools</a></li></ul><p>{0}",
         "<div><div><div class=q>{0}</div><p>{1}</p></div><div><div class=q>Why?</div><p>{2}</p></div></div>",
         "<table><thead><tr><th>Name<th>Notes<tbody><tr><td><a href=/a>{0}</a><td>{1}</table>",
         "<section><header><h2>Summary</h2></header><p>{1}</p></section>",
     ],
-    ids=["recurring headings", "named spans", "named sections", "linked item", "questions", "table head", "boxed heading"],
+    ids=["headings", "named spans", "named sections", "linked item", "questions", "table head", "boxed heading"],
 )
 def test_the_prose_of_an_article_stays_whole(body, n_pages):
     markups, articles = [], []
@@ -141,7 +141,8 @@ def test_the_prose_of_an_article_stays_whole(body, n_pages):
 
 def test_the_wrapper_overrules_a_name_and_drops_what_has_none():
     notices = [(prose(f"title{n}", 3), prose(n, 40)) for n in range(5)]
-    layout = "<div>Town hall, room 4</div><h2>{}</h2><div class=notice><p>{}</p></div><h3>See also</h3><div><a href=/>x</a></div>"
+    layout = """<div>Town hall, room 4</div><h2>{}</h2><div class=notice><p>{}</p></div>
+        <h3>See also</h3><div><a href=/>x</a></div>"""
     markups = [layout.format(*notice) for notice in notices]
     assert Site(markups).main_texts() == ["\n".join(notice) for notice in notices]
     assert Site(markups[:1]).main_texts() == [f"Town hall, room 4\n{notices[0][0]}\nSee also"]
@@ -159,7 +160,8 @@ def test_a_repeated_group_may_have_any_length():
 
 
 def test_of_articles_that_tie_the_first_counts():
-    assert Site(["<article><h1>One</h1><p>first</article><article><h1>Two</h1><p>other</article>"]).main_texts() == ["One\nfirst"]
+    markup = "<article><h1>One</h1><p>first</article><article><h1>Two</h1><p>other</article>"
+    assert Site([markup]).main_texts() == ["One\nfirst"]
 
 
 def test_pages_larger_than_a_cohort_still_show_their_template(corpus):

@@ -81,8 +81,8 @@ def test_a_line_is_hashed_once_however_often_it_occurs(corpus):
 
 
 def test_the_sample_resembles_the_target_and_keeps_all_columns(corpus):
-    documents = corpus(DOCUMENTS[:24])
-    drawn = resample(documents, corpus(TARGET), ResamplingSettings(max_words=1, share=Fraction(1, 4)))
+    documents, target = corpus(DOCUMENTS[:24]), corpus([(1, prose("target", 5000, "south"))])
+    drawn = resample(documents, target, ResamplingSettings(max_words=1, share=Fraction(1, 4)))
     assert_rows(drawn, documents.where("doc_id % 4 = 0").collect())
 
 

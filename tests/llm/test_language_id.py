@@ -89,7 +89,8 @@ def test_a_tie_goes_to_the_first_language_by_name(corpus, model):
 
 
 def test_floods_of_empty_and_repeated_rows_do_not_change_the_model(spark, corpus, model):
-    flood = spark.range(60_000).selectExpr("id AS doc_id", f"if(id % 2 = 0, '', '{TRAINING[0][1]}') AS text", "'north' AS lang")
+    text = f"if(id % 2 = 0, '', '{TRAINING[0][1]}') AS text"
+    flood = spark.range(60_000).selectExpr("id AS doc_id", text, "'north' AS lang")
     again = fit_language_model(corpus(TRAINING, LABELLED).select(flood.columns).union(flood))
     assert again.languages == model.languages and (again.weights == model.weights).all()
 

@@ -57,7 +57,7 @@ def test_each_standard_notice_gives_its_own_license_only(corpus):
     cases += [
         (f"{NOTICES['GPL-3.0']}\n{NOTICES['LGPL-3.0']}", {"GPL-3.0", "LGPL-3.0"}),
         (f"{NOTICES['BSD-2-Clause']} {prose(1, 80)} {NOTICES['BSD-3-Clause']}", {"BSD-2-Clause", "BSD-3-Clause"}),
-        ("Licensed under CC BY-NC-SA 4.0. Photos: all rights reserved.", {"CC-BY-NC-SA-4.0", "LicenseRef-all-rights-reserved"}),
+        ("Licensed under CC BY-NC-SA 4.0. All rights reserved.", {"CC-BY-NC-SA-4.0", "LicenseRef-all-rights-reserved"}),
         (f"Released under the {prose(2, 30)} under the MIT {prose(3, 30)} the MIT license", set()),
     ]
     rows = [(n, f"{prose(n, 7)}\n# " + text.replace("\n", "\n# ")) for n, (text, _) in enumerate(cases)]

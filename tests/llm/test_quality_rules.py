@@ -51,8 +51,8 @@ def test_chi_square_values_are_those_of_the_tables():
 def test_estimates_find_the_least_determinant_and_ignore_a_fifth_of_outliers(table, monkeypatch):
     draw, covariance = np.random.default_rng(0), [[1, 0.9], [0.9, 1]]
     groups = [
-        np.vstack([draw.multivariate_normal([group, 5], covariance, n - n // 5), draw.normal([group + 4, 0], 0.3, (n // 5, 2))])
-        for group, n in enumerate([12, 12, 16, 3000])
+        np.vstack([draw.multivariate_normal([g, 5], covariance, n - n // 5), draw.normal([g + 4, 0], 0.3, (n // 5, 2))])
+        for g, n in enumerate([12, 12, 16, 3000])
     ]
     saved, save = {}, robust_covariance.save
     monkeypatch.setattr(robust_covariance, "save", lambda rows, label: saved.setdefault(label, save(rows, label)))
@@ -62,7 +62,8 @@ def test_estimates_find_the_least_determinant_and_ignore_a_fifth_of_outliers(tab
     widening = 0.75 / chi_square_cdf(chi_square_quantile(0.75, 2), 4)
     for raw in saved["raw-estimates"].where("group < 3").collect():
         subsets = itertools.combinations(groups[raw.group], len(groups[raw.group]) * 3 // 4)
-        log_dets = sorted(np.linalg.slogdet(widening * np.cov(np.transpose(subset), bias=True))[1] for subset in subsets)
+        covariances = [widening * np.cov(np.transpose(subset), bias=True) for subset in subsets]
+        log_dets = np.sort(np.linalg.slogdet(covariances)[1])
         assert log_dets[0] - 1e-6 <= raw.log_det <= log_dets[len(log_dets) // 50]
     large = fitted.where("group = 3").first()
     assert (large.center_0, large.center_1) == pytest.approx((3, 5), abs=0.08)
@@ -96,14 +97,13 @@ def documents():
 
 
 def test_outliers_are_judged_per_source_and_without_python(corpus, documents, monkeypatch):
-    plans, write = [], runtime.write_table
-    monkeypatch.setattr(
-        runtime, "write_table", lambda rows, path: plans.append(rows._jdf.queryExecution().analyzed().toString()) or write(rows, path)
-    )
+    steps, write = [], runtime.write_table
+    monkeypatch.setattr(runtime, "write_table", lambda rows, path: steps.append(rows) or write(rows, path))
     judged = judge_quality(corpus([row[:4] for row in documents], SCHEMA).repartition(3))
     expected = [(doc_id, by_looping(text or "")[0], kept) for doc_id, text, *_, kept in documents]
     assert_rows(judged.select("doc_id", "n_words", "kept"), expected)
     assert_rows(judged.where("distance IS NULL").groupBy("base_failed").count(), [(True, 4), (False, 4)])
+    plans = [step._jdf.queryExecution().analyzed().toString() for step in steps]
     assert plans and not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
