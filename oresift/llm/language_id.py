@@ -13,14 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oresift.functions.numbers import hash_bucket
 from oresift.llm.batches import Columns, Shared, as_text, list_column, map_slices, owners, part_sums, run_bounds
-from oresift.llm.corpus import carried, field_of, save_measured, texts
+from oresift.llm.corpus import carried, field_of, texts
 from oresift.llm.crf import LanguageModel
 from oresift.llm.words import Words, fold_letter
 from oresift.operators.relational import top_k
+from oresift.runtime import small_table
 
 UNDETERMINED = "und"
 
+_SPARE_TEXTS = 20
+
 
 def fit_language_model(
     labelled: DataFrame,
@@ -37,18 +41,21 @@ def fit_language_model(
     Rows without a language are skipped, and more than ``max_languages`` languages raise ValueError. Without examples
     the model knows no language and leaves every text undetermined.
     """
-    rows = labelled.select("lang", F.make_valid_utf8("text").alias("text"), F.xxhash64("text").alias("draw"))
+    draw = (hash_bucket(2**53, "text") / 2**53).alias("draw")
+    rows = labelled.select("lang", F.make_valid_utf8("text").alias("text"), draw)
     usable = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    different = usable.select("lang", "draw", F.octet_length("text").alias("n_bytes")).distinct()
-    bytes_before = F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("n_bytes")
-    drawn = top_k(different, ["lang"], ["draw"], texts_per_language).withColumn("before", bytes_before)
-    drawn, measured = save_measured(
-        drawn.where(F.col("before") < bytes_per_language), "drawn-texts", n_languages=F.count_if(F.col("place") == 1)
-    )
-    if (n_languages := measured["n_languages"] or 0) > max_languages:
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
         raise ValueError(f"The rows have more than {max_languages} languages.")
-    examples = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
-    return LanguageModel.fit(examples.collect(), steps_per_language * n_languages)
+    # Each language is first thinned to about twice its sample, so what is shuffled does not grow with the corpus.
+    bars = [(lang, (2 * texts_per_language + _SPARE_TEXTS) / size) for lang, size in sizes]
+    bars = F.broadcast(small_table(labelled.sparkSession, bars, "lang string, bar double"))
+    thinned = usable.join(bars, "lang").where(F.col("draw") < F.col("bar")).distinct()
+    n_bytes = F.octet_length("text")
+    bytes_before = F.sum(n_bytes).over(Window.partitionBy("lang").orderBy("draw")) - n_bytes
+    drawn = top_k(thinned, ["lang"], ["draw"], texts_per_language).withColumn("before", bytes_before)
+    examples = drawn.where(F.col("before") < bytes_per_language).select("lang", "text").collect()
+    return LanguageModel.fit(examples, steps_per_language * len(sizes))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Sequence[str] = ()) -> DataFrame:
