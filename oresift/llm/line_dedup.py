@@ -18,7 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oresift.llm.batches import Batches, Columns, as_bytes, map_batches, map_slices, offsets_of, slices, sorted_groups
+from oresift.llm.batches import (
+    Batches,
+    Columns,
+    Shared,
+    as_bytes,
+    map_batches,
+    map_slices,
+    offsets_of,
+    slices,
+    sorted_groups,
+)
 from oresift.llm.corpus import carried, field_of, partitions_for, save_measured, texts
 from oresift.llm.perfect_hash import CountShard
 
@@ -98,12 +108,12 @@ def _without_lines(batch: pa.RecordBatch, is_common: Callable[[np.ndarray], np.n
 
 def _probe_in_place(documents: DataFrame, index: LineIndex, min_documents: int, schema: str) -> DataFrame:
     """Every task gets the whole index, and the documents stay where they are."""
-    shards = {row.shard: CountShard.from_buffers(row.arrays) for row in index.shards.collect()}
-    n_shards = index.n_shards
+    loaded = {row.shard: CountShard.from_buffers(row.arrays) for row in index.shards.collect()}
+    shards, n_shards = Shared(documents.sparkSession, loaded), index.n_shards
 
     def is_common(keys: np.ndarray) -> np.ndarray:
         numbers, common = keys[:, 0].view(np.int64) % n_shards, np.zeros(len(keys), bool)
-        for number, shard in shards.items():
+        for number, shard in shards.value.items():
             asked = numbers == number
             common[asked] = shard.lookup(keys[asked]) >= min_documents
         return common
