@@ -104,14 +104,15 @@ def read_quoted_csv(
     A quote opens a field only as its first character. Blank lines are skipped, empty and missing fields are null,
     further fields are ignored, and a file with another header is an error.
 
-    The two sizes never change the result. Files of up to ``small_file_bytes`` are not split. If a record that straddles
-    splits is longer than ``usual_record_bytes``, one more scan fetches its parts.
+    The two sizes never change the result. Files within ``small_file_bytes`` and the session's largest split are read
+    whole. If a record that straddles splits is longer than ``usual_record_bytes``, one more scan fetches its parts.
     """
     header = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=True).columns
     wanted = [name for name in header if columns is None or name.lower() in map(str.lower, columns)]
     parser, schema = kernel.Parser(header, wanted), StructType([StructField(name, StringType()) for name in wanted])
 
-    is_small = F.col("_metadata.file_size") <= small_file_bytes
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = F.col("_metadata.file_size") <= min(small_file_bytes, split_bytes)
     texts = _located(spark.read.text(path, wholetext=True).where(is_small)).drop("file")
     lines = _with_fixed_splits(_located(spark.read.text(path, lineSep="\n").where(~is_small)))
     if lines is None:
