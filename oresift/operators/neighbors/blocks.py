@@ -70,7 +70,7 @@ class BlockLimits:
 class Hubs:
     """The items with more than ``bar`` raters, and the ``members`` of classes: the users who rated several of them.
 
-    A member has these ratings as ``tops``, a ``class_id``, and a ``position`` in the class by id.
+    A member has these ratings as ``tops``, the ``shape`` and ``class_id`` of a class, and a ``position`` in it by id.
     """
 
     bar: int

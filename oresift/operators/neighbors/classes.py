@@ -2,9 +2,9 @@
 
 Such items are *hubs*. Users withhold all their hubs from the search in blocks, which then finds exactly the pairs that
 share another item too. Every other pair has only hubs in common, so its similarity depends on nothing but the two
-users' *classes*, their ratings of the hubs. Classes are compared with each other once, and since ties go to the first
-id, only the first few members of a class can be anybody's best neighbours. Those *leaders* are offered to a class's
-members in order, to a depth that grows for the few who turn out to share other items with them.
+users' *classes*: their ratings of the hubs, up to a shift and a scale. Classes are compared with each other once, and
+since ties go to the first id, only the first few members of a class can be anybody's best neighbours. Those *leaders*
+are offered to a class's members in order, to a depth that grows for the few who share other items with them.
 """
 
 from __future__ import annotations
@@ -52,13 +52,28 @@ def _withheld(bar: Column) -> Column:
     return F.filter("tops", lambda top, at: (at == 0) | (top["n_raters"] > bar)).alias("tops")
 
 
-def _best_bar(profiles: DataFrame, bars: list[int], cost_per_member: int) -> int:
+def _shape(ranking: Ranking) -> Column:
+    """As much of the ratings in ``tops`` as the ranking can tell apart. Zeros, which may be skipped, stay zeros."""
+    low, high = F.array_min("tops.rating"), F.array_max("tops.rating")
+
+    def shaped(top: Column) -> Column:
+        scaled, shifted = (F.try_divide(top["rating"] - origin, high - low) for origin in (0, low))
+        relative = F.when(F.array_contains("tops.rating", 0.0), scaled).otherwise(shifted + 1)
+        is_counted = (top["rating"] != 0).cast("double")
+        rating = F.coalesce(relative, is_counted) if "weight" in ranking.measures else is_counted
+        return F.struct(top["item_id"].alias("item_id"), rating.alias("rating"))
+
+    return F.transform("tops", shaped).alias("shape")
+
+
+def _best_bar(profiles: DataFrame, bars: list[int], ranking: Ranking, join_cost: int) -> int:
     """The bar that saves most meetings. Users who withhold an item do not meet on it, but their classes do."""
-    classes = profiles.withColumn("bar", F.explode(F.lit(bars))).groupBy("bar", _withheld(F.col("bar"))).count()
-    n_tops = F.size("tops")
+    withheld = profiles.withColumn("bar", F.explode(F.lit(bars))).select("bar", _withheld(F.col("bar")))
+    classes = withheld.groupBy("bar", _shape(ranking)).count()
+    n_tops, cost_per_member = F.size("shape"), join_cost * ranking.first_depth
     n_members = F.sum(F.when(n_tops > 1, F.col("count") / n_tops).otherwise(0))
     saving = F.pow(F.sum("count"), 2) - F.pow(F.count_if(n_tops > 1), 2) - cost_per_member * n_members
-    by_item = classes.withColumn("item_id", F.explode("tops.item_id")).groupBy("bar", "item_id")
+    by_item = classes.withColumn("item_id", F.explode("shape.item_id")).groupBy("bar", "item_id")
     by_bar = by_item.agg(saving.alias("saving")).groupBy("bar").agg(F.sum("saving").alias("saving"))
     return max((row.saving, row.bar) for row in by_bar.collect())[1]
 
@@ -80,18 +95,18 @@ def find_hubs(ratings: DataFrame, limits: BlockLimits, ranking: Ranking) -> Hubs
     tops = F.sort_array(F.collect_list(F.struct("n_raters", "item_id", "rating")), asc=False)
     profiles = materialize(firsts.groupBy("user_id").agg(tops.alias("tops")), "crowded-profiles")
     halvings = range((measured["most"] // limits.crowded_raters).bit_length() + 1)
-    bar = _best_bar(profiles, [measured["most"] >> times for times in halvings], limits.join_cost * ranking.first_depth)
+    bar = _best_bar(profiles, [measured["most"] >> times for times in halvings], ranking, limits.join_cost)
     if bar == measured["most"]:
         return None
 
-    members = profiles.select("user_id", _withheld(F.lit(bar))).where(F.size("tops") > 1)
-    members = skew_join(members, members.groupBy("tops").agg(F.min("user_id").alias("class_id")), "tops")
+    members = profiles.select("user_id", _withheld(F.lit(bar))).where(F.size("tops") > 1).select("*", _shape(ranking))
+    members = skew_join(members, members.groupBy("shape").agg(F.min("user_id").alias("class_id")), "shape")
     return Hubs(bar, materialize(running_total(members, ["class_id"], ["user_id"], F.lit(1), "position"), "classes"))
 
 
 def class_ratings(hubs: Hubs) -> DataFrame:
     """The ratings that make up each class, with its id, which is that of its first member, as ``user_id``."""
-    return hubs.members.where("position = 1").select("user_id", F.inline("tops")).drop("n_raters")
+    return hubs.members.where("position = 1").select("user_id", F.inline("shape"))
 
 
 def _leaders(class_pairs: DataFrame, hubs: Hubs, ranking: Ranking, depth: int) -> DataFrame:
@@ -109,28 +124,26 @@ def add_leaders(
     hubs: Hubs,
     ranking: Ranking,
     compare_classes: Callable[[DataFrame, int], DataFrame],
-    corated: Callable[[DataFrame], DataFrame],
+    compare_pairs: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Complete the ``best`` pairs that met in blocks by those that share only hubs, for the members in ``seekers``.
 
     ``compare_classes`` gives at least so many best similarities of the classes named in a column ``user_id``, that to
-    themselves included. ``corated`` lists the common items of some pairs of users.
+    themselves included. ``compare_pairs`` gives the true similarities of some pairs of users.
     """
 
     def beating_the_last(rows: DataFrame) -> DataFrame:
         lasts = best.where(F.col("place") == ranking.k).select("user_id", ranking.key().alias("last"))
         return rows.join(lasts, "user_id", "left").where(F.isnull("last") | (ranking.key() < F.col("last")))
 
-    best, columns = materialize(best, "best-pairs"), best.drop("place").columns
+    best, pair = materialize(best, "best-pairs"), ["user_id", "neighbor_id"]
     seekers, seen, depth = seekers.select("user_id", "class_id"), 0, ranking.first_depth
     while True:
         classes = seekers.select(F.col("class_id").alias("user_id")).distinct()
         leaders = _leaders(compare_classes(classes, depth), hubs, ranking, depth)
         offers = skew_join(seekers, leaders.where(F.col("turn") > seen), "class_id").where("user_id != neighbor_id")
-        # A pair with more common items than its classes has met in a block, and was judged there.
-        counted = corated(beating_the_last(offers).select(*columns)).groupBy(*columns).count()
-        unmet = counted.where(F.col("count") == F.col("n_common")).select(*columns)
-        best = materialize(ranking.best(best.select(*columns).union(unmet)), "best-pairs")
+        promising = beating_the_last(offers).select(*pair).join(best, pair, "left_anti")
+        best = materialize(ranking.best(best.drop("place").unionByName(compare_pairs(promising))), "best-pairs")
 
         unsettled = beating_the_last(skew_join(seekers, leaders.where(F.col("turn") == depth), "class_id"))
         seekers, n_seekers = materialize_counted(unsettled.select("user_id", "class_id"), "seekers")

@@ -159,14 +159,15 @@ class Neighborhoods:
         if layout.oversized is not None:
             seekers = seekers.join(layout.oversized, "user_id", "left_anti")
         classes = replace(self, ratings=materialize(class_ratings(hubs), "class-ratings"))
-        return add_leaders(best, seekers, hubs, ranking, partial(classes._with_own, ranking.measures), self.corated)
+        return add_leaders(best, seekers, hubs, ranking, partial(classes._with_own, ranking.measures), self._of_pairs)
+
+    def _of_pairs(self, user_pairs: DataFrame) -> DataFrame:
+        return correlate(self.corated(user_pairs)).withColumn("weight", F.round("weight", DECIMALS))
 
     def _with_own(self, best_by: Sequence[str], users: DataFrame, best: int) -> DataFrame:
         """At least the ``best`` similarities of some users to others, and that of each to themselves."""
-        cells = self.ratings.join(users, "user_id", "left_semi").select("user_id", "user_id", "rating", "rating")
-        own = correlate(self._counted(cells.toDF(*USER_PAIR, "user_rating", "neighbor_rating")))
         others = self._laid_out(lay_out_blocks(self.ratings, self.limits, users), _MIN_COMMON, best_by, best)
-        return others.unionByName(own.withColumn("weight", F.round("weight", DECIMALS)))
+        return others.unionByName(self._of_pairs(users.withColumn("neighbor_id", F.col("user_id"))))
 
     def _laid_out(
         self,

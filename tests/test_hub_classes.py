@@ -64,7 +64,17 @@ def test_hubs_stop_short_of_giving_every_user_a_class(table):
     rated = {str(n): ["hit", "smash", *map(str, draw.sample(range(80), 4))] for n in range(400)}
     made = {user: {item: draw.choice(stars) for item in items} for user, items in rated.items()}
     hubs = find_hubs(as_table(table, made), SMALL, BY_WEIGHT)
-    assert_rows(hubs.members.selectExpr("count(DISTINCT class_id)", "max(size(tops))"), [(25, 2)])
+    assert_rows(hubs.members.selectExpr("count(DISTINCT class_id)", "max(size(tops))"), [(3, 2)])
+
+
+def test_ratings_on_a_fine_scale_still_fall_into_few_classes(table):
+    draw = random.Random(2)
+    made = {str(n): {item: draw.randint(-300, 500) / 100 for item in ("hit", "smash", str(n % 40))} for n in range(120)}
+    ratings = as_table(table, made)
+    assert find_hubs(ratings, SMALL, BY_WEIGHT).members.select("class_id").distinct().count() <= 7
+    nearest = brute_force.nearest_users(made, 3).values()
+    expected = [(*row, place) for rows in nearest for place, row in enumerate(rows, 1)]
+    assert_rows(Neighborhoods(ratings, limits=SMALL).most_similar(3), expected)
 
 
 def test_with_two_universal_items_twice_the_users_are_twice_the_work(table, monkeypatch):
