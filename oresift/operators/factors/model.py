@@ -23,8 +23,9 @@ SOLVERS = ("joins", "mllib")
 class AlsSettings:
     """Everything that decides a model. The penalty on a vector is ``regularization`` times its number of ratings.
 
-    Users and items are each divided into ``blocks`` groups. The ``joins`` solver finds the same factors for any
-    number, and chooses one if none is given. The factors of the ``mllib`` solver depend on it, so there it is required.
+    Users and items are each divided into ``blocks`` groups. The ``joins`` solver, which joins each group's ratings
+    with the factors that it needs, finds the same model for any number, and chooses one if none is given. The factors
+    of the ``mllib`` solver depend on it, so there it is required.
     """
 
     rank: int = 2

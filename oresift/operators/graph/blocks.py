@@ -112,7 +112,8 @@ class RatingGraph:
         last and also has ``n_ratings``.
         """
         given = values.select(F.col(key).alias("id"), "values", hash_bucket(self._n_blocks, key).alias("block"))
-        arriving = self._deal(given)
+        # A plan runs in the session of its leftmost input.
+        arriving = self._deal(self._session.read.schema(given.schema).parquet().limit(0).union(given))
         for applied, following in zip([None, *rules], [*rules, None]):
             key = OTHER_SIDE[key] if applied else key
             blocks = self._without_ids[key] if applied and following else self._blocks[key].groupBy("task", "block")

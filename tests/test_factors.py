@@ -194,7 +194,7 @@ def test_folding_in_fits_new_users_and_changes_nobody_else(spark, odd_dir, tmp_p
     assert before.users.exceptAll(after.users).isEmpty() and before.items.exceptAll(after.items).isEmpty()
 
 
-@pytest.mark.parametrize("rank", [1, 2, 10])
+@pytest.mark.parametrize("rank", [1, 2, 10, 50])
 def test_recommendations_equal_scoring_every_item(table, rank):
     n_items, rated_count = 1400, {1: 1397, 2: 1400, 3: 150, 4: 600}
     model = random_model(table, rank, 60, n_items, lambda user: rated_count.get(user, 3))

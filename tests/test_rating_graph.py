@@ -16,6 +16,7 @@ from oresift.operators.graph.blocks import RatingGraph
 from oresift.operators.graph.core import dense_core
 from oresift.operators.graph.kernel import Block
 from oresift.plans import factors, inputs
+from oresift.runtime import materialize
 from oresift.sources import rating_files
 from oresift.sources.store import Store
 from tests.comparison import assert_rows
@@ -79,7 +80,7 @@ def test_factors_equal_plain_alternation_with_busy_ids_in_parts(table, rank):
 def test_a_step_is_one_shuffle_of_messages_at_any_rank(table):
     def outline(graph, rank, n_steps):
         users = solver.starting_users(graph.ids("user_id"), AlsSettings(rank=rank)).toDF("user_id", "values")
-        planned = graph.plan("user_id", users, [LeastSquares(rank, 0.25)] * n_steps)
+        planned = graph.plan("user_id", materialize(users, "users"), [LeastSquares(rank, 0.25)] * n_steps)
         nodes = [planned._jdf.queryExecution().executedPlan()]
         for node in nodes:
             nodes += [node.children().apply(at) for at in range(node.children().size())]
