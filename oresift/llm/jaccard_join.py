@@ -46,6 +46,8 @@ _BYTES_PER_CELL, _FEWEST_SKETCH_BITS, _MOST_SKETCH_BITS = 512, 18, 24
 # What a node weighs in a tile besides its shingles, which bounds the number of short texts there.
 _NODE_WEIGHT = 500
 _PARTITION_WEIGHT = 1 << 22
+# Regrouping a text is taken to cost as much as sending it to so many tiles.
+_REGROUPING_COST = 16
 
 
 @dataclass(frozen=True)
@@ -112,8 +114,11 @@ def _shingle_order(rows: DataFrame, settings: JoinSettings) -> ShingleOrder:
     return ShingleOrder(sketch.ravel())
 
 
-def _nodes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per distinct text: ``node``, ``digest``, ``first_id``, ``n_shingles``, ``sketch``, ``matches``, ``prefix``."""
+def _nodes(rows: DataFrame, settings: JoinSettings) -> tuple[DataFrame, int]:
+    """A row for each distinct text, and the weight of them all.
+
+    A row has ``node``, ``digest``, ``first_id``, ``n_shingles``, ``sketch``, ``matches`` and ``prefix``.
+    """
     order, ratio = Shared(rows.sparkSession, _shingle_order(rows, settings)), settings.ratio
 
     def prefixes(batch: pa.RecordBatch) -> Columns:
@@ -126,7 +131,9 @@ def _nodes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     posted = map_slices(rows, prefixes, schema)
     nodes = posted.groupBy("digest", "n_shingles", "sketch", "matches", "prefix").agg(F.min("doc_id").alias("first_id"))
     # Sorted, so that a repeated task numbers its rows as the lost one did.
-    return save(nodes.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
+    numbered = nodes.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
+    nodes, measured = save_measured(numbered, "nodes", weight=F.sum(F.col("n_shingles") + _NODE_WEIGHT))
+    return nodes, measured["weight"] or 0
 
 
 def _paired(rare: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -179,7 +186,7 @@ def _shingles(contents: DataFrame, settings: JoinSettings) -> DataFrame:
     return save(map_slices(contents.select("node", "text"), hashes, "node long, shingle long"), "shingles")
 
 
-def _groups(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _groups(rows: DataFrame, nodes: DataFrame, corpus_weight: int, settings: JoinSettings) -> DataFrame:
     """Members of groups (:mod:`oresift.llm.tiles`) such that any two nodes that link reach each other in some group."""
     postings = nodes.select("node", "n_shingles", "sketch", "matches", F.posexplode("prefix").alias("place", "token"))
     lists = postings.groupBy("token").agg(F.count("*").alias("n_nodes"), F.min("node").alias("hub"))
@@ -187,11 +194,12 @@ def _groups(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFr
     rare, common = (shared.where((F.col("n_nodes") <= settings.crowd) == is_rare) for is_rare in (True, False))
     members = _with_reach(_crowded(common, rare).unionByName(_paired(rare, settings), True), settings)
 
-    # Only members by a crowded token have a sketch. Less than a tile of them is not worth regrouping.
+    # Only members by a crowded token have a sketch. Their groups stay as they are while they cost less than the corpus.
     crowded = within_reach(members.where(F.isnotnull("sketch")))
     loose = crowded.groupBy("hub").agg(is_loose(settings.ratio).alias("is_loose"), F.sum("weight").alias("weight"))
-    loose, measured = save_measured(loose.where("is_loose"), "loose-groups", weight=F.sum("weight"))
-    if (measured["weight"] or 0) > settings.tile_shingles:
+    cost = F.col("weight") * F.greatest(F.lit(1.0), F.col("weight") / (settings.tile_shingles * _REGROUPING_COST))
+    loose, measured = save_measured(loose.where("is_loose"), "loose-groups", cost=F.sum(cost))
+    if (measured["cost"] or 0) > corpus_weight:
         moved = skew_join(members, loose, "hub", "left_semi")
         regrouped = regroup(_shingles(_contents(rows, nodes, within_reach(moved)), settings), settings.ratio)
         members = skew_join(members, loose, "hub", "left_anti").unionByName(_with_reach(regrouped, settings), True)
@@ -220,9 +228,9 @@ def _verify(tiles: DataFrame, contents: DataFrame, settings: JoinSettings, weigh
     return save(map_batches(rows.sortWithinPartitions("tile", "node"), link, "node long, root long"), "tile-links")
 
 
-def _roots(rows: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+def _roots(rows: DataFrame, nodes: DataFrame, corpus_weight: int, settings: JoinSettings) -> DataFrame:
     """The smallest ``root`` that each ``node`` reaches; no row for a node that is its own."""
-    members, measured = save_measured(_groups(rows, nodes, settings), "groups", weight=F.sum("weight"))
+    members, measured = save_measured(_groups(rows, nodes, corpus_weight, settings), "groups", weight=F.sum("weight"))
     contents = save(_contents(rows, nodes, members).select("node", "matches", "prefix", "text"), "candidate-texts")
 
     members = with_block_counts(members, settings.tile_shingles)
@@ -240,8 +248,8 @@ def _text_classes(documents: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def steps() -> DataFrame:
         rows = _digested(documents)
-        nodes = _nodes(rows, settings)
-        classed = nodes.join(_roots(rows, nodes, settings), "node", "left")
+        nodes, corpus_weight = _nodes(rows, settings)
+        classed = nodes.join(_roots(rows, nodes, corpus_weight, settings), "node", "left")
         classed = classed.select("digest", "n_shingles", "first_id", F.coalesce("root", "node").alias("root"))
         leaders = classed.groupBy("root").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("top"))
         leads = F.col("digest") == F.col("top.digest")

@@ -9,6 +9,8 @@ A text that ends up alone is dropped. Any two texts that link stay together, alo
 
 from __future__ import annotations
 
+import itertools
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +25,9 @@ from oresift.operators.relational import skew_join, union_all
 # A group is loose if the mean similarity of its members is below this share of the threshold.
 _LOOSE_SHARE = 0.65
 # A group goes to the tiles as it is once its key is so long, or once splitting would multiply its rows by more.
-_LONGEST_KEY, _MOST_GROWTH = 16, 256
+_LONGEST_KEY, _MOST_GROWTH = 16, 128
+# So do all groups once a longer key leaves this share of their pairs together, as it does with near copies.
+_STALLED_SHARE = 0.9
 
 
 def is_loose(threshold: Fraction) -> Column:
@@ -65,19 +69,20 @@ def regroup(shingles: DataFrame, threshold: Fraction) -> DataFrame:
         return members.select("key", "node", "n_shingles", "at", "skipped", "growth", n_choices.alias("n_choices"))
 
     start = {"key": F.lit(0), "at": F.lit(0), "skipped": F.lit(0), "growth": F.lit(1.0)}
-    members, finished = with_choices(profiles.withColumns(start)), []
-    for length in range(1, _LONGEST_KEY + 1):
+    members, finished, n_pairs = with_choices(profiles.withColumns(start)), [], math.inf
+    splits, partners = (F.col("growth") <= _MOST_GROWTH).eqNullSafe(True), F.sum(F.col("size") - 1.0)
+    for length in itertools.count(1):
         members = branch(members)
         groups = members.groupBy("key").agg(
             F.count("*").alias("size"),
             F.min("node").alias("hub"),
             (F.max("growth") * F.avg("n_choices")).alias("growth"),
         )
-        splits = (F.col("growth") <= _MOST_GROWTH).eqNullSafe(True) & F.lit(length < _LONGEST_KEY)
         members = skew_join(members.drop("growth"), groups.where("size > 1"), "key")
-        members, measured = save_measured(members, "keyed-groups", splits=F.bool_or(splits))
-        finished.append(members.where(~splits))
-        if not measured["splits"]:
+        members, measured = save_measured(members, "keyed-groups", splits=F.bool_or(splits), n_pairs=partners)
+        if not measured["splits"] or length == _LONGEST_KEY or measured["n_pairs"] > _STALLED_SHARE * n_pairs:
             break
-        members = members.where(splits)
-    return union_all(finished).select("hub", "node", "n_shingles", (F.col("n_shingles") - skipped).alias("overlap"))
+        finished.append(members.where(~splits))
+        members, n_pairs = members.where(splits), measured["n_pairs"]
+    overlap = (F.col("n_shingles") - skipped).alias("overlap")
+    return union_all([*finished, members]).select("hub", "node", "n_shingles", overlap)
