@@ -1,7 +1,9 @@
-"""Counts of words, symbols and repetition in a text, as Spark expressions that read each row once and shuffle nothing."""
+"""Counts of words, symbols and repetition in a text, as expressions that read each row once and shuffle nothing."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +19,41 @@ _SYMBOL = r"[#*$%&|<>]"
 _MARKED = r"[^a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
 
+def _window_hashes(word_hashes: Column) -> Column:
+    n_windows = F.greatest(F.size(word_hashes) - REPEAT_WINDOW + 1, F.lit(0))
+    return F.transform(
+        F.slice(word_hashes, 1, n_windows), lambda _, start: F.xxhash64(F.slice(word_hashes, start + 1, REPEAT_WINDOW))
+    )
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Name a value by a lambda over one element, or it would be computed anew at each mention."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their key with a neighbour."""
+    later = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda at: key(ordered[at]) == key(ordered[at - 1]))
+    both = F.array_union(later, F.transform(later, lambda at: at - 1))
+    return F.transform(both, lambda at: ordered[at])
+
+
 def _repeat_words(words: Column, hashes: Column) -> Column:
-    """How many words lie in a window that the text has twice. Windows are spelled out only if their hashes repeat."""
+    """How many words lie in a window that the text has twice. Only windows whose hashes repeat are spelled out."""
 
-    def covered(ordered: Column) -> Column:
-        last = F.size(ordered) - 1
-        twins = F.filter(F.sequence(F.lit(1), last), lambda at: ordered[at]["window"] == ordered[at - 1]["window"])
-        starts = F.flatten(F.transform(twins, lambda at: F.array(ordered[at - 1]["start"], ordered[at]["start"])))
-        places = F.transform(F.array_distinct(starts), lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def packed(hashed: Column, start: Column) -> Column:
+        """Never null, which lets Spark sort these as primitives."""
+        return F.coalesce(F.shiftleft(hashed, 32).bitwiseOR(start), F.lit(0).cast("long"))
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *(words[start + shift] for shift in range(REPEAT_WINDOW)))
-        return F.struct(spelled.alias("window"), start.alias("start"))
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("text"), start.alias("start"))
 
-    n_windows = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(0), n_windows - 1)
-    hashed = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, REPEAT_WINDOW)))
-    # A lambda over one element names the sorted windows, which would otherwise be sorted anew at each mention.
-    exact = F.transform(F.array(F.sort_array(F.transform(starts, window))), covered)[0]
-    return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashed)) == n_windows, 0).otherwise(exact)
+    suspects = _let(F.sort_array(F.transform(hashes, packed)), lambda some: _twins(some, lambda x: F.shiftright(x, 32)))
+    repeats = _let(F.sort_array(F.transform(suspects, spelled)), lambda some: _twins(some, lambda x: x["text"]))
+    places = F.transform(repeats["start"], lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
+    has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(has_repeats, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
 
 def text_counts(rows: DataFrame) -> DataFrame:
@@ -56,7 +73,8 @@ def text_counts(rows: DataFrame) -> DataFrame:
             "marked": F.array_join(F.regexp_extract_all(text, F.lit(_MARKED), 0), ""),
         },
     )
-    hashed = with_columns_once(split.drop("text"), {"hashes": F.transform(words, lambda word: F.xxhash64(word))})
+    hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
+    hashed = with_columns_once(split.drop("text"), {"hashes": hashes})
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
