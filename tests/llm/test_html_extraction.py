@@ -119,7 +119,8 @@ def test_regular_parts_of_the_content_stay(part, intro_words):
     [
         "<h2>Ingredients</h2><ul><li>{0}<li>Salt</ul><h2>Method</h2><p>Heat the oven.</p><ol><li>{1}</ol>",
         "<p>The <span class=search-term>{0}</span> closed at <span class=share-price>12.5</span> today.</p>",
-        "<section id=side-effects>{0}</section><section id=related-work>{1}</section><h2 id=search>Search</h2>",
+        "<section id=side-effects><p>{0}</section><section id=related-work><p>{1}</section>"
+        "<h2 id=search>Search</h2><p>{2}",
         "<ul><li>Install <a href=/tools>the command line tools</a></li></ul><p>{0}",
         "<div><div><div class=q>{0}</div><p>{1}</p></div><div><div class=q>Why?</div><p>{2}</p></div></div>",
         "<table><thead><tr><th>Name<th>Notes<tbody><tr><td><a href=/a>{0}</a><td>{1}</table>",
