@@ -73,6 +73,11 @@ class FactorModel:
             for kind, side in (("user", self.users), ("item", self.items))
         }
 
+    def transposed(self) -> FactorModel:
+        """The same model with users and items in each other's roles."""
+        users = self.items.withColumnRenamed("item_id", "user_id")
+        return FactorModel(users, self.users.withColumnRenamed("user_id", "item_id"), self.settings)
+
     def with_factors(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``user_factors`` and ``item_factors`` to rows with a ``user_id`` and an ``item_id``."""
         users = self.users.select("user_id", F.col("factors").alias("user_factors"))

@@ -216,7 +216,7 @@ def test_recommendations_are_stored_with_their_model(spark, odd_dir, rows, tmp_p
         assert (row.score, row.prediction) == pytest.approx((best, min(5, max(0, best))))
 
 
-@pytest.mark.parametrize(("rank", "k"), [(1, 3), (2, 3), (4, 200)])
+@pytest.mark.parametrize(("rank", "k"), [(1, 3), (2, 3), (3, 200), (4, 200), (50, 3)])
 def test_nearest_items_equal_comparing_all_pairs(table, rank, k):
     model = random_model(table, rank, 1, 120, lambda user: 1)
     items, expected = vectors(model.items), []
