@@ -66,6 +66,28 @@ class BlockLimits:
     hubs_per_user: int = 8
 
 
+@dataclass(frozen=True)
+class Popularity:
+    """The ``items`` with their ``n_raters``, and the pairs of raters on all crowded items but the most crowded."""
+
+    items: DataFrame
+    most_raters: int
+    crowded_meetings: float
+
+
+def count_raters(ratings: DataFrame, limits: BlockLimits) -> Popularity:
+    """Count the raters of every item, in one pass."""
+    n_raters = F.col("n_raters")
+    meetings = F.when(n_raters > limits.crowded_raters, F.pow(n_raters, 2))
+    items, measured = materialize_measured(
+        ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")),
+        "popularity",
+        most=F.max(n_raters),
+        meetings=F.sum(meetings) - F.max(meetings),
+    )
+    return Popularity(items, measured["most"] or 0, measured["meetings"] or 0)
+
+
 @dataclass(frozen=True)
 class Hubs:
     """The items with more than ``bar`` raters, and the ``members`` of classes: the users who rated several of them.
@@ -192,16 +214,15 @@ def lay_out_blocks(
     wanted: DataFrame | None = None,
     targets: DataFrame | None = None,
     hubs: Hubs | None = None,
+    counted: Popularity | None = None,
 ) -> BlockLayout:
     """Group the ``wanted`` users, or else all, into blocks, with the lists of their rated items and ``targets``."""
     lookups = F.coalesce("n_voters", F.lit(0)) * F.col("n_lists") * float(limits.join_cost)
     saving = F.lit(0) if targets is None else F.greatest(F.col("meetings") - lookups, F.lit(0))
     targets = (ratings.limit(0) if targets is None else targets).select(*PAIR)
-    n_raters = F.col("n_raters")
-    popularity, busiest = materialize_measured(
-        ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")), "popularity", n_raters=F.max(n_raters)
-    )
-    users = _number_users(ratings, popularity, limits.crowded_raters, busiest["n_raters"] or 0, hubs)
+    counted = counted or count_raters(ratings, limits)
+    popularity, n_raters = counted.items, F.col("n_raters")
+    users = _number_users(ratings, popularity, limits.crowded_raters, counted.most_raters, hubs)
 
     workloads = _workloads(users, popularity, targets)
     if wanted is not None:

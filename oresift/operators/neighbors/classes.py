@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oresift.operators.neighbors.blocks import BlockLimits, Hubs
+from oresift.operators.neighbors.blocks import BlockLimits, Hubs, Popularity, count_raters
 from oresift.operators.relational import running_total, skew_join, top_k
-from oresift.runtime import materialize, materialize_counted, materialize_measured
+from oresift.runtime import materialize, materialize_counted
 
 _DEEPENING = 8
 
@@ -78,25 +78,25 @@ def _best_bar(profiles: DataFrame, bars: list[int], ranking: Ranking, join_cost:
     return max((row.saving, row.bar) for row in by_bar.collect())[1]
 
 
-def find_hubs(ratings: DataFrame, limits: BlockLimits, ranking: Ranking) -> Hubs | None:
+def find_hubs(
+    ratings: DataFrame, limits: BlockLimits, ranking: Ranking, counted: Popularity | None = None
+) -> Hubs | None:
     """Choose the hubs by the work that they save, and sort their raters into classes. None if no choice pays.
 
     Too many hubs would give every user a class of their own, so several bars on the number of raters are weighed.
     """
-    n_raters = F.col("n_raters")
-    crowded = ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")).where(n_raters > limits.crowded_raters)
-    meetings = F.sum(F.pow(n_raters, 2)) - F.max(F.pow(n_raters, 2))
-    crowded, measured = materialize_measured(crowded, "crowded-items", meetings=meetings, most=F.max(n_raters))
-    if (measured["meetings"] or 0) <= limits.meetings:
+    counted = counted or count_raters(ratings, limits)
+    if counted.crowded_meetings <= limits.meetings:
         return None
 
+    crowded = counted.items.where(F.col("n_raters") > limits.crowded_raters)
     by_popularity = [F.desc("n_raters"), F.desc("item_id")]
     firsts = top_k(skew_join(ratings, crowded, "item_id"), ["user_id"], by_popularity, limits.hubs_per_user)
     tops = F.sort_array(F.collect_list(F.struct("n_raters", "item_id", "rating")), asc=False)
     profiles = materialize(firsts.groupBy("user_id").agg(tops.alias("tops")), "crowded-profiles")
-    halvings = range((measured["most"] // limits.crowded_raters).bit_length() + 1)
-    bar = _best_bar(profiles, [measured["most"] >> times for times in halvings], ranking, limits.join_cost)
-    if bar == measured["most"]:
+    halvings = range((counted.most_raters // limits.crowded_raters).bit_length() + 1)
+    bar = _best_bar(profiles, [counted.most_raters >> times for times in halvings], ranking, limits.join_cost)
+    if bar == counted.most_raters:
         return None
 
     members = profiles.select("user_id", _withheld(F.lit(bar))).where(F.size("tops") > 1).select("*", _shape(ranking))

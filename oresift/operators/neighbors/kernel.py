@@ -123,10 +123,32 @@ class Block:
             yield self._decode(pairs)
 
     def votes(self) -> Iterator[pa.RecordBatch]:
-        """For each target, the ratings that the member's neighbours gave the item, with their similarity.
-
-        Such a rating is either listed in the item's open list or carried by the neighbour as a top rating.
-        """
+        """For each target, the ratings that the member's neighbours gave the item, with their similarity."""
+        return map(self._decode, self._votes())
+
+    def tallies(self) -> Iterator[pa.RecordBatch]:
+        """For each target, the sums over its votes, less what the same voters would say by withheld items alone."""
+        for votes in self._votes():
+            tops = self._shared_tops(votes["user_id"], votes["neighbor_code"])
+            sharing, pair = np.unique(tops["pair"], return_inverse=True)
+            presumed = _take(votes, sharing) | _correlate(pair, tops["x"], tops["y"])
+            presumed = _take(presumed, presumed["n_common"] >= self.min_common)
+            times = np.repeat([1, -1], [len(votes["weight"]), len(presumed["weight"])])
+            net = {name: np.append(votes[name], presumed[name]) for name in votes}
+
+            keys, target = np.unique(net["user_id"] * len(self.item_ids) + net["item_id"], return_inverse=True)
+            sums = dict(zip(("user_id", "item_id"), np.divmod(keys, len(self.item_ids))))
+            terms = {
+                "n_overlapping": times,
+                "n_weighted": times * (net["weight"] != 0),
+                "numerator": times * net["weight"] * np.where(net["weight"], net["rating"] - net["neighbor_mean"], 0),
+                "denominator": times * np.abs(net["weight"]),
+            }
+            sums |= {name: np.bincount(target, term).astype(term.dtype) for name, term in terms.items()}
+            yield self._decode(sums)
+
+    def _votes(self) -> Iterator[Columns]:
+        """A vote is either listed in the item's open list or carried by the neighbour as a top rating."""
         n_users, n_items = len(self.codes), len(self.item_ids)
         for rated, targets in self._steps():
             pairs = self._compare(rated)
@@ -144,7 +166,7 @@ class Block:
             votes = _take(pairs, np.append(pair[listed], carrier[carried]))
             votes["item_id"] = np.append(targets["item"][target[listed]], top_item[carried])
             votes["rating"] = np.append(self.rating[entry[listed]], top_rating[carried])
-            yield self._decode(votes)
+            yield votes
 
     def _requests(self, user: np.ndarray, item: np.ndarray, n_lists: np.ndarray | int, **more: np.ndarray) -> Columns:
         start, end = self.list_start[2 * item], self.list_start[2 * item + n_lists]
@@ -172,15 +194,7 @@ class Block:
         starts, n_met = _runs(key[order])
         user, neighbor = rated["user"][request[order[starts]]], self.rater[entry[order[starts]]]
 
-        own_tops, other_tops = self.top_item[user, :, None], self.top_item[neighbor, None, :]
-        topped, own_slot, other_slot = np.nonzero((own_tops >= 0) & (own_tops == other_tops))
-        tops = {
-            "pair": topped,
-            "x": self.top_rating[user[topped], own_slot],
-            "y": self.top_rating[neighbor[topped], other_slot],
-        }
-        if self.skip_zeros:
-            tops = _take(tops, tops["x" if mirrored else "y"] != 0)
+        tops = self._shared_tops(user, neighbor, mirrored)
         enough = n_met + np.bincount(tops["pair"], minlength=len(user)) >= self.min_common
         met, tops = order[np.repeat(enough, n_met)], _take(tops, enough[tops["pair"]])
         user, neighbor = user[enough], neighbor[enough]
@@ -190,6 +204,17 @@ class Block:
         y = np.append(self.rating[entry[met]], tops["y"])
         return {"user_id": user, "neighbor_code": neighbor, **_correlate(pair, *((y, x) if mirrored else (x, y)))}
 
+    def _shared_tops(self, user: np.ndarray, neighbor: np.ndarray, mirrored: bool = False) -> Columns:
+        """The ratings ``x`` and ``y`` of each counted item that both users of a ``pair`` withhold."""
+        own_tops, other_tops = self.top_item[user, :, None], self.top_item[neighbor, None, :]
+        topped, own_slot, other_slot = np.nonzero((own_tops >= 0) & (own_tops == other_tops))
+        tops = {
+            "pair": topped,
+            "x": self.top_rating[user[topped], own_slot],
+            "y": self.top_rating[neighbor[topped], other_slot],
+        }
+        return _take(tops, tops["x" if mirrored else "y"] != 0) if self.skip_zeros else tops
+
     def _decode(self, columns: Columns) -> pa.RecordBatch:
         names = {"user_id": self.user_ids, "neighbor_code": self.codes, "item_id": self.item_ids}
         return pa.record_batch(

@@ -13,24 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oresift.operators.neighbors.similarity import Neighborhoods
+from oresift.operators.neighbors.tally import SUMS, sum_votes, tally_votes
 from oresift.operators.ratings import DECIMALS, DEFAULT_RATING, PAIR, on_rating_scale, rating_means, transposed
 from oresift.operators.relational import skew_join, top_k
 from oresift.runtime import materialize, run_concurrently
 
 
-def deviation_sums() -> list[Column]:
-    """Aggregates over votes: the ``numerator`` and ``denominator`` of their weighted deviation."""
-    return [
-        F.sum(F.col("weight") * (F.col("rating") - F.col("neighbor_mean"))).alias("numerator"),
-        F.sum(F.abs("weight")).alias("denominator"),
-    ]
-
-
-def _tally(ratings: DataFrame, targets: DataFrame, votes: DataFrame) -> DataFrame:
-    """Each target with its ``user_mean``, null for an unknown user, and the sums over its weighted votes."""
-    sums = votes.where(F.col("weight") != 0).groupBy(*PAIR).agg(F.count("*").alias("n_weighted"), *deviation_sums())
+def _tally(ratings: DataFrame, targets: DataFrame, sums: DataFrame) -> DataFrame:
+    """Each target with its ``user_mean``, null for an unknown user, and the sums over its votes."""
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    tallied = targets.join(sums, PAIR, "left").fillna(0, ["n_weighted", "numerator", "denominator"])
+    tallied = targets.join(sums, PAIR, "left").fillna(0, list(SUMS))
     return skew_join(tallied, means, "user_id", "left")
 
 
@@ -51,7 +43,7 @@ def _with_item_stats(rows: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def predict(neighborhoods: Neighborhoods, targets: DataFrame) -> DataFrame:
     """A ``prediction`` per target from all raters of its item."""
-    tally = _tally(neighborhoods.ratings, targets, neighborhoods.votes(targets))
+    tally = _tally(neighborhoods.ratings, targets, tally_votes(neighborhoods, targets))
     return tally.select(*PAIR, _prediction(_has_no_deviation()))
 
 
@@ -66,7 +58,7 @@ def predict_from_nearest(neighborhoods: Neighborhoods, targets: DataFrame, k: in
     votes = neighborhoods.votes(targets).where(F.col("weight") >= 0.5 * 10**-DECIMALS)
     votes = votes.withColumn("weight", F.round("weight", DECIMALS))
     nearest = top_k(votes, PAIR, [F.desc("weight"), F.desc("n_common"), "neighbor_code"], k)
-    return _tally(neighborhoods.ratings, targets, nearest).select(
+    return _tally(neighborhoods.ratings, targets, sum_votes(nearest)).select(
         *PAIR, F.col("n_weighted").cast("int").alias("n_neighbors"), _prediction(F.col("n_weighted") == 0)
     )
 
@@ -88,14 +80,14 @@ def predict_from_sample(
         lambda: neighborhoods.votes(targets.where(~is_sampled)).drop("neighbor_code"),
         lambda: neighborhoods.votes_of(targets.where(is_sampled), materialize(sample, "sample")).drop("neighbor_id"),
     )
-    return _tally(ratings, targets, exact.unionByName(sampled)).select(
+    return _tally(ratings, targets, sum_votes(exact.unionByName(sampled))).select(
         *PAIR, F.col("n_ratings").alias("n_raters"), is_sampled.alias("is_sampled"), _prediction(_has_no_deviation())
     )
 
 
 def explain_predictions(neighborhoods: Neighborhoods, targets: DataFrame) -> DataFrame:
     """Per target, the ``basis`` of its prediction and the terms that it is made of."""
-    tally = _tally(neighborhoods.ratings, targets, neighborhoods.votes(targets))
+    tally = _tally(neighborhoods.ratings, targets, tally_votes(neighborhoods, targets))
     basis = (
         F.when(F.col("user_mean").isNull(), "cold_user")
         .when(F.col("n_ratings") == 0, "cold_item")
@@ -113,7 +105,7 @@ def explain_predictions(neighborhoods: Neighborhoods, targets: DataFrame) -> Dat
 
 def measure_neighborhoods(neighborhoods: Neighborhoods, targets: DataFrame) -> DataFrame:
     """Per target, how many users rated its item, their mean, and how many overlap enough to carry weight."""
-    overlapping = neighborhoods.votes(targets).groupBy(*PAIR).agg(F.count("*").alias("n_overlapping"))
+    overlapping = tally_votes(neighborhoods, targets).select(*PAIR, "n_overlapping")
     counted = targets.join(overlapping, PAIR, "left").fillna(0, ["n_overlapping"])
     return _with_item_stats(counted, neighborhoods.ratings).select(
         *PAIR, F.col("n_ratings").alias("n_candidates"), "mean_rating", "n_overlapping"

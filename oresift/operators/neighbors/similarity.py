@@ -21,7 +21,7 @@ from oresift.runtime import materialize
 USER_PAIR = ["user_id", "neighbor_id"]
 
 # With fewer common items there is no variance, so the weight would always be 0.
-_MIN_COMMON = 2
+MIN_COMMON = 2
 
 _SIMILARITY_SCHEMA = "user_id string, neighbor_code bigint, n_common bigint, neighbor_mean double, weight double"
 _VOTE_SCHEMA = f"{_SIMILARITY_SCHEMA}, item_id string, rating double"
@@ -36,7 +36,7 @@ def _neighbor_codes(layout: BlockLayout) -> DataFrame:
     return layout.codes.toDF("neighbor_id", "neighbor_code")
 
 
-def correlate(corated: DataFrame, min_common: int = _MIN_COMMON) -> DataFrame:
+def correlate(corated: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
     """``n_common``, ``neighbor_mean`` and ``weight`` per pair of users, from their aligned ratings.
 
     Sums of whole and half stars are exact, so the weight is exactly 0 without variance or covariance, in any
@@ -72,13 +72,13 @@ class Neighborhoods:
     skip_zeros: bool = True
     limits: BlockLimits = BlockLimits()
 
-    def similarities(self, users: DataFrame | None = None, min_common: int = _MIN_COMMON) -> DataFrame:
+    def similarities(self, users: DataFrame | None = None, min_common: int = MIN_COMMON) -> DataFrame:
         """One row per ordered pair of different users with ``min_common`` common items, 2 at least.
 
         ``users`` restricts the first user of the pair. Weights are rounded.
         """
-        if min_common < _MIN_COMMON:
-            raise ValueError(f"min_common must be at least {_MIN_COMMON}")
+        if min_common < MIN_COMMON:
+            raise ValueError(f"min_common must be at least {MIN_COMMON}")
         return self._laid_out(lay_out_blocks(self.ratings, self.limits, users), min_common)
 
     def similarities_involving(self, users: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ class Neighborhoods:
         relevant = skew_join(self.ratings.select(*PAIR, "rating"), items, "item_id", "left_semi")
         nearby = replace(self, ratings=materialize(relevant, "ratings"))
         layout = lay_out_blocks(nearby.ratings, self.limits, users)
-        incoming = skew_join(nearby._laid_out(layout, _MIN_COMMON, mirrored=True), users, "user_id", "left_anti")
-        return nearby._laid_out(layout, _MIN_COMMON).unionByName(incoming)
+        incoming = skew_join(nearby._laid_out(layout, MIN_COMMON, mirrored=True), users, "user_id", "left_anti")
+        return nearby._laid_out(layout, MIN_COMMON).unionByName(incoming)
 
     def most_similar(self, k: int, users: DataFrame | None = None) -> DataFrame:
         """The ``k`` best positive weights of all or some users; ties go to more common items, then to the first id."""
@@ -105,7 +105,7 @@ class Neighborhoods:
         sorts as the neighbour's id does. Users who rated their own target are their own neighbours.
         """
         layout = lay_out_blocks(self.ratings, self.limits, wanted=targets, targets=targets)
-        votes = layout.run(lambda block: block.votes(), _VOTE_SCHEMA, _MIN_COMMON, self.skip_zeros)
+        votes = layout.run(lambda block: block.votes(), _VOTE_SCHEMA, MIN_COMMON, self.skip_zeros)
         if layout.oversized is None:
             return votes
         joined = self.votes_of(skew_join(targets.select(*PAIR), layout.oversized, "user_id"), self.ratings)
@@ -152,7 +152,7 @@ class Neighborhoods:
     def _best(self, ranking: Ranking, users: DataFrame | None = None) -> DataFrame:
         hubs = find_hubs(self.ratings, self.limits, ranking)
         layout = lay_out_blocks(self.ratings, self.limits, users, hubs=hubs)
-        best = ranking.best(self._laid_out(layout, _MIN_COMMON, ranking.measures, ranking.k))
+        best = ranking.best(self._laid_out(layout, MIN_COMMON, ranking.measures, ranking.k))
         if hubs is None:
             return best
         seekers = hubs.members if users is None else hubs.members.join(users, "user_id", "left_semi")
@@ -166,7 +166,7 @@ class Neighborhoods:
 
     def _with_own(self, best_by: Sequence[str], users: DataFrame, best: int) -> DataFrame:
         """At least the ``best`` similarities of some users to others, and that of each to themselves."""
-        others = self._laid_out(lay_out_blocks(self.ratings, self.limits, users), _MIN_COMMON, best_by, best)
+        others = self._laid_out(lay_out_blocks(self.ratings, self.limits, users), MIN_COMMON, best_by, best)
         return others.unionByName(self._of_pairs(users.withColumn("neighbor_id", F.col("user_id"))))
 
     def _laid_out(

@@ -32,14 +32,15 @@ SELECT a AS user_id, place, b AS neighbor_id, n_common, weight FROM ranked WHERE
 """
 
 
-_VOTES = f"""{RATINGS}, {_SIMILAR_USERS},
+_VOTING = f"""{_SIMILAR_USERS},
 votes AS (
     SELECT targets.*, alike.*, train.rating - neighbor_mean AS deviation
     FROM targets JOIN train USING (item_id) JOIN alike ON a = targets.user_id AND b = train.user_id
 )"""
+_VOTES = f"{RATINGS}, {_VOTING}"
 
-# Ends in ``predicted``, which has the unrounded user-based prediction of every target and its terms.
-USER_BASED_PREDICTIONS = f"""{_VOTES},
+# Leads from ``train``, ``users`` and ``targets`` to ``predicted``: each target's unrounded prediction and its terms.
+USER_BASED_RULE = f"""{_VOTING},
 sums AS (
     SELECT user_id, item_id, count(*) FILTER (w <> 0) AS n_weighted,
            coalesce(sum(w * deviation), 0) AS numerator, coalesce(sum(abs(w)), 0) AS denominator
@@ -50,6 +51,7 @@ predicted AS (
                    ELSE greatest(0, least(5, user_mean + numerator / denominator)) END AS prediction
     FROM sums LEFT JOIN users USING (user_id)
 )"""
+USER_BASED_PREDICTIONS = f"{RATINGS}, {USER_BASED_RULE}"
 
 NEIGHBOR_CANDIDATES = f"""
 WITH {_VOTES}
