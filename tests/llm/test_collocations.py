@@ -6,12 +6,17 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from oresift.llm import de_bruijn
 from oresift.llm.collocations import mine_collocations, score_collocations
 from oresift.llm.de_bruijn import PhraseGraph, build_phrase_graph
-from oresift.llm.word_edges import Edges
+from oresift.llm.word_edges import PACKED_SCHEMA, Edges, pack_edges, sum_flows
 from tests.comparison import assert_rows
 
 SCHEMA = "lang string, text string"
@@ -65,6 +70,27 @@ def by_counting(documents, max_words, min_count, top):
     return [(lang, rank, *row) for lang, rows in ranked.items() for rank, row in enumerate(rows[:top], 1)]
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.text("aAb\0É   .\t\n", max_size=60), min_size=1, max_size=3), min_size=1, max_size=3),
+    st.integers(2, 8),
+    st.integers(1, 3),
+    st.integers(1, 9),
+)
+def test_flows_add_up_to_the_counts_wherever_the_shards_are_cut(spark, lots, max_words, min_count, stride):
+    schema, texts = to_arrow_schema(StructType.fromDDL(PACKED_SCHEMA)), [text for lot in lots for text in lot]
+    cuts = np.unique(Edges.of("en", [text.encode() for text in texts], max_words).keys)[::stride]
+    packed = (pack_edges("en", [text.encode() for text in lot], max_words, cuts) for lot in lots)
+    packed, flows = pa.concat_tables(pa.table(list(columns), schema=schema) for columns in packed), Counter()
+    for block in set(packed["block"].to_pylist()):
+        for columns in sum_flows("en", packed.filter(packed["block"].to_numpy() == block), max_words, min_count):
+            for phrase, count in zip(pa.array(columns[2]).cast(pa.string()).to_pylist(), columns[3]):
+                flows[phrase] += count
+    counts = phrase_counts([("en", text) for text in texts], max_words)
+    expected = {" ".join(words): count for (_, *words), count in counts.items() if count >= min_count}
+    assert {phrase: count for phrase, count in flows.items() if count >= min_count} == expected
+
+
 @pytest.mark.parametrize(("max_words", "min_count", "top", "shard_edges"), [(4, 4, None, 9000), (2, 1, 12, 800_000)])
 def test_collocations_equal_counting_every_phrase(corpus, max_words, min_count, top, shard_edges):
     documents = corpus(DOCUMENTS, SCHEMA).repartition(3)
