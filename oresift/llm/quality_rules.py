@@ -7,6 +7,7 @@ none of which is extreme alone. Texts are read once and never shuffled, and no P
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oresift.llm.corpus import DOCUMENT_KEY, save, save_outcome, texts, whole_row
 from oresift.llm.robust_covariance import Estimator, chi_square_quantile
-from oresift.llm.text_statistics import COUNTS, text_counts
+from oresift.llm.text_statistics import COUNTS, SKETCH, text_counts
 from oresift.operators.relational import skew_join
 
 # Each coordinate of a document, and the least standard deviation that it is taken to have. Sizes are logged, and
@@ -37,8 +38,9 @@ class QualityRules:
     """A text fails with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them repeated.
 
     The others are outliers beyond the distance that a share ``tail`` of normal points exceeds. Estimates rest on the
-    ``support`` share of a group's different texts. A source with fewer than ``min_texts`` of those in a language is
-    judged by the whole language, and where that has too few as well, nothing is an outlier.
+    ``support`` share of a group's different texts, among which copies and most near copies count as one. A source with
+    fewer than ``min_texts`` of those in a language is judged by the whole language, and where that has too few as
+    well, nothing is an outlier.
     """
 
     min_words: int = 10
@@ -57,21 +59,32 @@ def _group(*names: str) -> Column:
     return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name).cast("string"))))
 
 
-def _coordinates() -> list[Column]:
-    return [F.expr(f"rint({_GRID} * {value}) / {_GRID} AS x{axis}") for axis, value in enumerate(STATISTICS)]
+def _coordinates(values: Iterable[str]) -> list[Column]:
+    return [F.expr(f"rint({_GRID} * {value}) / {_GRID} AS x{axis}") for axis, value in enumerate(values)]
+
+
+def _members(passed: DataFrame) -> DataFrame:
+    """The points of each ``group``. Texts that share a value of their sketch merge into their mean, value by value.
+
+    An estimate withstands only the outliers beyond its support, so a template that fills a third of a source would
+    pass for normal. Near copies with a similarity of ``s`` to it stay apart only with a chance of about ``(1 - s)**2``.
+    """
+    means = _coordinates(f"avg(x{axis})" for axis in range(len(STATISTICS)))
+    members = passed.withColumns({name: F.coalesce(name, "text_hash") for name in SKETCH})
+    members = members.withColumn("group", F.explode(F.array("own_group", "wider_group")))
+    for at, name in enumerate(SKETCH, 1):
+        members = members.groupBy("group", name).agg(*means, *(F.min(later).alias(later) for later in SKETCH[at:]))
+    return members.drop(*SKETCH)
 
 
 def _judge(documents: DataFrame, rules: QualityRules) -> DataFrame:
     groups = _group("lang", "source").alias("own_group"), _group("lang").alias("wider_group")
     n_words = F.col("n_words")
     fails = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    counts = save(text_counts(texts(documents, *groups)), "text-counts").withColumn("base_failed", fails)
-    passed = counts.where(~fails).select("*", *_coordinates())
-    axes = passed.columns[-len(STATISTICS) :]
+    counts = save(text_counts(texts(documents, *groups), sketch=True), "text-counts").withColumn("base_failed", fails)
+    passed = counts.where(~fails).select("*", *_coordinates(STATISTICS))
 
-    # Copies count once, or a large group of them would be all that is normal.
-    members = passed.select(F.explode(F.array("own_group", "wider_group")).alias("group"), "text_hash", *axes)
-    members = save(members.distinct().drop("text_hash"), "members")
+    members = save(_members(passed), "members")
     large = members.groupBy("group").count().where(F.col("count") >= rules.min_texts).select("group")
     large = save(large, "groups")
     placed = skew_join(passed, large.withColumn("own_group", F.col("group")), "own_group", "left")

@@ -11,6 +11,8 @@ from oresift.operators.relational import with_columns_once
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marked_chars")
 
+SKETCH = ("least_window", "greatest_window")
+
 REPEAT_WINDOW = 5
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -56,13 +58,16 @@ def _repeat_words(words: Column, hashes: Column) -> Column:
     return F.when(has_repeats, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
 
-def text_counts(rows: DataFrame) -> DataFrame:
+def text_counts(rows: DataFrame, *, sketch: bool = False) -> DataFrame:
     """Replace the column ``text``, which must not be null, by :data:`COUNTS`.
 
     Words are the runs between ASCII white space, and ``word_chars`` counts their code points. ``n_marked_chars`` of
     those are no lower-case or caseless letters, and ``n_symbols`` are among ``#*$%&|<>``. ``n_lines`` lines have a
     word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` words lie in a window of five words
     that is found twice or more, its first place included.
+
+    ``sketch`` adds the columns :data:`SKETCH`, the extreme hashes of those windows, or null without any. Two texts
+    agree in each of them with a probability equal to the Jaccard similarity of their windows.
     """
     text, words, lines, marked = map(F.col, ("text", "words", "lines", "marked"))
     split = with_columns_once(
@@ -84,4 +89,6 @@ def text_counts(rows: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "n_marked_chars": F.length(marked),
     }
-    return hashed.select(*rows.drop("text").columns, *(counts[name].cast("long").alias(name) for name in COUNTS))
+    if sketch:
+        counts |= dict(zip(SKETCH, (F.array_min("hashes"), F.array_max("hashes"))))
+    return hashed.select(*rows.drop("text").columns, *(one.cast("long").alias(name) for name, one in counts.items()))

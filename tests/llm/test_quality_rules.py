@@ -35,6 +35,13 @@ def table_row(seed):
     return " | ".join(words(seed, 60 + seed % 50))
 
 
+def filled_in(template, n):
+    """A near copy, with one word of its own."""
+    parts = template.split(" ")
+    parts[2 * n % (len(parts) - 1)] = "".join(random.Random(n).choices("abcdefgh", k=6))
+    return " ".join(parts)
+
+
 def test_counts_equal_plain_loops(table):
     draw, parts = random.Random(0), ["a ", "a ", "a ", "b ", "A\t", "\n", "\r\n", "#é", "🙂 ", "\x0b", "字1 ", "\x85"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(90))) for _ in range(300)]
@@ -73,13 +80,17 @@ def test_estimates_find_the_least_determinant_and_ignore_a_fifth_of_outliers(tab
 
 @pytest.fixture(scope="module")
 def documents():
-    """Each row with its verdict. Tables are junk in the news and normal among the data, where prose is not."""
+    """Each row with its verdict. Tables are junk in the news and normal among the data, where prose is not.
+
+    Exact and near copies of junk outnumber the real news many times over.
+    """
     repeated = "these five words come twice"
     cases = [
         *((prose(n, 60 + 3 * n), "en", "news", True) for n in range(60)),
         *((table_row(n), "en", "data", True) for n in range(35)),
         *((prose(n, 70 + n), "en", None, True) for n in range(100, 170)),
         *[(table_row(99), "en", "news", False)] * 150,
+        *((filled_in(table_row(98), n), "en", "news", False) for n in range(400)),
         *((prose(n, 90).upper(), "en", "news", False) for n in range(5)),
         (prose(7, 80), "en", "data", False),
         (prose(8, 80), "en", "tiny", True),
