@@ -168,3 +168,13 @@ def test_recommendations_are_the_same_whether_profiles_are_listed_or_searched(ta
 
     ratings = table([(user, *entry) for user in profiles for entry in profiles[user].items()], "ratings_test")
     assert_rows(recommendation.recommend_from_neighbors(Neighborhoods(ratings), 4, 5, long_profile), expected)
+
+
+@pytest.mark.parametrize("route", ["nothing withheld", "every top item withheld"])
+def test_sampled_votes_are_summed_without_a_row_per_common_item(ratings, table, monkeypatch, route):
+    drawn = sorted(ratings.selectExpr("xxhash64(1, user_id, item_id)", "user_id", "item_id").collect())
+    raters = {item: [row.user_id for row in drawn if row.item_id == item] for _, item in TARGETS}
+    monkeypatch.delattr(Neighborhoods, "corated")
+    found = prediction.predict_from_sample(Neighborhoods(ratings, limits=ROUTES[route]), table(TARGETS, PAIRS), 8)
+    expected = [(user, item, brute_force.predict(PROFILES, user, item, raters[item][:8])) for user, item in TARGETS]
+    assert_rows(found.select("user_id", "item_id", "prediction"), expected)
