@@ -1,7 +1,9 @@
 """Iterations on the blocks of the rating graph: factors at high ranks, their segments, and the dense core."""
 
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +19,7 @@ from oresift.operators.graph.core import dense_core
 from oresift.operators.graph.kernel import Block
 from oresift.plans import factors, inputs
 from oresift.runtime import materialize
-from oresift.sources import rating_files
+from oresift.sources import filesystem, rating_files
 from oresift.sources.store import Store
 from tests.comparison import assert_rows
 from tests.test_factors import assert_users_are_optimal, best_fit, vectors
@@ -151,3 +153,22 @@ def test_a_long_chain_unravels_to_its_end_and_the_core_reads_back(spark, write_f
 def test_no_ratings_give_no_factors_and_no_core(table):
     nothing = table([], "ratings_test")
     assert training.train(nothing, AlsSettings(iterations=1)).users.isEmpty() and dense_core(nothing, 1, 1).isEmpty()
+
+
+def test_finished_steps_leave_neither_messages_nor_values_on_disk(spark, table, monkeypatch):
+    folders = [Path(one.getPath()) for one in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffles():
+        return {path.name.split("_")[1] for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    written, write = [], RatingGraph._write
+    monkeypatch.setattr(RatingGraph, "_write", lambda *given: written.append(write(*given)) or written[-1])
+    with RatingGraph(table(lopsided_ratings(), "ratings_test"), 2, n_tasks=2) as graph:
+        solver.iterate(graph, AlsSettings(), 1)
+        before = shuffles()
+        solver.iterate(graph, AlsSettings(), 8)
+        deadline = time.monotonic() + 5
+        while shuffles() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffles() - before
+        assert [filesystem.exists(spark, path) for path in written[-3:]] == [False, True, True]
