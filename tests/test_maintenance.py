@@ -142,3 +142,18 @@ def test_ids_come_back_from_their_codes(spark, odd_dir):
     assert_rows(encoded.select(*rows.columns), rows.collect())
     codes = dict(encoded.select("user_id", "user_code").collect())
     assert len(set(codes.values())) == len(codes) and {"Aa", "BB"} <= set(codes)
+
+
+def test_new_pairs_are_marked_in_one_shuffle(store, table):
+    def pairs(*rows):
+        return table([("a", neighbor, n_common, 3.0, 0.5) for neighbor, n_common in rows], ratings.SIMILARITIES.schema)
+
+    first = pairs(("kept", 2), ("changed", 2), ("gone", 2), ("back", 2))
+    store.commit(ratings.Replace(ratings.SIMILARITIES, first), first_similarities=1)
+    second = pairs(("changed", 3), ("gone", None), ("back", None), ("brief", 2))
+    for patch in (second, pairs(("back", 4), ("brief", None), ("new", 5))):
+        store.commit(ratings.Merge(ratings.SIMILARITIES, patch))
+    marked = ratings.similarities_with_novelty(store)
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = [("kept", 2, False), ("changed", 3, False), ("back", 4, False), ("new", 5, True)]
+    assert_rows(marked, [("a", neighbor, n_common, 3.0, 0.5, is_new) for neighbor, n_common, is_new in expected])
