@@ -172,3 +172,13 @@ def test_finished_steps_leave_neither_messages_nor_values_on_disk(spark, table,
             time.sleep(0.1)
         assert not shuffles() - before
         assert [filesystem.exists(spark, path) for path in written[-3:]] == [False, True, True]
+
+
+@pytest.mark.parametrize("rank", [2, 50])
+def test_progress_is_measured_without_joining_ratings_to_vectors(table, store, monkeypatch, rank):
+    rows = table(lopsided_ratings(), "ratings_test")
+    with monkeypatch.context() as patched:
+        patched.delattr(FactorModel, "with_factors")
+        patched.setattr(training, "RatingGraph", lambda *given: RatingGraph(*given[:2], n_tasks=2, block_ratings=200))
+        [saved] = training.train_with_progress(rows, store, [2], AlsSettings(rank=rank)).collect()
+    assert saved[1:] == pytest.approx(tuple(FactorModel.load(store).loss(rows).first()), rel=1e-11)
