@@ -178,3 +178,19 @@ def test_sampled_votes_are_summed_without_a_row_per_common_item(ratings, table,
     found = prediction.predict_from_sample(Neighborhoods(ratings, limits=ROUTES[route]), table(TARGETS, PAIRS), 8)
     expected = [(user, item, brute_force.predict(PROFILES, user, item, raters[item][:8])) for user, item in TARGETS]
     assert_rows(found.select("user_id", "item_id", "prediction"), expected)
+
+
+def test_users_stay_in_blocks_if_joins_save_less_than_shuffling_all_ratings(table):
+    ratings = table([(str(n), str(n // 5), n % 3 + 1.0) for n in range(100)], "ratings_test")
+    targets = table([(str(n), "unknown") for n in range(100)], PAIRS)
+    assert lay_out_blocks(ratings, BlockLimits(meetings=100), targets, targets).oversized is None
+
+
+def test_lists_travel_in_narrow_arrays_that_keep_every_rating_exact(table):
+    stars = [63.0, 63.5, -63.5, -64.0, 1e6, 0.1, 0.0, -0.5, 2.5, 5.0]
+    profiles = {f"u{n}": {f"i{at}": stars[(n * at + n) % 10] for at in range(n % 3, 5)} for n in range(12)}
+    ratings = table([(user, *entry) for user in profiles for entry in profiles[user].items()], "ratings_test")
+    limits = ROUTES["every top item withheld"]
+    types = dict(lay_out_blocks(ratings, limits).rows.dtypes)
+    assert {types[name] for name in ("raters", "ratings", "n_tops", "top_ratings")} == {"array<tinyint>"}
+    assert_rows(Neighborhoods(ratings, limits=limits).similarities(), brute_force.similarities(profiles))
