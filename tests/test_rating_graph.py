@@ -35,6 +35,17 @@ def lopsided_ratings():
     return [(*pair, float(draw.randint(0, 5))) for pair in pairs]
 
 
+def ratings_in_towns(n_towns):
+    """Thirty users of each town rate six of its twelve items."""
+    draw = random.Random(6)
+    return [
+        (f"u{n}-{town}", f"i{item}-{town}", float(draw.randint(1, 5)))
+        for town in range(n_towns)
+        for n in range(30)
+        for item in draw.sample(range(12), 6)
+    ]
+
+
 def half_step(rows, fixed):
     by_id = defaultdict(list)
     for own, other, stars in rows:
@@ -182,3 +193,10 @@ def test_progress_is_measured_without_joining_ratings_to_vectors(table, store, m
         patched.setattr(training, "RatingGraph", lambda *given: RatingGraph(*given[:2], n_tasks=2, block_ratings=200))
         [saved] = training.train_with_progress(rows, store, [2], AlsSettings(rank=rank)).collect()
     assert saved[1:] == pytest.approx(tuple(FactorModel.load(store).loss(rows).first()), rel=1e-11)
+
+
+def test_long_vectors_travel_to_few_blocks_if_ratings_stay_in_towns(table):
+    with RatingGraph(table(ratings_in_towns(40), "ratings_test"), 50, n_tasks=2, block_ratings=400) as graph:
+        for key, n_ids in (("user_id", 40 * 30), ("item_id", 40 * 12)):
+            packed = graph._blocks[key].toArrow()
+            assert sum(len(Block(packed[at : at + 1]).routes) for at in range(len(packed))) < 2 * n_ids
