@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
 from oresift.maintenance import models
 from oresift.maintenance.ratings import CURRENT_RATINGS, RATINGS_BY_ITEM, store_training_ratings
+from oresift.operators.evaluation import error_summary
 from oresift.operators.factors import training
-from oresift.operators.factors.model import AlsSettings
+from oresift.operators.factors.model import AlsSettings, FactorModel
 from oresift.sources.store import Replace
 from tests.comparison import assert_rows
 
@@ -35,3 +38,15 @@ def test_a_refit_merges_the_ratings_once_however_often_the_solver_reads_them(tab
     for side, rated in zip((0, 1), given, strict=True):
         assert "Join" not in rated._jdf.queryExecution().analyzed().toString()
         assert_rows(rated, [row for row in [changed, *RATINGS[1:]] if row[side] == changed[side]])
+
+
+def test_a_search_scores_all_models_without_a_join_for_each(table, monkeypatch):
+    rows, held_out = table(RATINGS[200:], "ratings_test"), table([*RATINGS[:200], ("?", "?", 1.0)], "ratings_test")
+    with monkeypatch.context() as patched:
+        patched.delattr(FactorModel, "with_factors")
+        trials = training.search_settings(rows, held_out, [AlsSettings(rank, iterations=2) for rank in (2, 5)])
+    assert {trial.model.settings.rank for trial in trials} == {2, 5}
+    for trial in trials:
+        seen, unseen = (error_summary(trial.model.predict(some)).first() for some in (rows, held_out))
+        assert trial.n_scored == unseen.n_scored
+        assert (trial.train_rmse, trial.test_rmse) == pytest.approx((seen.rmse, unseen.rmse), rel=1e-12)
