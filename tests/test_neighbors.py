@@ -13,6 +13,7 @@ from oresift.plans import neighbors as plans
 from oresift.plans.neighbors_sql import USER_BASED_PREDICTIONS
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.test_rating_graph import ratings_in_towns
 
 PAIRS = "user_id string, item_id string"
 
@@ -194,3 +195,14 @@ def test_lists_travel_in_narrow_arrays_that_keep_every_rating_exact(table):
     types = dict(lay_out_blocks(ratings, limits).rows.dtypes)
     assert {types[name] for name in ("raters", "ratings", "n_tops", "top_ratings")} == {"array<tinyint>"}
     assert_rows(Neighborhoods(ratings, limits=limits).similarities(), brute_force.similarities(profiles))
+
+
+def test_a_block_holds_the_lists_of_few_towns_however_many_there_are(table):
+    rows, limits, profiles = ratings_in_towns(40), BlockLimits(meetings=6000), {}
+    ratings = table(rows, "ratings_test")
+    pages = lay_out_blocks(ratings, limits).rows.selectExpr("block", "size(raters) AS n")
+    n_held = [n for _, n in pages.groupBy("block").sum("n").collect()]
+    assert sum(n_held) < 2 * len(rows) and max(n_held) <= 5 * len(rows) / 40
+    for user, item, stars in rows:
+        profiles.setdefault(user, {})[item] = stars
+    assert_rows(Neighborhoods(ratings, limits=limits).similarities(), brute_force.similarities(profiles))
