@@ -9,6 +9,7 @@ from oresift.maintenance.ratings import CURRENT_RATINGS, RATINGS_BY_ITEM, store_
 from oresift.operators.evaluation import error_summary
 from oresift.operators.factors import training
 from oresift.operators.factors.model import AlsSettings, FactorModel
+from oresift.operators.graph.blocks import RatingGraph
 from oresift.sources.store import Replace
 from tests.comparison import assert_rows
 
@@ -27,6 +28,11 @@ RATINGS = make_ratings()
 TRAINING_ROWS = [(rating_id, *row) for rating_id, row in enumerate(RATINGS)]
 
 
+def assert_stored_by_user(stored):
+    files = (stored.sparkSession.read.parquet(path) for path in sorted(stored.inputFiles()))
+    assert [(row.user_id, row.item_id, row.rating) for rows in files for row in rows.collect()] == sorted(RATINGS)
+
+
 def test_a_refit_merges_the_ratings_once_however_often_the_solver_reads_them(table, store, monkeypatch):
     rows, given, solve = table(TRAINING_ROWS, "ratings_train"), [], models.solve_side
     training.train(rows, AlsSettings(iterations=1)).save(store)
@@ -50,3 +56,10 @@ def test_a_search_scores_all_models_without_a_join_for_each(table, monkeypatch):
         seen, unseen = (error_summary(trial.model.predict(some)).first() for some in (rows, held_out))
         assert trial.n_scored == unseen.n_scored
         assert (trial.train_rmse, trial.test_rmse) == pytest.approx((seen.rmse, unseen.rmse), rel=1e-12)
+
+
+def test_the_rating_graph_stores_its_cells_by_user(spark, table, monkeypatch):
+    written, write = [], RatingGraph._write
+    monkeypatch.setattr(RatingGraph, "_write", lambda *given: written.append(write(*given)) or written[-1])
+    with RatingGraph(table(RATINGS * 2, "ratings_test"), 2):
+        assert_stored_by_user(spark.read.parquet(written[0]))
