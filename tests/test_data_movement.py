@@ -10,6 +10,7 @@ from oresift.operators.evaluation import error_summary
 from oresift.operators.factors import training
 from oresift.operators.factors.model import AlsSettings, FactorModel
 from oresift.operators.graph.blocks import RatingGraph
+from oresift.plans import inputs
 from oresift.sources.store import Replace
 from tests.comparison import assert_rows
 
@@ -63,3 +64,8 @@ def test_the_rating_graph_stores_its_cells_by_user(spark, table, monkeypatch):
     monkeypatch.setattr(RatingGraph, "_write", lambda *given: written.append(write(*given)) or written[-1])
     with RatingGraph(table(RATINGS * 2, "ratings_test"), 2):
         assert_stored_by_user(spark.read.parquet(written[0]))
+
+
+def test_training_ratings_are_stored_by_user(spark, table, tmp_path):
+    table([(-1, *RATINGS[0][:2], 0.5), *TRAINING_ROWS], "ratings_train").write.save(f"{tmp_path}/ratings_train.parquet")
+    assert_stored_by_user(inputs.training_ratings(spark, str(tmp_path)))
