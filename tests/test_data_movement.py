@@ -1,6 +1,7 @@
 """How much the recommenders shuffle, store and hold on their way to a result. The ratings and ids are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,10 @@ from oresift.operators.evaluation import error_summary
 from oresift.operators.factors import training
 from oresift.operators.factors.model import AlsSettings, FactorModel
 from oresift.operators.graph.blocks import RatingGraph
+from oresift.operators.neighbors import blocks
+from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
 from oresift.plans import inputs
+from oresift.runtime import materialize
 from oresift.sources.store import Replace
 from tests.comparison import assert_rows
 
@@ -29,6 +33,15 @@ RATINGS = make_ratings()
 TRAINING_ROWS = [(rating_id, *row) for rating_id, row in enumerate(RATINGS)]
 
 
+def exchanges(rows):
+    """The schema of each shuffle in a plan without adaptive execution, and the number of rows that it has written."""
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
+    return [(one.schema().catalogString(), one.metrics().apply("shuffleRecordsWritten").value()) for one in shuffles]
+
+
 def assert_stored_by_user(stored):
     files = (stored.sparkSession.read.parquet(path) for path in sorted(stored.inputFiles()))
     assert [(row.user_id, row.item_id, row.rating) for rows in files for row in rows.collect()] == sorted(RATINGS)
@@ -69,3 +82,15 @@ def test_the_rating_graph_stores_its_cells_by_user(spark, table, monkeypatch):
 def test_training_ratings_are_stored_by_user(spark, table, tmp_path):
     table([(-1, *RATINGS[0][:2], 0.5), *TRAINING_ROWS], "ratings_train").write.save(f"{tmp_path}/ratings_train.parquet")
     assert_stored_by_user(inputs.training_ratings(spark, str(tmp_path)))
+
+
+def test_the_work_of_users_is_estimated_without_shuffling_the_ids_of_each_rating(table, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    given, with_codes = [], blocks._with_codes
+    monkeypatch.setattr(blocks, "_with_codes", lambda users: given.append(users) or with_codes(users))
+    lay_out_blocks(materialize(table(RATINGS, "ratings_test"), "ratings"), BlockLimits())
+    n_raters, meetings = Counter(row[1] for row in RATINGS), Counter()
+    for user, item, _ in RATINGS:
+        meetings[user] += n_raters[item]
+    assert {row.user_id: row.meetings for row in given[0].collect()} == meetings
+    assert 0 < max(n_rows for schema, n_rows in exchanges(*given) if "string" in schema) < len(RATINGS) / 4
