@@ -94,3 +94,9 @@ def test_the_work_of_users_is_estimated_without_shuffling_the_ids_of_each_rating
         meetings[user] += n_raters[item]
     assert {row.user_id: row.meetings for row in given[0].collect()} == meetings
     assert 0 < max(n_rows for schema, n_rows in exchanges(*given) if "string" in schema) < len(RATINGS) / 4
+
+
+def test_rater_lists_are_not_shuffled_in_fragments(table, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    shuffled = exchanges(lay_out_blocks(materialize(table(RATINGS, "ratings_test"), "ratings"), BlockLimits()).rows)
+    assert shuffled and not any("binary" in schema for schema, _ in shuffled)
