@@ -12,7 +12,7 @@ from oresift.operators.factors.training import train
 from oresift.operators.graph.core import dense_core
 from oresift.operators.neighbors.prediction import predict
 from oresift.operators.neighbors.similarity import Neighborhoods
-from oresift.operators.ratings import distinct_pairs, latest_ratings, usable
+from oresift.operators.ratings import distinct_pairs, latest_ratings, latest_ratings_by_user, usable
 from oresift.runtime import materialize, run_concurrently, small_table
 from oresift.sources import rating_files
 
@@ -65,7 +65,7 @@ def predict_with_neighbors(
     held_out = usable(rating_files.read_ratings_drop_header(spark, test_path))
     ratings, targets = run_concurrently(
         spark,
-        lambda: materialize(latest_ratings(training_rows), "ratings"),
+        lambda: materialize(latest_ratings_by_user(training_rows), "ratings"),
         lambda: materialize(distinct_pairs(held_out), "targets"),
     )
     predictions = predict(Neighborhoods(ratings), targets)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from oresift.jobs import ratings as jobs
 from oresift.maintenance import models
 from oresift.maintenance.ratings import CURRENT_RATINGS, RATINGS_BY_ITEM, store_training_ratings
 from oresift.operators.evaluation import error_summary
@@ -13,6 +14,7 @@ from oresift.operators.factors.model import AlsSettings, FactorModel
 from oresift.operators.graph.blocks import RatingGraph
 from oresift.operators.neighbors import blocks
 from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
+from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.plans import inputs
 from oresift.runtime import materialize
 from oresift.sources.store import Replace
@@ -100,3 +102,11 @@ def test_rater_lists_are_not_shuffled_in_fragments(table, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     shuffled = exchanges(lay_out_blocks(materialize(table(RATINGS, "ratings_test"), "ratings"), BlockLimits()).rows)
     assert shuffled and not any("binary" in schema for schema, _ in shuffled)
+
+
+def test_the_prediction_job_stores_its_ratings_by_user(spark, write_file, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    given, lines = [], ["user,item,rating", *(",".join(map(str, row)) for row in RATINGS)]
+    monkeypatch.setattr(jobs, "Neighborhoods", lambda ratings: given.append(ratings) or Neighborhoods(ratings))
+    jobs.predict_with_neighbors(spark, write_file("train", "\n".join(lines)), write_file("test", "\n".join(lines[:3])))
+    assert_stored_by_user(*given)
