@@ -110,3 +110,17 @@ def test_the_prediction_job_stores_its_ratings_by_user(spark, write_file, config
     monkeypatch.setattr(jobs, "Neighborhoods", lambda ratings: given.append(ratings) or Neighborhoods(ratings))
     jobs.predict_with_neighbors(spark, write_file("train", "\n".join(lines)), write_file("test", "\n".join(lines[:3])))
     assert_stored_by_user(*given)
+
+
+def test_most_items_that_a_pair_does_not_share_are_never_shuffled(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    stars, users = {row[:2]: row[2] for row in RATINGS}, sorted({row[0] for row in RATINGS})
+    pairs = [(user, other) for user in users[:10] for other in users[10:]]
+    corated = Neighborhoods(table(RATINGS, "ratings_test")).corated(table(pairs, "user_id string, neighbor_id string"))
+    assert sorted(corated.collect()) == sorted(
+        (user, other, item, own, stars[other, item])
+        for user, item, own in RATINGS
+        for other in users[10:]
+        if user in users[:10] and stars.get((other, item))
+    )
+    assert 0 < max(n_rows for _, n_rows in exchanges(corated)) < 30 * len(pairs) / 2
