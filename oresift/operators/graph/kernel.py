@@ -7,6 +7,7 @@ between them, so both know which ids a message is about, and take them in sorted
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -62,10 +63,41 @@ class Peeling(Rule):
         return sums * (sums >= self.least)
 
 
-def _sorted_codes(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    encoded = column.combine_chunks().dictionary_encode()
-    order = pc.sort_indices(encoded.dictionary)
-    return encoded.dictionary.take(order), np.argsort(order.to_numpy())[encoded.indices.to_numpy()]
+def _sorted_codes(chunks: list[pa.Array]) -> np.ndarray:
+    """Each text's place, from 0, among the distinct texts in sorted order."""
+    return pc.rank(pa.chunked_array(chunks), tiebreaker="dense").to_numpy().astype(np.int32) - 1
+
+
+def _read_rows(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, dict[str, np.ndarray]]:
+    """A block's sorted ids, and its columns with codes in place of ids.
+
+    The columns of a batch share one buffer, so they are copied apart, and each is freed as soon as it is converted.
+    """
+    chunks = {name: [] for name in ("id", "other_id", "other_block", "busy", "other_busy", "times", "rating")}
+    for batch in batches:
+        for name, parts in chunks.items():
+            parts.append(pa.concat_arrays([batch[name]], pa.system_memory_pool()))
+    columns = {"block": batch["block"][:1], "other": _sorted_codes(chunks.pop("other_id"))}
+    named = pa.chunked_array(chunks.pop("id"))
+    ids = named.unique().sort()
+    columns["own"] = pc.index_in(named, ids).to_numpy()
+    del named
+    for name in list(chunks):
+        columns[name] = np.concatenate([part.to_numpy(zero_copy_only=False) for part in chunks.pop(name)])
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return ids, columns
+
+
+def _keys(blocks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """One number for each block and code, which sorts by the block first."""
+    return blocks.astype(np.int64, copy=False) << 32 | codes
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct non-negative keys in order. Sorting them in place takes far less memory than ``np.unique``."""
+    keys.sort()
+    return keys[np.diff(keys, prepend=-1) > 0]
 
 
 def _dump(array: np.ndarray) -> bytes:
@@ -74,34 +106,47 @@ def _dump(array: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
-def pack(rows: pa.Table) -> pa.Table:
+def _arrays(columns: dict[str, np.ndarray], n_ids: int) -> Iterator[np.ndarray]:
+    """The arrays of a :class:`Block`, one at a time."""
+    own, other, peer, busy, other_busy, times, rating = (
+        columns.pop(name) for name in ("own", "other", "other_block", "busy", "other_busy", "times", "rating")
+    )
+
+    def in_order_of_blocks(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The block of each distinct partner of some rows, and each of these rows' place among those partners."""
+        peers, places = np.full((2, other.max() + 1), -1, np.int32)
+        peers[other[chosen]] = peer[chosen]
+        partners = np.argsort(peers, kind="stable")[np.count_nonzero(peers < 0) :]
+        places[partners] = np.arange(len(partners), dtype=np.int32)
+        return peers[partners], places[other[chosen]]
+
+    def cells(chosen: np.ndarray, owner: np.ndarray, n_owners: int, partner: np.ndarray) -> Iterator[np.ndarray]:
+        order = np.argsort(_keys(owner, partner))
+        yield np.append(0, np.cumsum(np.bincount(owner, minlength=n_owners)))
+        yield partner[order]
+        order = np.flatnonzero(chosen).astype(np.int32)[order]
+        del owner, partner
+        yield times[order]
+        yield rating[order]
+
+    yield np.bincount(own, times).astype(np.int64)
+    yield _distinct(_keys(peer[~other_busy], own[~other_busy]))
+    borrower_blocks, borrower = in_order_of_blocks(other_busy)
+    yield borrower_blocks
+    yield _distinct(_keys(peer[busy], own[busy])) & _LOW_BITS
+    yield from cells(~busy, own[~busy], n_ids, in_order_of_blocks(~busy)[1])
+    yield from cells(other_busy, borrower, len(borrower_blocks), own[other_busy])
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for a block, from a row for each of its ids' ratings.
 
     An ordinary id keeps its ratings and is sent its partners' values. The ratings of a ``busy`` id are *lent* to the
     blocks of its partners, each of which sends it one row of sums.
     """
-    (ids, own), (_, other) = _sorted_codes(rows["id"]), _sorted_codes(rows["other_id"])
-    peer, busy, other_busy, times, rating = (
-        rows[name].to_numpy() for name in ("other_block", "busy", "other_busy", "times", "rating")
-    )
-    by_own, by_other = peer << 32 | own, peer << 32 | other
-
-    def cells(chosen: np.ndarray, owner: np.ndarray, n_owners: int, partner: np.ndarray) -> Cells:
-        order = np.lexsort([partner, owner])
-        bounds = np.searchsorted(owner[order], np.arange(n_owners + 1))
-        return Cells(bounds, partner[order].astype(np.int32), times[chosen][order], rating[chosen][order])
-
-    borrowers, borrower = np.unique(by_other[other_busy], return_inverse=True)
-    arrays = (
-        np.bincount(own, times).astype(np.int64),
-        np.unique(by_own[~other_busy]),
-        borrowers >> 32,
-        np.unique(by_own[busy]) & _LOW_BITS,
-        *cells(~busy, own[~busy], len(ids), np.unique(by_other[~busy], return_inverse=True)[1]),
-        *cells(other_busy, borrower, len(borrowers), own[other_busy]),
-    )
-    listed = pa.ListArray.from_arrays([0, len(ids)], ids)
-    return pa.table({"block": rows["block"][:1], "ids": listed, "arrays": [list(map(_dump, arrays))]})
+    ids, columns = _read_rows(batches)
+    listed, arrays = pa.ListArray.from_arrays([0, len(ids)], ids), list(map(_dump, _arrays(columns, len(ids))))
+    yield pa.record_batch({"block": columns["block"], "ids": listed, "arrays": [arrays]})
 
 
 def _numbers(messages: pa.Table, is_sum: bool) -> np.ndarray:
@@ -115,7 +160,7 @@ class Block:
 
     def __init__(self, packed: pa.Table):
         self.packed = packed
-        arrays = [np.load(io.BytesIO(dumped)) for dumped in packed["arrays"][0].as_py()]
+        arrays = [np.load(pa.BufferReader(dumped.as_buffer())) for dumped in packed["arrays"][0].values]
         self.n_ratings, self.routes, self.borrower_blocks, self.summed = arrays[:4]
         self.own, self.lent = Cells(*arrays[4:8]), Cells(*arrays[8:])
 

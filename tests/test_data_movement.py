@@ -1,8 +1,11 @@
 """How much the recommenders shuffle, store and hold on their way to a result. The ratings and ids are made up."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from oresift.jobs import ratings as jobs
@@ -11,6 +14,7 @@ from oresift.maintenance.ratings import CURRENT_RATINGS, RATINGS_BY_ITEM, store_
 from oresift.operators.evaluation import error_summary
 from oresift.operators.factors import training
 from oresift.operators.factors.model import AlsSettings, FactorModel
+from oresift.operators.graph import kernel
 from oresift.operators.graph.blocks import RatingGraph
 from oresift.operators.neighbors import blocks
 from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
@@ -124,3 +128,18 @@ def test_most_items_that_a_pair_does_not_share_are_never_shuffled(table, configu
         if user in users[:10] and stars.get((other, item))
     )
     assert 0 < max(n_rows for _, n_rows in exchanges(corated)) < 30 * len(pairs) / 2
+
+
+def test_packing_a_block_takes_little_more_memory_than_its_arrays():
+    n_ratings, draw = 200_000, np.random.default_rng(8)
+    own, other, no = draw.integers(0, 9_000, n_ratings), draw.permutation(n_ratings), np.zeros(n_ratings, bool)
+    columns = {"id": own.astype(str), "other_id": other.astype(str), "block": no.astype(np.int32), "busy": no}
+    columns |= {"other_block": other % 9, "other_busy": no, "times": no + 1, "rating": other % 5 + 1.0}
+    batches = pa.table(columns).to_batches(10_000)
+    tracemalloc.start()
+    try:
+        packed = pa.Table.from_batches(kernel.pack(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert kernel.Block(packed).n_ratings.sum() == n_ratings and peak < 3.5 * packed.nbytes
