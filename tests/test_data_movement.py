@@ -11,6 +11,7 @@ import pytest
 from oresift.jobs import ratings as jobs
 from oresift.maintenance import models
 from oresift.maintenance.ratings import CURRENT_RATINGS, RATINGS_BY_ITEM, store_training_ratings
+from oresift.operators import parcels
 from oresift.operators.evaluation import error_summary
 from oresift.operators.factors import training
 from oresift.operators.factors.model import AlsSettings, FactorModel
@@ -19,6 +20,7 @@ from oresift.operators.graph.blocks import RatingGraph
 from oresift.operators.neighbors import blocks
 from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
 from oresift.operators.neighbors.similarity import Neighborhoods
+from oresift.operators.ratings import rating_cells
 from oresift.plans import inputs
 from oresift.runtime import materialize
 from oresift.sources.store import Replace
@@ -39,13 +41,13 @@ RATINGS = make_ratings()
 TRAINING_ROWS = [(rating_id, *row) for rating_id, row in enumerate(RATINGS)]
 
 
-def exchanges(rows):
-    """The schema of each shuffle in a plan without adaptive execution, and the number of rows that it has written."""
+def exchanges(rows, metric="shuffleRecordsWritten"):
+    """The schema of each shuffle in a plan without adaptive execution, and the rows or bytes that it has written."""
     nodes = [rows._jdf.queryExecution().executedPlan()]
     for node in nodes:
         nodes += [node.children().apply(at) for at in range(node.children().size())]
     shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
-    return [(one.schema().catalogString(), one.metrics().apply("shuffleRecordsWritten").value()) for one in shuffles]
+    return [(one.schema().catalogString(), one.metrics().apply(metric).value()) for one in shuffles]
 
 
 def assert_stored_by_user(stored):
@@ -143,3 +145,49 @@ def test_packing_a_block_takes_little_more_memory_than_its_arrays():
     finally:
         tracemalloc.stop()
     assert kernel.Block(packed).n_ratings.sum() == n_ratings and peak < 3.5 * packed.nbytes
+
+
+def test_a_copy_of_a_dense_list_takes_about_a_byte_per_rater(table, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    draw = random.Random(9)
+    rows = [(f"u{n}", f"i{at}", float(draw.randint(1, 5))) for n in range(300) for at in draw.sample(range(100), 50)]
+    ratings = materialize(table(rows, "ratings_test"), "ratings")
+    [(n_sent,)] = lay_out_blocks(ratings, BlockLimits()).rows.selectExpr("sum(size(raters))").collect()
+    found = Neighborhoods(ratings).similarities(min_common=32)
+    assert found.collect()
+    [n_bytes] = [n for schema, n in exchanges(found, "shuffleBytesWritten") if "task" in schema]
+    assert 0 < n_bytes < 1.5 * n_sent
+
+
+def test_parcels_bring_every_row_unchanged_to_each_of_its_blocks(monkeypatch):
+    monkeypatch.setattr(parcels, "_GATHERED_BYTES", 200)
+    lists = pa.array([[], [2**31 - 1, -(2**31), 0], [1, 2, 70_000], [5]] * 9, pa.list_(pa.int32()))
+    content = pa.table({"n": range(36), "list": lists, "text": ["", None, "\U0001f642"] * 12, "x": [0.1, None] * 18})
+    addresses = [[3, 0], [], [0], [1, 0], [3], [2, 1]] * 6
+    batches, arrived = content.append_column("blocks", pa.array(addresses)).to_batches(3), []
+    for wrapped in parcels.wrap(iter(batches), content.schema, ["list"]):
+        [rows] = parcels.unwrap(iter([wrapped]), content.schema, ["list"])
+        arrived += [(row["n"], wrapped["block"][0].as_py(), row) for row in rows.to_pylist()]
+    sent = [(row["n"], block, row) for row, some in zip(content.to_pylist(), addresses) for block in sorted(some)]
+    assert sorted(arrived) == sent
+
+
+def test_factors_travel_compressed_and_keep_every_bit():
+    ids, no = np.arange(5_000), np.zeros(5_000, bool)
+    columns = {"id": ids.astype(str), "other_id": ids.astype(str), "block": no.astype(np.int32), "busy": no}
+    columns |= {"other_block": no + 0, "other_busy": no, "times": no + 1, "rating": no + 1.0}
+    block = kernel.Block(pa.Table.from_batches(kernel.pack(iter(pa.table(columns).to_batches()))))
+    factors = np.random.default_rng(3).normal(1.3, 0.3, (len(ids), 2))
+    messages = block.send(factors, kernel.Rule(), 1)
+    assert messages["numbers"].nbytes < 0.95 * factors.nbytes
+    assert kernel._numbers(messages, False).tobytes() == factors.tobytes()
+
+
+def test_stored_cells_give_the_same_model_without_reading_the_rows_again(table):
+    rows = table([*RATINGS, *((user, item, 2.5) for user, item, _ in RATINGS[:99])], "ratings_test")
+    settings, cells = AlsSettings(iterations=1), materialize(rating_cells(rows), "cells")
+    found, expected = (
+        model.users.selectExpr("user_id", "n_ratings", "factors[0]", "factors[1]")
+        for model in (training.train(rows.limit(0), settings, cells), training.train(rows, settings))
+    )
+    assert_rows(found, expected.collect())
