@@ -7,23 +7,25 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from oresift.jobs import ratings as jobs
 from oresift.maintenance import models
 from oresift.maintenance.ratings import CURRENT_RATINGS, RATINGS_BY_ITEM, store_training_ratings
-from oresift.operators import parcels
+from oresift.operators import keys, parcels
 from oresift.operators.evaluation import error_summary
 from oresift.operators.factors import training
 from oresift.operators.factors.model import AlsSettings, FactorModel
 from oresift.operators.graph import kernel
 from oresift.operators.graph.blocks import RatingGraph
-from oresift.operators.neighbors import blocks
+from oresift.operators.neighbors import blocks, prediction
 from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.ratings import rating_cells
 from oresift.plans import inputs
 from oresift.runtime import materialize
 from oresift.sources.store import Replace
+from tests import brute_force
 from tests.comparison import assert_rows
 
 ID_LENGTH = 400
@@ -38,6 +40,7 @@ def make_ratings():
 
 
 RATINGS = make_ratings()
+PROFILES = {user: {item: stars for own, item, stars in RATINGS if own == user} for user in {row[0] for row in RATINGS}}
 TRAINING_ROWS = [(rating_id, *row) for rating_id, row in enumerate(RATINGS)]
 
 
@@ -191,3 +194,20 @@ def test_stored_cells_give_the_same_model_without_reading_the_rows_again(table):
         for model in (training.train(rows.limit(0), settings, cells), training.train(rows, settings))
     )
     assert_rows(found, expected.collect())
+
+
+def test_ratings_reach_their_lists_without_their_ids(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = lay_out_blocks(materialize(table(RATINGS, "ratings_test"), "ratings"), BlockLimits()).rows
+    assert sum(len(row.raters) for row in rows.collect()) >= len(RATINGS)
+    large = [schema for schema, n_rows in exchanges(rows) if n_rows >= len(RATINGS)]
+    assert large and not any("string" in schema for schema in large)
+
+
+@pytest.mark.parametrize("twins", [sorted(PROFILES)[:2], [RATINGS[0][1], "unknown"]], ids=["users", "unknown item"])
+def test_ids_that_share_a_hash_are_still_told_apart(table, monkeypatch, twins):
+    monkeypatch.setattr(keys, "_hashed", lambda value: F.when(value.isin(twins), 0).otherwise(F.xxhash64(value)))
+    targets = [(user, item) for user in PROFILES for item in (RATINGS[0][1], "unknown")]
+    neighborhoods = Neighborhoods(table(RATINGS, "ratings_test"), limits=BlockLimits(crowded_raters=10))
+    predicted = prediction.predict(neighborhoods, table(targets, "user_id string, item_id string"))
+    assert_rows(predicted, [(*pair, brute_force.predict(PROFILES, *pair)) for pair in targets])
