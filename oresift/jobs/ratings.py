@@ -12,7 +12,13 @@ from oresift.operators.factors.training import train
 from oresift.operators.graph.core import dense_core
 from oresift.operators.neighbors.prediction import predict
 from oresift.operators.neighbors.similarity import Neighborhoods
-from oresift.operators.ratings import distinct_pairs, latest_ratings, latest_ratings_by_user, usable
+from oresift.operators.ratings import (
+    distinct_pairs,
+    distinct_pairs_by_user,
+    latest_ratings,
+    latest_ratings_by_user,
+    usable,
+)
 from oresift.runtime import materialize, run_concurrently, small_table
 from oresift.sources import rating_files
 
@@ -66,7 +72,7 @@ def predict_with_neighbors(
     ratings, targets = run_concurrently(
         spark,
         lambda: materialize(latest_ratings_by_user(training_rows), "ratings"),
-        lambda: materialize(distinct_pairs(held_out), "targets"),
+        lambda: materialize(distinct_pairs_by_user(held_out), "targets"),
     )
     predictions = predict(Neighborhoods(ratings), targets)
     return _export_and_score(predictions, held_out, output_path, rating_files.NEIGHBOR_HEADER)

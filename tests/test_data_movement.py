@@ -211,3 +211,19 @@ def test_ids_that_share_a_hash_are_still_told_apart(table, monkeypatch, twins):
     neighborhoods = Neighborhoods(table(RATINGS, "ratings_test"), limits=BlockLimits(crowded_raters=10))
     predicted = prediction.predict(neighborhoods, table(targets, "user_id string, item_id string"))
     assert_rows(predicted, [(*pair, brute_force.predict(PROFILES, *pair)) for pair in targets])
+
+
+def test_the_prediction_job_stores_its_targets_by_user(spark, write_file, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    given, lines = [], ["user,item,rating", *(",".join(map(str, row)) for row in RATINGS[:200] * 2)]
+    monkeypatch.setattr(jobs, "predict", lambda *both: given.append(both[1]) or prediction.predict(*both))
+    jobs.predict_with_neighbors(spark, write_file("train", "\n".join(lines[:9])), write_file("test", "\n".join(lines)))
+    stored = [tuple(row) for path in sorted(given[0].inputFiles()) for row in spark.read.parquet(path).collect()]
+    assert stored == sorted(row[:2] for row in RATINGS[:200])
+
+
+def test_the_sums_of_votes_are_shuffled_once(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    ratings, targets = table(RATINGS[9:], "ratings_test"), table(RATINGS[:9], "ratings_test").drop("rating")
+    shuffled = exchanges(prediction.predict(Neighborhoods(ratings), targets))
+    assert sum("numerator" in schema for schema, _ in shuffled) == 1
