@@ -27,6 +27,7 @@ from oresift.runtime import materialize
 from oresift.sources.store import Replace
 from tests import brute_force
 from tests.comparison import assert_rows
+from tests.test_rating_graph import ratings_in_towns
 
 ID_LENGTH = 400
 
@@ -227,3 +228,17 @@ def test_the_sums_of_votes_are_shuffled_once(table, configure):
     ratings, targets = table(RATINGS[9:], "ratings_test"), table(RATINGS[:9], "ratings_test").drop("rating")
     shuffled = exchanges(prediction.predict(Neighborhoods(ratings), targets))
     assert sum("numerator" in schema for schema, _ in shuffled) == 1
+
+
+def test_only_pairs_across_blocks_are_shuffled_to_find_their_ids(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = ratings_in_towns(40) + [("guest", f"i{n}-{town}", n + 1.0) for town in (0, 9, 30) for n in range(3)]
+    neighborhoods, profiles = Neighborhoods(table(rows, "ratings_test"), limits=BlockLimits(meetings=6000)), {}
+    for user, item, stars in rows:
+        profiles.setdefault(user, {})[item] = stars
+    found, expected = neighborhoods.similarities(), list(brute_force.similarities(profiles))
+    assert len(found.collect()) == len(expected)
+    assert 0 < max(n_rows for schema, n_rows in exchanges(found) if "weight" in schema) < len(expected) / 2
+    assert_rows(found, expected)
+    residents = table(zip(set(profiles) - {"guest"}), "user_id string")
+    assert_rows(neighborhoods.similarities_involving(residents), expected)
