@@ -1,7 +1,7 @@
 """What one task does with one block of users or items: pack its ratings, take in values, and send its own on.
 
 :mod:`oresift.operators.graph.blocks` decides which ids share a block. Messages hold no ids: both ends know the ratings
-between them, so both know which ids a message is about, and take them in sorted order.
+between them, so both know which ids a message is about, and take them in the order of their keys.
 """
 
 from __future__ import annotations
@@ -71,19 +71,27 @@ def _sorted_codes(chunks: list[pa.Array]) -> np.ndarray:
 
 
 def _read_rows(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, dict[str, np.ndarray]]:
-    """A block's sorted ids, and its columns with codes in place of ids.
+    """A block's ids in the order of their keys, and its columns with codes in place of ids.
 
     The columns of a batch share one buffer, so they are copied apart, and each is freed as soon as it is converted.
     """
     chunks = {name: [] for name in ("id", "other_id", "other_block", "busy", "other_busy", "times", "rating")}
+    names = []
     for batch in batches:
+        block = batch["block"][:1]
+        if "name" in batch.schema.names:
+            names.append(batch.select(["id", "name"]).filter(batch["name"].is_valid()))
+            batch = batch.filter(batch["name"].is_null())
         for name, parts in chunks.items():
             parts.append(pa.concat_arrays([batch[name]], pa.system_memory_pool()))
-    columns = {"block": batch["block"][:1], "other": _sorted_codes(chunks.pop("other_id"))}
+    columns = {"block": block, "other": _sorted_codes(chunks.pop("other_id"))}
     named = pa.chunked_array(chunks.pop("id"))
     ids = named.unique().sort()
     columns["own"] = pc.index_in(named, ids).to_numpy()
     del named
+    if names:
+        names = pa.Table.from_batches(names)
+        ids = names["name"].take(pc.index_in(ids, names["id"])).combine_chunks()
     for name in list(chunks):
         columns[name] = np.concatenate([part.to_numpy(zero_copy_only=False) for part in chunks.pop(name)])
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -145,6 +153,8 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     An ordinary id keeps its ratings and is sent its partners' values. The ratings of a ``busy`` id are *lent* to the
     blocks of its partners, each of which sends it one row of sums.
+
+    If the ratings hold keys in place of ids, one more row for each key gives the id as its ``name``.
     """
     ids, columns = _read_rows(batches)
     listed, arrays = pa.ListArray.from_arrays([0, len(ids)], ids), list(map(_dump, _arrays(columns, len(ids))))

@@ -14,8 +14,9 @@ from oresift.maintenance import models
 from oresift.maintenance.ratings import CURRENT_RATINGS, RATINGS_BY_ITEM, store_training_ratings
 from oresift.operators import keys, parcels
 from oresift.operators.evaluation import error_summary
-from oresift.operators.factors import training
+from oresift.operators.factors import solver, training
 from oresift.operators.factors.model import AlsSettings, FactorModel
+from oresift.operators.graph import blocks as graph_blocks
 from oresift.operators.graph import kernel
 from oresift.operators.graph.blocks import RatingGraph
 from oresift.operators.neighbors import blocks, prediction
@@ -242,3 +243,24 @@ def test_only_pairs_across_blocks_are_shuffled_to_find_their_ids(table, configur
     assert_rows(found, expected)
     residents = table(zip(set(profiles) - {"guest"}), "user_id string")
     assert_rows(neighborhoods.similarities_involving(residents), expected)
+
+
+def test_a_training_block_is_sent_each_of_its_ids_only_once(table, monkeypatch):
+    sent, apply = [], graph_blocks.apply_to_blocks
+    monkeypatch.setattr(graph_blocks, "apply_to_blocks", lambda *given: sent.append(given[0]) or apply(*given))
+    with RatingGraph(table(RATINGS, "ratings_test"), 2, block_ratings=1_000) as graph:
+        for side, (key, rows) in enumerate(zip(("user_id", "item_id"), sent, strict=True)):
+            ids = sorted({row[side] for row in RATINGS})
+            assert sorted(value for row in rows.collect() for value in row if isinstance(value, str)) == ids
+            assert_rows(graph.ids(key), list(zip(ids)))
+
+
+def test_ids_that_share_a_hash_keep_their_own_factors(table, monkeypatch):
+    rows, settings = table(RATINGS, "ratings_test"), AlsSettings(iterations=1)
+    monkeypatch.setattr(keys, "_hashed", lambda value: F.xxhash64(value) % 7)
+    with RatingGraph(rows, 2, block_ratings=1_000) as graph:
+        found, expected = (
+            model.users.selectExpr("user_id", "n_ratings", "factors[0]", "factors[1]")
+            for model in (solver.iterate(graph, settings, 1), training.train(rows, settings))
+        )
+    assert_rows(found, expected.collect())
