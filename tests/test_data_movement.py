@@ -21,6 +21,7 @@ from oresift.operators.graph import kernel
 from oresift.operators.graph.blocks import RatingGraph
 from oresift.operators.neighbors import blocks, prediction
 from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
+from oresift.operators.neighbors.kernel import Block
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.ratings import rating_cells
 from oresift.plans import inputs
@@ -264,3 +265,15 @@ def test_ids_that_share_a_hash_keep_their_own_factors(table, monkeypatch):
             for model in (solver.iterate(graph, settings, 1), training.train(rows, settings))
         )
     assert_rows(found, expected.collect())
+
+
+def test_unpacking_rater_lists_takes_little_more_memory_than_the_lists(spark, table):
+    ratings = spark.range(100_000).selectExpr("string(id % 200) user_id", "string(id div 200) item_id", "1D rating")
+    rows = lay_out_blocks(ratings, BlockLimits(), table([("0",)], "user_id string")).rows.toArrow()
+    tracemalloc.start()
+    try:
+        block = Block(rows, 2, True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert block.rated["length"].sum() == 100_000 and peak < 2 * (block.rater.nbytes + block.rating.nbytes)
