@@ -24,7 +24,7 @@ from oresift.operators.neighbors.blocks import BlockLimits, lay_out_blocks
 from oresift.operators.neighbors.kernel import Block
 from oresift.operators.neighbors.similarity import Neighborhoods
 from oresift.operators.ratings import rating_cells
-from oresift.plans import inputs
+from oresift.plans import inputs, neighbors
 from oresift.runtime import materialize
 from oresift.sources.store import Replace
 from tests import brute_force
@@ -277,3 +277,12 @@ def test_unpacking_rater_lists_takes_little_more_memory_than_the_lists(spark, ta
     finally:
         tracemalloc.stop()
     assert block.rated["length"].sum() == 100_000 and peak < 2 * (block.rater.nbytes + block.rating.nbytes)
+
+
+def test_items_are_compared_on_ratings_stored_by_item(spark, table, tmp_path, monkeypatch):
+    table([(-1, *RATINGS[0][:2], 0.5), *TRAINING_ROWS], "ratings_train").write.save(f"{tmp_path}/ratings_train.parquet")
+    table(RATINGS[:1], "ratings_test").write.save(f"{tmp_path}/ratings_test.parquet")
+    monkeypatch.setattr(prediction, "predict_by_items", lambda ratings, _: ratings)
+    files = map(spark.read.parquet, sorted(neighbors.item_cf_predictions(spark, str(tmp_path)).inputFiles()))
+    stored = [(row.item_id, row.user_id, row.rating) for rows in files for row in rows.collect()]
+    assert stored == sorted((item, user, stars) for user, item, stars in RATINGS)
