@@ -286,3 +286,17 @@ def test_items_are_compared_on_ratings_stored_by_item(spark, table, tmp_path, mo
     files = map(spark.read.parquet, sorted(neighbors.item_cf_predictions(spark, str(tmp_path)).inputFiles()))
     stored = [(row.item_id, row.user_id, row.rating) for rows in files for row in rows.collect()]
     assert stored == sorted((item, user, stars) for user, item, stars in RATINGS)
+
+
+def test_profiles_that_no_pair_needs_are_never_shuffled(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    user, *others = sorted(PROFILES)[:4]
+    pairs = table([(user, other) for other in others], "user_id string, neighbor_id string")
+    corated = Neighborhoods(table(RATINGS, "ratings_test")).corated(pairs)
+    assert sorted(corated.collect()) == sorted(
+        (user, other, item, own, PROFILES[other][item])
+        for other in others
+        for item, own in PROFILES[user].items()
+        if PROFILES[other].get(item)
+    )
+    assert 0 < max(n_rows for _, n_rows in exchanges(corated)) <= 30 * len(others)
